@@ -1,0 +1,38 @@
+"""Run a stored table through a streaming job, to build up its state from history or to rehearse it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tripmart.sources import storage
+from tripmart.sources.scratch import scratch_folder
+from tripmart.streaming.runtime import read_landing
+
+DELIVERIES = 2
+_SPLIT_ERROR = 0.01
+
+
+def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+    """Deliver `rows` to a landing folder in parts, in their stored order.
+
+    After each delivery the job is started on the landing folder and runs until it has caught up. It thus stops
+    and resumes from its checkpoint between deliveries, just as it does when a scheduler triggers it.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "replay")
+    waiting, landing = storage.join(folder, "waiting"), storage.join(folder, "landing")
+
+    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
+    bounds = numbered.approxQuantile("_position", [part / deliveries for part in range(deliveries)], _SPLIT_ERROR)
+    delivery = sum(((F.col("_position") > bound).cast("int") for bound in bounds[1:]), F.lit(0))
+    storage.write_parquet(numbered.select(*rows.columns, delivery.alias("delivery")), waiting, partition_by=("delivery",))
+
+    written = storage.children(spark, waiting)
+    for part in range(deliveries):
+        if f"delivery={part}" in written:
+            storage.move(spark, storage.join(waiting, f"delivery={part}"), storage.join(landing, str(part)))
+            start_job(read_landing(spark, landing, rows.schema)).awaitTermination()
