@@ -1,4 +1,4 @@
-"""Helpers around the caller's Spark session. The library never creates or stops one itself."""
+"""Helpers around the caller's Spark session. Only the command line ever creates or stops one."""
 
 from __future__ import annotations
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripmart.schema import DRIFTED_SCHEMA, LISTING_SCHEMA, RUN_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA
+from tripmart.schema import DRIFTED_SCHEMA, LISTING_SCHEMA, RUN_SCHEMA, STORED_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA
 from tripmart.sources import storage
+from tripmart.sources.lake import Lake
 
 # The tables of a data folder, each stored there as NAME.parquet.
 TABLE_SCHEMAS = {
@@ -41,7 +42,7 @@ def read_source(
     schema: StructType = TRIP_SCHEMA,
     **options: str,
 ) -> DataFrame:
-    """Read a catalog table, or files in any format that Spark knows.
+    """Read a catalog 'table', a 'lake', or a source in any format that Spark knows.
 
     Without a format, a `source` containing a slash is Parquet and any other is a table name. CSV and JSON
     are read with `schema`; tables and self-describing files bring their own.
@@ -49,6 +50,8 @@ def read_source(
     source_format = source_format or ("parquet" if "/" in source else "table")
     if source_format == "table":
         return spark.read.options(**options).table(source)
+    if source_format == "lake":
+        return Lake(spark, source).read(STORED_SCHEMA).select(*TRIP_SCHEMA.names)
     reader = spark.read.format(source_format)
     if source_format in _TEXT_FORMAT_OPTIONS:
         reader = reader.schema(schema).options(**_TEXT_FORMAT_OPTIONS[source_format])
