@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.network.links import station_links, stations_of, with_free_loops
@@ -11,6 +15,8 @@ from tripmart.sources.scratch import materialize
 DAMPING = 0.85
 TOLERANCE = 0.001
 STEPS_PER_JOB = 6
+# Keeps the small system of the extrapolation solvable when the moves are nearly parallel.
+_RIDGE = 1e-14
 
 
 def station_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -22,25 +28,57 @@ def station_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float =
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the damping must be from 0 up to 1, and the tolerance positive")
     links = station_links(trips)
+    if links.isEmpty():
+        return stations_of(links).withColumn("score", F.lit(0.0))
     departures = links.groupBy("source").agg(F.sum("trips").alias("departures"))
     weight = (damping * F.col("trips") / F.col("departures")).alias("weight")
     edges = materialize(with_free_loops(links.join(departures, "source").select("source", "target", weight)))
 
-    # Masses only grow. If a step adds at most `c` to each, then each lacks at most the share `c` of its limit.
-    settled = tolerance / (1 + tolerance)
-    masses = stations_of(edges).withColumn("mass", F.lit(1.0))
+    # If a step moves no mass by more than c, every mass, and so their total, is within the share c of its limit.
+    settled = tolerance / (2 + tolerance)
+    masses = stations_of(edges).withColumn("mass_0", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(STEPS_PER_JOB):
             masses = _step(masses, edges)
-        masses = materialize(masses)
-        growth, total = masses.agg(F.max(F.col("mass") - F.col("mass_before")), F.sum("mass")).first()
-        if growth is None or growth <= settled:
-            return masses.select("station_id", (F.col("mass") / F.lit(total)).alias("score"))
+        masses, largest_move, total = _extrapolate(materialize(masses))
+        if largest_move <= settled:
+            return masses.select("station_id", (F.col("mass_0") / total).alias("score"))
 
 
 def _step(masses: DataFrame, edges: DataFrame) -> DataFrame:
-    flows = edges.join(masses.select(F.col("station_id").alias("source"), "mass"), "source")
+    """Add the next `mass_N` column to those of the earlier steps."""
+    earlier = masses.columns[1:]
+    flows = edges.join(masses.withColumnRenamed("station_id", "source"), "source")
+    is_own = F.col("source") == F.col("target")
     return flows.groupBy(F.col("target").alias("station_id")).agg(
-        (1 + F.sum(F.col("weight") * F.col("mass"))).alias("mass"),
-        F.max(F.when(F.col("source") == F.col("target"), F.col("mass"))).alias("mass_before"),
+        *(F.max(F.when(is_own, F.col(name))).alias(name) for name in earlier),
+        (1 + F.sum(F.col("weight") * F.col(earlier[-1]))).alias(f"mass_{len(earlier)}"),
     )
+
+
+def _extrapolate(masses: DataFrame) -> tuple[DataFrame, float, float]:
+    """Jump towards the limit of the last steps. Returns the new masses, their largest move and their total.
+
+    Bikes rarely leave their district, which makes plain steps converge slowly. Reduced rank extrapolation takes
+    the mix of the steps whose moves cancel best, and needs about a third as many. It is used only when it beats
+    the last step, so convergence stays guaranteed.
+    """
+    steps = [F.col(name) for name in masses.columns[1:]]
+    moves = [after - before for before, after in pairwise(steps)]
+    products = F.array(*(F.sum(first * second) for first in moves for second in moves))
+    gram = np.reshape(masses.agg(products).first()[0], (len(moves), len(moves)))
+    ridge = (_RIDGE * gram.trace() or 1) * np.eye(len(moves))
+    mix = np.linalg.solve(gram + ridge, np.ones(len(moves)))
+
+    def measured(mass: Column, move: Column) -> Column:
+        distance = F.abs(move)
+        return F.struct(F.sum(distance).alias("moved"), F.max(distance).alias("largest"), F.sum(mass).alias("total"))
+
+    jump = _mixed(steps[1:], mix)
+    plain, jumped = masses.agg(measured(steps[-1], moves[-1]), measured(jump, _mixed(moves, mix))).first()
+    mass, best = (jump, jumped) if jumped.moved < plain.moved else (steps[-1], plain)
+    return masses.select("station_id", mass.alias("mass_0")), best.largest, best.total
+
+
+def _mixed(columns: Sequence[Column], weights: np.ndarray) -> Column:
+    return sum(column * float(share) for column, share in zip(columns, weights / weights.sum()))
