@@ -37,6 +37,15 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def utc_instant(text: Column) -> Column:
+    """A time written as text, which is UTC unless it names a zone; null if it isn't a time.
+
+    A plain cast would fill in the session's zone. Only one of these endings makes a text without a zone complete.
+    """
+    endings = ("Z", ":00Z", " 00:00:00Z", "")
+    return F.coalesce(*(F.concat(F.trim(text), F.lit(ending)).try_cast("timestamp") for ending in endings))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

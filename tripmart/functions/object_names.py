@@ -22,6 +22,11 @@ def is_data_file(name: Column, prefix: str = LAKE_PREFIX) -> Column:
     return name.startswith(prefix) & name.endswith(DATA_SUFFIX)
 
 
+def is_hidden(name: Column) -> Column:
+    """Whether Spark's readers skip the object, because it or one of its folders starts with `_` or a dot."""
+    return name.rlike(r"(\A|/)[_.]")
+
+
 def day_of(name: Column, prefix: str = LAKE_PREFIX) -> Column:
     """The date of the day folder that holds the object; null if there is none or the date isn't real."""
     return F.regexp_extract(name, rf"\A{re.escape(prefix)}{_DAY_FOLDER}", 1).try_cast("date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.object_names import write_id
 from tripmart.operators.copies import count_copies, expand_copies
-from tripmart.operators.skew import lookup_join
+from tripmart.operators.skew import colocate, lookup_join
 from tripmart.schema import PARTITION_COLUMNS
 from tripmart.sources import storage
 from tripmart.sources.lake import Lake, placed, require_apart, with_partition_columns
@@ -31,7 +31,7 @@ def drop_rerun_copies(objects: DataFrame, object_rows: DataFrame, root: str, unp
         return expand_copies(count_copies(rows).groupBy(*columns).agg(F.max("copies").alias("copies")))
 
     lake = Lake(spark, root)
-    lake.create(placed(survivors(by_write)))
+    lake.create(placed(survivors(colocate(by_write.where(F.isnotnull("start_time")), ["start_time"]))))
     unplaced = survivors(by_write.where(F.isnull("start_time")))
     storage.write_parquet(unplaced.hint("rebalance"), unplaced_root)
 

@@ -21,6 +21,14 @@ def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(_crowded_buckets(rows, keys))
 
 
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle once by `keys`, so that a chain of aggregations whose groups all include them needs no other.
+
+    With a crowded key the rows are left as they are. Each aggregation then combines before a shuffle of its own.
+    """
+    return rows if has_crowded_key(rows, keys) else rows.repartition(*keys)
+
+
 def salt(rows: DataFrame, choices: Column | int) -> Column:
     """A number below `choices` that deals the rows out evenly.
 

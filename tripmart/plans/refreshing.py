@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripmart.functions.clock import utc_day, utc_hour
 from tripmart.operators.skew import lookup_join
@@ -24,7 +23,7 @@ _INPUT_COLUMNS = ("trip_id", "start_time", "duration_minutes")
 
 def build_reports(trips: DataFrame, root: str) -> None:
     """Store the daily reports of every day in `trips`, one partition per day."""
-    _report_table(trips.sparkSession, root).replace_days(_daily_reports(_inputs(trips, late=False)))
+    Lake.by_day(trips.sparkSession, root).replace_days(_daily_reports(_inputs(trips, late=False)))
 
 
 def refresh_reports(trips: DataFrame, updates: DataFrame, root: str) -> list[dt.date]:
@@ -35,13 +34,13 @@ def refresh_reports(trips: DataFrame, updates: DataFrame, root: str) -> list[dt.
         if days:
             known = _inputs(trips_between(trips, days[0], days[-1]), late=False).where(F.col("date").isin(days))
             reports = materialize(_daily_reports(known.unionByName(late)))
-            _report_table(trips.sparkSession, root).replace_days(reports)
+            Lake.by_day(trips.sparkSession, root).replace_days(reports)
     return days
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """The stored reports, one row per day."""
-    return _report_table(spark, root).read(StructType.fromDDL(_REPORT_COLUMNS))
+    return Lake.by_day(spark, root).read(_REPORT_COLUMNS)
 
 
 def late_trips(trips: DataFrame, updates: DataFrame) -> DataFrame:
@@ -51,10 +50,6 @@ def late_trips(trips: DataFrame, updates: DataFrame) -> DataFrame:
     return versions.join(known, "trip_id", "anti")
 
 
-def _report_table(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root, ("date",))
-
-
 def _inputs(trips: DataFrame, late: bool) -> DataFrame:
     timed = trips.where(F.isnotnull("start_time"))
     return timed.select(*_INPUT_COLUMNS, utc_day("start_time").alias("date"), F.lit(late).alias("late"))

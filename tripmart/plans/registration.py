@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.schema import DECLARED_SCHEMA
-from tripmart.sources.catalog import TableName, count_rows, define_table, planned_action
+from tripmart.sources.catalog import TableName, define_table, planned_action
 from tripmart.sources.validation import InvalidLakeError, validate_lake
 
 logger = logging.getLogger(__name__)
@@ -35,15 +35,16 @@ def register(
     An update shows new files and partitions, forgets vanished ones, and takes over a new schema or location.
     A lake that doesn't exist yet gives an empty table. A dry run validates and reports what the table would
     hold, but changes nothing; neither does a call that fails validation.
+
+    A valid lake's table shows exactly the validated files, so their footers also give the table's size.
     """
     name = TableName.resolve(spark, table)
     check = validate_lake(spark, root, schema)
     if not check.may_register:
         raise InvalidLakeError(check)
     if dry_run:
-        action, num_rows = planned_action(spark, name), check.num_rows
+        action = planned_action(spark, name)
     else:
         action = define_table(spark, name, root, schema, has_stray_files=check.stray_file_count > 0)
-        num_rows = count_rows(spark, name)
-    logger.info("%s %s %s with %d rows", "Would" if dry_run else "Did", action, name, num_rows)
-    return TableSummary(action, name.catalog, name.database, name.table, num_rows, check.num_bytes)
+    logger.info("%s %s %s with %d rows", "Would" if dry_run else "Did", action, name, check.num_rows)
+    return TableSummary(action, name.catalog, name.database, name.table, check.num_rows, check.num_bytes)

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.rows import sortable
 from tripmart.operators.copies import count_copies
+from tripmart.operators.skew import colocate
 
 
 def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """Keep each trip id's earliest row; ties go by the other columns. Rows without an id are left out.
 
     `row_count` is the id's number of rows and `version_count` the number of different ones. More than one
-    version marks a conflict rather than a plain repeat. Both steps reduce before their shuffle, so an id
-    shared by very many rows doesn't pile up in one task.
+    version marks a conflict rather than a plain repeat. The rows cross the network once, unless one id is
+    on so many of them that they must be reduced in two steps.
     """
     others = [column for column in trips.columns if column not in ("trip_id", "start_time")]
     best = (
-        count_copies(trips.where(F.isnotnull("trip_id")))
+        count_copies(colocate(trips.where(F.isnotnull("trip_id")), ["trip_id"]))
         .groupBy("trip_id")
         .agg(
             F.min(sortable("start_time", *others)).alias("earliest"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripmart.functions.clock import utc_day
 from tripmart.schema import conform
@@ -32,7 +31,7 @@ def load_with_quarantine(trips: DataFrame, root: str, quarantine_root: str) -> N
     spark = trips.sparkSession
     require_apart(spark, root, quarantine_root)
     judged = conform(trips).withColumns({"verdict": verdict(), "date": utc_day("start_time")})
-    lake, quarantine = Lake(spark, root), _quarantine(spark, quarantine_root)
+    lake, quarantine = Lake(spark, root), Lake.by_day(spark, quarantine_root)
     is_rerun = lake.exists() or quarantine.exists()
     days = [row.date for row in judged.select("date").distinct().collect()] if is_rerun else []
     is_sound = F.col("verdict") == LOADED
@@ -43,9 +42,5 @@ def load_with_quarantine(trips: DataFrame, root: str, quarantine_root: str) -> N
 def count_verdicts(spark: SparkSession, root: str, quarantine_root: str) -> DataFrame:
     """The rows stored in the lake and its quarantine, per date and verdict."""
     loaded = Lake(spark, root).read().select("date", F.lit(LOADED).alias("verdict"))
-    held = _quarantine(spark, quarantine_root).read(StructType.fromDDL("date date, verdict string"))
+    held = Lake.by_day(spark, quarantine_root).read("date date, verdict string")
     return loaded.unionByName(held).groupBy("date", "verdict").agg(F.count("*").alias("row_count"))
-
-
-def _quarantine(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root, ("date",))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripmart.functions.clock import utc_day
 from tripmart.operators.capping import DEFAULT_ROW_CAP
@@ -27,7 +26,7 @@ def store_trip_sketches(trips: DataFrame, root: str) -> None:
     # The sketch would skip the empty id, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("trip_id"), SKETCH_PRECISION)
     days = _dated(trips.where(F.isnotnull("trip_id"))).groupBy("date")
-    _sketch_table(trips.sparkSession, root).replace_days(days.agg(F.count("*").alias("rows"), sketch.alias("sketch")))
+    Lake.by_day(trips.sparkSession, root).replace_days(days.agg(F.count("*").alias("rows"), sketch.alias("sketch")))
 
 
 def estimate_trip_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +38,7 @@ def estimate_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     levels = F.array(
         level("day", F.col("date")), level("month", F.trunc("date", "month")), level("all", F.lit(None).cast("date"))
     )
-    sketches = _sketch_table(spark, root).read(StructType.fromDDL("rows bigint, sketch binary, date date"))
+    sketches = Lake.by_day(spark, root).read("rows bigint, sketch binary, date date")
     return (
         sketches.select("rows", "sketch", F.inline(levels))
         .groupBy("level", "period_start")
@@ -88,7 +87,3 @@ def sample_trips_per_day(trips: DataFrame, size: int = DEFAULT_ROW_CAP, seed: in
 
 def _dated(trips: DataFrame) -> DataFrame:
     return trips.where(F.isnotnull("start_time")).withColumn("date", utc_day("start_time"))
-
-
-def _sketch_table(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root, ("date",))

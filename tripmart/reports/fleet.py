@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +18,14 @@ BIKE = ["bikeid"]
 
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """How often bikes were moved without a recorded trip: left at one station, next taken from another."""
-    usable = trips.dropna(subset=[*BIKE, "start_time"])
     order = ("start_time", "start_station_id", "end_station")
     rides = (
-        usable.withColumn("end_station", station_number(F.col("end_station_id")))
+        trips.dropna(subset=[*BIKE, "start_time"])
+        .withColumn("end_station", station_number(F.col("end_station_id")))
         .select(*BIKE, *order)
-        .distinct()
-        .withColumn("ride", sortable(*order))
     )
     # In this order, the greatest of a bike's earlier rides is the one just before.
-    paired = max_before(rides, BIKE, ascending(*order), "ride", "previous", split=has_crowded_key(usable, BIKE))
+    paired = _with_highest_before(rides, order, sortable(*order), "previous")
     left_at, taken_from = F.col("previous.end_station"), F.col("start_station_id")
     return (
         paired.where(left_at != taken_from)
@@ -38,8 +38,7 @@ def bike_usage(trips: DataFrame) -> DataFrame:
     """For each bike, the time in use and the longest idle spell, counting overlapping rides once."""
     usable = _completed(trips).dropna(subset=BIKE)
     rides = usable.select(*BIKE, F.unix_micros("start_time").alias("start"), F.unix_micros("end_time").alias("end"))
-    crowded = has_crowded_key(usable, BIKE)
-    covered = max_before(rides.distinct(), BIKE, ascending("start", "end"), "end", "busy_until", split=crowded)
+    covered = _with_highest_before(rides, ("start", "end"), F.col("end"), "busy_until")
     newly_busy = F.greatest(F.col("end") - F.greatest("start", "busy_until"), F.lit(0))
     idle_before = F.greatest(F.col("start") - F.col("busy_until"), F.lit(0))
     return covered.groupBy(*BIKE).agg(
@@ -69,6 +68,16 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def _with_highest_before(rides: DataFrame, order: Sequence[str], value: Column, result: str) -> DataFrame:
+    """Each distinct ride with the highest `value` among its bike's earlier rides.
+
+    One shuffle by bike serves both steps, unless a bike id (a placeholder, say) is too crowded for one task.
+    """
+    crowded = has_crowded_key(rides, BIKE)
+    distinct = (rides if crowded else rides.repartition(*BIKE)).distinct().withColumn("_value", value)
+    return max_before(distinct, BIKE, ascending(*order), "_value", result, split=crowded)
+
+
 def _fold(parts: DataFrame, stretch: Column) -> DataFrame:
     """Merge parts into stretches. Both have a `net` change, and a `peak` above their opening level `at` a time."""
     chained = _with_peak_so_far(parts.withColumn("stretch", stretch), ["stretch"])

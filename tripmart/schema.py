@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     FloatType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
     TimestampType,
 )
 
-from tripmart.functions.cleaning import is_bad_number, whole_number
+from tripmart.functions.cleaning import whole_number
+from tripmart.functions.clock import utc_instant
 
 
 def _fields(**types: DataType) -> list[StructField]:
@@ -87,7 +89,7 @@ RUN_SCHEMA = StructType(
 def conform(trips: DataFrame) -> DataFrame:
     """Give the declared columns their declared types and pass all others through.
 
-    A value that doesn't fit its type fails the job rather than being stored altered.
+    A value that doesn't fit its type fails the job rather than being stored altered. Times without a zone are UTC.
     """
     found = {field.name: field.dataType for field in trips.schema}
     casts = {
@@ -100,16 +102,15 @@ def conform(trips: DataFrame) -> DataFrame:
 
 def _as_declared(field: StructField, found: DataType) -> Column:
     value = F.col(field.name)
-    if field.dataType == TimestampType() and found == TimestampNTZType():
-        # A clock time without a zone is UTC here; a plain cast would take the session's zone.
-        return F.concat(value.cast("string"), F.lit("Z")).cast("timestamp")
-    if field.dataType == LongType() and isinstance(found, (FloatType, DoubleType)):
-        converted, unfit = whole_number(value), is_bad_number(value)
-    else:
-        converted = value.try_cast(field.dataType)
-        unfit = value.isNotNull() & converted.isNull()
-    complaint = F.lit(f"{field.name} is not a {field.dataType.simpleString()}: ")
-    return F.when(unfit, F.raise_error(F.concat(complaint, value.cast("string")))).otherwise(converted)
+    converted, is_present = value.try_cast(field.dataType), value.isNotNull()
+    if field.dataType == TimestampType() and not isinstance(found, NumericType):
+        converted = utc_instant(value.cast("string"))
+    elif field.dataType == LongType() and isinstance(found, (FloatType, DoubleType)):
+        converted, is_present = whole_number(value), is_present & ~F.isnan(value)
+    elif field.dataType == LongType() and isinstance(found, DecimalType):
+        converted = F.when(converted == value, converted)
+    complaint = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), value.cast("string"))
+    return F.when(is_present & converted.isNull(), F.raise_error(complaint)).otherwise(converted)
 
 
 def project(rows: DataFrame, schema: StructType) -> DataFrame:

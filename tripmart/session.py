@@ -51,12 +51,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
-def small_table(
-    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str
-) -> DataFrame:
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be written as text, such as "date date, trips bigint"."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows, such as a job's summary. Keys outside the schema are ignored.
 
     It goes through Arrow, so reading it starts no Python workers.
     """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)

@@ -97,14 +97,6 @@ def read_registered(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(str(TableName.resolve(spark, table)))
 
 
-def count_rows(spark: SparkSession, name: TableName) -> int:
-    """The number of rows that the table shows. Parquet answers this from its footers."""
-    # By default each partition is listed by a task of its own, which takes longer to start than to run.
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return spark.table(str(name)).count()
-
-
 def _describe(spark: SparkSession, name: TableName) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 

@@ -6,30 +6,27 @@ gives every file's own types, rows and null counts without scanning the data.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tripmart.functions.object_names import DATA_SUFFIX
+from tripmart.functions.object_names import DATA_SUFFIX, is_hidden
 from tripmart.session import small_table
 from tripmart.sources import storage
-from tripmart.sources.listing import open_objects
+from tripmart.sources.listing import list_objects, open_objects
 
 # Executors then need only pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FILES_PER_BATCH = 1_000
-
 _COLUMN = pa.struct([("name", pa.string()), ("type", pa.string()), ("non_null_count", pa.int64())])
 _FILE = pa.schema(
     [
@@ -50,57 +47,36 @@ def scan_footers(spark: SparkSession, root: str, deep: bool = False) -> DataFram
     file for it, which is slower and doesn't show empty files.
     """
     schema = from_arrow_schema(_FILE)
-    entries = [name for name in storage.children(spark, root) if _is_visible(name)]
-    if not entries:
+    if not storage.exists(spark, root):
         return small_table(spark, [], schema)
-    direct = _arrow_location(storage.qualified(spark, root))
+    direct = storage.arrow_location(spark, root)
     if direct is None:
         fetched = open_objects(spark, root).select("object_name", "size_bytes", "content")
         return fetched.mapInArrow(partial(_describe_fetched, deep), schema)
-    folders = small_table(spark, ({"name": name} for name in entries), "name string")
-    return folders.mapInArrow(partial(_describe_folders, *direct, deep), schema)
-
-
-def _arrow_location(uri: str) -> tuple[FileSystem, str] | None:
-    """Arrow's handle on a folder named in Hadoop's way, or None if Arrow can't see it."""
-    try:
-        file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri.removeprefix("file:")))
-        file_system.get_file_info(FileSelector(path))
-    except (pa.ArrowException, OSError):
-        return None
-    return file_system, path
+    files = list_objects(spark, root).where(~is_hidden(F.col("object_name"))).select("object_name", "size_bytes")
+    # One day may hold most of the files, so they are dealt out anew before any is opened.
+    dealt = files.repartition(spark.sparkContext.defaultParallelism, "object_name")
+    return dealt.mapInArrow(partial(_describe_listed, *direct, deep), schema)
 
 
-def _is_visible(name: str) -> bool:
-    """Spark's readers skip markers, checksums and work folders, whose names start with `_` or a dot."""
-    return not any(part.startswith(("_", ".")) for part in name.split("/"))
-
-
-def _describe_folders(
+def _describe_listed(
     file_system: FileSystem, root: str, deep: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for entry in file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
-            below = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, recursive=True))
-            files = ((info.path[len(root) + 1 :], info) for info in below if info.is_file)
-            yield from _in_batches(
-                _describe(name, info.size, partial(file_system.open_input_file, info.path), deep)
-                for name, info in files
-                if _is_visible(name)
-            )
+        described = [
+            _describe(name, size, partial(file_system.open_input_file, f"{root}/{name}"), deep)
+            for name, size in zip(*batch.to_pydict().values())
+        ]
+        yield pa.RecordBatch.from_pylist(described, _FILE)
 
 
 def _describe_fetched(deep: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _in_batches(
+        described = [
             _describe(name.as_py(), size.as_py(), partial(pa.BufferReader, content.as_buffer()), deep)
             for name, size, content in zip(*batch.columns)
-        )
-
-
-def _in_batches(files: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    while batch := list(islice(files, FILES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch, _FILE)
+        ]
+        yield pa.RecordBatch.from_pylist(described, _FILE)
 
 
 def _describe(name: str, size: int, open_file: Callable[[], pa.NativeFile], deep: bool) -> dict:

@@ -7,7 +7,7 @@ no transactions, so a lake must have one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tripmart.functions.clock import two_digits, utc_day, utc_hour
 from tripmart.functions.object_names import DATA_SUFFIX
 from tripmart.schema import DECLARED_FIELDS, DECLARED_SCHEMA, PARTITION_COLUMNS, PARTITION_FIELDS
-from tripmart.session import small_table
+from tripmart.session import as_struct, small_table
 from tripmart.sources import storage
 
 DATA_FILE_GLOB = f"*{DATA_SUFFIX}"
@@ -67,13 +67,18 @@ class Lake:
     root: str
     partition_by: tuple[str, ...] = PARTITION_COLUMNS
 
+    @classmethod
+    def by_day(cls, spark: SparkSession, root: str) -> Lake:
+        """A table without hour folders, for summaries and other small amounts per day."""
+        return cls(spark, root, ("date",))
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return storage.exists(self.spark, self.root)
 
     def read(
         self,
-        schema: StructType = DECLARED_SCHEMA,
+        schema: StructType | str = DECLARED_SCHEMA,
         days: Iterable[dt.date | None] | None = None,
         hours: Iterable[int] | None = None,
     ) -> DataFrame:
@@ -85,7 +90,7 @@ class Lake:
         folders = self._folders(days)
         if not folders:
             return small_table(self.spark, [], schema)
-        rows = _with_padded_hour(self._reader().schema(schema).parquet(*folders)).select(*schema.names)
+        rows = _with_padded_hour(self._reader().schema(schema).parquet(*folders)).select(as_struct(schema).names)
         return rows if hours is None else rows.where(F.col("hour").isin([f"{hour:02d}" for hour in hours]))
 
     def read_inferred(self, days: Iterable[dt.date | None] | None = None) -> DataFrame:
@@ -118,14 +123,17 @@ class Lake:
         """Make `rows`, which all belong to `day`, its whole content. No other day is touched."""
         self._replace_folder(rows, day_folder(day))
 
-    def replace_days(self, rows: DataFrame, days: Iterable[dt.date | None] = ()) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[dt.date | None] = ()) -> None:
         """Replace every day that `rows` covers, and empty those of `days` that it doesn't.
 
         One dynamic overwrite serves any number of days, but would leave behind an hour that no longer has
         rows. The few days that lose an hour are therefore overwritten as whole folders, one by one.
         """
+        if not self.exists():
+            self.append(rows)
+            return
         day_path = _folder_path(self._day_columns)
-        shrinking = self._days_with_leftovers(rows, days) if self.exists() else []
+        shrinking = self._days_with_leftovers(rows, days) if days or self._hour_columns else []
         others = rows.where(~day_path.isin(shrinking)) if shrinking else rows
         _write(others, self.root, self.partition_by, "overwrite", partitionOverwriteMode="dynamic")
         for folder in shrinking:
@@ -162,7 +170,7 @@ class Lake:
 
         def has_leftovers(folder: str) -> bool:
             stored = storage.children(self.spark, storage.join(self.root, folder))
-            return any(not name.startswith(("_", ".")) for name in {*stored} - {*new_hours.get(folder, ())})
+            return any(map(storage.is_visible, {*stored} - {*new_hours.get(folder, ())}))
 
         return sorted(filter(has_leftovers, at_risk))
 

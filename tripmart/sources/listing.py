@@ -6,8 +6,16 @@ A listing has one row per object: object_id, object_name, size_bytes and uploade
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripmart.functions.object_names import LAKE_PREFIX, is_data_file, partition_of
 from tripmart.schema import LISTING_SCHEMA
@@ -15,6 +23,36 @@ from tripmart.session import small_table
 from tripmart.sources import storage
 from tripmart.sources.lake import DATA_FILE_GLOB
 
+# Executors then need only pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FOUND = pa.schema({"object_name": pa.string(), "size_bytes": pa.int64(), "uploaded_at": pa.timestamp("us", "UTC")})
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """List the files at any depth under `root`, named relative to it. Tasks walk the folders, a day each.
+
+    Where Arrow can't reach the file system, Spark's own listing stands in, which omits empty and hidden files.
+    """
+    entries = storage.children(spark, root)
+    if not entries:
+        return small_table(spark, [], LISTING_SCHEMA)
+    direct = storage.arrow_location(spark, root)
+    if direct is None:
+        return open_objects(spark, root).drop("content")
+    folders = small_table(spark, ({"name": name} for name in entries), "name string")
+    found = folders.mapInArrow(partial(_walk, *direct), from_arrow_schema(_FOUND))
+    return found.select(F.xxhash64("object_name").alias("object_id"), "*")
+
+
+def _walk(file_system: FileSystem, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for entry in file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
+            below = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, recursive=True))
+            files = [(info.path[len(root) + 1 :], info.size, info.mtime) for info in below if info.is_file]
+            if files:
+                yield pa.record_batch(list(zip(*files)), schema=_FOUND)
+
 
 def open_objects(spark: SparkSession, root: str) -> DataFrame:
     """The listing of `root` with each object's `content`, which is fetched only if it is selected."""
@@ -29,13 +67,6 @@ def open_objects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """List the visible, non-empty files at any depth under `root`, named relative to it."""
-    if not storage.exists(spark, root):
-        return small_table(spark, [], LISTING_SCHEMA)
-    return open_objects(spark, root).drop("content")
-
-
 def read_object_rows(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all Parquet files under `root`, in whatever folder, with the `object_id` of their file."""
     options = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILE_GLOB, "mergeSchema": "true"}

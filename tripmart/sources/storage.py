@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripmart.session import session_defaults, small_table
+from tripmart.session import as_struct, session_defaults, small_table
 
 WRITE_DEFAULTS = {
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
@@ -24,8 +28,8 @@ def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
 
 
-def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -46,8 +50,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _open(spark, folder)
     if not file_system.exists(path):
         return []
-    statuses = file_system.listStatus(path)
-    return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def is_visible(name: str) -> bool:
+    """Whether Spark's readers see a file or folder. Markers, checksums and work folders start with `_` or a dot."""
+    return not name.startswith(("_", "."))
+
+
+def arrow_location(spark: SparkSession, folder: str) -> tuple[FileSystem, str] | None:
+    """A handle through which Python tasks can open files in `folder`, or None if Arrow can't reach it."""
+    uri = re.sub(r"^s3[an]:", "s3:", qualified(spark, folder).removeprefix("file:"))
+    try:
+        file_system, path = FileSystem.from_uri(uri)
+        file_system.get_file_info(FileSelector(path))
+    except (pa.ArrowException, OSError):
+        return None
+    return file_system, path
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
@@ -112,5 +131,6 @@ def write_parquet(
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read just the columns of `schema`. A table that was never written reads as empty."""
-    empty = small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(location).select(empty.columns) if exists(spark, location) else empty
+    if not exists(spark, location):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(location).select(as_struct(schema).names)

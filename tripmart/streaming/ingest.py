@@ -35,12 +35,12 @@ def start_update_log(updates: DataFrame, root: str, checkpoint: str, interval: s
 
 def create_current_trips(trips: DataFrame, root: str) -> None:
     """Store all trips, by day, as the table that `start_update_merge` keeps current."""
-    _current_table(trips.sparkSession, root).create(_as_current(trips))
+    Lake.by_day(trips.sparkSession, root).create(_as_current(trips))
 
 
 def read_current_trips(spark: SparkSession, root: str) -> DataFrame:
     """The table that `start_update_merge` keeps current."""
-    return _current_table(spark, root).read(CURRENT_SCHEMA)
+    return Lake.by_day(spark, root).read(CURRENT_SCHEMA)
 
 
 def start_update_merge(
@@ -53,7 +53,7 @@ def start_update_merge(
     require_apart(updates.sparkSession, root, set_aside_root)
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        table = _current_table(batch.sparkSession, root)
+        table = Lake.by_day(batch.sparkSession, root)
         finish_interrupted(table)
         set_aside(batch.where(F.isnull("trip_id")), set_aside_root)
         # A trip that has been updated has exactly one row, so no key is crowded on either side.
@@ -64,9 +64,5 @@ def start_update_merge(
     return start(updates.sparkSession, updates.writeStream.foreachBatch(merge_batch), checkpoint, interval)
 
 
-def _current_table(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root, ("date",))
-
-
 def _as_current(rows: DataFrame) -> DataFrame:
     return with_partition_columns(project(conform(rows), CURRENT_SCHEMA)).drop("hour")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.clock import utc_day
-from tripmart.functions.rows import sortable
+from tripmart.functions.rows import ascending
 from tripmart.operators.ranking import leaders
 from tripmart.reports.standard import ROUTE, rows_per_route
 from tripmart.sources import storage
+from tripmart.sources.lake import Lake
 from tripmart.streaming.runtime import drop_repeats, start
+from tripmart.streaming.snapshots import publish_snapshot, read_snapshot
 
 TOP_ROUTES = 5
 
@@ -25,7 +27,8 @@ _BIKE_COLUMNS = (
 def start_daily_reports(trips: DataFrame, root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table of each day's exact number of distinct trips and mean duration.
 
-    A stream can't count distinct values, so the first sighting of each id on a day is counted instead.
+    A stream can't count distinct values, so the first sighting of each id on a day is counted instead. A batch
+    rewrites only the days that it changes.
     """
     dated = trips.withColumn("date", utc_day("start_time"))
     sightings = drop_repeats(dated.select("date", "trip_id").where(F.isnotnull("trip_id")), ["date", "trip_id"])
@@ -39,36 +42,43 @@ def start_daily_reports(trips: DataFrame, root: str, checkpoint: str, interval:
     )
 
     def publish(days: DataFrame, _batch_id: int) -> None:
-        storage.write_parquet(days, root, "overwrite")
+        Lake.by_day(days.sparkSession, root).replace_days(days)
 
-    writer = report.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = report.writeStream.outputMode("update").foreachBatch(publish)
     return start(trips.sparkSession, writer, checkpoint, interval)
 
 
 def read_daily_reports(spark: SparkSession, root: str) -> DataFrame:
     """The table that `start_daily_reports` keeps."""
-    return storage.read_parquet(spark, root, _DAILY_COLUMNS)
+    return Lake.by_day(spark, root).read(_DAILY_COLUMNS)
 
 
 def start_top_routes(
     trips: DataFrame, root: str, checkpoint: str, interval: str | None = None, count: int = TOP_ROUTES
 ) -> StreamingQuery:
-    """Keep a ranking of the most used routes. Every route's count is kept, so the ranking is exact."""
+    """Keep an exact ranking of the most used routes.
 
-    def publish(routes: DataFrame, _batch_id: int) -> None:
-        best = leaders(routes, F.desc("total_trip_route_count"), ROUTE, count)
-        keyed = best.withColumn("fewness", -F.col("total_trip_route_count"))
-        in_order = keyed.agg(F.sort_array(F.collect_list(sortable("fewness", *best.columns))).alias("routes"))
-        ranking = in_order.select(F.posexplode("routes")).select((F.col("pos") + 1).alias("place"), "col.*")
-        storage.write_parquet(ranking.select("place", *best.columns), root, "overwrite")
+    Counts only grow, so the new leaders are among the old ones and the routes that a batch changed. A batch
+    therefore costs as much as its own routes, however many the stream has seen.
+    """
+    most_used = F.desc("total_trip_route_count")
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        contenders = (
+            changed.unionByName(read_top_routes(changed.sparkSession, root).drop("place"))
+            .groupBy(*ROUTE)
+            .agg(F.max("total_trip_route_count").alias("total_trip_route_count"))
+        )
+        place = F.row_number().over(Window.orderBy(most_used, *ascending(*ROUTE))).alias("place")
+        publish_snapshot(leaders(contenders, most_used, ROUTE, count).select(place, "*"), root, batch_id)
 
-    writer = rows_per_route(trips).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = rows_per_route(trips).writeStream.outputMode("update").foreachBatch(publish)
     return start(trips.sparkSession, writer, checkpoint, interval)
 
 
 def read_top_routes(spark: SparkSession, root: str) -> DataFrame:
     """The ranking that `start_top_routes` keeps."""
-    return storage.read_parquet(spark, root, _RANKING_COLUMNS)
+    return read_snapshot(spark, root, _RANKING_COLUMNS)
 
 
 def start_bike_tracking(trips: DataFrame, root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:

@@ -29,7 +29,8 @@ def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], de
     numbered = rows.withColumn("_position", F.monotonically_increasing_id())
     bounds = numbered.approxQuantile("_position", [part / deliveries for part in range(deliveries)], _SPLIT_ERROR)
     delivery = sum(((F.col("_position") > bound).cast("int") for bound in bounds[1:]), F.lit(0))
-    storage.write_parquet(numbered.select(*rows.columns, delivery.alias("delivery")), waiting, partition_by=("delivery",))
+    parts = numbered.select(*rows.columns, delivery.alias("delivery"))
+    storage.write_parquet(parts, waiting, partition_by=("delivery",))
 
     written = storage.children(spark, waiting)
     for part in range(deliveries):

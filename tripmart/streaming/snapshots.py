@@ -1,0 +1,43 @@
+"""A small table that every batch of a stream replaces whole.
+
+The batches take turns at a few folders and sign the one that they have finished. Readers go by the latest
+signature, so they always find a whole table, also while the next is being written or after a crash.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tripmart.session import small_table
+from tripmart.sources import storage
+
+SLOTS = 3
+_SIGNATURE = "_batch"
+
+
+def publish_snapshot(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Make `rows` the table's content as of this batch. `rows` may be derived from the current content."""
+    spark = rows.sparkSession
+    current = _current_slot(spark, root)
+    folder = _folder(root, 0 if current is None else (current + 1) % SLOTS)
+    storage.write_parquet(rows, folder, "overwrite")
+    storage.write_text(spark, storage.join(folder, _SIGNATURE), str(batch_id))
+
+
+def read_snapshot(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """The content that the latest finished batch published; empty before the first."""
+    current = _current_slot(spark, root)
+    if current is None:
+        return small_table(spark, [], schema)
+    return storage.read_parquet(spark, _folder(root, current), schema)
+
+
+def _current_slot(spark: SparkSession, root: str) -> int | None:
+    signatures = {slot: storage.join(_folder(root, slot), _SIGNATURE) for slot in range(SLOTS)}
+    signed = [slot for slot, signature in signatures.items() if storage.exists(spark, signature)]
+    return max(signed, key=lambda slot: int(storage.read_text(spark, signatures[slot])), default=None)
+
+
+def _folder(root: str, slot: int) -> str:
+    return storage.join(root, f"slot={slot}")
