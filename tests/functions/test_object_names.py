@@ -4,11 +4,9 @@ from tests.support.compare import rows_of
 from tests.support.rows import JAN_5, table_of
 from tripmart.functions.object_names import folder_of, is_data_file, is_hidden, partition_of, write_id
 
-NAME = F.col("name")
-
 
 def read_names(spark, names, *columns):
-    rows = rows_of(table_of(spark, "name string", *((name,) for name in names)).select(NAME, *columns))
+    rows = rows_of(table_of(spark, "name string", *((name,) for name in names)).select("name", *columns))
     return {name: values[0] if len(values) == 1 else tuple(values) for name, *values in rows}
 
 
@@ -22,7 +20,7 @@ def test_only_a_file_directly_in_a_real_partition_has_one(spark):
         "trips/date=2024-01-05/hour=07/more/a.parquet": (None, None),
         "trips_old/date=2024-01-05/hour=07/a.parquet": (None, None),
     }
-    assert read_names(spark, expected, *partition_of(NAME).values()) == expected
+    assert read_names(spark, expected, *partition_of(F.col("name")).values()) == expected
 
 
 def test_data_files_and_hidden_files_are_told_by_name(spark):
@@ -33,15 +31,15 @@ def test_data_files_and_hidden_files_are_told_by_name(spark):
         "trips/c.PARQUET": (False, False),
         "_SUCCESS": (False, True),
     }
-    assert read_names(spark, expected, is_data_file(NAME), is_hidden(NAME)) == expected
+    assert read_names(spark, expected, is_data_file(F.col("name")), is_hidden(F.col("name"))) == expected
 
 
 def test_the_folder_ends_before_the_last_slash(spark):
     expected = {"a/b/c": "a/b", "a/": "a", "/c": "", "c": "", "": ""}
-    assert read_names(spark, expected, folder_of(NAME)) == expected
+    assert read_names(spark, expected, folder_of(F.col("name"))) == expected
 
 
 def test_the_write_is_the_first_lower_case_id(spark):
     first, second = "aaaaaaaa-0000-0000-0000-000000000001", "bbbbbbbb-0000-0000-0000-000000000002"
     expected = {f"part-{first}-{second}.parquet": first, f"part-{first.upper()}.parquet": None}
-    assert read_names(spark, expected, write_id(NAME)) == expected
+    assert read_names(spark, expected, write_id(F.col("name"))) == expected
