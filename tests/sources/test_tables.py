@@ -1,10 +1,11 @@
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.support.compare import rows_of
 from tests.support.rows import trip, trips_of
 from tripmart.plans.loading import backfill
+from tripmart.sources.lake import placed
 from tripmart.sources.tables import read_source
 
 
@@ -27,7 +28,7 @@ def test_a_source_without_a_slash_is_a_table(spark, trips, table):
 
 def test_a_lake_can_be_a_source(spark, trips, root):
     backfill(trips, root)
-    assert rows_of(read_source(spark, root, "lake")) == rows_of(trips)
+    assert rows_of(read_source(spark, root, "lake")) == rows_of(placed(trips))
 
 
 def test_a_malformed_line_fails_the_read(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.clock import parse_day, within_days
 from tripmart.functions.object_names import LAKE_PREFIX, day_of, is_data_file
-from tripmart.operators.capping import DEFAULT_ROW_CAP, cap_per_day
+from tripmart.operators.capping import DEFAULT_ROW_CAP, cap_per_day, check_row_cap
 from tripmart.schema import PARTITION_FIELDS, conform
 from tripmart.sources.lake import Lake, placed
 from tripmart.sources.scratch import materialize
@@ -22,13 +22,14 @@ LOAD_MODES = ("replace", "append")
 
 
 def trips_between(trips: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """The trips that start on the UTC days `first` to `last`. The source can skip all other row groups."""
-    return trips.where(within_days(F.col("start_time"), parse_day(first), parse_day(last)))
+    """The trips that start on the UTC days `first` to `last`.
 
-
-def day_batch(trips: DataFrame, day: dt.date | str, row_cap: int | None = None) -> DataFrame:
-    """The rows that a load of `day` stores: in their declared types, capped, with `date` and `hour`."""
-    return cap_per_day(placed(trips_between(conform(trips), day, day)), row_cap)
+    The source can skip all other row groups, and a lake or its table all other folders.
+    """
+    first, last = parse_day(first), parse_day(last)
+    if all(field in trips.schema.fields for field in PARTITION_FIELDS):
+        trips = trips.where(F.col("date").between(first, last))
+    return trips.where(within_days(F.col("start_time"), first, last))
 
 
 def load_day(
@@ -46,12 +47,14 @@ def load_day(
     day = parse_day(day)
     if mode not in LOAD_MODES:
         raise ValueError(f"the mode must be one of {LOAD_MODES}, not {mode!r}")
-    batch = day_batch(trips, day, row_cap)
+    check_row_cap(row_cap)
 
-    available = day_batch(trips, day).count()
+    batch = placed(trips_between(conform(trips), day, day))
+    available = batch.count()
     loaded = available if row_cap is None else min(available, row_cap)
     if loaded < available:
         logger.warning("The row cap drops %d of the %d trips of %s", available - loaded, available, day)
+        batch = cap_per_day(batch, row_cap)
     lake = Lake(trips.sparkSession, root)
     if loaded and mode == "append":
         lake.append(batch)

@@ -31,6 +31,7 @@ from tripmart.reports.queries import (
 )
 from tripmart.schema import STORED_SCHEMA
 from tripmart.session import small_table
+from tripmart.sources.catalog import read_registered
 from tripmart.sources.lake import Lake, partition_summary, placed, with_partition_columns
 from tripmart.sources.queries import stored_as_lake
 from tripmart.sources.scratch import scratch_folder, scratch_name
@@ -104,7 +105,7 @@ def daily_load_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, root, table = read_trips(spark, data_dir), scratch_folder(spark, "lake"), scratch_name("trips")
     for run_date in (RUN_DATE, NEXT_RUN_DATE):
         run_daily(trips, root, table, run_date, row_cap=None)
-    return spark.table(table)
+    return read_registered(spark, table)
 
 
 TWO_REGISTERED_DAYS_SQL = f"""
@@ -206,7 +207,7 @@ def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole history, create the external table over it, and return what the table shows."""
     lake, table = backfill(read_trips(spark, data_dir), scratch_folder(spark, "lake")), scratch_name("trips")
     register(spark, table, lake.root)
-    return spark.table(table)
+    return read_registered(spark, table)
 
 
 REGISTERED_HISTORY_SQL = f"SELECT {DECLARED_COLUMNS}, {DATE_AND_HOUR} FROM trips WHERE start_time IS NOT NULL"
@@ -255,7 +256,7 @@ def table_update(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_name("trips")
     register(spark, table, stored_as_lake(spark, data_dir, "trips").root)
     register(spark, table, stored_as_lake(spark, data_dir, "trip_updates").root, STORED_SCHEMA)
-    return spark.table(table)
+    return read_registered(spark, table)
 
 
 REGISTERED_UPDATES_SQL = f"SELECT {TRIP_COLUMNS}, {DATE_AND_HOUR} FROM trip_updates WHERE start_time IS NOT NULL"
@@ -268,7 +269,7 @@ def table_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     def preview(call_no: int, lake: Lake) -> dict:
         summary = register(spark, table, lake.root, dry_run=True)
         exists = spark.catalog.tableExists(table)
-        table_rows = spark.table(table).count() if exists else None
+        table_rows = read_registered(spark, table).count() if exists else None
         return {"call_no": call_no, **asdict(summary), "table_exists": exists, "table_rows": table_rows}
 
     trips_lake = stored_as_lake(spark, data_dir, "trips")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.schema import PARTITION_COLUMNS
-from tripmart.session import session_defaults, session_settings
+from tripmart.session import session_defaults, session_settings, task_slots
 from tripmart.sources import storage
 from tripmart.sources.lake import DATA_FILE_GLOB
 from tripmart.sources.scratch import scratch_name
 
 _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class NotExternalError(ValueError):
@@ -93,7 +94,13 @@ def define_table(
 
 
 def read_registered(spark: SparkSession, table: str) -> DataFrame:
-    """The rows that a registered table shows."""
+    """The rows that a registered table shows.
+
+    Spark would list its files with one task per partition, which takes longer than many a report. Unless the
+    session already has a limit on those tasks, it is given one for good, since the listing comes with each action.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, str(task_slots(spark)))
     return spark.table(str(TableName.resolve(spark, table)))
 
 

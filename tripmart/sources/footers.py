@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tripmart.functions.object_names import DATA_SUFFIX, is_hidden
-from tripmart.session import small_table
+from tripmart.session import small_table, task_slots
 from tripmart.sources import storage
 from tripmart.sources.listing import list_objects, open_objects
 
@@ -55,7 +55,7 @@ def scan_footers(spark: SparkSession, root: str, deep: bool = False) -> DataFram
         return fetched.mapInArrow(partial(_describe_fetched, deep), schema)
     files = list_objects(spark, root).where(~is_hidden(F.col("object_name"))).select("object_name", "size_bytes")
     # One day may hold most of the files, so they are dealt out anew before any is opened.
-    dealt = files.repartition(spark.sparkContext.defaultParallelism, "object_name")
+    dealt = files.repartition(task_slots(spark), "object_name")
     return dealt.mapInArrow(partial(_describe_listed, *direct, deep), schema)
 
 
@@ -85,7 +85,7 @@ def _describe(name: str, size: int, open_file: Callable[[], pa.NativeFile], deep
         return found
     try:
         with open_file() as stream:
-            parquet = pq.ParquetFile(stream)
+            parquet = pq.ParquetFile(stream, page_checksum_verification=True)
             return {**found, "num_rows": parquet.metadata.num_rows, "columns": _columns(parquet, deep)}
     except (pa.ArrowException, OSError) as error:
         return {**found, "error": str(error)}

@@ -1,7 +1,7 @@
 """The lake: Parquet files in folders `date=YYYY-MM-DD/hour=HH`, both taken from the trip's UTC start.
 
 Executors write straight to the lake, and old files go only through Spark's own overwrite. Plain Parquet has
-no transactions, so a lake must have one writer at a time.
+no transactions, so a day must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ from tripmart.functions.object_names import DATA_SUFFIX
 from tripmart.schema import DECLARED_FIELDS, DECLARED_SCHEMA, PARTITION_COLUMNS, PARTITION_FIELDS
 from tripmart.session import as_struct, small_table
 from tripmart.sources import storage
+from tripmart.sources.scratch import materialize, scratch_scope
 
 DATA_FILE_GLOB = f"*{DATA_SUFFIX}"
 
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# What a finished write leaves beside its data.
+_MARKERS = ("_SUCCESS", "._SUCCESS.crc")
 
 
 def with_partition_columns(trips: DataFrame) -> DataFrame:
@@ -120,24 +123,32 @@ class Lake:
         _write(rows, self.root, self.partition_by, "append")
 
     def replace_day(self, rows: DataFrame, day: dt.date) -> None:
-        """Make `rows`, which all belong to `day`, its whole content. No other day is touched."""
-        self._replace_folder(rows, day_folder(day))
+        """Make `rows`, which all belong to `day`, its whole content. Other days may be loaded at the same time."""
+        if self._folders([day]):
+            self.replace_days(rows, [day])
+        else:
+            self._replace_folder(rows, day_folder(day))
 
     def replace_days(self, rows: DataFrame, days: Collection[dt.date | None] = ()) -> None:
         """Replace every day that `rows` covers, and empty those of `days` that it doesn't.
 
-        One dynamic overwrite serves any number of days, but would leave behind an hour that no longer has
-        rows. The few days that lose an hour are therefore overwritten as whole folders, one by one.
+        One dynamic overwrite serves any number of days, but would leave behind an hour that no longer has rows.
+        The few days that lose an hour are therefore staged and then overwritten as whole folders. Either way no
+        old file goes before all of `rows` have been computed, so a source that fails costs the lake nothing.
         """
         if not self.exists():
             self.append(rows)
             return
-        day_path = _folder_path(self._day_columns)
         shrinking = self._days_with_leftovers(rows, days) if days or self._hour_columns else []
-        others = rows.where(~day_path.isin(shrinking)) if shrinking else rows
-        _write(others, self.root, self.partition_by, "overwrite", partitionOverwriteMode="dynamic")
-        for folder in shrinking:
-            self._replace_folder(rows.where(day_path == folder), folder)
+        if not shrinking:
+            self._replace_partitions(rows)
+            return
+        day_path = _folder_path(self._day_columns)
+        with scratch_scope(self.spark):
+            staged = materialize(rows.withColumn("_day", day_path).where(F.col("_day").isin(shrinking)), ("_day",))
+            self._replace_partitions(rows.where(~day_path.isin(shrinking)))
+            for folder in shrinking:
+                self._replace_folder(staged.where(F.col("_day") == folder).drop("_day"), folder)
 
     @property
     def _day_columns(self) -> tuple[str, ...]:
@@ -157,20 +168,23 @@ class Lake:
         stored = {day_folder(day) for day in days}.intersection(storage.children(self.spark, self.root))
         return [storage.join(self.root, name) for name in sorted(stored)]
 
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        _write(rows, self.root, self.partition_by, "overwrite", partitionOverwriteMode="dynamic")
+
     def _replace_folder(self, rows: DataFrame, folder: str) -> None:
         content, location = rows.drop(*self._day_columns), storage.join(self.root, folder)
         _write(content, location, self._hour_columns, "overwrite", partitionOverwriteMode="static")
 
     def _days_with_leftovers(self, rows: DataFrame, days: Iterable[dt.date | None]) -> list[str]:
         """The day folders in which something old would survive a dynamic overwrite with `rows`."""
-        by_day = rows.groupBy(_folder_path(self._day_columns))
+        by_day = rows.select(*self.partition_by).distinct().groupBy(_folder_path(self._day_columns))
         new_hours = dict(by_day.agg(F.collect_set(_folder_path(self._hour_columns))).collect())
         emptied = {day_folder(day) for day in days} - new_hours.keys()
         at_risk = emptied | new_hours.keys() if self._hour_columns else emptied
 
         def has_leftovers(folder: str) -> bool:
             stored = storage.children(self.spark, storage.join(self.root, folder))
-            return any(map(storage.is_visible, {*stored} - {*new_hours.get(folder, ())}))
+            return not {*stored} <= {*new_hours.get(folder, ()), *_MARKERS}
 
         return sorted(filter(has_leftovers, at_risk))
 

@@ -14,11 +14,10 @@ from pyspark.sql.types import StructType
 from tripmart.functions.clock import days_between
 from tripmart.schema import FEED_FIELDS, PARTITION_FIELDS, STORED_SCHEMA, TRIP_SCHEMA
 from tripmart.session import small_table
-from tripmart.sources import storage
 from tripmart.sources.lake import Lake, partition_summary, placed
 from tripmart.sources.listing import file_inventory, lake_totals
 from tripmart.sources.scratch import scratch_folder
-from tripmart.sources.tables import read_source, read_table
+from tripmart.sources.tables import read_source, read_table, table_location
 from tripmart.sources.validation import validate_lake
 from tripmart.sql_fragments import DATE_AND_HOUR, TRIP_COLUMNS
 
@@ -36,7 +35,7 @@ def stored_as_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
 
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source as a load sees it: every row and column, in the types that its files have."""
-    return read_source(spark, storage.join(data_dir, "trips.parquet"), "parquet")
+    return read_source(spark, table_location(data_dir, "trips"), "parquet")
 
 
 SOURCE_TRIPS_SQL = f"SELECT {TRIP_COLUMNS} FROM trips"

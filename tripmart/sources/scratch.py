@@ -51,12 +51,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
     A written table is smaller than a checkpoint, lets later steps read only some columns, and tells the
     optimizer its real size.
     """
     location = scratch_folder(rows.sparkSession, "step")
-    storage.write_parquet(rows, location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    storage.write_parquet(rows, location, partition_by=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(rows.columns)

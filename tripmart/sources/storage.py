@@ -15,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from tripmart.session import as_struct, session_defaults, small_table
 
-WRITE_DEFAULTS = {
-    # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A partitioned write costs per folder as well as per byte, so small batches stay spread out too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
+# Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
+WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A partitioned write costs per folder as well as per byte, so small batches stay spread over tasks too.
+PARTITIONED_WRITE_DEFAULTS = WRITE_DEFAULTS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b"}
+
+# On a mounted disk, Hadoop would put a `.crc` file beside every data file. Parquet pages have checksums of their own.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def join(root: str, *names: str) -> str:
@@ -53,11 +54,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def is_visible(name: str) -> bool:
-    """Whether Spark's readers see a file or folder. Markers, checksums and work folders start with `_` or a dot."""
-    return not name.startswith(("_", "."))
-
-
 def arrow_location(spark: SparkSession, folder: str) -> tuple[FileSystem, str] | None:
     """A handle through which Python tasks can open files in `folder`, or None if Arrow can't reach it."""
     uri = re.sub(r"^s3[an]:", "s3:", qualified(spark, folder).removeprefix("file:"))
@@ -125,8 +121,14 @@ def write_parquet(
     **options: str,
 ) -> None:
     """Write Parquet with the settings that every table of the library shares."""
-    with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
-        rows.write.mode(mode).partitionBy(*partition_by).options(**options).parquet(location)
+    spark = rows.sparkSession
+    with session_defaults(spark, PARTITIONED_WRITE_DEFAULTS if partition_by else WRITE_DEFAULTS):
+        rows.write.mode(mode).partitionBy(*partition_by).options(**writer_options(spark), **options).parquet(location)
+
+
+def writer_options(spark: SparkSession) -> dict[str, str]:
+    """Options for batch and stream writers alike. A cluster that has chosen a local file system keeps it."""
+    return {} if spark._jsc.hadoopConfiguration().get("fs.file.impl") else _NO_CHECKSUM_FILES
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

@@ -25,9 +25,14 @@ _TEXT_FORMAT_OPTIONS = {
 }
 
 
+def table_location(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one file or as a folder of files."""
+    return storage.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder, with its known schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(storage.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def read_source(
     if source_format == "table":
         return spark.read.options(**options).table(source)
     if source_format == "lake":
-        return Lake(spark, source).read(STORED_SCHEMA).select(*TRIP_SCHEMA.names)
+        return Lake(spark, source).read(STORED_SCHEMA)
     reader = spark.read.format(source_format)
     if source_format in _TEXT_FORMAT_OPTIONS:
         reader = reader.schema(schema).options(**_TEXT_FORMAT_OPTIONS[source_format])

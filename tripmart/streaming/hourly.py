@@ -82,15 +82,15 @@ def _process(root: str, grace_hours: int, batch: DataFrame, batch_id: int) -> No
     is_late = _is_before("start_time", state.closed_before)
     _store(batch.where(is_late), _folder(root, "late", batch_id))
 
-    latest_hour = batch.agg(F.max(F.unix_seconds(hour_start("start_time")))).first()[0]
-    reached = None if latest_hour is None else latest_hour - grace_hours * SECONDS_PER_HOUR
-    closed_before = max((second for second in (state.closed_before, reached) if second is not None), default=None)
     arrivals = _counts(batch.where(~is_late), "on_time_rows")
     counts = state.open_counts.union(arrivals).groupBy(_KEY).agg(F.sum("on_time_rows").alias("on_time_rows"))
-
     # The state keeps the closing hours too, so the batch is aggregated once; its readers skip them.
     _store(counts, _folder(root, "open", batch_id))
     stored = storage.read_parquet(spark, _folder(root, "open", batch_id), _COUNT_COLUMNS)
+
+    latest_hour = _latest_hour(stored)
+    reached = None if latest_hour is None else latest_hour - grace_hours * SECONDS_PER_HOUR
+    closed_before = max((second for second in (state.closed_before, reached) if second is not None), default=None)
     _store(stored.where(_is_before("hour_start", closed_before)), _folder(root, "closed", batch_id))
     storage.write_text(spark, _folder(root, "open", batch_id, _BOUNDARY), json.dumps(closed_before))
 
@@ -111,10 +111,14 @@ def _state_after(spark: SparkSession, root: str, batch_id: int) -> _State:
     if _FLUSHED not in marks:
         _store(open_counts, _folder(root, "closed", f"{batch_id}-flush"))
         storage.write_text(spark, storage.join(folder, _FLUSHED))
-    latest_hour = open_counts.agg(F.max(F.unix_seconds("hour_start"))).first()[0]
+    latest_hour = _latest_hour(open_counts)
     return _State(nothing, closed_before if latest_hour is None else latest_hour + SECONDS_PER_HOUR)
 
 
+def _latest_hour(counts: DataFrame) -> int | None:
+    return counts.agg(F.max(F.unix_seconds("hour_start"))).first()[0]
+
+
 def _is_before(instant: str, second: int | None) -> Column:
     return F.lit(False) if second is None else F.col(instant) < F.timestamp_seconds(F.lit(second))
 

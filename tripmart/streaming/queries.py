@@ -1,7 +1,6 @@
 """The streaming jobs as named queries over a data folder, with SQL where it can state the result.
 
-Each query replays a whole table through its job, which stops and resumes on the way, and returns the job's
-stored output once the stream is drained.
+Each query reads a table's own files as a stream, and returns the job's stored output once the stream is drained.
 """
 
 from __future__ import annotations
@@ -13,20 +12,26 @@ from tripmart.schema import STORED_SCHEMA, UPDATE_SCHEMA
 from tripmart.sources import storage
 from tripmart.sources.lake import Lake
 from tripmart.sources.scratch import scratch_folder
-from tripmart.sources.tables import read_table, read_trips
+from tripmart.sources.tables import TABLE_SCHEMAS, read_trips, table_location
 from tripmart.sql_fragments import DATE_AND_HOUR, TRIP_COLUMNS
 from tripmart.streaming import hourly, ingest, live_reports
-from tripmart.streaming.replay import replay
+from tripmart.streaming.runtime import read_landing, stop_after_first_batch
 
 
 def _output_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
     return scratch_folder(spark, "stream_output"), scratch_folder(spark, "stream_checkpoint")
 
 
+def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_landing(spark, table_location(data_dir, table), TABLE_SCHEMAS[table])
+
+
 def stream_trips_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the trips into a new lake and read it back."""
+    """Stream the trips into a new lake, with a stop and a restart on the way, and read it back."""
     root, checkpoint = _output_and_checkpoint(spark)
-    replay(read_trips(spark, data_dir), lambda trips: ingest.start_lake_load(trips, root, checkpoint))
+    trips = _stream_of(spark, data_dir, "trips")
+    stop_after_first_batch(ingest.start_lake_load(trips, root, checkpoint))
+    ingest.start_lake_load(trips, root, checkpoint).awaitTermination()
     return Lake(spark, root).read(STORED_SCHEMA)
 
 
@@ -36,7 +41,7 @@ STREAMED_LAKE_SQL = f"SELECT {TRIP_COLUMNS}, {DATE_AND_HOUR} FROM trips WHERE st
 def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct trips and mean duration, kept current by a stream."""
     root, checkpoint = _output_and_checkpoint(spark)
-    replay(read_trips(spark, data_dir), lambda trips: live_reports.start_daily_reports(trips, root, checkpoint))
+    live_reports.start_daily_reports(_stream_of(spark, data_dir, "trips"), root, checkpoint).awaitTermination()
     return live_reports.read_daily_reports(spark, root)
 
 
@@ -50,7 +55,7 @@ DAILY_REPORTS_SQL = f"""
 def stream_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used routes, kept current by a stream."""
     root, checkpoint = _output_and_checkpoint(spark)
-    replay(read_trips(spark, data_dir), lambda trips: live_reports.start_top_routes(trips, root, checkpoint))
+    live_reports.start_top_routes(_stream_of(spark, data_dir, "trips"), root, checkpoint).awaitTermination()
     return live_reports.read_top_routes(spark, root)
 
 
@@ -63,7 +68,7 @@ TOP_ROUTES_SQL = f"""
 def stream_hourly_station_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly starts as published at closing, next to the rows that came too late for it."""
     root, checkpoint = _output_and_checkpoint(spark)
-    replay(read_trips(spark, data_dir), lambda trips: hourly.start_hourly_starts(trips, root, checkpoint))
+    hourly.start_hourly_starts(_stream_of(spark, data_dir, "trips"), root, checkpoint).awaitTermination()
     hourly.close_open_hours(spark, root)
     return hourly.read_hourly_starts(spark, root)
 
@@ -71,8 +76,7 @@ def stream_hourly_station_starts(spark: SparkSession, data_dir: str) -> DataFram
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update feed with every update passed on exactly once."""
     root, checkpoint = _output_and_checkpoint(spark)
-    feed = read_table(spark, data_dir, "trip_updates")
-    replay(feed, lambda updates: ingest.start_update_log(updates, root, checkpoint))
+    ingest.start_update_log(_stream_of(spark, data_dir, "trip_updates"), root, checkpoint).awaitTermination()
     return storage.read_parquet(spark, root, UPDATE_SCHEMA)
 
 
@@ -84,9 +88,9 @@ DISTINCT_UPDATES_SQL = f"""
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the trips, kept current from the update feed."""
     root, checkpoint = _output_and_checkpoint(spark)
-    feed, set_aside_root = read_table(spark, data_dir, "trip_updates"), scratch_folder(spark, "set_aside")
+    feed, set_aside_root = _stream_of(spark, data_dir, "trip_updates"), scratch_folder(spark, "set_aside")
     ingest.create_current_trips(read_trips(spark, data_dir), root)
-    replay(feed, lambda updates: ingest.start_update_merge(updates, root, set_aside_root, checkpoint))
+    ingest.start_update_merge(feed, root, set_aside_root, checkpoint).awaitTermination()
     return ingest.read_current_trips(spark, root)
 
 
@@ -102,7 +106,7 @@ CURRENT_TRIPS_SQL = f"""
 def stream_bike_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each bike was last left, tracked by a stream."""
     root, checkpoint = _output_and_checkpoint(spark)
-    replay(read_trips(spark, data_dir), lambda trips: live_reports.start_bike_tracking(trips, root, checkpoint))
+    live_reports.start_bike_tracking(_stream_of(spark, data_dir, "trips"), root, checkpoint).awaitTermination()
     return live_reports.read_bike_positions(spark, root)
 
 

@@ -1,21 +1,20 @@
-"""Reading a landing folder as a stream, and starting queries."""
+"""Reading Parquet files as a stream, and starting queries."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.session import session_defaults
 from tripmart.sources.lake import DATA_FILE_GLOB
-from tripmart.sources.storage import WRITE_DEFAULTS
+from tripmart.sources.storage import PARTITIONED_WRITE_DEFAULTS, writer_options
 
 # A backlog is worked off in batches of about this size rather than all at once.
 MAX_BYTES_PER_BATCH = 64 * 2**30
-LANES = 256
 
 _STATE_DEFAULTS = {
     # State that grows with the stream belongs on the executors' disks, not on their heaps.
@@ -23,27 +22,47 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Reporting the number of keys would cost one more lookup for every key written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Left to itself, Spark would skip a file that was written a week before the newest one it has seen.
+_LANDING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": DATA_FILE_GLOB, "maxFileAge": "36500d"}
+_POLL_SECONDS = 0.05
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear at any depth under `folder`, as a stream."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": DATA_FILE_GLOB, "maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+def read_landing(
+    spark: SparkSession, location: str, schema: StructType, batch_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """The rows of the Parquet files at any depth under `location`, present and future, as a stream."""
+    return spark.readStream.schema(schema).options(**_LANDING_OPTIONS, maxBytesPerTrigger=batch_bytes).parquet(location)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that fires every `interval`, or that stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_defaults(spark, WRITE_DEFAULTS | _STATE_DEFAULTS):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with session_defaults(spark, PARTITIONED_WRITE_DEFAULTS | _STATE_DEFAULTS):
+        return writer.options(checkpointLocation=checkpoint, **writer_options(spark)).trigger(**trigger).start()
+
+
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a query as soon as it has finished one batch, even if that interrupts the next."""
+    while not query.awaitTermination(_POLL_SECONDS):
+        if query.lastProgress:
+            query.stop()
+            return
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on only the first row of each key. There is no watermark, so a key is never forgotten.
 
-    Streaming deduplication doesn't combine before its shuffle, and a flood of copies would all reach one task.
-    They are therefore thinned out in LANES separate lanes first.
+    Streaming deduplication doesn't combine before its shuffle, and a flood of copies would all reach one task. So
+    every task first thins out its own rows, one Arrow batch at a time, which needs no state.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % LANES)
-    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(range(len(batch)), pa.int32()))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
