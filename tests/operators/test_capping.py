@@ -23,7 +23,7 @@ def test_a_cap_of_any_size_keeps_what_sorting_would(spark, untidy_dir, row_cap):
     assert rows_of(cap_per_day(trips, row_cap)) == capped_by_sorting(rows_of(trips), row_cap)
 
 
-def test_a_second_with_too_many_ties_for_one_task_is_cut_exactly(spark, untidy_dir, no_broadcast, monkeypatch):
+def test_a_minute_with_too_many_ties_for_one_task_is_cut_exactly(spark, untidy_dir, no_broadcast, monkeypatch):
     monkeypatch.setattr(capping, "MAX_TIES_PER_TASK", 1)
     trips = placed(read_trips(spark, untidy_dir))
     assert rows_of(cap_per_day(trips, 1010)) == capped_by_sorting(rows_of(trips), 1010)

@@ -12,22 +12,22 @@ from tripmart.operators.running import max_before, sum_before
 SCANS = {sum_before: sum, max_before: lambda values: max(values, default=None)}
 
 
-@pytest.mark.parametrize("split", [False, True])
 @pytest.mark.parametrize("scan", SCANS)
-def test_a_scan_equals_looking_back_from_every_row(spark, scan, split):
+def test_a_scan_equals_looking_back_from_every_row(spark, scan):
     chance = random.Random(3)
-    rows = [(chance.choice(["a", "a", "b", None]), step, chance.choice([None, *range(-9, step)])) for step in range(300)]
+    keys = ["a", "a", "b", None]
+    rows = [(chance.choice(keys), step, chance.choice([None, *range(-9, step)])) for step in range(300)]
     table = table_of(spark, "key string, step int, value bigint", *rows)
 
     def earlier(key, step):
         return [value for other, _, value in rows[:step] if other == key and value is not None]
 
     expected = in_order((key, step, value, SCANS[scan](earlier(key, step))) for key, step, value in rows)
-    assert rows_of(scan(table, ["key"], ascending("step"), "value", "before", split=split)) == expected
+    assert rows_of(scan(table, ["key"], ascending("step"), F.col("value"), "before")) == expected
 
 
-def test_a_split_scan_shares_one_group_among_tasks(spark, no_broadcast):
+def test_a_scan_shares_one_group_among_tasks(spark, no_broadcast):
     rows = spark.range(50_000).withColumn("key", F.lit("crowded"))
-    scanned = sum_before(rows, ["key"], ascending("id"), "id", "before", split=True)
+    scanned = sum_before(rows, ["key"], ascending("id"), F.col("id"), "before")
     assert scanned.where(F.col("before") != F.col("id") * (F.col("id") - 1) / 2).isEmpty()
     assert largest_task_share(scanned.where(F.col("before") >= 0)) < 0.3

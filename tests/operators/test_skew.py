@@ -5,7 +5,7 @@ from tests.support.compare import rows_of
 from tests.support.plans import count_nodes, largest_task_share
 from tests.support.rows import table_of
 from tripmart.operators.copies import count_copies, expand_copies
-from tripmart.operators.skew import colocate, has_crowded_key, lookup_join
+from tripmart.operators.skew import lookup_join, per_key
 from tripmart.session import session_settings
 
 
@@ -45,11 +45,26 @@ def test_a_join_that_salting_would_falsify_is_refused(facts, lookup):
         lookup_join(facts, lookup, ["key"], "full")
 
 
-def test_rows_are_colocated_only_without_a_crowded_key(spark, facts, no_broadcast):
+def by_key(rows):
+    return rows.repartition("key").withColumn("way", F.lit("ordinary"))
+
+
+def as_they_lie(rows):
+    return rows.withColumn("way", F.lit("crowded"))
+
+
+def test_only_the_rows_around_a_crowded_key_take_the_other_way(facts, no_broadcast):
+    handled = per_key(facts, ["key"], by_key, as_they_lie)
+    ways = dict(rows_of(handled.distinct()))
+    assert ways[0] == "crowded" and list(ways.values()).count("crowded") < len(ways) / 20
+    assert rows_of(count_copies(handled).drop("way")) == rows_of(count_copies(facts))
+    assert largest_task_share(handled) < 0.25
+
+
+def test_without_a_crowded_key_there_is_one_scan_and_one_shuffle(spark, no_broadcast):
     even = spark.range(80_000).withColumn("key", F.col("id") % 5000)
-    assert has_crowded_key(facts, ["key"]) and not has_crowded_key(even, ["key"])
-    assert largest_task_share(colocate(facts, ["key"])) < 0.25
-    assert count_nodes(count_copies(colocate(even, ["key"])).groupBy("key").max("copies"), "Exchange") == 1
+    counted = per_key(even, ["key"], by_key, as_they_lie).groupBy("key").count()
+    assert (count_nodes(counted, "Range"), count_nodes(counted, "Exchange")) == (1, 1)
 
 
 def test_copies_survive_being_folded_and_unfolded(facts, no_broadcast):

@@ -12,6 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -66,6 +67,16 @@ def two_digits(hour: Column) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def epoch_minute(instant: Column | str) -> Column:
+    """The number of a timestamp's minute, counted from 1970."""
+    return F.floor(F.unix_seconds(instant) / SECONDS_PER_MINUTE)
+
+
+def minute_start(minute: Column) -> Column:
+    """The instant at which the minute with this number begins."""
+    return F.timestamp_seconds(minute.cast("bigint") * SECONDS_PER_MINUTE)
+
+
 def hour_start(instant: Column | str) -> Column:
     """The instant at which a timestamp's UTC hour begins."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

@@ -2,48 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.object_names import write_id
 from tripmart.operators.copies import count_copies, expand_copies
-from tripmart.operators.skew import colocate, lookup_join
+from tripmart.operators.skew import lookup_join, per_key
 from tripmart.schema import PARTITION_COLUMNS
 from tripmart.sources import storage
-from tripmart.sources.lake import Lake, placed, require_apart, with_partition_columns
+from tripmart.sources.lake import Lake, require_apart, with_partition_columns
+from tripmart.sources.scratch import materialize
+
+# Files that are unlisted or carry no id together count as one more write.
+_UNKNOWN_WRITE = {"_write": ""}
 
 
 def drop_rerun_copies(objects: DataFrame, object_rows: DataFrame, root: str, unplaced_root: str) -> DataFrame:
     """Write a new lake without the copies made by reruns, keeping the repeats that the source itself had.
 
-    Within one write, copies can only come from the source. So a row is kept as often as the single write
-    with most copies of it has. Kept rows without a start time go to `unplaced_root`. Returns write_count,
-    rows_before and rows_after (as read back) for each date and hour.
+    Within one write, copies can only come from the source. So a row is kept as often as the single write with
+    most copies of it has, and an hour that had only one write is copied as it is. Kept rows without a start time
+    go to `unplaced_root`. Returns write_count, rows_before and rows_after (as read back) for each date and hour.
     """
     spark = object_rows.sparkSession
     require_apart(spark, root, unplaced_root)
-    columns = object_rows.drop("object_id").columns
-    writes = objects.select("object_id", write_id(F.col("object_name")).alias("_write"))
-    # Files that are unlisted or carry no id count as one more write.
-    by_write = lookup_join(object_rows, writes, ["object_id"], "left").drop("object_id").fillna({"_write": ""})
-
-    def survivors(rows: DataFrame) -> DataFrame:
-        return expand_copies(count_copies(rows).groupBy(*columns).agg(F.max("copies").alias("copies")))
-
-    lake = Lake(spark, root)
-    lake.create(placed(survivors(colocate(by_write.where(F.isnotnull("start_time")), ["start_time"]))))
-    unplaced = survivors(by_write.where(F.isnull("start_time")))
-    storage.write_parquet(unplaced.hint("rebalance"), unplaced_root)
-
-    before = with_partition_columns(by_write).select(*PARTITION_COLUMNS, "_write")
-    after = lake.read().select(*PARTITION_COLUMNS)
-    after_unplaced = with_partition_columns(spark.read.schema(unplaced.schema).parquet(unplaced_root))
+    rows = with_partition_columns(object_rows)
+    writes = materialize(objects.select("object_id", write_id(F.col("object_name")).alias("_write")))
+    hours = materialize(_writes_per_hour(rows, writes))
+
+    written_once = hours.where(F.col("write_count") == 1).select(*PARTITION_COLUMNS)
+    sound = lookup_join(rows, written_once, PARTITION_COLUMNS, "semi").drop("object_id")
+    suspect = lookup_join(rows, written_once, PARTITION_COLUMNS, "anti")
+    by_write = lookup_join(suspect, writes, ["object_id"], "left").drop("object_id").fillna(_UNKNOWN_WRITE)
+
+    lake, has_place = Lake(spark, root), F.isnotnull("start_time")
+    thinned = per_key(by_write.where(has_place), ["start_time"], _thin_by_sorting, _thin_by_counting)
+    lake.create(sound.unionByName(thinned))
+    unplaced = _thin_by_counting(by_write.where(~has_place)).drop(*PARTITION_COLUMNS)
+    storage.write_parquet(unplaced, unplaced_root)
+
+    stored_apart = with_partition_columns(storage.read_parquet(spark, unplaced_root, unplaced.schema))
+    stored = lake.read().select(*PARTITION_COLUMNS).union(stored_apart.select(*PARTITION_COLUMNS))
     return (
-        before.unionByName(after.union(after_unplaced.select(*PARTITION_COLUMNS)), allowMissingColumns=True)
+        hours.unionByName(stored.withColumn("rows_after", F.lit(1)), allowMissingColumns=True)
         .groupBy(*PARTITION_COLUMNS)
-        .agg(
-            F.count_distinct("_write").alias("write_count"),
-            F.count("_write").alias("rows_before"),
-            F.count_if(F.isnull("_write")).alias("rows_after"),
-        )
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("write_count", "rows_before", "rows_after")))
     )
+
+
+def _writes_per_hour(rows: DataFrame, writes: DataFrame) -> DataFrame:
+    per_file = rows.groupBy("object_id", *PARTITION_COLUMNS).count()
+    return (
+        per_file.join(writes, "object_id", "left")
+        .fillna(_UNKNOWN_WRITE)
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(F.count_distinct("_write").alias("write_count"), F.sum("count").alias("rows_before"))
+    )
+
+
+def _thin_by_sorting(rows: DataFrame) -> DataFrame:
+    """Number a row's copies within each write, and keep a copy if no earlier write got as far as its number."""
+    values = ["start_time", *rows.drop("start_time", "_write").columns]
+    copies = Window.partitionBy(*values).orderBy("_write")
+    numbered = rows.withColumn("_number", F.row_number().over(copies) - F.rank().over(copies))
+    highest_before = F.max("_number").over(copies.rowsBetween(Window.unboundedPreceding, -1))
+    judged = numbered.withColumn("_is_new", F.col("_number") > F.coalesce(highest_before, F.lit(-1)))
+    return judged.where("_is_new").drop("_write", "_number", "_is_new")
+
+
+def _thin_by_counting(rows: DataFrame) -> DataFrame:
+    per_write = count_copies(rows)
+    return expand_copies(per_write.groupBy(rows.drop("_write").columns).agg(F.max("copies").alias("copies")))

@@ -2,6 +2,10 @@
 
 A cap keeps the earliest trips. Ties go by trip id and then by the remaining columns, so the same source
 always gives the same rows.
+
+Caps may be of any size, as no day is ever sorted. Counting the trips per minute, which reads only their start
+times, shows the last minute that a cap reaches into. Everything earlier passes a filter, and only the trips of
+that one minute are ranked.
 """
 
 from __future__ import annotations
@@ -11,18 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.clock import epoch_minute, minute_start
 from tripmart.functions.rows import ascending
 from tripmart.operators.copies import count_copies, expand_copies
-from tripmart.operators.ranking import first_per_group
-from tripmart.operators.running import sum_before
-from tripmart.operators.skew import lookup_join
-from tripmart.sources.scratch import materialize
+from tripmart.operators.running import earlier_rows, sum_before
+from tripmart.session import small_table
 
 # The most rows that a daily load takes unless told otherwise.
 DEFAULT_ROW_CAP = 1000
 
-# Spark prunes a ranking before the shuffle only up to this many rows per group.
-SMALL_CAP = 1000
 MAX_TIES_PER_TASK = 100_000
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -38,44 +39,48 @@ def cap_per_day(trips: DataFrame, row_cap: int | None) -> DataFrame:
     check_row_cap(row_cap)
     if row_cap is None:
         return trips
-    if row_cap <= SMALL_CAP:
-        return first_per_group(trips, ["date"], _cap_order(trips.columns), row_cap)
-    return take_earliest(trips, trips.select("date").distinct().withColumn("row_cap", F.lit(row_cap)))
+    return _take(trips, _minutes(trips).withColumn("row_cap", F.lit(row_cap)), labels=[])
 
 
 def take_earliest(trips: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the first `row_cap` trips of its `date`, labelled with its other columns.
-
-    Caps may be of any size, as no day is ever sorted. Counting trips per second shows in which second a cap
-    is reached. Everything earlier passes a filter, and only the trips of that one second are ranked.
-    """
-    labels = [column for column in requests.columns if column not in ("date", "row_cap")]
-    timed = trips.withColumn("_second", F.unix_seconds("start_time"))
-    cuts = materialize(_find_cuts(timed, requests))
-    most_ties = cuts.agg(F.max("_ties")).first()[0] or 0
-
-    requested = lookup_join(timed, cuts.select("date", *labels, "_cut", "_room"), ["date"])
-    before_cut = requested.where(F.isnull("_cut") | (F.col("_second") < F.col("_cut")))
-    tied = count_copies(requested.where((F.col("_second") == F.col("_cut")) & (F.col("_room") > 0)))
-    order, crowded = _cap_order(trips.columns), most_ties > MAX_TIES_PER_TASK
-    ranked = sum_before(tied, ["date", *labels], order, "copies", "_ahead", split=crowded)
-    fitting = F.least("copies", F.col("_room") - F.col("_ahead")).alias("copies")
-    at_cut = expand_copies(ranked.select(*trips.columns, *labels, fitting))
-    return before_cut.select(*trips.columns, *labels).unionByName(at_cut)
-
-
-def _find_cuts(timed: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add the first second that doesn't fit whole, its trips and the room left; null if the day fits."""
-    # A day has at most 86,400 rows here.
-    so_far = Window.partitionBy("_day").orderBy("_cut").rowsBetween(Window.unboundedPreceding, 0)
-    seconds = (
-        timed.groupBy(F.col("date").alias("_day"), F.col("_second").alias("_cut"))
-        .agg(F.count("*").alias("_ties"))
-        .withColumn("_earlier", F.sum("_ties").over(so_far) - F.col("_ties"))
-    )
+    """For each request, the first `row_cap` trips of its `date`, labelled with its other columns."""
+    return _take(trips, _minutes(trips).join(requests, "date"), labels=requests.drop("date", "row_cap").columns)
+
+
+def _minutes(trips: DataFrame) -> DataFrame:
+    """Each minute's trips, those of its day before it, and whether it is the day's last. A day has 1,440 at most."""
+    counts = trips.groupBy("date", epoch_minute("start_time").alias("_minute")).agg(F.count("*").alias("_ties"))
+    earlier = F.zeroifnull(F.sum("_ties").over(earlier_rows(["date"], ["_minute"])))
+    is_last = F.lead("_minute").over(Window.partitionBy("date").orderBy("_minute")).isNull()
+    return counts.withColumns({"_earlier": earlier, "_is_last": is_last})
+
+
+def _take(trips: DataFrame, minutes: DataFrame, labels: Sequence[str]) -> DataFrame:
     room = F.col("row_cap") - F.col("_earlier")
-    reaches_cap = (F.col("date") == F.col("_day")) & (room >= 0) & (room < F.col("_ties"))
-    return requests.join(seconds, reaches_cap, "left").withColumn("_room", room)
+    is_cut = (room > 0) & ((room <= F.col("_ties")) | F.col("_is_last"))
+    found = minutes.where(is_cut).select("date", *labels, "_minute", "_ties", room.alias("_room"))
+    # One row for each day that is asked for, however many trips there are, so it can be collected and broadcast.
+    cuts = found.collect()
+    lookup = small_table(trips.sparkSession, (cut.asDict() for cut in cuts), found.schema)
+    # As a constant, the end of the last cut lets the source skip whatever follows it.
+    end = minute_start(F.lit(max((cut["_minute"] + 1 for cut in cuts), default=0)))
+    requested = trips.where(F.col("start_time") < end).join(F.broadcast(lookup), "date")
+
+    columns, minute = [*trips.columns, *labels], epoch_minute("start_time")
+    at_cut = requested.where(minute == F.col("_minute")).select(*columns, "_room")
+    fill_room = _fill_in_slices if any(cut["_ties"] > MAX_TIES_PER_TASK for cut in cuts) else _fill_in_one_task
+    fitting = fill_room(at_cut, ["date", *labels], _cap_order(trips.columns))
+    return requested.where(minute < F.col("_minute")).select(columns).union(fitting.select(columns))
+
+
+def _fill_in_one_task(trips: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return trips.withColumn("_place", place).where(F.col("_place") <= F.col("_room"))
+
+
+def _fill_in_slices(trips: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    ranked = sum_before(count_copies(trips), keys, order, F.col("copies"), "_ahead")
+    return expand_copies(ranked.withColumn("copies", F.least("copies", F.col("_room") - F.col("_ahead"))))
 
 
 def _cap_order(columns: Sequence[str]) -> list[Column]:

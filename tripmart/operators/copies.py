@@ -18,16 +18,14 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def expand_copies(counted: DataFrame) -> DataFrame:
     """Repeat each row `copies` times, and drop that column.
 
-    A large count is cut into chunks that go to different tasks, so no task writes a huge group alone. Rows
-    that fit into one chunk, normally all of them, are unfolded where they are.
+    A large count is cut into chunks that go to different tasks, so no task writes a huge group alone.
     """
-    columns = [column for column in counted.columns if column != "copies"]
+    columns = counted.drop("copies").columns
     copies, one = F.col("copies").cast("bigint"), F.lit(1).cast("bigint")
-    single = counted.where(copies.between(1, COPIES_PER_CHUNK)).withColumn("_first", one)
-    several = (
-        counted.where(copies > COPIES_PER_CHUNK)
+    chunks = (
+        counted.where(copies > 0)
         .withColumn("_first", F.explode(F.sequence(one, copies, F.lit(COPIES_PER_CHUNK))))
         .repartition(shuffle_width(counted.sparkSession), "_first", *columns)
     )
     last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), copies)
-    return single.union(several).withColumn("_copy", F.explode(F.sequence("_first", last))).select(*columns)
+    return chunks.withColumn("_copy", F.explode(F.sequence("_first", last))).select(*columns)

@@ -1,8 +1,8 @@
-"""Aggregates over all earlier rows of a group, also for groups too large for one task.
+"""Aggregates over all earlier rows of a group that is too large for one task.
 
-A window gives each group to a single task. With `split`, the rows are instead cut into contiguous slices of
-the sort order, each slice is scanned on its own, and a small table carries the result of the earlier slices
-into it. That costs one more shuffle, so callers ask for it only when a group is crowded.
+A window gives each group to a single task. Here the rows are instead cut into contiguous slices of the sort
+order, each slice is scanned on its own, and a small table carries the result of the earlier slices into it. That
+costs one more shuffle and a stored copy, so callers use it only for crowded groups.
 
 The `order` must be unique within a group.
 """
@@ -22,34 +22,27 @@ from tripmart.sources.scratch import materialize
 SLICES_PER_TASK = 4
 
 
-def sum_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, result: str, *, split: bool
-) -> DataFrame:
+def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """The plain window over a group's earlier rows, for groups that do fit one task."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, result: str) -> DataFrame:
     """Add `result`: the total of `value` over the group's earlier rows, 0 for its first row."""
-    scanned = _scan(rows, keys, order, value, F.sum, split)
+    scanned = _scan(rows, keys, order, value, F.sum)
     return scanned.select(*rows.columns, (F.zeroifnull("_near") + F.zeroifnull("_far")).alias(result))
 
 
-def max_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, result: str, *, split: bool
-) -> DataFrame:
+def max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, result: str) -> DataFrame:
     """Add `result`: the highest `value` among the group's earlier rows, null for its first row."""
-    scanned = _scan(rows, keys, order, value, F.max, split)
+    scanned = _scan(rows, keys, order, value, F.max)
     return scanned.select(*rows.columns, F.greatest("_near", "_far").alias(result))
 
 
 def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    value: str,
-    aggregate: Callable[[str], Column],
-    split: bool,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, aggregate: Callable[[Column], Column]
 ) -> DataFrame:
     """Aggregate the earlier rows of the row's own slice as `_near`, and of all earlier slices as `_far`."""
-    if not split:
-        return rows.withColumns({"_near": aggregate(value).over(_earlier(keys, order)), "_far": F.lit(None)})
-
     # Range bounds come from a sample, so the slices are stored: both readers below must see the same ones.
     ranged = rows.repartitionByRange(SLICES_PER_TASK * shuffle_width(rows.sparkSession), *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -57,10 +50,6 @@ def _scan(
     sliced = sliced.withColumn("_group", F.struct(*keys))
     part = ["_group", "_slice"]
     totals = sliced.groupBy(*part).agg(aggregate(value).alias("_total"))
-    carried = totals.select(*part, aggregate("_total").over(_earlier(["_group"], ["_slice"])).alias("_far"))
-    scanned = sliced.withColumn("_near", aggregate(value).over(_earlier(part, order)))
+    carried = totals.select(*part, aggregate(F.col("_total")).over(earlier_rows(["_group"], ["_slice"])).alias("_far"))
+    scanned = sliced.withColumn("_near", aggregate(value).over(earlier_rows(part, order)))
     return scanned.join(carried.where(F.isnotnull("_far")), part, "left")
-
-
-def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

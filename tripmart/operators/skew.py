@@ -1,9 +1,9 @@
-"""Finding crowded keys, and joining in spite of them."""
+"""Finding crowded keys, and grouping and joining in spite of them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +15,20 @@ MAX_BUCKETS = 2**18
 MIN_ROWS_PER_PIECE = 5_000
 BYTES_PER_FIELD = 8
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle on `keys` may give one task far more than its share of the rows."""
-    return bool(_crowded_buckets(rows, keys))
 
+def per_key(rows: DataFrame, keys: Sequence[str], ordinary: Transform, crowded: Transform) -> DataFrame:
+    """Do the same work for every key in one of two ways, and unite the results.
 
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle once by `keys`, so that a chain of aggregations whose groups all include them needs no other.
-
-    With a crowded key the rows are left as they are. Each aggregation then combines before a shuffle of its own.
+    `ordinary` may give each key to a single task, as a window does, which is cheapest. `crowded` gets the rows of
+    the keys that would overload that task, if there are any, and must spread them. Both return the same columns.
     """
-    return rows if has_crowded_key(rows, keys) else rows.repartition(*keys)
+    buckets = list(_crowded_buckets(rows, keys))
+    if not buckets:
+        return ordinary(rows)
+    is_crowded = _bucket(rows, keys).isin(buckets)
+    return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
 def salt(rows: DataFrame, choices: Column | int) -> Column:

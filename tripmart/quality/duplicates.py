@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.rows import sortable
 from tripmart.operators.copies import count_copies
-from tripmart.operators.skew import colocate
+from tripmart.operators.skew import per_key
 
 
 def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """Keep each trip id's earliest row; ties go by the other columns. Rows without an id are left out.
 
     `row_count` is the id's number of rows and `version_count` the number of different ones. More than one
-    version marks a conflict rather than a plain repeat. The rows cross the network once, unless one id is
-    on so many of them that they must be reduced in two steps.
+    version marks a conflict rather than a plain repeat. The rows cross the network once, except those of an id
+    that is on so many of them that they must be reduced in two steps.
     """
-    others = [column for column in trips.columns if column not in ("trip_id", "start_time")]
+    return per_key(trips.where(F.isnotnull("trip_id")), ["trip_id"], _earliest_by_sorting, _earliest_by_reducing)
+
+
+def _earliest_by_sorting(trips: DataFrame) -> DataFrame:
+    # Sorted backwards, the row to keep comes last, where the running counts have seen all the others.
+    backwards = Window.partitionBy("trip_id").orderBy(*map(F.desc_nulls_first, _preference(trips)))
+    counts = {"row_count": F.row_number(), "version_count": F.dense_rank()}
+    numbered = trips.select(
+        "*",
+        *(count.over(backwards).cast("bigint").alias(name) for name, count in counts.items()),
+        F.lead("trip_id").over(backwards).isNull().alias("_is_last"),
+    )
+    return numbered.where("_is_last").drop("_is_last")
+
+
+def _earliest_by_reducing(trips: DataFrame) -> DataFrame:
     best = (
-        count_copies(colocate(trips.where(F.isnotnull("trip_id")), ["trip_id"]))
+        count_copies(trips)
         .groupBy("trip_id")
         .agg(
-            F.min(sortable("start_time", *others)).alias("earliest"),
+            F.min(sortable(*_preference(trips))).alias("earliest"),
             F.sum("copies").alias("row_count"),
             F.count("*").alias("version_count"),
         )
     )
     return best.select("*", "earliest.*").select(*trips.columns, "row_count", "version_count")
+
+
+def _preference(trips: DataFrame) -> list[str]:
+    return ["start_time", *trips.drop("trip_id", "start_time").columns]

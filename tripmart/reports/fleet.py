@@ -1,4 +1,8 @@
-"""Reports on the bikes, from the order and overlap of their trips."""
+"""Reports on the bikes, from the order and overlap of their trips.
+
+A bike's rides are normally sorted by one task. A bike id that is on a large share of all trips, such as a
+placeholder, is scanned in slices instead.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tripmart.functions.cleaning import station_number
-from tripmart.functions.clock import MICROS_PER_SECOND, utc_day
+from tripmart.functions.clock import MICROS_PER_SECOND, epoch_minute, minute_start, utc_day
 from tripmart.functions.rows import ascending, sortable
-from tripmart.operators.running import max_before
-from tripmart.operators.skew import has_crowded_key
+from tripmart.operators.ranking import top_per_group
+from tripmart.operators.running import earlier_rows, max_before
+from tripmart.operators.skew import lookup_join, per_key
+from tripmart.sources.scratch import materialize
 
 BIKE = ["bikeid"]
 
@@ -24,11 +31,19 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         .withColumn("end_station", station_number(F.col("end_station_id")))
         .select(*BIKE, *order)
     )
-    # In this order, the greatest of a bike's earlier rides is the one just before.
-    paired = _with_highest_before(rides, order, sortable(*order), "previous")
-    left_at, taken_from = F.col("previous.end_station"), F.col("start_station_id")
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return _first_copies(rows, order, F.lag("end_station").over(_in_order(order)).alias("left_at"))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        # In this order, the greatest of a bike's earlier rides is the one just before.
+        paired = max_before(rows.distinct(), BIKE, ascending(*order), sortable(*order), "previous")
+        return paired.select(*rows.columns, F.col("previous.end_station").alias("left_at"))
+
+    left_at, taken_from = F.col("left_at"), F.col("start_station_id")
     return (
-        paired.where(left_at != taken_from)
+        per_key(rides, BIKE, in_one_task, in_slices)
+        .where(left_at != taken_from)
         .groupBy(left_at.alias("from_station_id"), taken_from.alias("to_station_id"))
         .agg(F.count("*").alias("move_count"), F.count_distinct(*BIKE).alias("bike_count"))
     )
@@ -36,58 +51,93 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
 
 def bike_usage(trips: DataFrame) -> DataFrame:
     """For each bike, the time in use and the longest idle spell, counting overlapping rides once."""
+    order = ("start", "end")
     usable = _completed(trips).dropna(subset=BIKE)
     rides = usable.select(*BIKE, F.unix_micros("start_time").alias("start"), F.unix_micros("end_time").alias("end"))
-    covered = _with_highest_before(rides, ("start", "end"), F.col("end"), "busy_until")
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return _first_copies(rows, order, F.max("end").over(earlier_rows(BIKE, ascending(*order))).alias("busy_until"))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        return max_before(rows.distinct(), BIKE, ascending(*order), F.col("end"), "busy_until")
+
     newly_busy = F.greatest(F.col("end") - F.greatest("start", "busy_until"), F.lit(0))
     idle_before = F.greatest(F.col("start") - F.col("busy_until"), F.lit(0))
-    return covered.groupBy(*BIKE).agg(
-        F.count("*").alias("ride_count"),
-        (F.sum(newly_busy) / MICROS_PER_SECOND).alias("busy_seconds"),
-        (F.max(idle_before) / MICROS_PER_SECOND).alias("longest_idle_seconds"),
+    return (
+        per_key(rides, BIKE, in_one_task, in_slices)
+        .groupBy(*BIKE)
+        .agg(
+            F.count("*").alias("ride_count"),
+            (F.sum(newly_busy) / MICROS_PER_SECOND).alias("busy_seconds"),
+            (F.max(idle_before) / MICROS_PER_SECOND).alias("longest_idle_seconds"),
+        )
     )
 
 
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """For each day, the most rides under way at once and when that was first reached.
 
-    This is a running total of starts minus ends over all of history, but no task needs to see it whole: the
-    peak of a stretch of time follows from the net change and the peak of each of its parts. So instants fold
-    into seconds (at most a million each), seconds into days (86,400), and only the days are chained.
+    This is a running total of starts minus ends over all of history, but the rides are never sorted. Their counts
+    per minute show the few minutes that can hold a day's peak, and only those are followed instant by instant.
     """
-    rides = _completed(trips).select("trip_id", "start_time", "end_time").distinct()
-    events = rides.select(F.stack(F.lit(2), "start_time", F.lit(1), "end_time", F.lit(-1)).alias("at", "step"))
-    instants = events.groupBy("at").agg(
-        F.sum("step").alias("net"), F.when(F.max("step") > 0, F.sum("step")).alias("peak")
+    rides = _completed(trips).select("trip_id", "start_time", "end_time")
+    contenders = materialize(_possible_peak_minutes(_starts_and_ends(rides.distinct())))
+    instants = (
+        lookup_join(_starts_and_ends(rides), contenders, ["minute"])
+        .distinct()
+        .groupBy("minute", "opening", "at")
+        .agg(F.sum("step").alias("net"), (F.max("step") > 0).alias("has_start"))
     )
-    days = _fold(_fold(instants, F.unix_seconds("at")), utc_day("at"))
-    return (
-        _with_peak_so_far(days, [])
-        .where(F.isnotnull("peak"))
-        .select(utc_day("at").alias("date"), F.col("peak").alias("peak_rides"), F.col("at").alias("peak_time"))
+    under_way = F.col("opening") + _net_before(["minute"], "at") + F.col("net")
+    levels = (
+        instants.withColumn("peak_rides", under_way)
+        .where("has_start")
+        .select(utc_day("at").alias("date"), "peak_rides", F.col("at").alias("peak_time"))
     )
+    return top_per_group(levels, ["date"], [F.desc("peak_rides"), F.asc("peak_time")], 1).drop("place")
 
 
-def _with_highest_before(rides: DataFrame, order: Sequence[str], value: Column, result: str) -> DataFrame:
-    """Each distinct ride with the highest `value` among its bike's earlier rides.
+def _in_order(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*BIKE).orderBy(*ascending(*order))
+
+
+def _first_copies(rides: DataFrame, order: Sequence[str], look_back: Column) -> DataFrame:
+    """Each distinct ride once, with a window column over its bike's earlier rides. One sort serves both."""
+    is_first = F.row_number().over(_in_order(order)) == F.rank().over(_in_order(order))
+    return rides.select("*", look_back, is_first.alias("_is_first")).where("_is_first").drop("_is_first")
 
-    One shuffle by bike serves both steps, unless a bike id (a placeholder, say) is too crowded for one task.
-    """
-    crowded = has_crowded_key(rides, BIKE)
-    distinct = (rides if crowded else rides.repartition(*BIKE)).distinct().withColumn("_value", value)
-    return max_before(distinct, BIKE, ascending(*order), "_value", result, split=crowded)
 
+def _starts_and_ends(rides: DataFrame) -> DataFrame:
+    """Two rows per ride: a `step` of 1 `at` its start and one of -1 at its end, each with its `minute`."""
+    steps = F.stack(F.lit(2), "start_time", F.lit(1), "end_time", F.lit(-1)).alias("at", "step")
+    return rides.select("*", steps).withColumn("minute", epoch_minute("at"))
 
-def _fold(parts: DataFrame, stretch: Column) -> DataFrame:
-    """Merge parts into stretches. Both have a `net` change, and a `peak` above their opening level `at` a time."""
-    chained = _with_peak_so_far(parts.withColumn("stretch", stretch), ["stretch"])
-    best = F.max(F.struct("peak", (-F.unix_micros("at")).alias("earliness"), "at"))
-    return chained.groupBy("stretch").agg(F.sum("net").alias("net"), best["peak"].alias("peak"), best["at"].alias("at"))
+
+def _possible_peak_minutes(steps: DataFrame) -> DataFrame:
+    """The minutes whose starts could top every level that their day is known to reach, with their `opening` level."""
+    minutes = (
+        steps.groupBy("minute")
+        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts"))
+        .withColumn("date", utc_day(minute_start(F.col("minute"))))
+        .withColumn("rise", _net_before(["date"], "minute"))
+    )
+    # After a minute's last start the level only falls, so its closing level was reached at a start.
+    has_starts, rise = F.col("starts") > 0, F.col("rise")
+    reached = F.max(F.when(has_starts, rise + F.col("net"))).over(Window.partitionBy("date"))
+    contender = F.when(has_starts & (rise + F.col("starts") >= reached), F.struct("minute", "rise"))
+    # A day has at most 1,440 minutes, and only whole days are chained over the calendar.
+    days = (
+        minutes.withColumn("contender", contender)
+        .groupBy("date")
+        .agg(F.sum("net").alias("net"), F.collect_list("contender").alias("contenders"))
+        .withColumn("at_midnight", _net_before([], "date"))
+    )
+    contenders = days.select("at_midnight", F.inline("contenders"))
+    return contenders.select("minute", (F.col("at_midnight") + rise).alias("opening"))
 
 
-def _with_peak_so_far(parts: DataFrame, within: list[str]) -> DataFrame:
-    earlier = Window.partitionBy(*within).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.withColumn("peak", F.col("peak") + F.zeroifnull(F.sum("net").over(earlier)))
+def _net_before(within: Sequence[str], order: str) -> Column:
+    return F.zeroifnull(F.sum("net").over(earlier_rows(within, [order])))
 
 
 def _completed(trips: DataFrame) -> DataFrame:
