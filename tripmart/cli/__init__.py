@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        with _session(f"tripmart {args.command}") as spark, scratch_scope(spark):
+        with _session(args) as spark, scratch_scope(spark):
             _deliver(args.run(spark, args), args)
     except Exception:
         logger.exception("%s failed", args.command)
@@ -32,13 +32,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 @contextmanager
-def _session(name: str) -> Iterator[SparkSession]:
+def _session(args: argparse.Namespace) -> Iterator[SparkSession]:
     """The running session if there is one. Otherwise a new one, whose master and catalog the cluster sets."""
     running = SparkSession.getActiveSession()
     if running:
         yield running
         return
-    with SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate() as spark:
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": args.spark_ui}
+    with SparkSession.builder.appName(f"tripmart {args.command}").config(map=settings).getOrCreate() as spark:
+        if "table" in args and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            logger.warning("The session has no metastore, so the table will be gone when this command ends")
         yield spark
 
 

@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "--set-aside-root": dict(help="where unusable updates go, outside the lake"),
     "--table": dict(help="the external table, as [[catalog.]database.]table"),
     "--day": dict(type=_day, help="a UTC day, YYYY-MM-DD"),
+    "--days": dict(default=None, type=_day, nargs=2, metavar=("FIRST", "LAST"), help="read only these UTC days"),
     "--run-date": dict(type=_day, help="the date of the run, YYYY-MM-DD"),
     "--lag-days": dict(default=DEFAULT_LAG_DAYS, type=_count, help="days to look back (default: %(default)s)"),
     "--row-cap": dict(default=DEFAULT_ROW_CAP, type=_row_cap, help="most rows, or 'none' (default: %(default)s)"),
@@ -70,6 +71,7 @@ _ARGUMENTS = {
 }
 
 _SOURCE = ("--source", "--source-format", "--source-option")
+_SOURCE_DAYS = (*_SOURCE, "--days")
 _RESULT = ("--output", "--show")
 _REPAIR = ("--lake-root", "--target-root", "--quarantine-root", *_RESULT)
 _STREAM = ("--landing", "--target-root", "--checkpoint", "--interval")
@@ -78,6 +80,7 @@ _STREAM = ("--landing", "--target-root", "--checkpoint", "--interval")
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets `run` to its function."""
     parser = argparse.ArgumentParser(prog="tripmart", description="Load, maintain and analyse a lake of trips.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def add(name: str, run: Callable, *arguments: str, optional: tuple[str, ...] = ()) -> None:
@@ -91,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("extract", commands.extract, *_SOURCE, "--lake-root", "--day", "--row-cap", "--mode")
     add("daily", commands.run_daily, *_SOURCE, "--lake-root", "--table", "--run-date", "--lag-days", "--row-cap")
-    add("backfill", commands.backfill, *_SOURCE, "--lake-root", optional=("--quarantine-root",))
+    add("backfill", commands.backfill, *_SOURCE_DAYS, "--lake-root", optional=("--quarantine-root",))
     add("catch-up", commands.catch_up, *_SOURCE, "--lake-root", *_RESULT)
     add("replay-runs", commands.replay_runs, "--runs", *_SOURCE, "--buckets-root", *_RESULT)
     add("merge", commands.merge, "--updates", "--lake-root", "--set-aside-root")
@@ -99,13 +102,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("validate", commands.validate, "--lake-root", "--deep")
     add("register", commands.register, "--table", "--lake-root", "--dry-run")
     add("inventory", commands.inventory, "--lake-root", *_RESULT)
-    add("reconcile", commands.reconcile, *_SOURCE, "--lake-root", *_RESULT)
+    add("reconcile", commands.reconcile, *_SOURCE_DAYS, "--lake-root", *_RESULT)
     add("compact", commands.compact, "--lake-root", "--target-root", *_RESULT)
     add("drop-rerun-copies", commands.drop_rerun_copies, *_REPAIR)
     add("repair-misplaced", commands.repair_misplaced, *_REPAIR)
     add("conform-types", commands.conform_types, *_REPAIR)
-    add("report", commands.report, "name", *_SOURCE, *_RESULT)
-    add("estimate-trips", commands.estimate_trips, *_SOURCE, "--target-root", *_RESULT)
+    add("report", commands.report, "name", *_SOURCE_DAYS, *_RESULT)
+    add("estimate-trips", commands.estimate_trips, *_SOURCE_DAYS, "--target-root", *_RESULT)
     add("forecast", commands.forecast, *_SOURCE, "--day", *_RESULT)
     add("predict", commands.predict, "model", "--train-on", *_SOURCE, *_RESULT)
     add("stream", commands.stream, "job", *_STREAM)

@@ -16,7 +16,7 @@ from tripmart.network import components, districts, pagerank, paths
 from tripmart.plans import daily, loading, merging, refreshing, registration, runs
 from tripmart.quality import duplicates, profiling, quarantine
 from tripmart.reports import estimates, fleet, overview, periods, riders, routes, standard, stations
-from tripmart.schema import RUN_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA
+from tripmart.schema import RUN_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA, conform
 from tripmart.sources import listing, storage
 from tripmart.sources.tables import read_source
 from tripmart.sources.validation import InvalidLakeError, validate_lake
@@ -95,10 +95,11 @@ def run_daily(spark: SparkSession, args: Namespace) -> dict:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load every day of the source, optionally sending faulty trips to a quarantine."""
+    trips = _chosen_days(_trips(spark, args), args)
     if args.quarantine_root:
-        quarantine.load_with_quarantine(_trips(spark, args), args.lake_root, args.quarantine_root)
+        quarantine.load_with_quarantine(trips, args.lake_root, args.quarantine_root)
     else:
-        loading.backfill(_trips(spark, args), args.lake_root)
+        loading.backfill(trips, args.lake_root)
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,7 +147,8 @@ def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the lake with the source, day by day."""
-    return reconciling.reconcile(_trips(spark, args), read_source(spark, args.lake_root, "lake"))
+    stored = read_source(spark, args.lake_root, "lake")
+    return reconciling.reconcile(_chosen_days(_trips(spark, args), args), _chosen_days(stored, args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -172,12 +174,12 @@ def conform_types(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on a table, a lake or files."""
-    return REPORTS[args.name](_trips(spark, args))
+    return REPORTS[args.name](_chosen_days(_trips(spark, args), args))
 
 
 def estimate_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store a sketch of each source day, and estimate distinct trips from all sketches stored so far."""
-    estimates.store_trip_sketches(_trips(spark, args), args.target_root)
+    estimates.store_trip_sketches(_chosen_days(_trips(spark, args), args), args.target_root)
     return estimates.estimate_trip_counts(spark, args.target_root)
 
 
@@ -188,7 +190,7 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn durations or plans from one set of trips and predict them for the source."""
-    return MODELS[args.model].fit(read_source(spark, args.train_on)).predict(_trips(spark, args))
+    return MODELS[args.model].fit(conform(read_source(spark, args.train_on))).predict(_trips(spark, args))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -208,7 +210,11 @@ def stream_merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_source(spark, args.source, args.source_format, **dict(args.source_option))
+    return conform(read_source(spark, args.source, args.source_format, **dict(args.source_option)))
+
+
+def _chosen_days(trips: DataFrame, args: Namespace) -> DataFrame:
+    return loading.trips_between(trips, *args.days) if args.days else trips
 
 
 def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
