@@ -27,14 +27,18 @@ def build_reports(trips: DataFrame, root: str) -> None:
 
 
 def refresh_reports(trips: DataFrame, updates: DataFrame, root: str) -> list[dt.date]:
-    """Redo the days on which the feed has trips that the source lacks, and return those days."""
-    with scratch_scope(trips.sparkSession):
+    """Redo the days on which the whole feed so far has trips that the source lacks, and return those days.
+
+    Days that had late trips before are redone too, since a correction may have moved them elsewhere.
+    """
+    spark = trips.sparkSession
+    with scratch_scope(spark):
         late = materialize(_inputs(late_trips(trips, updates.select("update_id", *_INPUT_COLUMNS)), late=True))
-        days = sorted(row.date for row in late.select("date").distinct().collect())
+        late_before = read_reports(spark, root).where(F.col("late_rows") > 0)
+        days = sorted(row.date for row in late.select("date").union(late_before.select("date")).distinct().collect())
         if days:
             known = _inputs(trips_between(trips, days[0], days[-1]), late=False).where(F.col("date").isin(days))
-            reports = materialize(_daily_reports(known.unionByName(late)))
-            Lake.by_day(trips.sparkSession, root).replace_days(reports)
+            Lake.by_day(spark, root).replace_days(materialize(_daily_reports(known.unionByName(late))), days)
     return days
 
 
