@@ -1,4 +1,4 @@
-"""Each station's normal rhythm, used to forecast demand and to flag the hours that depart from it."""
+"""Forecasts of each station's demand, and the times at which demand departed from its rhythm."""
 
 from __future__ import annotations
 
@@ -7,17 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import HOURS_PER_DAY, add_hours, day_start, is_weekend, parse_day, utc_day, utc_hour
-from tripmart.operators.ranking import top_per_group
-from tripmart.sources.scratch import materialize
+from tripmart.functions.clock import HOURS_PER_DAY, day_start, parse_day, utc_day
+from tripmart.models.rhythm import compare_with_rhythm, days_in_service, hourly_starts, learn_rhythm
+from tripmart.schema import STATION
 
-STATION = "start_station_id"
 FORECAST_DAYS = 7
-
-# The rhythm rests on this many of the latest working days, and as many weekend days.
+# A forecast rests on this many of the latest working days, and as many weekend days.
 RECENT_DAYS = 40
-# The number of starts at which a station's own daily shape counts as much as the network's.
-PRIOR_STARTS = 30
 
 ANOMALY_SCORE = 4.0
 # How much ordinary days differ from each other, through the weather for example, as a share of the mean.
@@ -26,49 +22,6 @@ DAY_TO_DAY_SPREAD = 0.15
 MAX_SILENT_DAYS = 14
 _LEAST_EXPECTED_STARTS = 0.01
 
-_SLOT = [STATION, "weekend", "hour"]
-_STATION_HOUR = [STATION, "date", "hour"]
-
-
-def hourly_starts(trips: DataFrame) -> DataFrame:
-    """The stored number of `starts` per station, date and hour. Everything else here works from it."""
-    return materialize(
-        trips.dropna(subset=[STATION, "start_time"])
-        .groupBy(STATION, utc_day("start_time").alias("date"), utc_hour("start_time").alias("hour"))
-        .agg(F.count("*").alias("starts"))
-    )
-
-
-def learn_rhythm(starts: DataFrame, recent_days: int | None = RECENT_DAYS) -> DataFrame:
-    """The `expected` starts of each station in each hour of a typical working day and weekend day.
-
-    A typical day has the median number of starts. Busier days are scaled down to it, so a festival weighs no
-    more than any other day, and days with gaps simply weigh less. Small stations lean on the network's shape.
-    """
-    days = starts.groupBy("date").agg(F.sum("starts").alias("total")).withColumn("weekend", is_weekend("date"))
-    if recent_days is not None:
-        days = top_per_group(days, ["weekend"], [F.desc("date")], recent_days)
-    same_kind = Window.partitionBy("weekend")
-    counted = F.least("total", "typical")
-    weight = counted / F.col("total") * F.col("typical") / F.sum(counted).over(same_kind)
-    weights = days.withColumn("typical", F.median("total").over(same_kind)).select(
-        "date", "weekend", weight.alias("weight")
-    )
-    # One row per calendar day, and below 48 rows: both are bounded whatever the number of trips.
-    usual = materialize(
-        starts.join(F.broadcast(weights), "date")
-        .groupBy(_SLOT)
-        .agg(F.sum(F.col("starts") * F.col("weight")).alias("usual"), F.sum("starts").alias("seen"))
-    )
-    network = usual.groupBy("weekend", "hour").agg(F.sum("usual").alias("usual"))
-    shape = network.select("weekend", "hour", (F.col("usual") / F.sum("usual").over(same_kind)).alias("shape"))
-    stations = usual.groupBy(STATION, "weekend").agg(
-        F.sum("usual").alias("per_day"), (F.sum("seen") / (F.sum("seen") + PRIOR_STARTS)).alias("trust")
-    )
-    expected = F.col("trust") * F.zeroifnull("usual") + (1 - F.col("trust")) * F.col("per_day") * F.col("shape")
-    every_hour = stations.join(F.broadcast(shape), "weekend")
-    return every_hour.join(usual, _SLOT, "left").select(*_SLOT, expected.alias("expected"))
-
 
 def forecast_station_demand(trips: DataFrame, first_day: dt.date | str, days: int = FORECAST_DAYS) -> DataFrame:
     """`forecast_starts` for each known station and each hour from `first_day`, from earlier trips alone.
@@ -78,53 +31,52 @@ def forecast_station_demand(trips: DataFrame, first_day: dt.date | str, days: in
     first = F.lit(parse_day(first_day))
     starts = hourly_starts(trips)
     history = starts.where(F.col("date") < first)
-    hours = _every_hour(history.select(STATION).distinct(), first, F.date_add(first, days - 1))
-    return _compared(hours, starts, learn_rhythm(history)).withColumnRenamed("expected_starts", "forecast_starts")
+    service = days_in_service(history).withColumn("last", first)
+    coming_days = service.withColumns({"first": first, "last": F.date_add(first, days - 1)})
+    compared = compare_with_rhythm(coming_days, starts, learn_rhythm(history, service, RECENT_DAYS))
+    return compared.withColumnRenamed("expected_starts", "forecast_starts")
 
 
 def detect_demand_anomalies(trips: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """The station hours whose starts are far from the station's rhythm, silent hours included.
+    """The hours whose starts are far from the normal rhythm, silent hours included.
 
-    `score` is the distance in standard deviations. `kind` is 'surge' (a festival, a day loaded twice), 'outage'
-    (no start at all) or 'drop' (an incomplete load, for example).
+    One hour at a quiet station proves little, so whole days and the whole network are judged too. A row covers
+    1 or 24 `hours` from `hour_start`, and its `scope` is 'station' or 'network'. `score` is the distance in standard
+    deviations. `kind` is 'surge' (a festival, a day loaded twice), 'outage' (no start at all) or 'drop' (an
+    incomplete load, for example).
     """
     starts = hourly_starts(trips)
-    next_active = F.lead("date").over(Window.partitionBy(STATION).orderBy("date"))
-    stays_open = F.datediff(next_active, "date") <= MAX_SILENT_DAYS + 1
-    active_days = starts.select(STATION, "date").distinct()
-    spells = active_days.select(
-        STATION,
-        F.col("date").alias("first"),
-        F.when(stays_open, F.date_sub(next_active, 1)).otherwise(F.col("date")).alias("last"),
-    )
-    hours = _every_hour(spells, F.col("first"), F.col("last"))
+    hours = compare_with_rhythm(_open_spells(starts), starts, learn_rhythm(starts, days_in_service(starts)))
     actual, score = F.col("actual_starts"), F.col("score")
     return (
-        _compared(hours, starts, learn_rhythm(starts, recent_days=None))
+        _pooled(hours)
         .withColumn("score", _deviance_residual(actual, F.greatest("expected_starts", F.lit(_LEAST_EXPECTED_STARTS))))
         .where(F.abs(score) >= threshold)
         .withColumn("kind", F.when(score > 0, "surge").when(actual == 0, "outage").otherwise("drop"))
     )
 
 
-def _every_hour(stations: DataFrame, first: Column, last: Column) -> DataFrame:
-    days = stations.select(STATION, F.explode(F.sequence(F.unix_date(first), F.unix_date(last))).alias("day"))
-    hours = F.sequence(F.lit(0).cast("bigint"), F.lit(HOURS_PER_DAY - 1))
-    return days.select(STATION, F.date_from_unix_date("day").alias("date"), F.explode(hours).alias("hour"))
-
-
-def _compared(hours: DataFrame, starts: DataFrame, rhythm: DataFrame) -> DataFrame:
-    return (
-        hours.join(starts, _STATION_HOUR, "left")
-        .withColumn("weekend", is_weekend("date"))
-        .join(rhythm, _SLOT, "left")
-        .select(
-            STATION,
-            add_hours(day_start("date"), F.col("hour")).alias("hour_start"),
-            F.zeroifnull("starts").alias("actual_starts"),
-            F.round(F.zeroifnull("expected"), 6).alias("expected_starts"),
-        )
-    )
+def _open_spells(starts: DataFrame) -> DataFrame:
+    """Each active day of a station, together with the silent days after it unless the station was closed."""
+    next_active = F.lead("date").over(Window.partitionBy(STATION).orderBy("date"))
+    stays_open = F.datediff(next_active, "date") <= MAX_SILENT_DAYS + 1
+    last = F.when(stays_open, F.date_sub(next_active, 1)).otherwise(F.col("date"))
+    return starts.select(STATION, "date").distinct().select(STATION, F.col("date").alias("first"), last.alias("last"))
+
+
+def _pooled(hours: DataFrame) -> DataFrame:
+    """The starts of every hour and every day, for each station and for all of them together."""
+    places = {"station": F.col(STATION), "network": F.lit(None).cast("bigint")}
+    periods = {1: F.col("hour_start"), HOURS_PER_DAY: day_start(utc_day("hour_start"))}
+    keys = ("scope", STATION, "hour_start", "hours")
+    pools = [
+        F.struct(*(value.alias(key) for key, value in zip(keys, (F.lit(scope), station, begin, F.lit(length)))))
+        for scope, station in places.items()
+        for length, begin in periods.items()
+    ]
+    measures = ("actual_starts", "expected_starts")
+    pooled = hours.select(F.inline(F.array(*pools)), *measures).groupBy(*keys)
+    return pooled.agg(*(F.sum(measure).alias(measure) for measure in measures))
 
 
 def _deviance_residual(actual: Column, expected: Column) -> Column:

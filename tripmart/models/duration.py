@@ -17,7 +17,7 @@ from tripmart.functions.cleaning import plan_name
 from tripmart.functions.clock import is_weekend, utc_day, utc_hour
 from tripmart.functions.rows import row_hash
 from tripmart.operators.skew import lookup_join
-from tripmart.reports.standard import ROUTE
+from tripmart.schema import ROUTE, STATION
 from tripmart.sources.scratch import materialize
 
 # Durations outside this range are recording errors or bikes that weren't returned.
@@ -82,5 +82,5 @@ def _with_groups(trips: DataFrame) -> DataFrame:
         "_weekend": is_weekend(utc_day("start_time")),
         "_daypart": F.floor(utc_hour("start_time") / HOURS_PER_DAYPART),
     }
-    keys = {"_ride": row_hash(*ride, "bike_type"), "_station": row_hash(ROUTE[0]), "_route": row_hash(*ROUTE)}
+    keys = {"_ride": row_hash(*ride, "bike_type"), "_station": row_hash(STATION), "_route": row_hash(*ROUTE)}
     return trips.withColumns(ride).withColumns(keys).drop(*ride)

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOURS_PER_DAY, utc_hour
+from tripmart.schema import STATION
 from tripmart.sources.scratch import materialize
 
-STATION = "start_station_id"
 STATION_KINDS = 4
 MAX_ITERATIONS = 100
+# A single attempt often spends a whole cluster on one tiny station with an extreme profile.
+ATTEMPTS = 3
 
 
 def station_profiles(trips: DataFrame) -> DataFrame:
@@ -30,8 +32,10 @@ def cluster_station_profiles(trips: DataFrame, kinds: int = STATION_KINDS, seed:
     profiles = materialize(station_profiles(trips)).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         return profiles.select(STATION, "row_count", F.lit(0).alias("cluster"))
-    means = KMeans(k=kinds, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster")
-    model = means.fit(profiles)
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    means = KMeans(k=kinds, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster")
+    attempts = (means.setSeed(seed + attempt).fit(profiles) for attempt in range(ATTEMPTS))
+    model = min(attempts, key=lambda fitted: fitted.summary.trainingCost)
     clustered = model.transform(profiles)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     for unused in (cluster for cluster, size in enumerate(model.summary.clusterSizes) if size == 0):

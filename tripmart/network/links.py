@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.cleaning import station_number
-from tripmart.reports.standard import ROUTE
+from tripmart.schema import ROUTE
 from tripmart.sources.scratch import materialize
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import utc_day
 from tripmart.operators.capping import DEFAULT_ROW_CAP
 from tripmart.operators.sampling import sample_per_group
-from tripmart.reports.standard import ROUTE
+from tripmart.schema import ROUTE
 from tripmart.sources.lake import Lake
 from tripmart.sources.scratch import materialize
 

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from tripmart.functions.clock import utc_day, utc_hour, utc_month
 from tripmart.operators.ranking import leaders, top_per_group
 from tripmart.reports.periods import duration_totals, hourly_totals, mean_duration
-from tripmart.reports.standard import ROUTE, TOP_STATIONS
-from tripmart.schema import project
+from tripmart.reports.standard import TOP_STATIONS
+from tripmart.schema import ROUTE, project
 from tripmart.sources.scratch import materialize
 
 _COLUMNS = "report_no int, date date, hour bigint, start_station_id bigint, end_station_id string, value double"

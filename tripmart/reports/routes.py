@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.operators.skew import lookup_join
-from tripmart.reports.standard import ROUTE
+from tripmart.schema import ROUTE
 from tripmart.sources.scratch import materialize
 
 # Tukey's "far out" fence lies this many interquartile ranges above the third quartile.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import hour_start, utc_day, utc_hour, utc_month
 from tripmart.functions.rows import ascending
 from tripmart.operators.ranking import leaders, top_per_group
+from tripmart.schema import ROUTE
 
-ROUTE = ("start_station_id", "end_station_id")
 TOP_STATIONS = 5
 
 

@@ -14,8 +14,7 @@ from tripmart.functions.clock import hour_start, utc_day, utc_hour
 from tripmart.functions.rows import ascending
 from tripmart.operators.ranking import most_common, top_per_group
 from tripmart.reports.standard import TOP_STATIONS
-
-STATION = "start_station_id"
+from tripmart.schema import STATION
 
 
 def top_stations_per_day(trips: DataFrame, count: int = TOP_STATIONS) -> DataFrame:

@@ -42,6 +42,10 @@ DECLARED_FIELDS = _fields(
 PARTITION_FIELDS = _fields(date=DateType(), hour=StringType())
 PARTITION_COLUMNS = tuple(field.name for field in PARTITION_FIELDS)
 
+# Reports and models take a trip's station to be the one it left, and its route to be directed.
+STATION = "start_station_id"
+ROUTE = (STATION, "end_station_id")
+
 # What the registered table shows.
 DECLARED_SCHEMA = StructType(DECLARED_FIELDS + PARTITION_FIELDS)
 

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions.clock import utc_day
 from tripmart.functions.rows import ascending
 from tripmart.operators.ranking import leaders
-from tripmart.reports.standard import ROUTE, rows_per_route
+from tripmart.reports.standard import rows_per_route
+from tripmart.schema import ROUTE
 from tripmart.sources import storage
 from tripmart.sources.lake import Lake
 from tripmart.streaming.runtime import drop_repeats, start
