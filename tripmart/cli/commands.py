@@ -168,8 +168,7 @@ def repair_misplaced(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def conform_types(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the lake with drifted column names and types converted to the declared ones."""
-    rows = listing.read_object_rows(spark, args.lake_root)
-    return drift.conform_drifted(rows, args.target_root, args.quarantine_root).groupBy("status").count()
+    return drift.conform_lake(spark, args.lake_root, args.target_root, args.quarantine_root).groupBy("status").count()
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tripmart.functions.cleaning import is_bad_number, whole_number
 from tripmart.schema import DECLARED_FIELDS, conform, project
 from tripmart.sources import storage
+from tripmart.sources.footers import read_layouts
 from tripmart.sources.lake import Lake, placed, require_apart
 
 # Names under which earlier loads stored declared columns.
 FORMER_NAMES = {"bike_id": "bikeid"}
 
+_INTEGER_COLUMNS = {field.name for field in DECLARED_FIELDS if field.dataType == LongType()}
+
 
 def conform_drifted(object_rows: DataFrame, root: str, quarantine_root: str) -> DataFrame:
     """Write the rows that convert exactly as a new lake, and quarantine the others as they were.
@@ -25,16 +29,36 @@ def conform_drifted(object_rows: DataFrame, root: str, quarantine_root: str) ->
     null again; fractions, infinities and numbers too large to be exact are never rounded. Returns every row
     converted, with its status: 'ok', 'no_start_time' or 'bad_number'.
     """
-    require_apart(object_rows.sparkSession, root, quarantine_root)
-    integers = {field.name for field in DECLARED_FIELDS if field.dataType == LongType()}
-    drifted = [name for name, kind in object_rows.dtypes if name in integers and kind in ("float", "double")]
-    has_bad_number = reduce(or_, (is_bad_number(F.col(name)) for name in drifted), F.lit(False))
-    status = F.when(F.isnull("start_time"), "no_start_time").when(has_bad_number, "bad_number").otherwise("ok")
+    return _conform_layouts([object_rows], root, quarantine_root)
+
 
-    judged = object_rows.withColumn("status", status)
-    converted = judged.withColumnsRenamed(FORMER_NAMES).withColumns({n: whole_number(F.col(n)) for n in drifted})
+def conform_lake(spark: SparkSession, drifted_root: str, root: str, quarantine_root: str) -> DataFrame:
+    """`conform_drifted` for a stored lake, whose files need not agree with each other on names or types."""
+    return _conform_layouts(read_layouts(spark, drifted_root), root, quarantine_root)
+
+
+def _conform_layouts(layouts: Sequence[DataFrame], root: str, quarantine_root: str) -> DataFrame:
+    spark = layouts[0].sparkSession
+    require_apart(spark, root, quarantine_root)
+    judged = [_with_status(rows) for rows in layouts]
+    converted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_converted, judged))
     is_ok = F.col("status") == "ok"
-    declared = conform(project(converted.where(is_ok), StructType(DECLARED_FIELDS)))
-    Lake(object_rows.sparkSession, root).create(placed(declared))
-    storage.write_parquet(judged.where(~is_ok).hint("rebalance"), quarantine_root)
+    Lake(spark, root).create(placed(project(converted.where(is_ok), StructType(DECLARED_FIELDS))))
+    for number, rows in enumerate(judged):
+        storage.write_parquet(rows.where(~is_ok).hint("rebalance"), storage.join(quarantine_root, f"layout={number}"))
     return converted
+
+
+def _with_status(rows: DataFrame) -> DataFrame:
+    has_bad_number = reduce(or_, (is_bad_number(F.col(name)) for name in _drifted_integers(rows)), F.lit(False))
+    status = F.when(F.isnull("start_time"), "no_start_time").when(has_bad_number, "bad_number").otherwise("ok")
+    return rows.withColumn("status", status)
+
+
+def _converted(rows: DataFrame) -> DataFrame:
+    integers = {name: whole_number(F.col(name)) for name in _drifted_integers(rows)}
+    return conform(rows.withColumnsRenamed(FORMER_NAMES).withColumns(integers))
+
+
+def _drifted_integers(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if name in _INTEGER_COLUMNS and kind in ("float", "double")]

@@ -7,6 +7,7 @@ gives every file's own types, rows and null counts without scanning the data.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tripmart.functions.object_names import DATA_SUFFIX, is_hidden
+from tripmart.functions.object_names import DATA_SUFFIX, is_data_file, is_hidden
 from tripmart.session import small_table, task_slots
 from tripmart.sources import storage
-from tripmart.sources.listing import list_objects, open_objects
+from tripmart.sources.listing import list_objects, open_objects, read_object_rows
 
 # Executors then need only pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,6 +60,21 @@ def scan_footers(spark: SparkSession, root: str, deep: bool = False) -> DataFram
     return dealt.mapInArrow(partial(_describe_listed, *direct, deep), schema)
 
 
+def read_layouts(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The rows under `root`, as one DataFrame for each set of columns and types that its files have.
+
+    Spark can't read files that disagree on a type together. The file names are collected, as for any scan.
+    """
+    layout = F.xxhash64("columns.name", "columns.type")
+    files = scan_footers(spark, root).where(is_data_file(F.col("object_name"), prefix=""))
+    names = defaultdict(list)
+    for key, name in files.select(layout, "object_name").collect():
+        names[key].append(name)
+    if not names:
+        raise FileNotFoundError(f"there are no Parquet files under {root}")
+    return [read_object_rows(spark, root, names[key]) for key in sorted(names)]
+
+
 def _describe_listed(
     file_system: FileSystem, root: str, deep: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -67,10 +67,10 @@ def open_objects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_object_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all Parquet files under `root`, in whatever folder, with the `object_id` of their file."""
+def read_object_rows(spark: SparkSession, root: str, names: Iterable[str] = ("",)) -> DataFrame:
+    """The rows of all Parquet files under `root`, or of the named ones, with the `object_id` of their file."""
     options = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILE_GLOB, "mergeSchema": "true"}
-    rows = spark.read.options(**options).parquet(root)
+    rows = spark.read.options(**options).parquet(*(storage.join(root, name) for name in names))
     return rows.select(F.xxhash64(_name_below(spark, root)).alias("object_id"), "*")
 
 
