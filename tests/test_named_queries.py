@@ -8,6 +8,7 @@ from tests.support.fixtures import sample_dir
 from tripmart.maintenance import queries as maintenance
 from tripmart.models import queries as models
 from tripmart.network import queries as network
+from tripmart.operators import capping, skew
 from tripmart.plans import queries as plans
 from tripmart.quality import queries as quality
 from tripmart.reports import queries as reports
@@ -105,6 +106,21 @@ LEARNED = {
     models.forecast_station_demand: guarantees.forecast_beats_a_flat_one,
     models.cluster_station_profiles: guarantees.clusters_are_tight,
 }
+# These join or sort by a key, and have another way for crowded keys and for lookups too large to broadcast.
+SKEW_AWARE = (
+    plans.merge_trip_updates,
+    plans.refresh_daily_reports,
+    plans.replay_load_runs,
+    reports.duration_outliers,
+    reports.bike_relocations,
+    reports.bike_usage,
+    reports.peak_concurrent_trips,
+    quality.cap_effect_by_day,
+    quality.deduplicate_trips,
+    maintenance.drop_rerun_copies,
+    maintenance.repair_misplaced_rows,
+    maintenance.compact_lake,
+)
 
 
 def each(*queries):
@@ -121,6 +137,13 @@ def test_matches_its_sql_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, STATED[query])
 
 
+@each(*SKEW_AWARE)
+def test_matches_its_sql_when_keys_count_as_crowded(spark, untidy_dir, no_broadcast, monkeypatch, query):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 1)
+    monkeypatch.setattr(capping, "MAX_TIES_PER_TASK", 1)
+    assert_matches_sql(query(spark, untidy_dir), untidy_dir, STATED[query])
+
+
 @each(plans.daily_load_and_register, *STANDARD_REPORTS)
 def test_matches_its_sql_on_the_sample_tables(spark, query):
     data_dir = sample_dir("sf0.001")
