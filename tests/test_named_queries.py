@@ -63,6 +63,7 @@ STATED = {
     reports.station_scorecard: reports.STATION_SCORECARD_SQL,
     reports.station_name_history: reports.STATION_NAME_HISTORY_SQL,
     reports.station_hourly_flow: reports.STATION_HOURLY_FLOW_SQL,
+    reports.station_stock_needs: reports.STATION_STOCK_NEEDS_SQL,
     reports.route_duration_percentiles: reports.ROUTE_DURATION_PERCENTILES_SQL,
     reports.duration_outliers: reports.DURATION_OUTLIERS_SQL,
     reports.subscriber_usage: reports.SUBSCRIBER_USAGE_SQL,
@@ -72,9 +73,11 @@ STATED = {
     reports.approx_frequent_routes: reports.FREQUENT_ROUTES_SQL,
     quality.profile_trip_columns: quality.COLUMN_PROFILES_SQL,
     quality.late_arrival_profile: quality.LATE_ARRIVAL_PROFILE_SQL,
+    quality.preview_trip_updates: quality.UPDATE_EFFECTS_SQL,
     quality.cap_effect_by_day: quality.CAP_EFFECT_SQL,
     quality.deduplicate_trips: quality.DEDUPLICATED_TRIPS_SQL,
     quality.load_with_quarantine: quality.VERDICT_COUNTS_SQL,
+    maintenance.lake_health_by_day: maintenance.LAKE_HEALTH_SQL,
     maintenance.reconcile_lake_with_source: maintenance.RECONCILIATION_SQL,
     maintenance.drop_rerun_copies: maintenance.RERUN_COPIES_SQL,
     maintenance.conform_drifted_types: maintenance.CONFORMED_ROWS_SQL,

@@ -97,11 +97,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", commands.backfill, *_SOURCE_DAYS, "--lake-root", optional=("--quarantine-root",))
     add("catch-up", commands.catch_up, *_SOURCE, "--lake-root", *_RESULT)
     add("replay-runs", commands.replay_runs, "--runs", *_SOURCE, "--buckets-root", *_RESULT)
+    add("preview-merge", commands.preview_merge, "--updates", "--lake-root", *_RESULT)
     add("merge", commands.merge, "--updates", "--lake-root", "--set-aside-root")
     add("refresh-reports", commands.refresh_reports, *_SOURCE, "--updates", "--target-root")
     add("validate", commands.validate, "--lake-root", "--deep")
     add("register", commands.register, "--table", "--lake-root", "--dry-run")
     add("inventory", commands.inventory, "--lake-root", *_RESULT)
+    add("health", commands.check_health, "--lake-root", *_RESULT)
     add("reconcile", commands.reconcile, *_SOURCE_DAYS, "--lake-root", *_RESULT)
     add("compact", commands.compact, "--lake-root", "--target-root", *_RESULT)
     add("drop-rerun-copies", commands.drop_rerun_copies, *_REPAIR)

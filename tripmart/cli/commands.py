@@ -8,16 +8,17 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.maintenance import compaction, drift, placement, reconciling, reruns
+from tripmart.maintenance import compaction, drift, health, placement, reconciling, reruns
 from tripmart.models import demand, profiles
 from tripmart.models.duration import DurationModel
 from tripmart.models.subscribers import PlanModel
 from tripmart.network import components, districts, pagerank, paths
 from tripmart.plans import daily, loading, merging, refreshing, registration, runs
-from tripmart.quality import duplicates, profiling, quarantine
+from tripmart.quality import corrections, duplicates, profiling, quarantine
 from tripmart.reports import estimates, fleet, overview, periods, riders, routes, standard, stations
 from tripmart.schema import RUN_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA, conform
 from tripmart.sources import listing, storage
+from tripmart.sources.lake import Lake
 from tripmart.sources.tables import read_source
 from tripmart.sources.validation import InvalidLakeError, validate_lake
 from tripmart.streaming import hourly, ingest, live_reports
@@ -46,6 +47,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
         stations.station_scorecard,
         stations.station_name_history,
         stations.station_hourly_flow,
+        stations.station_stock_needs,
         routes.route_duration_percentiles,
         routes.duration_outliers,
         riders.subscriber_usage,
@@ -114,6 +116,11 @@ def replay_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     return runs.replay_runs(requests, _trips(spark, args), args.buckets_root)
 
 
+def preview_merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the trips that a merge would insert, move or correct, and change nothing."""
+    return corrections.preview_merge(Lake(spark, args.lake_root).read(TRIP_SCHEMA), _updates(spark, args))
+
+
 def merge(spark: SparkSession, args: Namespace) -> dict:
     """Upsert late and corrected trips into the lake."""
     return {"days_rewritten": merging.merge_updates(_updates(spark, args), args.lake_root, args.set_aside_root)}
@@ -145,6 +152,11 @@ def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return listing.file_inventory(listing.list_objects(spark, args.lake_root), prefix="")
 
 
+def check_health(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show which days of the lake have failed uploads, strays, reruns or tiny files."""
+    return health.lake_health_by_day(listing.list_objects(spark, args.lake_root), prefix="")
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the lake with the source, day by day."""
     stored = read_source(spark, args.lake_root, "lake")
@@ -217,7 +229,7 @@ def _chosen_days(trips: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_source(spark, args.updates, schema=UPDATE_SCHEMA)
+    return conform(read_source(spark, args.updates, schema=UPDATE_SCHEMA))
 
 
 def _listed_lake(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:

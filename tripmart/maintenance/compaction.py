@@ -14,8 +14,8 @@ from tripmart.sources.listing import file_inventory
 from tripmart.sources.scratch import materialize
 from tripmart.sources.validation import inspect_files
 
-# About 128 MB of compressed trips.
-ROWS_PER_FILE = 4_000_000
+# Some tens of megabytes of compressed trips, which one task writes in a few seconds.
+ROWS_PER_FILE = 1_000_000
 
 _PARTITION = list(PARTITION_COLUMNS)
 

@@ -8,18 +8,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.object_names import LAKE_PREFIX
-from tripmart.maintenance import compaction, drift, placement, reconciling, reruns
+from tripmart.maintenance import compaction, drift, health, placement, reconciling, reruns
 from tripmart.sources import storage
 from tripmart.sources.queries import FILE_INVENTORY_SQL
 from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.tables import read_table, read_trips
 from tripmart.sql_fragments import DATE_AND_HOUR
 
+_WRITE_ID = "'[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'"
+
 
 def _listed_lake(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "lake_objects"), read_table(spark, data_dir, "lake_rows")
 
 
+def lake_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's failed uploads, strays, reruns and tiny files, from the listing alone."""
+    return health.lake_health_by_day(read_table(spark, data_dir, "lake_objects"))
+
+
+LAKE_HEALTH_SQL = f"""
+    WITH hours AS (
+        SELECT try_cast(regexp_extract(object_name, '^trips/date=([0-9]{{4}}(-[0-9][0-9]){{2}})/', 1) AS DATE) AS day,
+               hour, count(file.size_bytes) AS n, coalesce(sum(file.size_bytes), 0) AS bytes,
+               count(*) FILTER (file.size_bytes = 0) AS empty, count(*) - n AS stray,
+               count(DISTINCT regexp_extract(file.object_name, {_WRITE_ID})) AS writes
+        FROM lake_objects LEFT JOIN ({FILE_INVENTORY_SQL}) file USING (object_name)
+        WHERE starts_with(object_name, 'trips/') AND NOT regexp_matches(object_name, '/[_.]') GROUP BY 1, 2
+    )
+    SELECT day AS date, sum(n)::BIGINT AS files, sum(bytes)::BIGINT AS size_bytes, sum(empty)::BIGINT AS empty_files,
+           sum(stray)::BIGINT AS stray_objects, sum(if(hour IS NULL, n, 0))::BIGINT AS misplaced_files,
+           count(hour) FILTER (writes > 1) AS rewritten_hours,
+           count(hour) FILTER (n > 1 AND bytes / n < {health.SMALL_FILE_BYTES}) AS fragmented_hours
+    FROM hours GROUP BY 1
+"""
+
+
 def reconcile_lake_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the lake is missing or has in surplus on each day."""
     return reconciling.reconcile(read_trips(spark, data_dir), read_table(spark, data_dir, "lake_rows"))
@@ -47,8 +71,7 @@ def drop_rerun_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RERUN_COPIES_SQL = f"""
     WITH writes AS (
-        SELECT object_id, regexp_extract(object_name, '[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}') AS id
-        FROM lake_objects
+        SELECT object_id, regexp_extract(object_name, {_WRITE_ID}) AS id FROM lake_objects
     ), per_write AS (
         SELECT lake_rows.* EXCLUDE (object_id), coalesce(id, '') AS write_id, count(*) AS copies
         FROM lake_rows LEFT JOIN writes USING (object_id) GROUP BY ALL

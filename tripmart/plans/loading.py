@@ -13,7 +13,7 @@ from tripmart.functions.clock import parse_day, within_days
 from tripmart.functions.object_names import LAKE_PREFIX, day_of, is_data_file
 from tripmart.operators.capping import DEFAULT_ROW_CAP, cap_per_day, check_row_cap
 from tripmart.schema import PARTITION_FIELDS, conform
-from tripmart.sources.lake import Lake, placed
+from tripmart.sources.lake import Lake, days_of, on_days, placed
 from tripmart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -87,10 +87,10 @@ def catch_up(trips: DataFrame, objects: DataFrame, root: str, prefix: str = LAKE
     source_days = rows.groupBy("date").agg(F.count("*").alias("source_rows"))
     days = materialize(source_days.join(present, "date", "left").fillna({"action": "loaded"}))
 
-    missing = sorted(row.date for row in days.where(F.col("action") == "loaded").select("date").collect())
+    missing = days_of(days.where(F.col("action") == "loaded"))
     lake = Lake(trips.sparkSession, root)
     if missing:
-        lake.replace_days(trips_between(rows, missing[0], missing[-1]).where(F.col("date").isin(missing)))
+        lake.replace_days(trips_between(rows, missing[0], missing[-1]).where(on_days(missing)))
 
     written = (
         lake.read(StructType(PARTITION_FIELDS), days=missing)

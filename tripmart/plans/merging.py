@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.skew import lookup_join
 from tripmart.schema import FEED_FIELDS, conform
 from tripmart.sources import storage
-from tripmart.sources.lake import Lake, placed, require_apart
+from tripmart.sources.lake import Lake, days_of, on_days, placed, require_apart
 from tripmart.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -68,10 +68,7 @@ def upsert(lake: Lake, versions: DataFrame) -> list[dt.date | None]:
         versions = materialize(versions)
         replacing = versions.select("trip_id", F.lit(_REMOVED).alias("_change"))
 
-        # One narrow scan finds the days that hold an old version. Only those, and the new days, are read whole.
-        stored_ids = lake.read(versions.select("trip_id", "date").schema)
-        old_days = lookup_join(stored_ids, replacing, ["trip_id"], "semi").select("date")
-        days = [row.date for row in old_days.union(versions.select("date")).distinct().collect()]
+        days = _days_touched(lake, versions)
         if not days:
             return []
         stored = lake.read_inferred(days)
@@ -97,15 +94,21 @@ def finish_interrupted(lake: Lake) -> None:
             _publish(lake, journal)
 
 
+def _days_touched(lake: Lake, versions: DataFrame) -> list[dt.date | None]:
+    """The days that get a new version, and those of the others in which a scan of the ids finds an old one."""
+    receiving = days_of(versions)
+    stored_ids = lake.read(versions.select("trip_id", "date").schema).where(~on_days(receiving))
+    return receiving + days_of(lookup_join(stored_ids, versions.select("trip_id"), ["trip_id"], "semi"))
+
+
 def _publish(lake: Lake, journal: str) -> list[dt.date | None]:
     changes = lake.spark.read.parquet(storage.join(journal, _ROWS))
     change = F.col("_change")
     # A version that replaces an identical row cancels out, and its day keeps its files.
     balance = changes.where(change != _KEPT).groupBy(changes.drop("_change").columns).agg(F.sum(change).alias("_net"))
-    days = [row.date for row in balance.where(F.col("_net") != 0).select("date").distinct().collect()]
+    days = days_of(balance.where(F.col("_net") != 0))
     if days:
-        on_changed_day = F.when(F.isnull("date"), None in days).otherwise(F.col("date").isin(days))
-        lake.replace_days(changes.where(on_changed_day & (change != _REMOVED)).drop("_change"), days)
+        lake.replace_days(changes.where(on_days(days) & (change != _REMOVED)).drop("_change"), days)
     storage.write_text(lake.spark, storage.join(journal, _PUBLISHED))
     logger.info("Rewrote %d days of %s", len(days), lake.root)
-    return sorted(days, key=str)
+    return days

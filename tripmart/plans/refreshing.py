@@ -11,7 +11,7 @@ from tripmart.functions.clock import utc_day, utc_hour
 from tripmart.operators.skew import lookup_join
 from tripmart.plans.loading import trips_between
 from tripmart.plans.merging import newest_versions
-from tripmart.sources.lake import Lake
+from tripmart.sources.lake import Lake, days_of, on_days
 from tripmart.sources.scratch import materialize, scratch_scope
 
 _REPORT_COLUMNS = (
@@ -35,9 +35,9 @@ def refresh_reports(trips: DataFrame, updates: DataFrame, root: str) -> list[dt.
     with scratch_scope(spark):
         late = materialize(_inputs(late_trips(trips, updates.select("update_id", *_INPUT_COLUMNS)), late=True))
         late_before = read_reports(spark, root).where(F.col("late_rows") > 0)
-        days = sorted(row.date for row in late.select("date").union(late_before.select("date")).distinct().collect())
+        days = days_of(late.select("date").union(late_before.select("date")))
         if days:
-            known = _inputs(trips_between(trips, days[0], days[-1]), late=False).where(F.col("date").isin(days))
+            known = _inputs(trips_between(trips, days[0], days[-1]), late=False).where(on_days(days))
             Lake.by_day(spark, root).replace_days(materialize(_daily_reports(known.unionByName(late))), days)
     return days
 

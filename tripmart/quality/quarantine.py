@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import utc_day
 from tripmart.schema import conform
-from tripmart.sources.lake import Lake, placed, require_apart
+from tripmart.sources.lake import Lake, days_of, placed, require_apart
 
 LOADED = "loaded"
 
@@ -33,7 +33,7 @@ def load_with_quarantine(trips: DataFrame, root: str, quarantine_root: str) -> N
     judged = conform(trips).withColumns({"verdict": verdict(), "date": utc_day("start_time")})
     lake, quarantine = Lake(spark, root), Lake.by_day(spark, quarantine_root)
     is_rerun = lake.exists() or quarantine.exists()
-    days = [row.date for row in judged.select("date").distinct().collect()] if is_rerun else []
+    days = days_of(judged) if is_rerun else []
     is_sound = F.col("verdict") == LOADED
     quarantine.replace_days(judged.where(~is_sound), days)
     lake.replace_days(placed(judged.where(is_sound).drop("verdict")), days)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
-from tripmart.quality import duplicates, profiling, quarantine
+from tripmart.quality import corrections, duplicates, profiling, quarantine
 from tripmart.schema import TRIP_SCHEMA
 from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.tables import read_table, read_trips
@@ -45,6 +45,28 @@ LATE_ARRIVAL_PROFILE_SQL = """
 """
 
 
+def preview_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips a merge of the feed would insert, move or correct on each day."""
+    return corrections.preview_merge(read_trips(spark, data_dir), read_table(spark, data_dir, "trip_updates"))
+
+
+UPDATE_EFFECTS_SQL = """
+    WITH newest AS (
+        SELECT * EXCLUDE (update_id, received_at) FROM trip_updates WHERE trip_id IS NOT NULL AND start_time IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY update_id DESC) = 1
+    ), effects AS (
+        SELECT newest.start_time::DATE AS date, count(trips.trip_id) AS replaced,
+               CASE WHEN replaced = 0 THEN 'inserted'
+                    WHEN bool_or(trips.start_time::DATE <> newest.start_time::DATE) THEN 'other_day'
+                    WHEN bool_or(hour(trips.start_time) <> hour(newest.start_time)) THEN 'other_hour'
+                    WHEN bool_or(trips IS DISTINCT FROM newest) THEN 'corrected' ELSE 'unchanged' END AS effect
+        FROM newest LEFT JOIN trips ON trips.trip_id = newest.trip_id AND trips.start_time IS NOT NULL
+        GROUP BY newest.trip_id, date
+    )
+    SELECT date, effect, count(*) AS trip_count, sum(replaced)::BIGINT AS replaced_rows FROM effects GROUP BY 1, 2
+"""
+
+
 def cap_effect_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the default row cap drops on each day."""
     return profiling.cap_effect_by_day(read_trips(spark, data_dir))

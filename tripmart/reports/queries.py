@@ -260,6 +260,24 @@ STATION_HOURLY_FLOW_SQL = f"""
 """
 
 
+def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and docks that each station needs to get through each day unattended."""
+    return stations.station_stock_needs(read_trips(spark, data_dir))
+
+
+STATION_STOCK_NEEDS_SQL = f"""
+    WITH days AS (
+        SELECT station_id, hour_start::DATE AS date, min(running_balance) AS lowest, max(running_balance) AS highest,
+               arg_min(running_balance - arrivals + departures, hour_start) AS opening,
+               arg_max(running_balance, hour_start) AS closing
+        FROM ({STATION_HOURLY_FLOW_SQL}) GROUP BY 1, 2
+    )
+    SELECT station_id, date, opening - least(opening, lowest) AS bikes_needed,
+           greatest(opening, highest) - least(opening, lowest) AS docks_needed, closing - opening AS net_gain
+    FROM days
+"""
+
+
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of the duration on every route."""
     return routes.route_duration_percentiles(read_trips(spark, data_dir))

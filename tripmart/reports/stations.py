@@ -82,3 +82,21 @@ def station_hourly_flow(trips: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("arrival")).alias("departures"), F.count_if("arrival").alias("arrivals"))
         .withColumn("running_balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
     )
+
+
+def station_stock_needs(trips: DataFrame) -> DataFrame:
+    """For each station and day, what it takes to get through the day without being restocked or cleared.
+
+    `bikes_needed` must stand there at midnight, and `docks_needed` must hold them and whatever piles up. Both go
+    by the balance at the end of each hour. `net_gain` is the day's arrivals minus its departures.
+    """
+    so_far = Window.partitionBy("station_id", "date").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    gain = F.col("arrivals") - F.col("departures")
+    shortage, surplus = F.greatest(-F.min("balance"), F.lit(0)), F.greatest(F.max("balance"), F.lit(0))
+    return (
+        station_hourly_flow(trips)
+        .withColumn("date", utc_day("hour_start"))
+        .withColumn("balance", F.sum(gain).over(so_far))
+        .groupBy("station_id", "date")
+        .agg(shortage.alias("bikes_needed"), (shortage + surplus).alias("docks_needed"), F.sum(gain).alias("net_gain"))
+    )

@@ -40,6 +40,16 @@ def placed(trips: DataFrame) -> DataFrame:
     return with_partition_columns(trips.where(F.isnotnull("start_time")))
 
 
+def days_of(rows: DataFrame) -> list[dt.date | None]:
+    """The distinct values of `date`, in order and with null last. The calendar bounds their number."""
+    return sorted((row.date for row in rows.select("date").distinct().collect()), key=str)
+
+
+def on_days(days: Collection[dt.date | None]) -> Column:
+    """Whether `date` is one of `days`, with null as a day like any other."""
+    return F.when(F.isnull("date"), None in days).otherwise(F.col("date").isin([day for day in days if day]))
+
+
 def partition_summary(rows: DataFrame) -> DataFrame:
     """Rows and distinct trips in each date and hour of a lake."""
     return rows.groupBy(*PARTITION_COLUMNS).agg(
