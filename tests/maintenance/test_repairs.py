@@ -21,6 +21,7 @@ from tripmart.sources.listing import list_objects, read_object_rows
 from tripmart.sources.validation import validate_lake
 
 PARTITION = "date=2024-01-05/hour=07"
+DRIFTED_FILE = DRIFTED_SCHEMA[1:]
 
 
 @pytest.fixture
@@ -41,7 +42,8 @@ def test_dropping_rerun_copies_brings_a_lake_back_in_line_with_its_source(spark,
     trips = trips_of(spark, *[trip("a")] * 3, trip("b"), trip(None), trip("c", "2024-01-06 07:00"))
     for day, row_cap in [(JAN_5, 2), (JAN_5, None), (JAN_6, None), (JAN_5, None)]:
         load_day(trips, root, day, row_cap, mode="append")
-    assert rows_of(reconcile(trips, Lake(spark, root).read())) == [(JAN_5, 5, 12, 0, 7, False), (JAN_6, 1, 1, 0, 0, True)]
+    differences = reconcile(trips, Lake(spark, root).read())
+    assert rows_of(differences) == [(JAN_5, 5, 12, 0, 7, False), (JAN_6, 1, 1, 0, 0, True)]
 
     before = data_files(root)
     report = drop_rerun_copies(*listed(spark, root), target, apart)
@@ -81,7 +83,7 @@ def test_a_rewrite_that_alters_the_rows_is_noticed(spark, after):
 def test_a_drifted_lake_passes_validation_once_it_is_conformed(spark, root, target, apart):
     minutes = {"whole": 3.0, "missing": math.nan, "half": 2.5}
     rows = [trip(name, bike_id="007", duration_minutes=value) for name, value in minutes.items()]
-    write_rows(f"{root}/{PARTITION}/a.parquet", rows, DRIFTED_SCHEMA[1:])
+    write_rows(f"{root}/{PARTITION}/a.parquet", rows, DRIFTED_FILE)
     conform_drifted(read_object_rows(spark, root), target, apart)
     assert {column.status for column in validate_lake(spark, target).columns} == {"ok"}
     conformed = rows_of(Lake(spark, target).read(), "trip_id", "bikeid", "duration_minutes")
@@ -90,7 +92,7 @@ def test_a_drifted_lake_passes_validation_once_it_is_conformed(spark, root, targ
 
 
 def test_sound_and_drifted_files_of_one_lake_are_conformed_together(spark, root, target, apart):
-    write_rows(f"{root}/{PARTITION}/a.parquet", [trip("drifted", bike_id="1", duration_minutes=3.0)], DRIFTED_SCHEMA[1:])
+    write_rows(f"{root}/{PARTITION}/a.parquet", [trip("drifted", bike_id="1", duration_minutes=3.0)], DRIFTED_FILE)
     write_rows(f"{root}/{PARTITION}/b.parquet", [trip("sound", bikeid="2", duration_minutes=2**53 + 1)])
     conform_lake(spark, root, target, apart)
     conformed = rows_of(Lake(spark, target).read(), "trip_id", "bikeid", "duration_minutes")

@@ -17,7 +17,7 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark):
 
 def test_every_copy_is_as_likely_as_any_other_row(spark):
     """In each of 300 groups, 30 of the 100 rows are copies. Their number in the sample is hypergeometric."""
-    rows = spark.range(30_000).select(F.expr("id div 100").alias("key"), F.least(F.col("id") % 100, F.lit(70)).alias("v"))
+    rows = spark.range(30_000).selectExpr("id div 100 AS key", "least(id % 100, 70) AS v")
     copies_drawn = sample_per_group(rows, ["key"], 20).groupBy("key").agg(F.count_if(F.col("v") == 70).alias("n"))
     mean, variance = copies_drawn.agg(F.avg("n"), F.variance("n")).first()
     assert mean == pytest.approx(20 * 0.3, abs=0.35)

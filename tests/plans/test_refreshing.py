@@ -5,7 +5,8 @@ from tripmart.plans.refreshing import build_reports, read_reports, refresh_repor
 
 
 def test_only_the_days_with_late_trips_are_redone(spark, root):
-    trips = trips_of(spark, trip("old", "2024-01-04 07:00"), *[trip("a", duration_minutes=10)] * 2, trip("untimed", None))
+    copies = [trip("a", duration_minutes=10)] * 2
+    trips = trips_of(spark, trip("old", "2024-01-04 07:00"), *copies, trip("untimed", None))
     late = update(5, "late", "2024-01-05 23:00", duration_minutes=40)
     not_late = [update(1, "old", "2024-01-04 08:00"), update(2, "untimed"), update(3, None), update(4, "late", None)]
     updates = updates_of(spark, late, late, update(6, "later", "2024-01-06 07:00"), *not_late)

@@ -29,7 +29,13 @@ def runs_of(spark, *settings):
 
 
 def test_the_lakes_end_up_as_if_the_runs_had_happened_one_by_one(spark, trips, root, tmp_path):
-    settings = [("main", "200", "9"), ("007", "200", "1"), ("main", "200", "2"), ("main", "200", "0"), ("7", "199", "9")]
+    settings = [
+        ("main", "200", "9"),
+        ("007", "200", "1"),
+        ("main", "200", "2"),
+        ("main", "200", "0"),
+        ("7", "199", "9"),
+    ]
     outcomes = replay_runs(runs_of(spark, *settings), trips, root)
     assert rows_of(outcomes) == [
         (0, "loaded", JAN_5, 3, 2),

@@ -76,6 +76,18 @@ def test_replacing_days_drops_stale_hours_and_spares_other_days(spark, lake, ses
     assert data_files(f"{lake.root}/date=2024-01-06") == other_day
 
 
+@pytest.mark.parametrize("write", [Lake.create, Lake.append, Lake.replace_days])
+def test_the_finished_tasks_of_a_killed_write_are_not_published_by_the_next(spark, root, write):
+    write_rows(f"{root}/_temporary/0/task_20240723_0001_m_000000/date=2024-01-05/hour=07/a.parquet", [trip("a")])
+    write(Lake(spark, root), placed(trips_of(spark, trip("a"))))
+    assert values_of(Lake(spark, root).read(), "trip_id") == ["a"]
+
+
+def test_a_new_lake_is_not_created_over_an_old_one(spark, lake):
+    with pytest.raises(FileExistsError):
+        lake.create(placed(trips_of(spark, trip("d"))))
+
+
 def test_a_named_day_without_new_rows_is_emptied(spark, lake):
     lake.replace_days(placed(trips_of(spark)), [JAN_6])
     assert values_of(lake.read(), "trip_id") == ["a", "b"]

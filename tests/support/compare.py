@@ -18,11 +18,6 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuples((result.select(*columns) if columns else result).toArrow()))
 
 
-def records_of(result: DataFrame) -> list[dict]:
-    """The rows as dictionaries, in the order in which Spark returns them."""
-    return _without_zones(result.toArrow()).to_pylist()
-
-
 def values_of(result: DataFrame, column: str) -> list:
     """One column's values, sorted."""
     return [value for (value,) in rows_of(result, column)]

@@ -114,5 +114,6 @@ def build_parser() -> argparse.ArgumentParser:
     add("forecast", commands.forecast, *_SOURCE, "--day", *_RESULT)
     add("predict", commands.predict, "model", "--train-on", *_SOURCE, *_RESULT)
     add("stream", commands.stream, "job", *_STREAM)
+    add("close-hours", commands.close_hours, "--target-root")
     add("stream-merge", commands.stream_merge, *_SOURCE, *_STREAM, "--set-aside-root")
     return parser

@@ -17,7 +17,7 @@ from tripmart.plans import daily, loading, merging, refreshing, registration, ru
 from tripmart.quality import corrections, duplicates, profiling, quarantine
 from tripmart.reports import estimates, fleet, overview, periods, riders, routes, standard, stations
 from tripmart.schema import RUN_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA, conform
-from tripmart.sources import listing, storage
+from tripmart.sources import listing
 from tripmart.sources.lake import Lake
 from tripmart.sources.tables import read_source
 from tripmart.sources.validation import InvalidLakeError, validate_lake
@@ -129,7 +129,7 @@ def merge(spark: SparkSession, args: Namespace) -> dict:
 def refresh_reports(spark: SparkSession, args: Namespace) -> dict:
     """Redo the stored daily reports for the days that late trips touch, building the table first if need be."""
     trips = _trips(spark, args)
-    if not storage.exists(spark, args.target_root):
+    if Lake.by_day(spark, args.target_root).is_empty():
         refreshing.build_reports(trips, args.target_root)
     return {"days_redone": refreshing.refresh_reports(trips, _updates(spark, args), args.target_root)}
 
@@ -211,9 +211,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     start_job(rows, args.target_root, args.checkpoint, args.interval).awaitTermination()
 
 
+def close_hours(spark: SparkSession, args: Namespace) -> None:
+    """Publish the hours that the stream of hourly starts still holds open, once it is drained and stopped."""
+    hourly.close_open_hours(spark, args.target_root)
+
+
 def stream_merge(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of trips current from the updates that arrive, copying the source first if need be."""
-    if not storage.exists(spark, args.target_root):
+    if Lake.by_day(spark, args.target_root).is_empty():
         ingest.create_current_trips(_trips(spark, args), args.target_root)
     updates = read_landing(spark, args.landing, UPDATE_SCHEMA)
     query = ingest.start_update_merge(updates, args.target_root, args.set_aside_root, args.checkpoint, args.interval)

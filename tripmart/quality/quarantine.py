@@ -32,7 +32,7 @@ def load_with_quarantine(trips: DataFrame, root: str, quarantine_root: str) -> N
     require_apart(spark, root, quarantine_root)
     judged = conform(trips).withColumns({"verdict": verdict(), "date": utc_day("start_time")})
     lake, quarantine = Lake(spark, root), Lake.by_day(spark, quarantine_root)
-    is_rerun = lake.exists() or quarantine.exists()
+    is_rerun = not (lake.is_empty() and quarantine.is_empty())
     days = days_of(judged) if is_rerun else []
     is_sound = F.col("verdict") == LOADED
     quarantine.replace_days(judged.where(~is_sound), days)

@@ -7,6 +7,7 @@ no transactions, so a day must have one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -85,9 +86,9 @@ class Lake:
         """A table without hour folders, for summaries and other small amounts per day."""
         return cls(spark, root, ("date",))
 
-    def exists(self) -> bool:
-        """Whether anything has been written yet."""
-        return storage.exists(self.spark, self.root)
+    def is_empty(self) -> bool:
+        """Whether nothing has been published yet. The work folders of a write that never finished don't count."""
+        return all(name.startswith(("_", ".")) for name in storage.children(self.spark, self.root))
 
     def read(
         self,
@@ -126,7 +127,9 @@ class Lake:
 
     def create(self, rows: DataFrame) -> None:
         """Write a new lake. Fails if something already lies at the root."""
-        _write(rows, self.root, self.partition_by, "errorifexists")
+        if not self.is_empty():
+            raise FileExistsError(self.root)
+        self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add files beside those already there. Nothing is removed, so a repeated batch is stored twice."""
@@ -146,7 +149,7 @@ class Lake:
         The few days that lose an hour are therefore staged and then overwritten as whole folders. Either way no
         old file goes before all of `rows` have been computed, so a source that fails costs the lake nothing.
         """
-        if not self.exists():
+        if self.is_empty():
             self.append(rows)
             return
         shrinking = self._days_with_leftovers(rows, days) if days or self._hour_columns else []
@@ -170,11 +173,11 @@ class Lake:
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.option("pathGlobFilter", DATA_FILE_GLOB)
-        return reader.option("basePath", self.root) if self.exists() else reader
+        return reader.option("basePath", self.root) if storage.exists(self.spark, self.root) else reader
 
     def _folders(self, days: Iterable[dt.date | None] | None) -> list[str]:
         if days is None:
-            return [self.root] if self.exists() else []
+            return [self.root] if storage.exists(self.spark, self.root) else []
         stored = {day_folder(day) for day in days}.intersection(storage.children(self.spark, self.root))
         return [storage.join(self.root, name) for name in sorted(stored)]
 
@@ -187,8 +190,10 @@ class Lake:
 
     def _days_with_leftovers(self, rows: DataFrame, days: Iterable[dt.date | None]) -> list[str]:
         """The day folders in which something old would survive a dynamic overwrite with `rows`."""
-        by_day = rows.select(*self.partition_by).distinct().groupBy(_folder_path(self._day_columns))
-        new_hours = dict(by_day.agg(F.collect_set(_folder_path(self._hour_columns))).collect())
+        partitions = rows.select(*self.partition_by).distinct()
+        new_hours = defaultdict(set)
+        for day, hour in partitions.select(_folder_path(self._day_columns), _folder_path(self._hour_columns)).collect():
+            new_hours[day].add(hour)
         emptied = {day_folder(day) for day in days} - new_hours.keys()
         at_risk = emptied | new_hours.keys() if self._hour_columns else emptied
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -122,8 +123,11 @@ def write_parquet(
 ) -> None:
     """Write Parquet with the settings that every table of the library shares."""
     spark = rows.sparkSession
+    # Without a work folder of its own, a write would also publish the finished tasks of one that was killed.
+    own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    writer = rows.write.mode(mode).partitionBy(*partition_by).options(**writer_options(spark), **own_attempt, **options)
     with session_defaults(spark, PARTITIONED_WRITE_DEFAULTS if partition_by else WRITE_DEFAULTS):
-        rows.write.mode(mode).partitionBy(*partition_by).options(**writer_options(spark), **options).parquet(location)
+        writer.parquet(location)
 
 
 def writer_options(spark: SparkSession) -> dict[str, str]:
