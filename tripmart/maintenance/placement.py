@@ -10,6 +10,7 @@ from tripmart.maintenance.verification import require_same_rows
 from tripmart.operators.skew import lookup_join
 from tripmart.sources import storage
 from tripmart.sources.lake import Lake, placed, require_apart
+from tripmart.sources.scratch import materialize
 
 QUARANTINE_FOLDER = "quarantine"
 
@@ -37,10 +38,19 @@ def repair_misplaced(
     """
     spark = object_rows.sparkSession
     require_apart(spark, root, quarantine_root)
-    rows = lookup_join(object_rows, objects.select("object_id"), ["object_id"], "semi").drop("object_id")
+    # Few files are unlisted, so leaving those out rarely takes a shuffle, whereas picking the listed ones would.
+    unlisted = materialize(_unlisted_files(objects, object_rows))
+    rows = lookup_join(object_rows, unlisted, ["object_id"], "anti").drop("object_id")
     lake = Lake(spark, root)
     lake.create(placed(rows))
     storage.write_parquet(rows.where(F.isnull("start_time")).hint("rebalance"), quarantine_root)
     quarantined = spark.read.schema(rows.schema).parquet(quarantine_root)
     require_same_rows(rows, lake.read(rows.schema).union(quarantined), root)
     return find_misplaced(objects, object_rows, prefix)
+
+
+def _unlisted_files(objects: DataFrame, object_rows: DataFrame) -> DataFrame:
+    listed = objects.select("object_id", F.lit(True).alias("is_listed"))
+    sightings = listed.union(object_rows.select("object_id", F.lit(False)))
+    files = sightings.groupBy("object_id").agg(F.bool_or("is_listed").alias("is_listed"))
+    return files.where(~F.col("is_listed")).select("object_id")

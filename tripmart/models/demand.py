@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOURS_PER_DAY, day_start, parse_day, utc_day
-from tripmart.models.rhythm import compare_with_rhythm, days_in_service, hourly_starts, learn_rhythm
+from tripmart.models.rhythm import compare_with_rhythm, hourly_starts, learn_rhythm
 from tripmart.schema import STATION
 
 FORECAST_DAYS = 7
@@ -31,10 +31,9 @@ def forecast_station_demand(trips: DataFrame, first_day: dt.date | str, days: in
     first = F.lit(parse_day(first_day))
     starts = hourly_starts(trips)
     history = starts.where(F.col("date") < first)
-    service = days_in_service(history).withColumn("last", first)
-    coming_days = service.withColumns({"first": first, "last": F.date_add(first, days - 1)})
-    compared = compare_with_rhythm(coming_days, starts, learn_rhythm(history, service, RECENT_DAYS))
-    return compared.withColumnRenamed("expected_starts", "forecast_starts")
+    rhythm = learn_rhythm(history, RECENT_DAYS, all_still_open=True)
+    coming_days = history.select(STATION).distinct().withColumns({"first": first, "last": F.date_add(first, days - 1)})
+    return compare_with_rhythm(coming_days, starts, rhythm).withColumnRenamed("expected_starts", "forecast_starts")
 
 
 def detect_demand_anomalies(trips: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
@@ -46,7 +45,7 @@ def detect_demand_anomalies(trips: DataFrame, threshold: float = ANOMALY_SCORE)
     incomplete load, for example).
     """
     starts = hourly_starts(trips)
-    hours = compare_with_rhythm(_open_spells(starts), starts, learn_rhythm(starts, days_in_service(starts)))
+    hours = compare_with_rhythm(_open_spells(starts), starts, learn_rhythm(starts))
     actual, score = F.col("actual_starts"), F.col("score")
     return (
         _pooled(hours)

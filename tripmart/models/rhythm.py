@@ -27,45 +27,40 @@ def hourly_starts(trips: DataFrame) -> DataFrame:
     )
 
 
-def days_in_service(starts: DataFrame) -> DataFrame:
-    """Each station's `first` and `last` day with a start."""
-    return starts.groupBy(STATION).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-
-
-def learn_rhythm(starts: DataFrame, service: DataFrame, recent_days: int | None = None) -> DataFrame:
+def learn_rhythm(starts: DataFrame, recent_days: int | None = None, all_still_open: bool = False) -> DataFrame:
     """The `expected` starts of each station in each hour of a typical working day and weekend day.
 
     A typical day has the median number of starts. Busier days are scaled down to it, so a festival weighs no
     more than any other day, and days with gaps simply weigh less. Small stations lean on the network's shape.
-    `service` has each station's `first` and `last` day, so that a new station isn't judged by the days before.
     With `recent_days`, only that many of the latest working days count, and as many weekend days.
+
+    A station isn't judged by the days before it opened, nor by those after it closed unless `all_still_open`.
     """
     # One row per calendar day, and for the shape 48 rows: both are bounded whatever the number of trips.
-    days = F.broadcast(materialize(_weighed_days(starts, recent_days)))
     usual = materialize(
-        starts.join(days, "date")
+        starts.join(F.broadcast(_weighed_days(starts, recent_days)), "date")
         .groupBy(_SLOT)
-        .agg(F.sum(F.col("starts") * F.col("scale") * F.col("share")).alias("usual"), F.sum("starts").alias("seen"))
+        .agg(
+            F.sum(F.col("starts") * F.col("scale") * F.col("share")).alias("usual"),
+            F.sum("starts").alias("seen"),
+            F.min(F.col("share_so_far") - F.col("share")).alias("opened"),
+            F.max("share_so_far").alias("closed"),
+        )
     )
     network = usual.groupBy("weekend", "hour").agg(F.sum("usual").alias("usual"))
     hour_share = F.col("usual") / F.sum("usual").over(Window.partitionBy("weekend"))
     shape = F.broadcast(network.select("weekend", "hour", hour_share.alias("shape")))
 
-    stations = (
-        usual.groupBy(STATION, "weekend")
-        .agg(F.sum("usual").alias("per_day"), F.sum("seen").alias("all_seen"))
-        .join(service, STATION)
-        .join(days, "weekend")
-        .where(F.col("date").between(F.col("first"), F.col("last")))
-        .groupBy(STATION, "weekend", "per_day", "all_seen")
-        .agg(F.sum("share").alias("in_service"))
+    seen, active = F.sum("seen"), (F.lit(1) if all_still_open else F.max("closed")) - F.min("opened")
+    stations = usual.groupBy(STATION, "weekend").agg(
+        F.sum("usual").alias("per_day"),
+        (seen / (seen + PRIOR_STARTS)).alias("trust"),
+        # A quiet station's few starts may all fall into a short period by chance.
+        F.when(active**seen < CHANCE_OF_SILENCE, active).otherwise(1).alias("in_service"),
     )
-    seen, in_service = F.col("all_seen"), F.col("in_service")
-    trust = seen / (seen + PRIOR_STARTS)
-    over_all_days = trust * F.zeroifnull("usual") + (1 - trust) * F.col("per_day") * F.col("shape")
-    # A quiet station's few starts may all fall into a short period by chance.
-    expected = over_all_days / F.when(in_service**seen < CHANCE_OF_SILENCE, in_service).otherwise(1)
-    return stations.join(shape, "weekend").join(usual, _SLOT, "left").select(*_SLOT, expected.alias("expected"))
+    blended = F.col("trust") * F.zeroifnull("usual") + (1 - F.col("trust")) * F.col("per_day") * F.col("shape")
+    expected = (blended / F.col("in_service")).alias("expected")
+    return stations.join(shape, "weekend").join(usual, _SLOT, "left").select(*_SLOT, expected)
 
 
 def compare_with_rhythm(spells: DataFrame, starts: DataFrame, rhythm: DataFrame) -> DataFrame:
@@ -94,9 +89,9 @@ def _weighed_days(starts: DataFrame, recent_days: int | None) -> DataFrame:
         days = top_per_group(days, ["weekend"], [F.desc("date")], recent_days)
     same_kind = Window.partitionBy("weekend")
     counted = F.least("total", "typical")
-    return days.withColumn("typical", F.median("total").over(same_kind)).select(
-        "date",
-        "weekend",
-        (F.col("typical") / F.col("total")).alias("scale"),
-        (counted / F.sum(counted).over(same_kind)).alias("share"),
+    return (
+        days.withColumn("typical", F.median("total").over(same_kind))
+        .withColumns({"scale": F.col("typical") / F.col("total"), "share": counted / F.sum(counted).over(same_kind)})
+        .withColumn("share_so_far", F.sum("share").over(same_kind.orderBy("date")))
+        .select("date", "weekend", "scale", "share", "share_so_far")
     )

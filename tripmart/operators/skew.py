@@ -13,6 +13,8 @@ from tripmart.session import broadcast_limit, shuffle_width, small_table
 BUCKETS_PER_TASK = 16
 MAX_BUCKETS = 2**18
 MIN_ROWS_PER_PIECE = 5_000
+# What a broadcast hash table needs for a row, besides its texts.
+BYTES_PER_ROW = 48
 BYTES_PER_FIELD = 8
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -90,5 +92,5 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     if limit < 0 or any(kind.startswith(("array", "map", "struct")) for _, kind in rows.dtypes):
         return False
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(texts, F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
+    row_bytes = sum(texts, F.lit(BYTES_PER_ROW + BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
