@@ -5,7 +5,8 @@ import pytest
 from tests.support.compare import rows_of
 from tests.support.folders import write_rows
 from tests.support.plans import largest_task_share
-from tests.support.rows import trip
+from tests.support.rows import trip, trips_of
+from tripmart.plans.loading import backfill
 from tripmart.schema import DRIFTED_SCHEMA
 from tripmart.sources import storage, validation
 from tripmart.sources.validation import inspect_files, validate_lake
@@ -70,12 +71,23 @@ def test_nulls_are_counted_where_the_footer_has_no_statistics(spark, root):
     assert verdicts(validate_lake(spark, root))["trip_id"] == ("ok", 1)
 
 
+def test_a_check_of_the_footers_alone_reads_no_page_even_without_statistics(spark, root):
+    write_rows(f"{root}/{PARTITION}/a.parquet", [trip("a"), trip(None)], write_statistics=False)
+    check = validate_lake(spark, root, decode="nothing")
+    assert (check.may_register, check.num_rows, verdicts(check)["trip_id"]) == (True, 2, ("ok", 0))
+
+
+def test_the_lakes_own_footers_count_nulls_even_beside_very_long_texts(spark, root):
+    backfill(trips_of(spark, trip("a", start_station_name="Dock " * 2000), trip("b")), root)
+    assert verdicts(validate_lake(spark, root, decode="nothing"))["start_station_name"] == ("ok", 1)
+
+
 def test_only_a_deep_check_finds_damage_behind_an_intact_footer(spark, root, sound_file):
     # Made-up damage to the first page.
     content = sound_file.read_bytes()
     sound_file.write_bytes(content[:4] + b"\xff" * 30 + content[34:])
     assert validate_lake(spark, root).may_register
-    assert not validate_lake(spark, root, deep=True).may_register
+    assert not validate_lake(spark, root, decode="everything").may_register
 
 
 def test_a_file_system_that_only_spark_can_reach_gives_the_same_findings(spark, root, sound_file, monkeypatch):

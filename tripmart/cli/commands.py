@@ -136,7 +136,7 @@ def refresh_reports(spark: SparkSession, args: Namespace) -> dict:
 
 def validate(spark: SparkSession, args: Namespace) -> dict:
     """Check the lake's files against the declared schema, and fail if it couldn't be registered."""
-    check = validate_lake(spark, args.lake_root, deep=args.deep)
+    check = validate_lake(spark, args.lake_root, decode="everything" if args.deep else "uncounted")
     if not check.may_register:
         raise InvalidLakeError(check)
     return asdict(check)

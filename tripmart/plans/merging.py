@@ -32,7 +32,8 @@ def merge_updates(updates: DataFrame, root: str, set_aside_root: str) -> list[dt
     """Give each updated trip its newest version as its only row in the lake, and return the days rewritten.
 
     Updates without a trip id or a start time can't be placed and are stored at `set_aside_root`. Merging the
-    same updates again changes nothing.
+    same updates again changes nothing. The lake doesn't remember update ids, so parts of a feed must be merged
+    in their order; `start_update_merge` takes them in any.
     """
     require_apart(updates.sparkSession, root, set_aside_root)
     updates = conform(updates)
@@ -66,12 +67,11 @@ def upsert(lake: Lake, versions: DataFrame) -> list[dt.date | None]:
     spark = lake.spark
     with scratch_scope(spark):
         versions = materialize(versions)
-        replacing = versions.select("trip_id", F.lit(_REMOVED).alias("_change"))
-
         days = _days_touched(lake, versions)
         if not days:
             return []
         stored = lake.read_inferred(days)
+        replacing = versions.select("trip_id", F.lit(_REMOVED).alias("_change"))
         marked = lookup_join(stored, replacing, ["trip_id"], "left").fillna({"_change": _KEPT})
         changes = marked.select(*stored.columns, "_change").unionByName(
             versions.withColumn("_change", F.lit(_ADDED)), allowMissingColumns=True
@@ -88,8 +88,7 @@ def finish_interrupted(lake: Lake) -> None:
     journals = storage.join(lake.root, JOURNAL_FOLDER)
     for name in storage.children(lake.spark, journals):
         journal = storage.join(journals, name)
-        marks = storage.children(lake.spark, journal)
-        if _READY in marks and _PUBLISHED not in marks:
+        if storage.exists(lake.spark, storage.join(journal, _READY)):
             logger.warning("Finishing the interrupted merge in %s, which may be deleted afterwards", journal)
             _publish(lake, journal)
 
@@ -109,6 +108,6 @@ def _publish(lake: Lake, journal: str) -> list[dt.date | None]:
     days = days_of(balance.where(F.col("_net") != 0))
     if days:
         lake.replace_days(changes.where(on_days(days) & (change != _REMOVED)).drop("_change"), days)
-    storage.write_text(lake.spark, storage.join(journal, _PUBLISHED))
+    storage.move(lake.spark, storage.join(journal, _READY), storage.join(journal, _PUBLISHED))
     logger.info("Rewrote %d days of %s", len(days), lake.root)
     return days

@@ -39,7 +39,7 @@ def register(
     A valid lake's table shows exactly the validated files, so their footers also give the table's size.
     """
     name = TableName.resolve(spark, table)
-    check = validate_lake(spark, root, schema)
+    check = validate_lake(spark, root, schema, decode="nothing")
     if not check.may_register:
         raise InvalidLakeError(check)
     if dry_run:

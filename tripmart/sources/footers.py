@@ -10,6 +10,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import Literal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,6 +29,10 @@ from tripmart.sources.listing import list_objects, open_objects, read_object_row
 # Executors then need only pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Which columns to read beyond the footer: none, those whose nulls the footer doesn't count, or all of them, which
+# also finds damage behind an intact footer.
+Decode = Literal["nothing", "uncounted", "everything"]
+
 _COLUMN = pa.struct([("name", pa.string()), ("type", pa.string()), ("non_null_count", pa.int64())])
 _FILE = pa.schema(
     [
@@ -40,12 +45,11 @@ _FILE = pa.schema(
 )
 
 
-def scan_footers(spark: SparkSession, root: str, deep: bool = False) -> DataFrame:
+def scan_footers(spark: SparkSession, root: str, decode: Decode = "nothing") -> DataFrame:
     """One row per visible file under `root`: object_name, size_bytes, num_rows, columns and error.
 
-    Files not ending in `.parquet` have only a name and a size. With `deep`, every page is decoded too, which
-    finds damage behind an intact footer. Where Arrow can't open the file system itself, Spark fetches each
-    file for it, which is slower and doesn't show empty files.
+    Files not ending in `.parquet` have only a name and a size. Where Arrow can't open the file system itself,
+    Spark fetches each file for it, which is slower and doesn't show empty files.
     """
     schema = from_arrow_schema(_FILE)
     if not storage.exists(spark, root):
@@ -53,11 +57,11 @@ def scan_footers(spark: SparkSession, root: str, deep: bool = False) -> DataFram
     direct = storage.arrow_location(spark, root)
     if direct is None:
         fetched = open_objects(spark, root).select("object_name", "size_bytes", "content")
-        return fetched.mapInArrow(partial(_describe_fetched, deep), schema)
+        return fetched.mapInArrow(partial(_describe_fetched, decode), schema)
     files = list_objects(spark, root).where(~is_hidden(F.col("object_name"))).select("object_name", "size_bytes")
     # One day may hold most of the files, so they are dealt out anew before any is opened.
     dealt = files.repartition(task_slots(spark), "object_name")
-    return dealt.mapInArrow(partial(_describe_listed, *direct, deep), schema)
+    return dealt.mapInArrow(partial(_describe_listed, *direct, decode), schema)
 
 
 def read_layouts(spark: SparkSession, root: str) -> list[DataFrame]:
@@ -76,50 +80,50 @@ def read_layouts(spark: SparkSession, root: str) -> list[DataFrame]:
 
 
 def _describe_listed(
-    file_system: FileSystem, root: str, deep: bool, batches: Iterable[pa.RecordBatch]
+    file_system: FileSystem, root: str, decode: Decode, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = [
-            _describe(name, size, partial(file_system.open_input_file, f"{root}/{name}"), deep)
+            _describe(name, size, partial(file_system.open_input_file, f"{root}/{name}"), decode)
             for name, size in zip(*batch.to_pydict().values())
         ]
         yield pa.RecordBatch.from_pylist(described, _FILE)
 
 
-def _describe_fetched(deep: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_fetched(decode: Decode, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = [
-            _describe(name.as_py(), size.as_py(), partial(pa.BufferReader, content.as_buffer()), deep)
+            _describe(name.as_py(), size.as_py(), partial(pa.BufferReader, content.as_buffer()), decode)
             for name, size, content in zip(*batch.columns)
         ]
         yield pa.RecordBatch.from_pylist(described, _FILE)
 
 
-def _describe(name: str, size: int, open_file: Callable[[], pa.NativeFile], deep: bool) -> dict:
+def _describe(name: str, size: int, open_file: Callable[[], pa.NativeFile], decode: Decode) -> dict:
     found = {"object_name": name, "size_bytes": size}
     if not name.endswith(DATA_SUFFIX):
         return found
     try:
         with open_file() as stream:
             parquet = pq.ParquetFile(stream, page_checksum_verification=True)
-            return {**found, "num_rows": parquet.metadata.num_rows, "columns": _columns(parquet, deep)}
+            return {**found, "num_rows": parquet.metadata.num_rows, "columns": _columns(parquet, decode)}
     except (pa.ArrowException, OSError) as error:
         return {**found, "error": str(error)}
 
 
-def _columns(parquet: pq.ParquetFile, deep: bool) -> list[dict]:
+def _columns(parquet: pq.ParquetFile, decode: Decode) -> list[dict]:
     footer = parquet.metadata
     positions = {footer.schema.column(index).path: index for index in range(footer.num_columns)}
     columns = []
     for field in parquet.schema_arrow:
         position = positions.get(field.name)
         physical_type = None if position is None else footer.schema.column(position).physical_type
-        nulls = None if deep or position is None else _recorded_nulls(footer, position)
-        if nulls is None:
+        nulls = None if position is None else _recorded_nulls(footer, position)
+        if decode == "everything" or (decode == "uncounted" and nulls is None):
             pages = parquet.iter_batches(columns=[field.name], use_threads=False)
             nulls = sum(page[0].null_count for page in pages)
-        spark_type = _spark_type(field.type, physical_type)
-        columns.append({"name": field.name, "type": spark_type, "non_null_count": footer.num_rows - nulls})
+        values = None if nulls is None else footer.num_rows - nulls
+        columns.append({"name": field.name, "type": _spark_type(field.type, physical_type), "non_null_count": values})
     return columns
 
 

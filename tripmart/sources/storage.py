@@ -21,6 +21,8 @@ WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A partitioned write costs per folder as well as per byte, so small batches stay spread over tasks too.
 PARTITIONED_WRITE_DEFAULTS = WRITE_DEFAULTS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b"}
 
+# Parquet drops a column's statistics, its null count included, if its lowest or highest text is very long.
+_SHORT_STATISTICS = {"parquet.statistics.truncate.length": "64"}
 # On a mounted disk, Hadoop would put a `.crc` file beside every data file. Parquet pages have checksums of their own.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -132,7 +134,7 @@ def write_parquet(
 
 def writer_options(spark: SparkSession) -> dict[str, str]:
     """Options for batch and stream writers alike. A cluster that has chosen a local file system keeps it."""
-    return {} if spark._jsc.hadoopConfiguration().get("fs.file.impl") else _NO_CHECKSUM_FILES
+    return _SHORT_STATISTICS | ({} if spark._jsc.hadoopConfiguration().get("fs.file.impl") else _NO_CHECKSUM_FILES)
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

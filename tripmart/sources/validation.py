@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.object_names import is_data_file, partition_of
 from tripmart.schema import DECLARED_SCHEMA, PARTITION_COLUMNS
-from tripmart.sources.footers import scan_footers
+from tripmart.sources.footers import Decode, scan_footers
 
 FILES_NAMED_IN_REPORT = 100
 _BLOCKING_FILES = ("unreadable", "misplaced")
@@ -61,7 +61,7 @@ class InvalidLakeError(ValueError):
         self.check = check
 
 
-def inspect_files(spark: SparkSession, root: str, deep: bool = False) -> DataFrame:
+def inspect_files(spark: SparkSession, root: str, decode: Decode = "nothing") -> DataFrame:
     """Every file of a lake with its footer, its `date` and `hour`, and a `verdict`.
 
     That is 'stray' for a file that isn't Parquet by name, 'unreadable', 'misplaced' for one outside any date
@@ -74,18 +74,19 @@ def inspect_files(spark: SparkSession, root: str, deep: bool = False) -> DataFra
         .when(F.isnull("date"), "misplaced")
         .otherwise("data")
     )
-    files = scan_footers(spark, root, deep).withColumns(partition_of(name, prefix=""))
+    files = scan_footers(spark, root, decode).withColumns(partition_of(name, prefix=""))
     return files.withColumn("verdict", verdict)
 
 
 def validate_lake(
-    spark: SparkSession, root: str, schema: StructType = DECLARED_SCHEMA, deep: bool = False
+    spark: SparkSession, root: str, schema: StructType = DECLARED_SCHEMA, decode: Decode = "uncounted"
 ) -> LakeCheck:
     """Compare the columns and types that the files really have with `schema`.
 
-    The report names the first bad files and counts them all; `inspect_files` has the full list.
+    The report names the first bad files and counts them all; `inspect_files` has the full list. Decoding
+    "nothing" gives the same verdicts, but the non-null counts then cover only the files that record them.
     """
-    files = inspect_files(spark, root, deep)
+    files = inspect_files(spark, root, decode)
     # Files with the same columns are summed up together, which leaves one row per layout and column.
     layouts = (
         files.select("verdict", "size_bytes", "num_rows", F.posexplode_outer("columns").alias("place", "column"))
@@ -94,7 +95,7 @@ def validate_lake(
             F.count("*").alias("files"),
             F.sum("num_rows").alias("rows"),
             F.sum("size_bytes").alias("bytes"),
-            F.sum("column.non_null_count").alias("values"),
+            F.zeroifnull(F.sum("column.non_null_count")).alias("values"),
         )
         .collect()
     )
