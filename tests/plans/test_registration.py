@@ -109,6 +109,7 @@ def test_a_table_can_be_named_in_another_database(spark, root, table, first_file
         assert shown(spark, f"{table}.trips") == ["a"]
 
 
+# The injection attempt is made up for the test.
 @pytest.mark.parametrize("name", ["", "a.b.c.d", "trips`; DROP TABLE x", "a..b", "trips\n"])
 def test_an_unfit_name_is_refused(spark, root, name):
     with pytest.raises(ValueError, match="not a table name"):

@@ -90,14 +90,11 @@ STORED_CAPPED_DAY_SQL = f"{STORED_DAY_SQL} ORDER BY {EARLIEST_FIRST} LIMIT 1000"
 
 
 def lagged_daily_load(spark: SparkSession, data_dir: str, run_date: str = NEXT_RUN_DATE) -> DataFrame:
-    """The load step of a scheduled run with all its defaults, the lag and the row cap, as read back."""
-    return extract_day_capped(spark, data_dir, lagged_day(run_date).isoformat())
+    """The load step of a scheduled run, which takes the day that lies the default lag before it, as read back."""
+    return extract_day(spark, data_dir, lagged_day(run_date).isoformat())
 
 
-STORED_LAGGED_DAY_SQL = f"""
-    {TRIPS_WITH_PARTITION_SQL} WHERE start_time::DATE = DATE '{NEXT_RUN_DATE}' - 200
-    ORDER BY {EARLIEST_FIRST} LIMIT 1000
-"""
+STORED_LAGGED_DAY_SQL = f"{TRIPS_WITH_PARTITION_SQL} WHERE start_time::DATE = DATE '{NEXT_RUN_DATE}' - 200"
 
 
 def daily_load_and_register(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The lake: Parquet files in folders `date=YYYY-MM-DD/hour=HH`, both taken from the trip's UTC start.
 
 Executors write straight to the lake, and old files go only through Spark's own overwrite. Plain Parquet has
-no transactions, so a day must have one writer at a time.
+no transactions, so a lake must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ class Lake:
         _write(rows, self.root, self.partition_by, "append")
 
     def replace_day(self, rows: DataFrame, day: dt.date) -> None:
-        """Make `rows`, which all belong to `day`, its whole content. Other days may be loaded at the same time."""
+        """Make `rows`, which all belong to `day`, its whole content. No other day is touched."""
         if self._folders([day]):
             self.replace_days(rows, [day])
         else:
@@ -152,14 +152,16 @@ class Lake:
         if self.is_empty():
             self.append(rows)
             return
-        shrinking = self._days_with_leftovers(rows, days) if days or self._hour_columns else []
+        new_hours = self._hours_by_day(rows) if days or self._hour_columns else {}
+        shrinking = self._days_with_leftovers(new_hours, days)
         if not shrinking:
             self._replace_partitions(rows)
             return
         day_path = _folder_path(self._day_columns)
         with scratch_scope(self.spark):
             staged = materialize(rows.withColumn("_day", day_path).where(F.col("_day").isin(shrinking)), ("_day",))
-            self._replace_partitions(rows.where(~day_path.isin(shrinking)))
+            if new_hours.keys() - shrinking:
+                self._replace_partitions(rows.where(~day_path.isin(shrinking)))
             for folder in shrinking:
                 self._replace_folder(staged.where(F.col("_day") == folder).drop("_day"), folder)
 
@@ -188,12 +190,16 @@ class Lake:
         content, location = rows.drop(*self._day_columns), storage.join(self.root, folder)
         _write(content, location, self._hour_columns, "overwrite", partitionOverwriteMode="static")
 
-    def _days_with_leftovers(self, rows: DataFrame, days: Iterable[dt.date | None]) -> list[str]:
-        """The day folders in which something old would survive a dynamic overwrite with `rows`."""
+    def _hours_by_day(self, rows: DataFrame) -> dict[str, set[str]]:
+        """The day folders that `rows` would be written to, each with its hour folders."""
         partitions = rows.select(*self.partition_by).distinct()
         new_hours = defaultdict(set)
         for day, hour in partitions.select(_folder_path(self._day_columns), _folder_path(self._hour_columns)).collect():
             new_hours[day].add(hour)
+        return new_hours
+
+    def _days_with_leftovers(self, new_hours: dict[str, set[str]], days: Iterable[dt.date | None]) -> list[str]:
+        """The day folders in which something old would survive a dynamic overwrite of `new_hours`."""
         emptied = {day_folder(day) for day in days} - new_hours.keys()
         at_risk = emptied | new_hours.keys() if self._hour_columns else emptied
 
