@@ -1,9 +1,11 @@
 import os
+import uuid
 from functools import partial
 
 from tests.support.compare import rows_of, values_of
 from tests.support.folders import data_files
 from tests.support.rows import JAN_4, JAN_5, trip, trips_of, update
+from tripmart.session import session_settings
 from tripmart.sources.lake import Lake
 from tripmart.streaming import ingest
 from tripmart.streaming.runtime import stop_after_first_batch
@@ -30,6 +32,15 @@ def test_a_load_that_is_stopped_in_its_backlog_resumes(spark, trip_feed, root):
     assert values_of(Lake(spark, root).read(), "trip_id") == list("01234567")
 
 
+def test_a_crowded_hour_of_a_batch_is_written_by_several_tasks(spark, trip_feed, root):
+    for _ in range(8):
+        trip_feed.land(*(trip(uuid.uuid4().hex) for _ in range(5000)))
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k", "spark.sql.files.minPartitionNum": "8"}
+    with session_settings(spark, settings):
+        trip_feed.drain(partial(ingest.start_lake_load, root=root))
+    assert len(data_files(root)) >= 4
+
+
 def test_a_file_written_long_before_it_lands_is_not_skipped(spark, trip_feed, root):
     job = partial(ingest.start_lake_load, root=root)
     trip_feed.deliver(job, trip("a"))
