@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOURS_PER_DAY, day_start, parse_day, utc_day
-from tripmart.models.rhythm import compare_with_rhythm, hourly_starts, learn_rhythm
+from tripmart.models.rhythm import DECIMALS, compare_with_rhythm, hourly_starts, learn_rhythm
 from tripmart.schema import STATION
 
 FORECAST_DAYS = 7
@@ -73,9 +73,10 @@ def _pooled(hours: DataFrame) -> DataFrame:
         for scope, station in places.items()
         for length, begin in periods.items()
     ]
-    measures = ("actual_starts", "expected_starts")
-    pooled = hours.select(F.inline(F.array(*pools)), *measures).groupBy(*keys)
-    return pooled.agg(*(F.sum(measure).alias(measure) for measure in measures))
+    pooled = hours.select(F.inline(F.array(*pools)), "actual_starts", "expected_starts").groupBy(*keys)
+    # Rounding makes the sum the same in whatever order the tasks add it up.
+    expected = F.round(F.sum("expected_starts"), DECIMALS)
+    return pooled.agg(F.sum("actual_starts").alias("actual_starts"), expected.alias("expected_starts"))
 
 
 def _deviance_residual(actual: Column, expected: Column) -> Column:

@@ -14,6 +14,7 @@ from tripmart.sources.scratch import materialize
 PRIOR_STARTS = 30
 # A station was not in service on the days around its starts if its silence on them is less likely than this.
 CHANCE_OF_SILENCE = 1e-9
+DECIMALS = 6
 
 _SLOT = [STATION, "weekend", "hour"]
 
@@ -77,7 +78,7 @@ def compare_with_rhythm(spells: DataFrame, starts: DataFrame, rhythm: DataFrame)
             STATION,
             add_hours(day_start("date"), F.col("hour")).alias("hour_start"),
             F.zeroifnull("starts").alias("actual_starts"),
-            F.round(F.zeroifnull("expected"), 6).alias("expected_starts"),
+            F.round(F.zeroifnull("expected"), DECIMALS).alias("expected_starts"),
         )
     )
 
