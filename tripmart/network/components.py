@@ -6,45 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.network.links import station_links, stations_of
+from tripmart.operators.components import connected_components
 from tripmart.operators.skew import lookup_join
 from tripmart.sources.scratch import materialize
 
 
 def station_networks(trips: DataFrame) -> DataFrame:
-    """Each station's `network_id`, the lowest station that any chain of links joins it to, and `network_size`.
-
-    Large-star and small-star steps (Kiveris and others, 2014) rewire every network into a star around its
-    lowest station. The number of steps grows with the logarithm of a network's size, not with its diameter.
-    """
+    """Each station's `network_id`, the lowest station that any chain of links joins it to, and `network_size`."""
     links = station_links(trips)
-    pairs = links.where(F.col("source") != F.col("target")).select(
-        F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
-    )
-    while True:
-        pairs = materialize(_small_star(_large_star(pairs)))
-        if _are_stars(pairs):
-            break
-    members = stations_of(links).join(pairs.withColumnRenamed("high", "station_id"), "station_id", "left")
-    labelled = materialize(members.select("station_id", F.coalesce("low", "station_id").alias("network_id")))
+    roots = connected_components(links.select("source", "target")).withColumnRenamed("node", "station_id")
+    members = stations_of(links).join(roots, "station_id", "left")
+    labelled = materialize(members.select("station_id", F.coalesce("root", "station_id").alias("network_id")))
     sizes = labelled.groupBy("network_id").agg(F.count("*").alias("network_size"))
     return lookup_join(labelled, sizes, ["network_id"]).select("station_id", "network_id", "network_size")
-
-
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Link each station's higher neighbours to the lowest station around it."""
-    lowest = pairs.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return pairs.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Link each station and its lower neighbours to the lowest of them."""
-    around = pairs.join(pairs.groupBy("high").agg(F.min("low").alias("lowest")), "high")
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return around.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _are_stars(pairs: DataFrame) -> bool:
-    """Whether every station that has a lower neighbour has no other."""
-    ends = pairs.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("station", "is_high"))
-    tangled = ends.groupBy("station").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()

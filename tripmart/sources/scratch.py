@@ -11,10 +11,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.session import session_defaults
 from tripmart.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored table again. Spark would keep their files until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -58,5 +62,6 @@ def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFram
     optimizer its real size.
     """
     location = scratch_folder(rows.sparkSession, "step")
-    storage.write_parquet(rows, location, partition_by=partition_by)
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        storage.write_parquet(rows, location, partition_by=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(rows.columns)
