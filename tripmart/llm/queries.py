@@ -6,23 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import read_corpus_table, tokenizer_file, whole_text
+from tripmart.llm.jaccard import Similarity, similarity_groups
 from tripmart.llm.language import fit_language_model, identify_languages
 from tripmart.llm.mixing import Tempered, keyword_topic, mix_documents, word_count
+from tripmart.llm.neighbours import quantized, top_k_by_inner_product
 from tripmart.llm.packing import pack_pieces, tokenize_pieces
+from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.segmentation import count_words
 from tripmart.llm.token_counts import count_tokens
+from tripmart.llm.urls import ALLOW, BLOCK, filter_urls, visible_text
+from tripmart.session import small_table
 from tripmart.sources.scratch import materialize
 
+URL_RULES = [
+    {"verdict": BLOCK, "host": "net", "path": "/"},
+    {"verdict": ALLOW, "host": "example.net", "path": "/en/"},
+    {"verdict": BLOCK, "host": "example.com", "path": "/de/"},
+    {"verdict": ALLOW, "host": "org", "path": "/fr/"},
+]
+
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
+QUANTIZATION_SCALE = 1024
+QUERY_ID_STEP = 100
+
+CLOSE_COPIES = Similarity(words=3, threshold=0.9)
+
 # Large sources are held back strongly, large languages and topics more gently.
 MIXTURE_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
 MIXTURE_TOKEN_SHARE = 0.5
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page. Its address is split into the words that the pages themselves use."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    word_counts = materialize(count_words(pages.select(visible_text(F.col("html")).alias("text"))))
+    return filter_urls(pages, small_table(spark, URL_RULES, "host string, path string, verdict string"), word_counts)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is `held_out` of training, to judge the model by."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -53,6 +78,43 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the ten other vectors with the highest inner product after quantization."""
+    embedding = quantized(F.col("embedding"), QUANTIZATION_SCALE)
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", embedding.alias("embedding"))
+    return top_k_by_inner_product(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, k=10)
+
+
+NEAREST_EMBEDDINGS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({QUANTIZATION_SCALE} * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.v, d.v)::BIGINT AS score
+    FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id WHERE q.vec_id % {QUERY_ID_STEP} = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in long repeated strings, and a digest of what is left without them."""
+    n_bytes = F.octet_length(whole_text()).cast("bigint")
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and its group of close copies."""
+    return similarity_groups(read_corpus_table(spark, data_dir), CLOSE_COPIES)
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's labels, its calibrated sampling rate and whether it was drawn for the mixture."""
     labelled = read_corpus_table(spark, data_dir).select(
