@@ -13,31 +13,28 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 # The cache starts anew beyond this size. An entry takes about ENTRY_BYTES besides its fragment.
-CACHE_BYTES = 96 * 2**20
+CACHE_BYTES = 80 * 2**20
 ENTRY_BYTES = 150
 
 # The first bytes of white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 
-class FragmentCache:
+class FragmentCache(dict):
     """Applies `compute` to the fragments of texts, and remembers its answers within a fixed amount of memory.
 
     No cut falls inside one of the `special_tokens`, or inside the white space before one.
     """
 
-    def __init__(
-        self, compute: Callable[[list[str]], Sequence[Any]], result_type: pa.DataType, special_tokens: Sequence[str]
-    ) -> None:
-        self._compute, self._result_type = compute, result_type
-        self._known: dict[str, Any] = {}
-        self._size = 0
+    def __init__(self, compute: Callable[[str], Any], result_type: pa.DataType, special_tokens: Sequence[str]) -> None:
+        super().__init__()
+        self._compute, self._result_type, self._size = compute, result_type, 0
         specials = [token.encode() for token in special_tokens]
         inside_special = set(b"".join(specials))
         self._gaps = set(b" \n") - inside_special
-        self._stops = set(b".,") - inside_special
+        self._stops = set(string.punctuation.encode()) - inside_special
         self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token[0] for token in specials)]] = False
@@ -55,11 +52,12 @@ class FragmentCache:
             fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(part))
             encoded = fragments.dictionary_encode()
             distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            yield self._answers(distinct).take(encoded.indices), np.searchsorted(cuts, starts)
+            answers = pa.array([*map(self.__getitem__, distinct)], self._result_type)
+            yield answers.take(encoded.indices), np.searchsorted(cuts, starts)
             first = last
 
     def _cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Cut around each text, before the last blank ahead of a word, and between a letter and a stop."""
+        """Cut around each text, before the last blank ahead of a word, and between a letter and punctuation."""
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[starts] = True
         gaps = _positions(data[:-1], self._gaps)
@@ -68,14 +66,13 @@ class FragmentCache:
         is_cut[stops[self._is_letter[data[stops - 1]]]] = True
         return np.flatnonzero(is_cut)
 
-    def _answers(self, fragments: list[str]) -> pa.Array:
+    def __missing__(self, fragment: str) -> Any:
         if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        new = [fragment for fragment in fragments if fragment not in known]
-        known.update(zip(new, self._compute(new)))
-        self._size += sum(map(len, new)) + ENTRY_BYTES * len(new)
-        return pa.array([known[fragment] for fragment in fragments], self._result_type)
+            self.clear()
+            self._size = 0
+        self._size += len(fragment) + ENTRY_BYTES
+        answer = self[fragment] = self._compute(fragment)
+        return answer
 
 
 def value_offsets(values: pa.Array) -> np.ndarray:
@@ -84,7 +81,5 @@ def value_offsets(values: pa.Array) -> np.ndarray:
 
 
 def _positions(data: np.ndarray, wanted: set[int]) -> np.ndarray:
-    found = np.zeros(len(data), bool)
-    for byte in wanted:
-        found |= data == byte
-    return np.flatnonzero(found)
+    marks = bytes(byte in wanted for byte in range(256))
+    return np.flatnonzero(np.frombuffer(data.tobytes().translate(marks), bool))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -20,8 +21,8 @@ from tripmart.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 BYTES_PER_ID = 4
-FRAGMENTS_PER_CALL = 2048
 
+_END_OF_LATIN = 0x250
 _PLACEMENT = "item bigint, group bigint, bin bigint, offset bigint, open_length bigint"
 
 
@@ -147,18 +148,40 @@ def _id_cache(definition: str) -> FragmentCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, spelling = tokenizer.model, _spelling(tokenizer)
+    is_plain_word = re.compile(f" [{''.join(map(chr, spelling)).strip()}]+" if spelling else "(?!)").fullmatch
+    # The model would never see a word twice, and doesn't give its own cache back when a task ends.
+    getattr(model, "_resize_cache", lambda _: None)(0)
 
-    def encode(fragments: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for at in range(0, len(fragments), FRAGMENTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(fragments[at : at + FRAGMENTS_PER_CALL], False, False)
-        ]
+    def encode(fragment: str) -> bytes:
+        if is_plain_word(fragment):
+            return array("I", [token.id for token in model.tokenize(fragment.translate(spelling))]).tobytes()
+        return array("I", tokenizer.encode(fragment, add_special_tokens=False).ids).tobytes()
 
     special_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return FragmentCache(encode, pa.large_binary(), special_tokens)
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of a word's leading blank and of each Latin letter before its model sees them.
+
+    Those steps take most of its time, and with this table a plain word can skip them. It is empty for a tokenizer
+    that doesn't treat such a word letter by letter.
+    """
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    is_added_word = (token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(is_added_word):
+        return {}
+    blank = "".join(words(" a"))[:-1]
+    forms = {letter: "".join(words(letter)) for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN)))}
+    table = {ord(c): form for c, form in forms.items() if words(f" {c}a{c}") == [f"{blank}{form}a{form}"]}
+    return table and {ord(" "): blank, **table}
+
+
 def _pack_round(items: DataFrame, first_group: int, capacity: int, full_length: float, most_open: int) -> DataFrame:
     """Each item's bin and offset. The first item of a bin that goes on to the next round has its `open_length`."""
 

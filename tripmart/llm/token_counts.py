@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -35,9 +36,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         ranks, results, special_tokens = vocabulary.value
         words = regex.compile(WORD_PATTERN).findall
         longest_first = sorted(special_tokens, key=len, reverse=True)
-        around_specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)").split
+        around_specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)").split
+        has_added_word = any(token.strip().isalpha() for token in special_tokens)
+        is_plain_word = re.compile("(?!)" if has_added_word else " ?[A-Za-z]+").fullmatch
 
         def count(fragment: str) -> int:
+            if is_plain_word(fragment):
+                return merged_length(fragment.encode(), ranks, results)
             parts = around_specials(fragment)
             tokens = len(parts) - 1
             for part in parts:
@@ -45,7 +50,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
                     tokens += merged_length(word.encode(), ranks, results)
             return tokens
 
-        cache = FragmentCache(lambda fragments: [*map(count, fragments)], pa.int64(), special_tokens)
+        cache = FragmentCache(count, pa.int64(), special_tokens)
         for texts in batches:
             totals = [np.diff(np.r_[0, np.cumsum(counts)][bounds]) for counts, bounds in cache.apply(texts)]
             yield pa.array(np.concatenate(totals), pa.int64())
