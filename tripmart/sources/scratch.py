@@ -16,8 +16,12 @@ from tripmart.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Nothing reads the shuffles behind a stored table again. Spark would keep their files until a garbage collection.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_DEFAULTS = {
+    # Nothing reads the shuffles behind a stored table again. Spark would keep their files until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Wide rows would go to Python 64 MB at a time, and several copies of a batch lie outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -62,6 +66,6 @@ def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFram
     optimizer its real size.
     """
     location = scratch_folder(rows.sparkSession, "step")
-    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_defaults(rows.sparkSession, _STEP_DEFAULTS):
         storage.write_parquet(rows, location, partition_by=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(rows.columns)
