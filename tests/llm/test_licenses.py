@@ -62,7 +62,8 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, no_broa
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "LICENSE", MIT), *[(2, None, "x", None)] * 2, (3, "", "x", ""), (4, None, None, ""), (None, "r", None, MIT)]
+    rows = [(1, None, "LICENSE", MIT), *[(2, None, "x", None)] * 2, (3, "", "x", "")]
+    rows += [(4, None, None, ""), (None, "r", None, MIT)]
     files = with_clashing_columns(files_of(spark, *rows), "license", "folder", "file")
     expected = [(1, "MIT"), (2, "MIT"), (2, "MIT"), (3, None), (4, None), (None, "MIT")]
     assert rows_of(scan_licenses(files), "doc_id", "license") == expected

@@ -1,6 +1,6 @@
-import hashlib
 import os
 import random
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -70,14 +70,15 @@ def test_whole_characters_leave_valid_text(spark):
 
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
     documents = with_clashing_columns(documents_of(spark, ["abcabc"]), "document", "found", "content", "kept", "key")
-    assert rows_of(remove_repeats(documents, 3), "document", "found", "content", "key", "kept") == [(*["theirs"] * 4, b"")]
+    cut = remove_repeats(documents, 3)
+    assert rows_of(cut, "document", "found", "content", "key", "kept") == [(*["theirs"] * 4, b"")]
     assert remove_repeats(documents.limit(0)).isEmpty()
 
 
 def test_the_report_on_the_sample_corpus(spark):
     rows = sample_rows()
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for row, (spans, kept) in zip(rows, repeats_by_brute_force([row["text"] for row in rows], 400))
     ]
     assert rows_of(repeated_bytes(spark, sample_dir("sf0.001"))) == sorted(expected)

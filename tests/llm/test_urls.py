@@ -49,7 +49,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 
 def test_names_are_split_by_the_words_of_a_corpus(spark):
     html = "<p>Experts exchange ideas; experts EXCHANGE.</p><script>expert sex change</script>an expert&nbsp;café"
-    counts = count_words(table_of(spark, "html string", (html,), (None,)).select(visible_text(F.col("html")).alias("text")))
+    pages = table_of(spark, "html string", (html,), (None,))
+    counts = count_words(pages.select(visible_text(F.col("html")).alias("text")))
     names = table_of(spark, "name string", ("expertsexchange",), ("zzqcaféideas",), ("",), (None,), ("zzqcaféideas",))
     assert values_of(segment_names(names, counts), "words") == [["experts", "exchange"], ["zzq", "café", "ideas"]]
 
@@ -81,7 +82,8 @@ def test_unseen_hosts_are_judged_by_their_words(spark):
     rules = [(verdict, host, "/") for host, verdict in list(hosts.items())[:60]] + [("allow", "casinobonus.test", "/")]
     urls = [*(f"http://{host}/" for host in hosts), "http://casinobonus.test/", "http://my.test/cheap%70ills/7"]
     counts = counts_of(spark, dict.fromkeys(SHADY + SOUND + NEUTRAL, 9))
-    found = rows_of(filter_urls(pages_of(spark, urls), rules_of(spark, *rules), counts), "page_id", "verdict", "host_words")
+    judged = filter_urls(pages_of(spark, urls), rules_of(spark, *rules), counts)
+    found = rows_of(judged, "page_id", "verdict", "host_words")
     assert [verdict for _, verdict, _ in found] == [*hosts.values(), "allow", "block"]
     assert found[-2][2] == ["casino", "bonus", "test"]
 

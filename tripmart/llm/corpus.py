@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.tables import table_location
 
+DOCUMENT_KEY_TYPE = "struct<id_hash bigint, text_hash bigint>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A data folder's `documents`, `pages` or `embeddings`."""

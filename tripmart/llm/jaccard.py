@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tripmart.llm.batches import map_whole_groups
-from tripmart.llm.corpus import document_key, spare_name, whole_text
+from tripmart.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spare_name, whole_text
 from tripmart.llm.divide_skip import InvertedIndex
 from tripmart.operators.components import connected_components
 from tripmart.operators.skew import lookup_join
@@ -40,7 +40,7 @@ SCREEN_EXTRA = 4
 # A tile is full with `tile_sets` sets, or with this many shingles for each of them.
 SHINGLES_PER_TILE_SET = 2048
 
-_SCANNED = "document struct<id_hash bigint, text_hash bigint>, doc_id {}, digest binary, size bigint, sample array<bigint>"
+_SCANNED = f"document {DOCUMENT_KEY_TYPE}, doc_id {{}}, digest binary, size bigint, sample array<bigint>"
 # 2**64 divided by the golden ratio, the usual multiplier for hashing 64-bit numbers.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,7 +76,9 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
     return rows.select("doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = 512) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = 512
+) -> DataFrame:
     """Keep one row of each group: that with the lowest doc_id, nulls last. Rows equal in id and text are one."""
     key, copy = spare_name(documents, "document"), spare_name(documents, "copy")
     rows = _grouped_rows(documents, similarity, tile_sets)
@@ -147,10 +149,10 @@ def _scan(documents: DataFrame, similarity: Similarity) -> DataFrame:
             digests, sizes, samples = [], [], []
             for text in batch["text"]:
                 codes = shingle_codes(text.as_py(), words)
-                size = len(codes)
+                size, extra = len(codes), math.ceil(len(codes) * SCREEN_SHARE) + SCREEN_EXTRA
                 digests.append(xxh3_128_digest(codes))
                 sizes.append(size)
-                samples.append(codes[: size - math.ceil(size * ratio) + math.ceil(size * SCREEN_SHARE) + SCREEN_EXTRA].copy())
+                samples.append(codes[: size - math.ceil(size * ratio) + extra].copy())
             columns = [batch["document"], batch["doc_id"], pa.array(digests), pa.array(sizes), pa.array(samples)]
             yield pa.record_batch(columns, ["document", "doc_id", "digest", "size", "sample"])
 
@@ -177,8 +179,9 @@ def _distinct_sets(rows: DataFrame, ratio: Fraction) -> DataFrame:
     needed = F.least(smallest_partner, _ceil(smallest_partner, SCREEN_SHARE) + SCREEN_EXTRA)
     # Sets whose tags collide have their counts mixed up, so they pass unjudged.
     suspect = (posted - F.zeroifnull("unshared") >= needed) | (F.count("*").over(Window.partitionBy("tag")) > 1)
-    judged = sets.select("*", tag).join(unshared, "tag", "left").select("digest", "first", "copies", suspect.alias("suspect"))
-    return materialize(judged.withColumn("set_id", F.monotonically_increasing_id()))
+    judged = sets.select("*", tag).join(unshared, "tag", "left")
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return materialize(judged.withColumn("suspect", suspect).select(set_id, "digest", "first", "copies", "suspect"))
 
 
 def _suspect_shingles(documents: DataFrame, sets: DataFrame, words: int) -> DataFrame:

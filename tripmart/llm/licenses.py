@@ -29,7 +29,7 @@ def scan_licenses(
     min_similarity: float = 0.6,
     cues: Sequence[str] = NOTICE_CUES,
 ) -> DataFrame:
-    """For each row: doc_id, `repo`, `path`, its `license`, that match's `similarity`, and the `license_path` stating it.
+    """For each row: doc_id, `repo`, `path`, its `license`, the `similarity` and the `license_path` that states it.
 
     A file's notices are its runs of sentences with one of the `cues`, wherever in the text they stand. A licence
     file (LICENSE, COPYING and the like) is also taken whole. The best match with `min_similarity` or more gives the
@@ -96,7 +96,8 @@ def _notices(text: Column, cues: Sequence[str]) -> Column:
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     def with_pairs(words: Column) -> Column:
-        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda first, second: F.concat(first, F.lit(" "), second))
+        following = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
         return F.concat(words, F.array_compact(pairs))
 
     terms = F.flatten(F.transform(F.array(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)), with_pairs))
@@ -105,7 +106,8 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _normalized(terms: DataFrame, key: str) -> DataFrame:
-    return terms.withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key))))
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key)))
+    return terms.withColumn("weight", F.col("weight") / length)
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -82,7 +82,7 @@ def quantized(embedding: Column, scale: int) -> Column:
 
 
 def _norm() -> Column:
-    return F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x, lambda total: F.sqrt(total))
+    return F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripmart.llm.batches import map_whole_groups
-from tripmart.llm.corpus import document_key, spare_name, whole_text
+from tripmart.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spare_name, whole_text
 from tripmart.llm.suffix_sort import suffix_array
 from tripmart.operators.skew import lookup_join
 from tripmart.sources.scratch import materialize
@@ -40,7 +40,7 @@ FAN_OUT = 8
 
 _PLACE = pa.schema({"key": pa.int64(), "start": pa.int32(), "anchor": pa.int32(), "end": pa.int32()})
 # A row without a key is no segment but a finding: the bytes from its start to its end are repeated.
-_SEGMENT = "document struct<id_hash bigint, text_hash bigint>, key bigint, start int, anchor int, end int"
+_SEGMENT = f"document {DOCUMENT_KEY_TYPE}, key bigint, start int, anchor int, end int"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _LOW_BITS = np.uint64(2**32 - 1)
 # 2**64 divided by the golden ratio, the usual multiplier for hashing 64-bit numbers.

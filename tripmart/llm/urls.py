@@ -87,14 +87,11 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _with_words(phrases: DataFrame, word_counts: DataFrame) -> DataFrame:
     """The phrases that have letters, with the `words` of all their names in order."""
-    names = phrases.select(_digest(), "phrase").select("digest", F.posexplode(F.split("phrase", " ")).alias("place", "name"))
+    phrases = phrases.withColumn("digest", F.unhex(F.md5("phrase")))
+    names = phrases.select("digest", F.posexplode(F.split("phrase", " ")).alias("place", "name"))
     split = lookup_join(names, materialize(segment_names(names, word_counts)), ["name"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "words")))["words"]
-    return phrases.select("*", _digest()).join(split.groupBy("digest").agg(F.flatten(in_order).alias("words")), "digest")
-
-
-def _digest() -> Column:
-    return F.unhex(F.md5("phrase")).alias("digest")
+    return phrases.join(split.groupBy("digest").agg(F.flatten(in_order).alias("words")), "digest")
 
 
 def _score_phrases(phrases: DataFrame) -> DataFrame:
