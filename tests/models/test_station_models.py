@@ -2,6 +2,7 @@ import datetime as dt
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tests.support.rows import at, trip, trips_of
@@ -30,16 +31,38 @@ def test_the_forecast_repeats_the_rhythm_whatever_a_festival_or_the_future_holds
 def test_outages_drops_and_surges_are_flagged_and_nothing_else(spark):
     steady = [row for station in (2, 3, 4) for row in rhythm(station, range(1, 29))]
     troubled = rhythm(1, set(range(1, 29)) - {9, 17}) + starts(1, 17, 8, 4) + starts(1, 24, 8, 200)
-    closed_early = rhythm(5, range(1, 27))
-    flagged = detect_demand_anomalies(trips_of(spark, *steady, *troubled, *closed_early))
+    still_down = rhythm(5, range(1, 27))
+    flagged = detect_demand_anomalies(trips_of(spark, *steady, *troubled, *still_down))
     station_hours = flagged.where("scope = 'station' AND hours = 1")
     assert rows_of(station_hours, "start_station_id", "hour_start", "actual_starts", "kind") == [
         (1, at("2024-01-09 08:00"), 0, "outage"),
         (1, at("2024-01-17 08:00"), 4, "drop"),
         (1, at("2024-01-24 08:00"), 240, "surge"),
+        (5, at("2024-01-27 12:00"), 0, "outage"),
+        (5, at("2024-01-28 12:00"), 0, "outage"),
     ]
 
 
+def test_long_silences_are_reported_as_closures_even_if_they_still_last(spark):
+    steady = [row for station in range(3, 9) for row in rhythm(station, range(1, 29))]
+    reopened, still_closed = rhythm(1, [*range(1, 8), *range(23, 29)]), rhythm(2, range(1, 11))
+    flagged = detect_demand_anomalies(trips_of(spark, *steady, *reopened, *still_closed)).where("score < 0")
+    assert rows_of(flagged, "start_station_id", "hour_start", "hours", "kind") == [
+        (1, at("2024-01-08"), 15 * 24, "closed"),
+        (2, at("2024-01-11"), 18 * 24, "closed"),
+    ]
+
+
+def test_a_station_last_seen_long_ago_is_forecast_from_its_history(spark):
+    mornings = [dt.datetime(2024, 1, 1, 8) + dt.timedelta(days) for days in range(140)]
+    # One station has ten starts a day for ten weeks, and then the other.
+    trips = trips_of(spark, *(trip("t", time, start_station_id=day // 70) for day, time in enumerate(mornings)))
+    tenfold = trips.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    for half_life_days, expected in [(None, 5), (70, 10 / 3)]:
+        forecast = rows_of(forecast_station_demand(tenfold, "2024-05-20", half_life_days=half_life_days))
+        assert forecast[8] == (0, at("2024-05-20 08:00"), 0, pytest.approx(expected))
+
+
 def test_gaps_that_no_single_hour_of_a_station_reveals_are_found_by_pooling(spark):
     def is_recorded(station, day, hour):
         return (station, day) != (1, 9) and (day, hour) != (16, 20)

@@ -29,6 +29,13 @@ def test_plans_follow_their_clues_and_fall_back_on_the_commonest(spark):
     assert rows_of(model.predict(unlabelled), "start_station_id", "predicted_plan") == expected
 
 
+def test_a_rare_plan_is_predicted_where_its_clues_point_to_it(spark):
+    common, rare = ride(1, 9, subscriber_type="Annual"), ride(2, 9, subscriber_type="Staff")
+    model = PlanModel.fit(trips_of(spark, *[common] * 9960, *[rare] * 40))
+    predicted = rows_of(model.predict(trips_of(spark, common, rare)), "start_station_id", "predicted_plan")
+    assert predicted == [(1, "annual"), (2, "staff")]
+
+
 @pytest.mark.parametrize("model, column", [(DurationModel, "predicted_minutes"), (PlanModel, "predicted_plan")])
 def test_without_training_rows_every_trip_stays_and_gets_no_prediction(spark, model, column):
     trips = trips_of(spark, ride(1, 2), ride(1, 2))

@@ -7,23 +7,27 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import HOURS_PER_DAY, day_start, parse_day, utc_day
+from tripmart.functions.clock import HOURS_PER_DAY, day_start, is_weekend, parse_day, utc_day
 from tripmart.models.rhythm import DECIMALS, compare_with_rhythm, hourly_starts, learn_rhythm
 from tripmart.schema import STATION
+from tripmart.sources.scratch import materialize
 
 FORECAST_DAYS = 7
-# A forecast rests on this many of the latest working days, and as many weekend days.
-RECENT_DAYS = 40
+# A forecast rests on the whole history, in which a day weighs half as much as one this many days later.
+HALF_LIFE_DAYS = 90
 
 ANOMALY_SCORE = 4.0
 # How much ordinary days differ from each other, through the weather for example, as a share of the mean.
 DAY_TO_DAY_SPREAD = 0.15
-# A station that is silent for longer has been closed, which is no outage.
-MAX_SILENT_DAYS = 14
+# A longer silence is reported as a closure instead of an outage.
+CLOSED_AFTER_DAYS = 14
+DAYS_PER_WEEK = 7
 _LEAST_EXPECTED_STARTS = 0.01
 
 
-def forecast_station_demand(trips: DataFrame, first_day: dt.date | str, days: int = FORECAST_DAYS) -> DataFrame:
+def forecast_station_demand(
+    trips: DataFrame, first_day: dt.date | str, days: int = FORECAST_DAYS, half_life_days: float | None = HALF_LIFE_DAYS
+) -> DataFrame:
     """`forecast_starts` for each known station and each hour from `first_day`, from earlier trips alone.
 
     `actual_starts` counts the trips that `trips` already has for those hours, to judge the forecast by.
@@ -31,36 +35,65 @@ def forecast_station_demand(trips: DataFrame, first_day: dt.date | str, days: in
     first = F.lit(parse_day(first_day))
     starts = hourly_starts(trips)
     history = starts.where(F.col("date") < first)
-    rhythm = learn_rhythm(history, RECENT_DAYS, all_still_open=True)
+    rhythm = learn_rhythm(history, half_life_days, all_still_open=True)
     coming_days = history.select(STATION).distinct().withColumns({"first": first, "last": F.date_add(first, days - 1)})
     return compare_with_rhythm(coming_days, starts, rhythm).withColumnRenamed("expected_starts", "forecast_starts")
 
 
-def detect_demand_anomalies(trips: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
+def detect_demand_anomalies(
+    trips: DataFrame, threshold: float = ANOMALY_SCORE, closed_after_days: int = CLOSED_AFTER_DAYS
+) -> DataFrame:
     """The hours whose starts are far from the normal rhythm, silent hours included.
 
     One hour at a quiet station proves little, so whole days and the whole network are judged too. A row covers
     1 or 24 `hours` from `hour_start`, and its `scope` is 'station' or 'network'. `score` is the distance in standard
     deviations. `kind` is 'surge' (a festival, a day loaded twice), 'outage' (no start at all) or 'drop' (an
     incomplete load, for example).
+
+    Each station is judged from its first day to the network's last, so an outage that still lasts is found too. A
+    silence of more than `closed_after_days` is judged as a whole: one row of kind 'closed' covers all its `hours`.
     """
     starts = hourly_starts(trips)
-    hours = compare_with_rhythm(_open_spells(starts), starts, learn_rhythm(starts))
+    rhythm, days = materialize(learn_rhythm(starts)), _active_days(starts)
+    is_closure = F.col("silent_days") > closed_after_days
+    last = F.when(is_closure, F.col("first")).otherwise(F.date_add("first", "silent_days"))
+    in_service = _pooled(compare_with_rhythm(days.withColumn("last", last), starts, rhythm))
     actual, score = F.col("actual_starts"), F.col("score")
+    kind = F.when(F.col("closed"), "closed").when(score > 0, "surge").when(actual == 0, "outage").otherwise("drop")
     return (
-        _pooled(hours)
+        in_service.unionByName(_closures(days.where(is_closure), rhythm), allowMissingColumns=True)
         .withColumn("score", _deviance_residual(actual, F.greatest("expected_starts", F.lit(_LEAST_EXPECTED_STARTS))))
         .where(F.abs(score) >= threshold)
-        .withColumn("kind", F.when(score > 0, "surge").when(actual == 0, "outage").otherwise("drop"))
+        .withColumn("kind", kind)
+        .drop("closed")
     )
 
 
-def _open_spells(starts: DataFrame) -> DataFrame:
-    """Each active day of a station, together with the silent days after it unless the station was closed."""
-    next_active = F.lead("date").over(Window.partitionBy(STATION).orderBy("date"))
-    stays_open = F.datediff(next_active, "date") <= MAX_SILENT_DAYS + 1
-    last = F.when(stays_open, F.date_sub(next_active, 1)).otherwise(F.col("date"))
-    return starts.select(STATION, "date").distinct().select(STATION, F.col("date").alias("first"), last.alias("last"))
+def _active_days(starts: DataFrame) -> DataFrame:
+    """Each active day of a station as `first`, with the number of `silent_days` that follow it."""
+    after_the_end = F.date_from_unix_date(F.lit(starts.agg(F.unix_date(F.max("date")) + 1).first()[0]))
+    next_active = F.coalesce(F.lead("date").over(Window.partitionBy(STATION).orderBy("date")), after_the_end)
+    silent_days = (F.datediff(next_active, "date") - 1).alias("silent_days")
+    return starts.select(STATION, "date").distinct().select(STATION, F.col("date").alias("first"), silent_days)
+
+
+def _closures(days: DataFrame, rhythm: DataFrame) -> DataFrame:
+    """The starts that were to be expected in the whole silence after each of `days`."""
+    # Each day of the first silent week stands for all those on the same weekday.
+    weekdays = days.withColumn("step", F.explode(F.sequence(F.lit(1), F.least("silent_days", F.lit(DAYS_PER_WEEK)))))
+    occurrences = F.floor((F.col("silent_days") - F.col("step")) / DAYS_PER_WEEK) + 1
+    per_day = rhythm.groupBy(STATION, "weekend").agg(F.sum("expected").alias("expected"))
+    return (
+        weekdays.withColumn("weekend", is_weekend(F.date_add("first", "step")))
+        .join(per_day, [STATION, "weekend"])
+        .groupBy(
+            STATION,
+            day_start(F.date_add("first", 1)).alias("hour_start"),
+            (F.col("silent_days") * HOURS_PER_DAY).alias("hours"),
+        )
+        .agg(F.round(F.sum(F.col("expected") * occurrences), DECIMALS).alias("expected_starts"))
+        .withColumns({"scope": F.lit("station"), "actual_starts": F.lit(0), "closed": F.lit(True)})
+    )
 
 
 def _pooled(hours: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from tripmart.functions.clock import HOURS_PER_DAY, utc_hour
 from tripmart.schema import STATION
 from tripmart.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 STATION_KINDS = 4
 MAX_ITERATIONS = 100
 # A single attempt often spends a whole cluster on one tiny station with an extreme profile.
@@ -36,6 +40,8 @@ def cluster_station_profiles(trips: DataFrame, kinds: int = STATION_KINDS, seed:
     means = KMeans(k=kinds, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster")
     attempts = (means.setSeed(seed + attempt).fit(profiles) for attempt in range(ATTEMPTS))
     model = min(attempts, key=lambda fitted: fitted.summary.trainingCost)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("K-means was stopped after %d iterations and may not have converged", MAX_ITERATIONS)
     clustered = model.transform(profiles)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     for unused in (cluster for cluster, size in enumerate(model.summary.clusterSizes) if size == 0):

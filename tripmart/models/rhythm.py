@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOURS_PER_DAY, add_hours, day_start, is_weekend, utc_day, utc_hour
-from tripmart.operators.ranking import top_per_group
 from tripmart.schema import STATION
 from tripmart.sources.scratch import materialize
 
@@ -28,18 +29,18 @@ def hourly_starts(trips: DataFrame) -> DataFrame:
     )
 
 
-def learn_rhythm(starts: DataFrame, recent_days: int | None = None, all_still_open: bool = False) -> DataFrame:
+def learn_rhythm(starts: DataFrame, half_life_days: float | None = None, all_still_open: bool = False) -> DataFrame:
     """The `expected` starts of each station in each hour of a typical working day and weekend day.
 
     A typical day has the median number of starts. Busier days are scaled down to it, so a festival weighs no
     more than any other day, and days with gaps simply weigh less. Small stations lean on the network's shape.
-    With `recent_days`, only that many of the latest working days count, and as many weekend days.
+    All days count. With `half_life_days`, a day weighs half as much as one that many days later.
 
     A station isn't judged by the days before it opened, nor by those after it closed unless `all_still_open`.
     """
     # One row per calendar day, and for the shape 48 rows: both are bounded whatever the number of trips.
     usual = materialize(
-        starts.join(F.broadcast(_weighed_days(starts, recent_days)), "date")
+        starts.join(F.broadcast(_weighed_days(starts, half_life_days)), "date")
         .groupBy(_SLOT)
         .agg(
             F.sum(F.col("starts") * F.col("scale") * F.col("share")).alias("usual"),
@@ -83,15 +84,14 @@ def compare_with_rhythm(spells: DataFrame, starts: DataFrame, rhythm: DataFrame)
     )
 
 
-def _weighed_days(starts: DataFrame, recent_days: int | None) -> DataFrame:
+def _weighed_days(starts: DataFrame, half_life_days: float | None) -> DataFrame:
     """Each day's `scale` to a typical day of its kind, and its `share` in the mean over the days of that kind."""
     days = starts.groupBy("date").agg(F.sum("starts").alias("total")).withColumn("weekend", is_weekend("date"))
-    if recent_days is not None:
-        days = top_per_group(days, ["weekend"], [F.desc("date")], recent_days)
     same_kind = Window.partitionBy("weekend")
-    counted = F.least("total", "typical")
+    age = F.datediff(F.max("date").over(same_kind), "date")
+    counted = F.least("total", "typical") * F.pow(0.5, F.col("age") / (half_life_days or math.inf))
     return (
-        days.withColumn("typical", F.median("total").over(same_kind))
+        days.withColumns({"typical": F.median("total").over(same_kind), "age": age})
         .withColumns({"scale": F.col("typical") / F.col("total"), "share": counted / F.sum(counted).over(same_kind)})
         .withColumn("share_so_far", F.sum("share").over(same_kind.orderBy("date")))
         .select("date", "weekend", "scale", "share", "share_so_far")

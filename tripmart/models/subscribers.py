@@ -6,10 +6,9 @@ came with it. It is trained by counting, in one pass however many trips there ar
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart.functions.cleaning import plan_name
@@ -18,52 +17,52 @@ from tripmart.operators.ranking import leaders
 from tripmart.operators.skew import lookup_join
 from tripmart.sources.scratch import materialize
 
-# A spelling on fewer than one in this many trips is a typing error, not a plan.
-RAREST_PLAN_ONE_IN = 200
 # The number of trips at which a clue's own plan shares count as much as the overall ones.
 PRIOR_TRIPS = 20
 DURATION_BANDS_PER_DOUBLING = 2
+# Rounding makes a score the same in whatever order its shifts are added up.
+DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class PlanModel:
-    """Each plan's share of the training trips, and per clue value one shift in log-odds for each plan."""
+    """The commonest plan with its log share, and each plan's shift in log-odds for the clue values that it came with.
 
-    shares: dict[str, float]
+    Every plan of the training trips can be predicted, however rare it is and however many there are.
+    """
+
+    commonest: Row | None
     evidence: DataFrame
 
     @classmethod
     def fit(cls, trips: DataFrame) -> PlanModel:
         """Learn from the trips that have a plan."""
-        clues = F.array(*(F.struct(F.lit(n).alias("clue"), c.alias("value")) for n, c in _clues().items()))
         labelled = trips.withColumn("plan", plan_name("subscriber_type")).where(F.isnotnull("plan"))
-        counts = materialize(labelled.select("plan", F.inline(clues)).groupBy("clue", "value", "plan").count())
-        shares = _plan_shares(counts)
-
-        def shift(plan: str) -> Column:
-            seen = F.sum(F.when(F.col("plan") == plan, F.col("count")).otherwise(0))
-            return F.log1p(seen / (PRIOR_TRIPS * shares[plan]))
-
-        shifts = F.array(*map(shift, shares)).cast("array<double>").alias("shifts")
-        return cls(shares, materialize(counts.groupBy("clue", "value").agg(shifts)))
+        sightings = labelled.withColumns(_clues()).select("plan", _each_clue())
+        counts = materialize(sightings.groupBy("clue", "value", "plan").count())
+        total = counts.agg(F.sum("count")).first()[0] or 1
+        shares = materialize(counts.groupBy("plan").agg((F.sum("count") / total).alias("share")))
+        prior = F.log("share").alias("prior")
+        shift = F.log1p(F.col("count") / (PRIOR_TRIPS * F.col("share"))).alias("shift")
+        evidence = lookup_join(counts, shares, ["plan"]).select("clue", "value", "plan", prior, shift)
+        return cls(leaders(shares, F.desc("share"), ["plan"], 1).select(prior, "plan").first(), materialize(evidence))
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add `predicted_plan`, which is null only without training rows. A trip's own plan is not read."""
-        if not self.shares:
-            return trips.withColumn("predicted_plan", F.lit(None).cast("string"))
-        clues, plans = _clues(), list(enumerate(self.shares.items()))
-        rows = trips.withColumns(clues)
-        for clue in clues:
-            shifts = (F.col("shifts")[index].alias(f"{clue}_{index}") for index, _ in plans)
-            known = self.evidence.where(F.col("clue") == clue).select(F.col("value").alias(clue), *shifts)
-            rows = lookup_join(rows, known, [clue], "left")
-
-        def scored(index: int, plan: str, share: float) -> Column:
-            log_odds = sum((F.zeroifnull(f"{clue}_{index}") for clue in clues), F.lit(math.log(share)))
-            return F.struct(log_odds.alias("log_odds"), F.lit(plan).alias("plan"))
+        """Add `predicted_plan`, which is null only without training rows. A trip's own plan is not read.
 
-        likeliest = F.array_max(F.array(*(scored(index, *plan) for index, plan in plans)))
-        return rows.select(*trips.columns, likeliest["plan"].alias("predicted_plan"))
+        Each distinct combination of clues is scored once. Shifts are never negative, so a plan that came with
+        none of its clues can't beat the commonest.
+        """
+        if self.commonest is None:
+            return trips.withColumn("predicted_plan", F.lit(None).cast("string"))
+        rows, clues = trips.withColumns(_clues()), list(_clues())
+        sightings = rows.select(clues).distinct().select("*", _each_clue())
+        log_odds = F.round(F.max("prior") + F.sum("shift"), DECIMALS).alias("log_odds")
+        scored = lookup_join(sightings, self.evidence, ["clue", "value"]).groupBy(*clues, "plan").agg(log_odds)
+        likeliest = F.max(F.struct("log_odds", "plan"))["plan"].alias("_plan")
+        choices = materialize(scored.where(F.col("log_odds") > self.commonest.prior).groupBy(clues).agg(likeliest))
+        predicted = F.coalesce("_plan", F.lit(self.commonest.plan)).alias("predicted_plan")
+        return lookup_join(rows, choices, clues, "left").select(*trips.columns, predicted)
 
 
 def _clues() -> dict[str, Column]:
@@ -75,10 +74,5 @@ def _clues() -> dict[str, Column]:
     }
 
 
-def _plan_shares(counts: DataFrame) -> dict[str, float]:
-    """The plans to choose between. At most RAREST_PLAN_ONE_IN can qualify, and the commonest always does."""
-    total = counts.agg(F.sum("count")).first()[0]
-    per_plan = counts.groupBy("plan").agg(F.sum("count").alias("count"))
-    commonest = leaders(per_plan, F.desc("count"), ["plan"], RAREST_PLAN_ONE_IN).collect()
-    qualified = [row for row in commonest if row["count"] * RAREST_PLAN_ONE_IN >= total] or commonest[:1]
-    return {plan: count / total for plan, count in qualified}
+def _each_clue() -> Column:
+    return F.inline(F.array(*(F.struct(F.lit(name).alias("clue"), F.col(name).alias("value")) for name in _clues())))

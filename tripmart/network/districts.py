@@ -14,16 +14,18 @@ from tripmart.network.links import station_links, stations_of, with_free_loops
 from tripmart.operators.skew import lookup_join
 from tripmart.sources.scratch import materialize
 
-# Moving or merging stops once it adds less modularity than this.
 MIN_GAIN = 0.002
 
 
-def station_communities(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
+def station_communities(trips: DataFrame, resolution: float = 1.0, min_gain: float = MIN_GAIN) -> DataFrame:
     """One row per station with its district. A higher `resolution` gives more and smaller districts.
 
     `district_id` is the district's lowest station and `district_size` its number of stations. Of the
-    station's `departures`, `departures_within` end in the same district.
+    station's `departures`, `departures_within` end in the same district. Moving or merging stops once it adds less
+    modularity than `min_gain`.
     """
+    if not min_gain > 0:
+        raise ValueError(f"min_gain must be positive, not {min_gain!r}")
     links = station_links(trips)
     forward = links.select("source", "target", F.col("trips").cast("double").alias("weight"))
     graph = _summed(with_free_loops(forward.union(forward.select("target", "source", "weight"))))
@@ -31,9 +33,9 @@ def station_communities(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
 
     groups = stations_of(links).withColumn("node", F.col("station_id"))
     while total_weight:
-        districts, gain = _settle(graph, total_weight, resolution)
+        districts, gain = _settle(graph, total_weight, resolution, min_gain)
         groups = _relabel(groups, districts, "node")
-        if gain < MIN_GAIN:
+        if gain < min_gain:
             break
         # Each district becomes one node, so that whole districts can join each other next.
         graph = _summed(_relabel(_relabel(graph, districts, "source"), districts, "target"))
@@ -50,7 +52,7 @@ def _relabel(rows: DataFrame, districts: DataFrame, column: str) -> DataFrame:
     return labelled.withColumn(column, F.col("district")).select(*rows.columns)
 
 
-def _settle(graph: DataFrame, total_weight: float, resolution: float) -> tuple[DataFrame, float]:
+def _settle(graph: DataFrame, total_weight: float, resolution: float, min_gain: float) -> tuple[DataFrame, float]:
     """Start every node in a district of its own and move nodes while that helps. Also returns the gain."""
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes, start = _sweep(graph, degrees.withColumn("district", F.col("node")), total_weight, resolution)
@@ -60,7 +62,7 @@ def _settle(graph: DataFrame, total_weight: float, resolution: float) -> tuple[D
         gain = reached - modularity
         if gain > 0:
             nodes, modularity = moved, reached
-        if gain < MIN_GAIN:
+        if gain < min_gain:
             return nodes, modularity - start
 
 
