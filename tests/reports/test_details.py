@@ -6,7 +6,7 @@ from tests.support.compare import rows_of
 from tests.support.rows import at, ride, trip, trips_of
 from tripmart.reports.periods import daily_trend, trip_calendar_rollup
 from tripmart.reports.routes import duration_outliers
-from tripmart.reports.stations import station_hourly_flow, station_name_history
+from tripmart.reports.stations import station_hourly_flow, station_name_history, station_stock_needs
 
 
 def january(day):
@@ -51,3 +51,12 @@ def test_an_outlier_lies_strictly_above_its_own_routes_fence(spark):
     absurd = [ride(1, "02", minutes) for minutes in (-(2**63), 19, 2**63 - 1)]
     outliers = duration_outliers(trips_of(spark, *usual, *absurd))
     assert rows_of(outliers, "end_station_id", "duration_minutes", "fence_minutes") == [("2", 19, 18)] * 2
+
+
+def test_stock_needs_follow_every_move_and_not_just_the_end_of_the_hour(spark):
+    round_trip = trip("t", "2024-01-05 08:05", "2024-01-05 08:50", start_station_id=1, end_station_id="1")
+    arrival = trip("t", None, "2024-01-05 09:00:10", end_station_id="1")
+    departure = trip("t", "2024-01-05 09:00:40", start_station_id=1)
+    swap = trip("t", "2024-01-06 07:00", "2024-01-06 07:00", start_station_id=1, end_station_id="1")
+    trips = trips_of(spark, *[round_trip] * 10, *[arrival] * 3, *[departure] * 2, swap)
+    assert rows_of(station_stock_needs(trips)) == [(1, january(5), 10, 13, 1), (1, january(6), 0, 0, 0)]

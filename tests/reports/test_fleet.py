@@ -1,9 +1,11 @@
 import datetime as dt
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support.compare import rows_of
+from tests.support.plans import plan_of
 from tests.support.rows import JAN_5, JAN_6, at, trip, trips_of
 from tripmart.reports.fleet import bike_relocations, bike_usage, peak_concurrent_trips
 
@@ -55,3 +57,10 @@ def test_peaks_equal_counting_the_rides_at_every_start(spark, rides):
             peaks[now.date()] = (under_way, now)
     found = peak_concurrent_trips(trips_of(spark, *(trip(*ride) for ride in rides)))
     assert rows_of(found) == [(day, *peak) for day, peak in peaks.items()]
+
+
+def test_a_crowded_minute_is_sorted_second_by_second(spark):
+    tenths = [at("2024-01-05 08:00") + dt.timedelta(seconds=step / 10) for step in range(600)]
+    peaks = peak_concurrent_trips(trips_of(spark, *map(trip, "t" * 600, tenths, tenths[25:])))
+    assert rows_of(peaks) == [(JAN_5, 25, tenths[24])]
+    assert re.findall(r"windowspecdefinition\((\w+)#\w+, at#", plan_of(peaks))[0] == "second"

@@ -88,11 +88,18 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
         .groupBy("minute", "opening", "at")
         .agg(F.sum("step").alias("net"), (F.max("step") > 0).alias("has_start"))
     )
-    under_way = F.col("opening") + _net_before(["minute"], "at") + F.col("net")
+    # A busy minute is spread over tasks by its seconds. Each finds its own peak, and only those are chained.
+    by_second = instants.withColumn("second", F.unix_seconds("at"))
+    peak = F.when(F.col("has_start"), F.struct("rise", (-F.unix_micros("at")).alias("earliness"), "at"))
+    seconds = (
+        by_second.withColumn("rise", _net_before(["second"], "at") + F.col("net"))
+        .groupBy("second", "minute", "opening")
+        .agg(F.sum("net").alias("net"), F.max(peak).alias("peak"))
+    )
     levels = (
-        instants.withColumn("peak_rides", under_way)
-        .where("has_start")
-        .select(utc_day("at").alias("date"), "peak_rides", F.col("at").alias("peak_time"))
+        seconds.withColumn("peak_rides", F.col("opening") + _net_before(["minute"], "second") + F.col("peak.rise"))
+        .where(F.isnotnull("peak"))
+        .select(utc_day("peak.at").alias("date"), "peak_rides", F.col("peak.at").alias("peak_time"))
     )
     return top_per_group(levels, ["date"], [F.desc("peak_rides"), F.asc("peak_time")], 1).drop("place")
 

@@ -266,15 +266,16 @@ def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATION_STOCK_NEEDS_SQL = f"""
-    WITH days AS (
-        SELECT station_id, hour_start::DATE AS date, min(running_balance) AS lowest, max(running_balance) AS highest,
-               arg_min(running_balance - arrivals + departures, hour_start) AS opening,
-               arg_max(running_balance, hour_start) AS closing
-        FROM ({STATION_HOURLY_FLOW_SQL}) GROUP BY 1, 2
+    WITH moves AS (
+        SELECT start_station_id AS station_id, start_time AS instant, -1 AS gain FROM trips
+        UNION ALL SELECT {END_STATION}, end_time, 1 FROM trips
+    ), balances AS (
+        SELECT *, sum(gain) OVER (PARTITION BY station_id, instant::DATE ORDER BY instant)::BIGINT AS balance
+        FROM moves WHERE station_id IS NOT NULL AND instant IS NOT NULL
     )
-    SELECT station_id, date, opening - least(opening, lowest) AS bikes_needed,
-           greatest(opening, highest) - least(opening, lowest) AS docks_needed, closing - opening AS net_gain
-    FROM days
+    SELECT station_id, instant::DATE AS date, -least(min(balance), 0) AS bikes_needed,
+           greatest(max(balance), 0) + bikes_needed AS docks_needed, sum(gain)::BIGINT AS net_gain
+    FROM balances GROUP BY 1, 2
 """
 
 

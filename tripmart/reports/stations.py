@@ -1,7 +1,7 @@
 """Reports on stations.
 
 Trips are always counted before any window is applied, so a window sees one row per hour or day of a station,
-however many trips that station has.
+or per instant of one of its minutes, however many trips that station has.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.cleaning import station_number
-from tripmart.functions.clock import hour_start, utc_day, utc_hour
+from tripmart.functions.clock import epoch_minute, hour_start, minute_start, utc_day, utc_hour
 from tripmart.functions.rows import ascending
 from tripmart.operators.ranking import most_common, top_per_group
+from tripmart.operators.running import earlier_rows
 from tripmart.reports.standard import TOP_STATIONS
 from tripmart.schema import STATION
 
@@ -64,21 +65,10 @@ def station_name_history(trips: DataFrame) -> DataFrame:
 
 def station_hourly_flow(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and running balance per station and hour: where bikes pile up or run out."""
-
-    def event(station: Column, instant: str, arrival: bool) -> Column:
-        return F.struct(
-            station.alias("station_id"), hour_start(instant).alias("hour_start"), F.lit(arrival).alias("arrival")
-        )
-
-    both_ends = F.array(
-        event(F.col(STATION), "start_time", arrival=False),
-        event(station_number(F.col("end_station_id")), "end_time", arrival=True),
-    )
     so_far = Window.partitionBy("station_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        trips.select(F.inline(both_ends))
-        .dropna()
-        .groupBy("station_id", "hour_start")
+        _moves(trips)
+        .groupBy("station_id", hour_start("at").alias("hour_start"))
         .agg(F.count_if(~F.col("arrival")).alias("departures"), F.count_if("arrival").alias("arrivals"))
         .withColumn("running_balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
     )
@@ -88,15 +78,36 @@ def station_stock_needs(trips: DataFrame) -> DataFrame:
     """For each station and day, what it takes to get through the day without being restocked or cleared.
 
     `bikes_needed` must stand there at midnight, and `docks_needed` must hold them and whatever piles up. Both go
-    by the balance at the end of each hour. `net_gain` is the day's arrivals minus its departures.
+    by the balance after every single move; moves at the same instant offset each other. `net_gain` is the day's
+    arrivals minus its departures.
+
+    No station's day is sorted: each minute yields its lowest and highest balance, and only those are chained.
     """
-    so_far = Window.partitionBy("station_id", "date").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-    gain = F.col("arrivals") - F.col("departures")
-    shortage, surplus = F.greatest(-F.min("balance"), F.lit(0)), F.greatest(F.max("balance"), F.lit(0))
-    return (
-        station_hourly_flow(trips)
-        .withColumn("date", utc_day("hour_start"))
-        .withColumn("balance", F.sum(gain).over(so_far))
-        .groupBy("station_id", "date")
-        .agg(shortage.alias("bikes_needed"), (shortage + surplus).alias("docks_needed"), F.sum(gain).alias("net_gain"))
+
+    def extremes(parts: DataFrame, period: str, order: str) -> DataFrame:
+        opening = F.zeroifnull(F.sum("net_gain").over(earlier_rows(["station_id", period], [order])))
+        return parts.withColumn("opening", opening).groupBy("station_id", period).agg(
+            F.min(F.col("opening") + F.col("lowest")).alias("lowest"),
+            F.max(F.col("opening") + F.col("highest")).alias("highest"),
+            F.sum("net_gain").alias("net_gain"),
+        )
+
+    gain = F.sum(F.when(F.col("arrival"), 1).otherwise(-1))
+    instants = _moves(trips).groupBy("station_id", "at").agg(*map(gain.alias, ("net_gain", "lowest", "highest")))
+    minutes = extremes(instants.withColumn("minute", epoch_minute("at")), "minute", "at")
+    days = extremes(minutes.withColumn("date", utc_day(minute_start(F.col("minute")))), "date", "minute")
+    shortage, surplus = F.greatest(-F.col("lowest"), F.lit(0)), F.greatest("highest", F.lit(0))
+    return days.select(
+        "station_id", "date", shortage.alias("bikes_needed"), (shortage + surplus).alias("docks_needed"), "net_gain"
     )
+
+
+def _moves(trips: DataFrame) -> DataFrame:
+    """Every departure from and `arrival` at a known station, and the instant `at` which it happened."""
+
+    def move(station: Column, instant: str, arrival: bool) -> Column:
+        return F.struct(station.alias("station_id"), F.col(instant).alias("at"), F.lit(arrival).alias("arrival"))
+
+    departure = move(F.col(STATION), "start_time", arrival=False)
+    arrival = move(station_number(F.col("end_station_id")), "end_time", arrival=True)
+    return trips.select(F.inline(F.array(departure, arrival))).dropna()
