@@ -17,7 +17,8 @@ from tripmart.maintenance.verification import RowsChangedError, require_same_row
 from tripmart.plans.loading import load_day
 from tripmart.schema import DRIFTED_SCHEMA, TRIP_SCHEMA
 from tripmart.sources.lake import Lake
-from tripmart.sources.listing import list_objects, read_object_rows
+from tripmart.sources.layouts import read_object_rows
+from tripmart.sources.listing import list_objects
 from tripmart.sources.validation import validate_lake
 
 PARTITION = "date=2024-01-05/hour=07"
@@ -93,10 +94,26 @@ def test_a_drifted_lake_passes_validation_once_it_is_conformed(spark, root, targ
 
 def test_sound_and_drifted_files_of_one_lake_are_conformed_together(spark, root, target, apart):
     write_rows(f"{root}/{PARTITION}/a.parquet", [trip("drifted", bike_id="1", duration_minutes=3.0)], DRIFTED_FILE)
-    write_rows(f"{root}/{PARTITION}/b.parquet", [trip("sound", bikeid="2", duration_minutes=2**53 + 1)])
+    sound = trip("sound", bikeid="2", duration_minutes=2**53 + 1, bike_type="cargo")
+    write_rows(f"{root}/{PARTITION}/b[1].parquet", [sound])
     conform_lake(spark, root, target, apart)
-    conformed = rows_of(Lake(spark, target).read(), "trip_id", "bikeid", "duration_minutes")
-    assert conformed == [("drifted", "1", 3), ("sound", "2", 2**53 + 1)]
+    conformed = rows_of(Lake(spark, target).read(TRIP_SCHEMA), "trip_id", "bikeid", "duration_minutes", "bike_type")
+    assert conformed == [("drifted", "1", 3, None), ("sound", "2", 2**53 + 1, "cargo")]
+
+
+def test_a_damaged_file_that_may_hold_rows_stops_a_repair_by_name(spark, root):
+    sound = write_rows(f"{root}/{PARTITION}/a.parquet", [trip("a")])
+    # Made-up damage: a truncated upload.
+    sound.with_name("cut.parquet").write_bytes(sound.read_bytes()[:-9])
+    with pytest.raises(ValueError, match="hour=07/cut.parquet is unreadable"):
+        read_object_rows(spark, root)
+
+
+def test_compaction_counts_empty_files_and_names_those_that_it_leaves_out(spark, root, target, caplog):
+    write_rows(f"{root}/{PARTITION}/a.parquet", [trip("a")]).with_name("failed.parquet").touch()
+    write_rows(f"{root}/date=2024-01-05/loose.parquet", [trip("b")])
+    assert rows_of(compact(*listed(spark, root), target, prefix=""), "files_before", "row_count") == [(2, 1)]
+    assert "date=2024-01-05/loose.parquet" in caplog.text
 
 
 def test_compaction_merges_a_partitions_files_and_leaves_its_rows_there(spark, root, target):

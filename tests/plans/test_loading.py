@@ -9,7 +9,7 @@ from tests.support.compare import rows_of, values_of
 from tests.support.folders import data_files, partition_folders, write_rows
 from tests.support.plans import plan_of
 from tests.support.rows import JAN_4, JAN_5, JAN_6, JAN_7, table_of, trip, trips_of
-from tripmart.plans.loading import backfill, catch_up, load_day, trips_between
+from tripmart.plans.loading import DayLoad, backfill, catch_up, load_day, trips_between
 from tripmart.sources.lake import Lake
 from tripmart.sources.listing import list_objects
 from tripmart.sources.tables import read_trips
@@ -33,14 +33,14 @@ def stored_ids(spark, root):
 
 
 def test_a_load_takes_the_rows_of_one_utc_day(spark, trips, root):
-    assert load_day(trips, root, "2024-01-05") == 4
+    assert load_day(trips, root, "2024-01-05") == DayLoad(JAN_5, 4, 0)
     assert stored_ids(spark, root) == ["first", "last", "twice", "twice"]
     assert partition_folders(root) == [f"date=2024-01-05/hour={hour}" for hour in ("00", "07", "23")]
 
 
 def test_a_cap_keeps_the_earliest_rows_and_says_what_it_drops(spark, trips, root, caplog):
     with caplog.at_level(logging.WARNING):
-        assert load_day(trips, root, JAN_5, row_cap=2) == 2
+        assert load_day(trips, root, JAN_5, row_cap=2) == DayLoad(JAN_5, 2, 2)
     assert stored_ids(spark, root) == ["first", "twice"]
     assert "drops 2 of the 4 trips" in caplog.text
 
@@ -85,7 +85,7 @@ def test_a_retry_clears_away_what_a_crashed_attempt_left(spark, trips, root):
 
 @pytest.mark.parametrize("day, row_cap", [(JAN_7, None), (JAN_5, 0)])
 def test_an_empty_batch_writes_nothing(trips, root, day, row_cap):
-    assert load_day(trips, root, day, row_cap) == 0
+    assert load_day(trips, root, day, row_cap).rows_loaded == 0
     assert not Path(root).exists()
 
 

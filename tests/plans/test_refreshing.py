@@ -13,15 +13,21 @@ def test_only_the_days_with_late_trips_are_redone(spark, root):
     build_reports(trips, root)
     untouched = data_files(f"{root}/date=2024-01-04")
 
-    for _ in range(2):
-        assert refresh_reports(trips, updates, root) == [JAN_5, JAN_6]
-        assert rows_of(read_reports(spark, root)) == [
-            (JAN_4, 1, None, 1.0, 0),
-            (JAN_5, 2, 20.0, 1.5, 1),
-            (JAN_6, 1, None, 1.0, 1),
-        ]
+    assert refresh_reports(trips, updates, root) == [JAN_5, JAN_6]
+    expected = [(JAN_4, 1, None, 1.0, 0), (JAN_5, 2, 20.0, 1.5, 1), (JAN_6, 1, None, 1.0, 1)]
+    assert rows_of(read_reports(spark, root)) == expected
     assert data_files(f"{root}/date=2024-01-04") == untouched
 
+    refreshed = data_files(root)
+    assert refresh_reports(trips, updates, root) == [] and data_files(root) == refreshed
+
+
+def test_new_and_grown_source_days_are_redone_and_forgotten_ones_stay(spark, root):
+    build_reports(trips_of(spark, trip("old", "2024-01-04 07:00"), trip("a")), root)
+    trips = trips_of(spark, trip("a"), trip("b"), trip("c", "2024-01-06 07:00"))
+    assert refresh_reports(trips, updates_of(spark), root) == [JAN_5, JAN_6]
+    assert rows_of(read_reports(spark, root), "date", "daily_total_count_trip") == [(JAN_4, 1), (JAN_5, 2), (JAN_6, 1)]
+
 
 def test_a_late_trip_that_is_corrected_to_another_day_leaves_the_first(spark, root):
     trips = trips_of(spark, trip("a"))

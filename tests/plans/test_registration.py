@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -7,7 +9,9 @@ from tests.support.rows import JAN_5, trip, trips_of
 from tripmart.plans.loading import load_day
 from tripmart.plans.registration import TableSummary, register
 from tripmart.schema import DECLARED_SCHEMA, DRIFTED_SCHEMA, STORED_SCHEMA, TRIP_SCHEMA
+from tripmart.sources import catalog, storage
 from tripmart.sources.catalog import NotExternalError, read_registered
+from tripmart.sources.tables import read_source
 from tripmart.sources.validation import InvalidLakeError
 
 PARTITION = "date=2024-01-05/hour=07"
@@ -24,7 +28,8 @@ def shown(spark, table):
 
 def test_a_new_table_is_external_and_has_the_declared_schema(spark, root, table, first_file):
     summary = register(spark, table, root)
-    assert summary == TableSummary("create", "spark_catalog", "default", table, 1, first_file.stat().st_size)
+    size = first_file.stat().st_size
+    assert summary == TableSummary("create", "spark_catalog", "default", table, 1, size, 1, 1, 1, 1, 1, 0, "catalog")
     assert spark.table(table).schema == DECLARED_SCHEMA
     assert rows_of(spark.table(table), "trip_id", "date", "hour") == [("a", JAN_5, "07")]
     spark.sql(f"DROP TABLE {table}")
@@ -68,9 +73,46 @@ def test_the_table_ignores_stray_files(spark, root, table, first_file):
     register(spark, table, root)
     first_file.with_name("note.txt").write_text("a note")
     first_file.with_name("copy.parquet.bak").write_bytes(first_file.read_bytes())
-    assert register(spark, table, root).num_rows == 1
+    summary = register(spark, table, root)
+    assert (summary.num_rows, summary.stray_files, summary.partitions_from) == (1, 2, "folders")
     assert rows_of(spark.table(table), "trip_id", "hour") == [("a", "07")]
 
+    write_rows(f"{root}/date=2024-01-06/hour=07/c.parquet", [trip("c", "2024-01-06 07:00")])
+    assert len(read_source(spark, table, days=[JAN_5]).inputFiles()) == 1
+
+
+@pytest.mark.parametrize("through_arrow", [True, False])
+def test_only_new_and_changed_files_are_opened(spark, root, table, first_file, monkeypatch, through_arrow):
+    if not through_arrow:
+        monkeypatch.setattr(storage, "arrow_location", lambda *_: None)
+    replaced = write_rows(f"{root}/{PARTITION}/b.parquet", [trip("b")] * 5)
+    register(spark, table, root)
+    # Made-up damage that keeps size and time: only opening the file would show it.
+    before = first_file.stat()
+    first_file.write_bytes(bytes(before.st_size))
+    os.utime(first_file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_rows(replaced, [trip("shorter")])
+    write_rows(f"{root}/date=2024-01-06/hour=07/c.parquet", [trip("c", "2024-01-06 07:00")] * 2)
+
+    summary = register(spark.newSession(), table, root)
+    assert (summary.files_checked, summary.rows_checked, summary.partitions_checked) == (2, 3, 2)
+    assert (summary.num_files, summary.num_rows, summary.num_partitions) == (3, 4, 2)
+    with pytest.raises(InvalidLakeError, match="a.parquet is unreadable"):
+        register(spark, table, root, remember=False)
+
+
+def test_an_unpadded_hour_is_never_shown(spark, root, table, first_file):
+    write_rows(f"{root}/date=2024-01-05/hour=7/b.parquet", [trip("b")])
+    with pytest.raises(InvalidLakeError, match="hour=7/b.parquet is misplaced"):
+        register(spark, table, root)
+
+
+def test_a_create_that_fails_halfway_leaves_no_table(spark, root, table, first_file, monkeypatch):
+    monkeypatch.setattr(catalog, "_partition_clause", lambda _: "PARTITION (unknown = 1)")
+    with pytest.raises(AnalysisException):
+        register(spark, table, root)
+    assert not spark.catalog.tableExists(table) and first_file.exists()
+
 
 def test_a_lake_that_does_not_exist_yet_gives_an_empty_table(spark, root, table):
     assert register(spark, table, root).num_rows == 0

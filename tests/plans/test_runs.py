@@ -3,13 +3,17 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import rows_of
+from tests.support.folders import write_rows
+from tests.support.plans import plan_of
 from tests.support.rows import JAN_5, JAN_6, at, trip, trips_of
+from tripmart.plans import runs
 from tripmart.plans.daily import lagged_day
 from tripmart.plans.loading import load_day
 from tripmart.plans.runs import replay_runs
 from tripmart.schema import RUN_SCHEMA
 from tripmart.session import small_table
 from tripmart.sources.lake import Lake
+from tripmart.sources.tables import read_trips
 
 RUN_DATE = "2024-07-23"
 
@@ -62,3 +66,12 @@ def test_a_later_replay_replaces_the_whole_day_in_its_own_bucket_only(spark, tri
     replay_runs(runs_of(spark, ("a", None, None), ("b", None, None)), trips, root)
     replay_runs(runs_of(spark, ("a", None, "1")), trips, root)
     assert [Lake(spark, f"{root}/bucket={bucket}").read().count() for bucket in "ab"] == [1, 3]
+
+
+def test_only_the_requested_days_of_source_and_lakes_are_read(spark, untidy_dir, root, monkeypatch):
+    write_rows(f"{root}/bucket=main/date=2024-01-04/hour=07/other.parquet", [trip("a")])
+    plans, minute_counts = [], runs.minute_counts
+    monkeypatch.setattr(runs, "minute_counts", lambda rows: plans.append(plan_of(rows)) or minute_counts(rows))
+    outcomes = replay_runs(runs_of(spark, ("main", "200", "5")), read_trips(spark, untidy_dir), root)
+    assert "GreaterThanOrEqual(start_time" in plans[0] and "LessThan(start_time" in plans[0]
+    assert not any("2024-01-04" in name for name in outcomes.inputFiles())

@@ -7,7 +7,8 @@ from tests.support.compare import rows_of
 from tests.support.folders import write_rows
 from tests.support.rows import JAN_5, at, trip
 from tripmart.sources import storage
-from tripmart.sources.listing import file_inventory, lake_totals, list_objects, read_object_rows
+from tripmart.sources.layouts import read_object_rows
+from tripmart.sources.listing import file_inventory, lake_totals, list_objects
 
 UPLOADED = at("2024-07-23 01:00")
 

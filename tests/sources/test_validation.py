@@ -1,3 +1,5 @@
+import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from tests.support.plans import largest_task_share
 from tests.support.rows import trip, trips_of
 from tripmart.plans.loading import backfill
 from tripmart.schema import DRIFTED_SCHEMA
-from tripmart.sources import storage, validation
+from tripmart.sources import storage
 from tripmart.sources.validation import inspect_files, validate_lake
 
 PARTITION = "date=2024-01-05/hour=07"
@@ -35,6 +37,8 @@ def test_one_drifted_file_among_sound_ones_is_a_mismatch(spark, root, sound_file
     check = validate_lake(spark, root)
     assert verdicts(check)["duration_minutes"] == ("type_mismatch", 2)
     assert "duration_minutes is stored as bigint and double" in check.problems
+    [named] = check.bad_files
+    assert named == f"{PARTITION}/b.parquet is mistyped: start_station_id is double, duration_minutes is double"
 
 
 def test_unreadable_and_misplaced_files_are_named(spark, root, sound_file):
@@ -51,11 +55,14 @@ def test_unreadable_and_misplaced_files_are_named(spark, root, sound_file):
     ]
 
 
-def test_bad_files_beyond_those_named_are_counted(spark, root, sound_file, monkeypatch):
-    monkeypatch.setattr(validation, "FILES_NAMED_IN_REPORT", 1)
-    for number in range(3):
-        sound_file.with_name(f"empty{number}.parquet").touch()
-    assert validate_lake(spark, root).problems[1:] == ["and 2 more bad files"]
+def test_bad_files_beyond_those_in_the_report_are_logged_and_stored(spark, root, sound_file, tmp_path, caplog):
+    names = sorted(f"{PARTITION}/empty{number}.parquet" for number in range(102))
+    for name in names:
+        Path(root, name).touch()
+    output = str(tmp_path / "bad_files")
+    assert validate_lake(spark, root, bad_files_output=output).problems[100:] == ["and 2 more bad files"]
+    assert rows_of(spark.read.parquet(output), "object_name", "verdict") == [(name, "unreadable") for name in names]
+    assert all(name in caplog.text for name in names)
 
 
 def test_strays_are_counted_and_hidden_files_ignored(spark, root, sound_file):
@@ -92,9 +99,23 @@ def test_only_a_deep_check_finds_damage_behind_an_intact_footer(spark, root, sou
 
 def test_a_file_system_that_only_spark_can_reach_gives_the_same_findings(spark, root, sound_file, monkeypatch):
     sound_file.with_name("note.txt").write_text("a note")
+    # Made-up damage: a truncated upload and an empty one.
+    sound_file.with_name("cut.parquet").write_bytes(sound_file.read_bytes()[:-9])
+    sound_file.with_name("empty.parquet").touch()
+    large = write_rows(sound_file.with_name("large.parquet"), [trip(uuid.uuid4().hex) for _ in range(30_000)])
     direct = validate_lake(spark, root)
+
+    fetched, readinto = [], storage.RemoteFile.readinto
     monkeypatch.setattr(storage, "arrow_location", lambda *_: None)
-    assert validate_lake(spark, root) == direct
+    monkeypatch.setattr(storage.RemoteFile, "readinto", lambda file, to: fetched.append(len(to)) or readinto(file, to))
+    indirect = validate_lake(spark, root)
+    assert replace(indirect, bad_files=()) == replace(direct, bad_files=())
+    for check in (direct, indirect):
+        assert [line.split(":")[0] for line in check.bad_files] == [
+            f"{PARTITION}/cut.parquet is unreadable",
+            f"{PARTITION}/empty.parquet is unreadable",
+        ]
+    assert 0 < sum(fetched) < large.stat().st_size / 5
 
 
 def test_the_files_of_a_crowded_partition_are_shared_among_tasks(spark, root, sound_file):

@@ -46,3 +46,10 @@ def test_hours_closed_at_the_end_stay_closed_if_the_stream_resumes(spark, trip_f
     trip_feed.deliver(job, start("07:20"), start("08:00"))
     close_open_hours(spark, root)
     assert published(spark, root) == [(1, 7, 1, 1, 2), (1, 8, 1, 0, 1)]
+
+
+def test_batches_that_close_nothing_leave_no_folders_behind(trip_feed, job, root):
+    for _ in range(4):
+        trip_feed.land(start("07:10"))
+    job(trip_feed.stream(batch_bytes=1), checkpoint=trip_feed.checkpoint).awaitTermination()
+    assert {name.rpartition("/")[0] for name in data_files(root)} == {"open/slot=0", "open/slot=1"}

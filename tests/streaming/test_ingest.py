@@ -1,10 +1,16 @@
 import os
 import uuid
 from functools import partial
+from pathlib import Path
+
+import pytest
 
 from tests.support.compare import rows_of, values_of
-from tests.support.folders import data_files
+from tests.support.folders import data_files, write_rows
 from tests.support.rows import JAN_4, JAN_5, trip, trips_of, update
+from tripmart.plans.loading import load_day
+from tripmart.plans.registration import register
+from tripmart.schema import DECLARED_SCHEMA
 from tripmart.session import session_settings
 from tripmart.sources.lake import Lake
 from tripmart.streaming import ingest
@@ -68,7 +74,7 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(update_fee
 def test_an_older_version_never_overwrites_a_newer_one(spark, update_feed, root, tmp_path):
     start = [trip("a"), trip("a", None), trip(None), trip(None), trip("still", "2024-01-04 07:00")]
     ingest.create_current_trips(trips_of(spark, *start), root)
-    untouched = data_files(f"{root}/date=2024-01-04")
+    before = data_files(root)
     job = partial(ingest.start_update_merge, root=root, set_aside_root=str(tmp_path / "set_aside"))
 
     update_feed.deliver(job, update(5, "a", "2024-01-06 07:00"), update(2, "new", "2024-01-07 07:00"), update(3, None))
@@ -77,4 +83,32 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, update_feed, root,
     current = rows_of(ingest.read_current_trips(spark, root), "trip_id", "update_id")
     assert current == [("a", 5), ("new", 6), ("still", None), (None, None), (None, None)]
     assert values_of(spark.read.parquet(str(tmp_path / "set_aside")), "update_id") == [3]
-    assert data_files(f"{root}/date=2024-01-04") == untouched
+    untouched = [f"{root}/{name}" for name, _ in data_files(root).items() & before.items()]
+    assert values_of(spark.read.parquet(*untouched), "trip_id") == ["still", None, None]
+
+
+def test_a_small_batch_reads_only_the_shards_of_its_trips(spark, update_feed, root, tmp_path):
+    ingest.create_current_trips(trips_of(spark, *(trip(str(number)) for number in range(99))), root)
+    [shard] = values_of(spark.read.parquet(root).where("trip_id = '7'"), "shard")
+    for name in data_files(root):
+        if not name.startswith(f"shard={shard}/"):
+            # Made-up damage: reading this file would fail.
+            Path(root, name).write_bytes(b"not Parquet")
+    job = partial(ingest.start_update_merge, root=root, set_aside_root=str(tmp_path / "set_aside"))
+    update_feed.deliver(job, update(1, "7"))
+    assert values_of(spark.read.parquet(f"{root}/shard={shard}").where("trip_id = '7'"), "update_id") == [1]
+
+
+def test_the_table_over_a_streamed_lake_goes_by_the_streams_log(spark, trip_feed, root, table):
+    job = partial(ingest.start_lake_load, root=root)
+    trip_feed.deliver(job, trip("a"))
+    write_rows(f"{root}/date=2024-01-05/hour=07/unfinished-batch.parquet", [trip("ghost")])
+    assert register(spark, table, root, dry_run=True) == register(spark, table, root)
+    trip_feed.deliver(job, trip("b", "2024-01-04 09:00"))
+    summary = register(spark, table, root)
+    assert (summary.num_rows, summary.files_checked, summary.partitions_from) == (2, 1, "stream log")
+    assert spark.table(table).schema == DECLARED_SCHEMA
+    assert rows_of(spark.table(table), "trip_id", "date", "hour") == [("a", JAN_5, "07"), ("b", JAN_4, "09")]
+    assert values_of(Lake(spark, root).read(days=[JAN_5]), "trip_id") == ["a"]
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        load_day(trips_of(spark, trip("c")), root, JAN_5)

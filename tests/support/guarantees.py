@@ -185,3 +185,20 @@ def clusters_are_tight(result: DataFrame, data_dir: str) -> None:
     own = distances[np.arange(len(stations)), clusters]
     assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.95
     assert own.sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+
+def registrations_open_only_new_files(result: DataFrame, data_dir: str) -> None:
+    def rows_and_hours(*sources: str) -> tuple:
+        times = " UNION ALL ".join(f"SELECT start_time FROM {source}" for source in sources)
+        return answer(data_dir, f"SELECT count(start_time), count(DISTINCT {HOUR_START}) FROM ({times})")[0]
+
+    days = ("<> '2024-02-04'", "= '2024-02-04'", "= '2024-01-05'")
+    first, last, reloaded = (f"trips WHERE start_time::DATE {day}" for day in days)
+    added = "trip_updates WHERE start_time::DATE = '2024-01-06'"
+    opened = [first, last, reloaded, added, "trips WHERE false"]
+    stored = [[first], ["trips"], ["trips"], ["trips", added], ["trips", added]]
+    assert rows_of(result, "call_no", "rows_checked", "partitions_checked", "num_rows", "num_partitions") == [
+        (call, *rows_and_hours(new), *rows_and_hours(*whole))
+        for call, (new, whole) in enumerate(zip(opened, stored), 1)
+    ]
+    assert result.where("files_checked < partitions_checked OR (action = 'create') <> (call_no = 1)").isEmpty()

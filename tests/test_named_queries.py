@@ -40,6 +40,7 @@ STATED = {
     plans.backfill_lake: plans.STORED_HISTORY_SQL,
     plans.catch_up_missing_days: plans.CAUGHT_UP_DAYS_SQL,
     plans.replay_load_runs: plans.RUN_OUTCOMES_SQL,
+    plans.keep_table_current: plans.TABLE_AFTER_EACH_WRITE_SQL,
     plans.table_create: plans.REGISTERED_HISTORY_SQL,
     plans.table_update: plans.REGISTERED_UPDATES_SQL,
     plans.table_dry_run: plans.DRY_RUNS_SQL,
@@ -83,6 +84,8 @@ STATED = {
     maintenance.conform_drifted_types: maintenance.CONFORMED_ROWS_SQL,
     maintenance.repair_misplaced_rows: maintenance.MISPLACED_ROWS_SQL,
     maintenance.compact_lake: maintenance.COMPACTED_PARTITIONS_SQL,
+    maintenance.repair_and_register_lake: maintenance.REPAIRED_HOURS_SQL,
+    maintenance.archive_closed_months: maintenance.ARCHIVED_DAYS_SQL,
     streaming.stream_trips_to_lake: streaming.STREAMED_LAKE_SQL,
     streaming.stream_daily_reports: streaming.DAILY_REPORTS_SQL,
     streaming.stream_top_routes: streaming.TOP_ROUTES_SQL,
@@ -95,6 +98,7 @@ STATED = {
 # These guarantees hold for any input.
 GUARANTEED = {
     plans.register_lake: guarantees.registrations_count_all_rows,
+    plans.register_new_files: guarantees.registrations_open_only_new_files,
     reports.approx_trip_counts: guarantees.trip_counts_are_within_five_percent,
     reports.approx_duration_quantiles: guarantees.quantiles_are_close_in_rank,
     reports.sample_trips_per_day: guarantees.sample_keeps_the_shape_of_each_day,
@@ -123,6 +127,7 @@ SKEW_AWARE = (
     maintenance.drop_rerun_copies,
     maintenance.repair_misplaced_rows,
     maintenance.compact_lake,
+    maintenance.repair_and_register_lake,
 )
 
 

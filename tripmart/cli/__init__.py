@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.cli.arguments import build_parser
+from tripmart.session import few_listing_tasks
 from tripmart.sources import storage
 from tripmart.sources.scratch import scratch_scope
 
@@ -23,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        with _session(args) as spark, scratch_scope(spark):
+        with _session(args) as spark, scratch_scope(spark), few_listing_tasks(spark):
             _deliver(args.run(spark, args), args)
     except Exception:
         logger.exception("%s failed", args.command)
@@ -40,7 +41,7 @@ def _session(args: argparse.Namespace) -> Iterator[SparkSession]:
         return
     settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": args.spark_ui}
     with SparkSession.builder.appName(f"tripmart {args.command}").config(map=settings).getOrCreate() as spark:
-        if "table" in args and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        if getattr(args, "table", None) and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
             logger.warning("The session has no metastore, so the table will be gone when this command ends")
         yield spark
 

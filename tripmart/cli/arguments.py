@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from tripmart.cli import commands
 from tripmart.functions.clock import parse_day
-from tripmart.operators.capping import DEFAULT_ROW_CAP
+from tripmart.models.demand import HALF_LIFE_DAYS
 from tripmart.plans.daily import DEFAULT_LAG_DAYS
 from tripmart.plans.loading import LOAD_MODES
 
@@ -59,10 +59,13 @@ _ARGUMENTS = {
     "--days": dict(default=None, type=_day, nargs=2, metavar=("FIRST", "LAST"), help="read only these UTC days"),
     "--run-date": dict(type=_day, help="the date of the run, YYYY-MM-DD"),
     "--lag-days": dict(default=DEFAULT_LAG_DAYS, type=_count, help="days to look back (default: %(default)s)"),
-    "--row-cap": dict(default=DEFAULT_ROW_CAP, type=_row_cap, help="most rows, or 'none' (default: %(default)s)"),
+    "--row-cap": dict(default=None, type=_row_cap, help="load only so many of the earliest trips (default: none)"),
     "--mode": dict(default=LOAD_MODES[0], choices=LOAD_MODES, help="replace the day (default) or add to it"),
     "--dry-run": dict(default=False, action="store_true", help="say what would happen and change nothing"),
     "--deep": dict(default=False, action="store_true", help="decode every page, not only the footers"),
+    "--open-all": dict(default=False, action="store_true", help="open every file and store nothing in the lake"),
+    "--before": dict(type=_day, help="months that ended before this UTC day are closed"),
+    "--half-life-days": dict(default=HALF_LIFE_DAYS, type=_count, help="0 weighs all alike (default: %(default)s)"),
     "--landing": dict(help="the folder in which new Parquet files arrive"),
     "--checkpoint": dict(help="the stream's checkpoint folder; keep it to resume"),
     "--interval": dict(default=None, help="such as '1 minute'; without it the stream stops once caught up"),
@@ -72,6 +75,7 @@ _ARGUMENTS = {
 
 _SOURCE = ("--source", "--source-format", "--source-option")
 _SOURCE_DAYS = (*_SOURCE, "--days")
+_TABLE = ("--table",)
 _RESULT = ("--output", "--show")
 _REPAIR = ("--lake-root", "--target-root", "--quarantine-root", *_RESULT)
 _STREAM = ("--landing", "--target-root", "--checkpoint", "--interval")
@@ -92,26 +96,29 @@ def build_parser() -> argparse.ArgumentParser:
                 settings = {**settings, "required": True}
             command.add_argument(argument, **settings)
 
-    add("extract", commands.extract, *_SOURCE, "--lake-root", "--day", "--row-cap", "--mode")
+    add("extract", commands.extract, *_SOURCE, "--lake-root", "--day", "--row-cap", "--mode", optional=_TABLE)
     add("daily", commands.run_daily, *_SOURCE, "--lake-root", "--table", "--run-date", "--lag-days", "--row-cap")
-    add("backfill", commands.backfill, *_SOURCE_DAYS, "--lake-root", optional=("--quarantine-root",))
-    add("catch-up", commands.catch_up, *_SOURCE, "--lake-root", *_RESULT)
+    add("backfill", commands.backfill, *_SOURCE_DAYS, "--lake-root", optional=("--quarantine-root", *_TABLE))
+    add("catch-up", commands.catch_up, *_SOURCE, "--lake-root", *_RESULT, optional=_TABLE)
+    add("sync", commands.sync, *_SOURCE, "--lake-root", *_RESULT, optional=_TABLE)
     add("replay-runs", commands.replay_runs, "--runs", *_SOURCE, "--buckets-root", *_RESULT)
     add("preview-merge", commands.preview_merge, "--updates", "--lake-root", *_RESULT)
-    add("merge", commands.merge, "--updates", "--lake-root", "--set-aside-root")
+    add("merge", commands.merge, "--updates", "--lake-root", "--set-aside-root", optional=_TABLE)
     add("refresh-reports", commands.refresh_reports, *_SOURCE, "--updates", "--target-root")
-    add("validate", commands.validate, "--lake-root", "--deep")
-    add("register", commands.register, "--table", "--lake-root", "--dry-run")
+    add("validate", commands.validate, "--lake-root", "--deep", "--output")
+    add("register", commands.register, "--table", "--lake-root", "--dry-run", "--open-all", "--output")
     add("inventory", commands.inventory, "--lake-root", *_RESULT)
     add("health", commands.check_health, "--lake-root", *_RESULT)
     add("reconcile", commands.reconcile, *_SOURCE_DAYS, "--lake-root", *_RESULT)
+    add("archive", commands.archive, "--lake-root", "--target-root", "--before", optional=_TABLE)
+    add("repair", commands.repair, *_REPAIR, optional=_TABLE)
     add("compact", commands.compact, "--lake-root", "--target-root", *_RESULT)
     add("drop-rerun-copies", commands.drop_rerun_copies, *_REPAIR)
     add("repair-misplaced", commands.repair_misplaced, *_REPAIR)
     add("conform-types", commands.conform_types, *_REPAIR)
     add("report", commands.report, "name", *_SOURCE_DAYS, *_RESULT)
     add("estimate-trips", commands.estimate_trips, *_SOURCE_DAYS, "--target-root", *_RESULT)
-    add("forecast", commands.forecast, *_SOURCE, "--day", *_RESULT)
+    add("forecast", commands.forecast, *_SOURCE, "--day", "--half-life-days", *_RESULT)
     add("predict", commands.predict, "model", "--train-on", *_SOURCE, *_RESULT)
     add("stream", commands.stream, "job", *_STREAM)
     add("close-hours", commands.close_hours, "--target-root")

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.maintenance import compaction, drift, health, placement, reconciling, reruns
+from tripmart.functions.clock import days_between
+from tripmart.maintenance import (
+    archiving,
+    compaction,
+    drift,
+    health,
+    placement,
+    reconciling,
+    repairing,
+    reruns,
+    syncing,
+)
 from tripmart.models import demand, profiles
 from tripmart.models.duration import DurationModel
 from tripmart.models.subscribers import PlanModel
@@ -17,7 +29,7 @@ from tripmart.plans import daily, loading, merging, refreshing, registration, ru
 from tripmart.quality import corrections, duplicates, profiling, quarantine
 from tripmart.reports import estimates, fleet, overview, periods, riders, routes, standard, stations
 from tripmart.schema import RUN_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA, conform
-from tripmart.sources import listing
+from tripmart.sources import layouts, listing
 from tripmart.sources.lake import Lake
 from tripmart.sources.tables import read_source
 from tripmart.sources.validation import InvalidLakeError, validate_lake
@@ -85,8 +97,7 @@ STREAMS = {
 
 def extract(spark: SparkSession, args: Namespace) -> dict:
     """Load one day of the source into the lake."""
-    rows_loaded = loading.load_day(_trips(spark, args), args.lake_root, args.day, args.row_cap, args.mode)
-    return {"date": args.day, "rows_loaded": rows_loaded}
+    return asdict(loading.load_day(_trips(spark, args), args.lake_root, args.day, args.row_cap, args.mode, args.table))
 
 
 def run_daily(spark: SparkSession, args: Namespace) -> dict:
@@ -99,15 +110,22 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load every day of the source, optionally sending faulty trips to a quarantine."""
     trips = _chosen_days(_trips(spark, args), args)
     if args.quarantine_root:
-        quarantine.load_with_quarantine(trips, args.lake_root, args.quarantine_root)
+        with registration.keeping_table(spark, args.table, args.lake_root):
+            quarantine.load_with_quarantine(trips, args.lake_root, args.quarantine_root)
     else:
-        loading.backfill(trips, args.lake_root)
+        loading.backfill(trips, args.lake_root, args.table)
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the source days that the lake lacks."""
+    Lake(spark, args.lake_root).prepare_for_writing()
     objects = listing.list_objects(spark, args.lake_root)
-    return loading.catch_up(_trips(spark, args), objects, args.lake_root, prefix="")
+    return loading.catch_up(_trips(spark, args), objects, args.lake_root, prefix="", table=args.table)
+
+
+def sync(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the lake equal to the source: rewrite the hours that differ, and empty those that the source lacks."""
+    return syncing.sync_lake(_trips(spark, args), args.lake_root, args.table)
 
 
 def replay_runs(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,28 +141,28 @@ def preview_merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def merge(spark: SparkSession, args: Namespace) -> dict:
     """Upsert late and corrected trips into the lake."""
-    return {"days_rewritten": merging.merge_updates(_updates(spark, args), args.lake_root, args.set_aside_root)}
+    rewritten = merging.merge_updates(_updates(spark, args), args.lake_root, args.set_aside_root, args.table)
+    return {"partitions_rewritten": rewritten}
 
 
 def refresh_reports(spark: SparkSession, args: Namespace) -> dict:
-    """Redo the stored daily reports for the days that late trips touch, building the table first if need be."""
-    trips = _trips(spark, args)
-    if Lake.by_day(spark, args.target_root).is_empty():
-        refreshing.build_reports(trips, args.target_root)
-    return {"days_redone": refreshing.refresh_reports(trips, _updates(spark, args), args.target_root)}
+    """Redo the stored daily reports for the days that are new or whose trips have changed."""
+    return {"days_redone": refreshing.refresh_reports(_trips(spark, args), _updates(spark, args), args.target_root)}
 
 
 def validate(spark: SparkSession, args: Namespace) -> dict:
-    """Check the lake's files against the declared schema, and fail if it couldn't be registered."""
-    check = validate_lake(spark, args.lake_root, decode="everything" if args.deep else "uncounted")
+    """Check the lake's files against the declared schema, and fail if any is bad. The output lists those."""
+    decode = "everything" if args.deep else "uncounted"
+    check = validate_lake(spark, args.lake_root, decode=decode, bad_files_output=args.output)
     if not check.may_register:
         raise InvalidLakeError(check)
-    return asdict(check)
+    return asdict(check) | {"partitions": len(check.partitions)}
 
 
 def register(spark: SparkSession, args: Namespace) -> dict:
-    """Validate the lake, then create or update the external table over it."""
-    return asdict(registration.register(spark, args.table, args.lake_root, dry_run=args.dry_run))
+    """Validate the lake's new files, then create or update the external table. The output lists bad files."""
+    settings = {"dry_run": args.dry_run, "remember": not args.open_all, "bad_files_output": args.output}
+    return asdict(registration.register(spark, args.table, args.lake_root, **settings))
 
 
 def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -159,10 +177,20 @@ def check_health(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the lake with the source, day by day."""
-    stored = read_source(spark, args.lake_root, "lake")
+    stored = read_source(spark, args.lake_root, "lake", days=_days(args))
     return reconciling.reconcile(_chosen_days(_trips(spark, args), args), _chosen_days(stored, args))
 
 
+def archive(spark: SparkSession, args: Namespace) -> dict:
+    """Move closed months from the lake to an archive with one partition per month."""
+    return {"rows_archived": archiving.archive_months(spark, args.lake_root, args.target_root, args.before, args.table)}
+
+
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy a damaged lake with all repairs made at once, and account for every row."""
+    return repairing.repair_lake(spark, args.lake_root, args.target_root, args.quarantine_root, args.table)
+
+
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the lake with each partition's tiny files merged."""
     return compaction.compact(*_listed_lake(spark, args), args.target_root, prefix="")
@@ -196,7 +224,7 @@ def estimate_trips(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast each station's hourly starts for the week that begins on a day."""
-    return demand.forecast_station_demand(_trips(spark, args), args.day)
+    return demand.forecast_station_demand(_trips(spark, args), args.day, half_life_days=args.half_life_days)
 
 
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -218,7 +246,7 @@ def close_hours(spark: SparkSession, args: Namespace) -> None:
 
 def stream_merge(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of trips current from the updates that arrive, copying the source first if need be."""
-    if Lake.by_day(spark, args.target_root).is_empty():
+    if Lake(spark, args.target_root).is_empty():
         ingest.create_current_trips(_trips(spark, args), args.target_root)
     updates = read_landing(spark, args.landing, UPDATE_SCHEMA)
     query = ingest.start_update_merge(updates, args.target_root, args.set_aside_root, args.checkpoint, args.interval)
@@ -226,7 +254,11 @@ def stream_merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    return conform(read_source(spark, args.source, args.source_format, **dict(args.source_option)))
+    return conform(read_source(spark, args.source, args.source_format, days=_days(args), **dict(args.source_option)))
+
+
+def _days(args: Namespace) -> list[dt.date] | None:
+    return days_between(*args.days) if getattr(args, "days", None) else None
 
 
 def _chosen_days(trips: DataFrame, args: Namespace) -> DataFrame:
@@ -238,4 +270,4 @@ def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _listed_lake(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return listing.list_objects(spark, args.lake_root), listing.read_object_rows(spark, args.lake_root)
+    return listing.list_objects(spark, args.lake_root), layouts.read_object_rows(spark, args.lake_root)

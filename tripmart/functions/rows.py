@@ -25,3 +25,9 @@ def sortable(*columns: str) -> Column:
 def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash of the columns that, unlike a plain `xxhash64`, also tells which of them are null."""
     return F.xxhash64(F.lit(seed), *columns, *(F.isnull(column) for column in columns))
+
+
+def digest_sum(*columns: str, where: Column | None = None) -> Column:
+    """An aggregate that is equal for groups which hold the same rows equally often, in any order. 0 for no rows."""
+    digest = row_hash(*columns).cast("decimal(28, 0)")
+    return F.zeroifnull(F.sum(digest if where is None else F.when(where, digest)))

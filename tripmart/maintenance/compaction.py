@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.object_names import LAKE_PREFIX
+from tripmart.functions.object_names import LAKE_PREFIX, is_hidden
 from tripmart.maintenance.verification import RowsChangedError
 from tripmart.operators.skew import lookup_join, salt
 from tripmart.schema import PARTITION_COLUMNS
 from tripmart.sources import storage
-from tripmart.sources.listing import file_inventory
+from tripmart.sources.listing import file_inventory, log_names
 from tripmart.sources.scratch import materialize
 from tripmart.sources.validation import inspect_files
 
@@ -31,9 +31,12 @@ def compact(
 
     Rows stay in their file's partition, unchanged, and no partition gets more files than it had. A large one
     is written by as many tasks as it gets files. The job fails unless every partition kept its row count.
+    Files that lie in no hour folder are left out and named in the log; `repair_lake` gives their rows a place.
     Returns files_before, bytes_before, row_count and files_after for each partition.
     """
-    files = materialize(file_inventory(objects, prefix).where(F.isnotnull("date")).drop("object_name"))
+    listed = materialize(file_inventory(objects, prefix))
+    log_names(listed.where(F.isnull("date") & ~is_hidden(F.col("object_name"))), "Left out, being in no hour folder")
+    files = listed.where(F.isnotnull("date")).drop("object_name")
     partitions = materialize(
         files.join(object_rows.groupBy("object_id").count(), "object_id", "left")
         .groupBy(_PARTITION)

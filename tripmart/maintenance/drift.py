@@ -8,13 +8,13 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType
 
 from tripmart.functions.cleaning import is_bad_number, whole_number
-from tripmart.schema import DECLARED_FIELDS, conform, project
+from tripmart.schema import DECLARED_FIELDS, conform, declared_first
 from tripmart.sources import storage
-from tripmart.sources.footers import read_layouts
 from tripmart.sources.lake import Lake, placed, require_apart
+from tripmart.sources.layouts import read_layouts
 
 # Names under which earlier loads stored declared columns.
 FORMER_NAMES = {"bike_id": "bikeid"}
@@ -26,8 +26,9 @@ def conform_drifted(object_rows: DataFrame, root: str, quarantine_root: str) ->
     """Write the rows that convert exactly as a new lake, and quarantine the others as they were.
 
     Integer columns turn into doubles when a batch with missing values passes through pandas. NaN becomes
-    null again; fractions, infinities and numbers too large to be exact are never rounded. Returns every row
-    converted, with its status: 'ok', 'no_start_time' or 'bad_number'.
+    null again; fractions, infinities and numbers too large to be exact are never rounded. Columns that the
+    schema doesn't declare are kept. Returns every row converted, with its status: 'ok', 'no_start_time' or
+    'bad_number'.
     """
     return _conform_layouts([object_rows], root, quarantine_root)
 
@@ -37,28 +38,40 @@ def conform_lake(spark: SparkSession, drifted_root: str, root: str, quarantine_r
     return _conform_layouts(read_layouts(spark, drifted_root), root, quarantine_root)
 
 
-def _conform_layouts(layouts: Sequence[DataFrame], root: str, quarantine_root: str) -> DataFrame:
-    spark = layouts[0].sparkSession
-    require_apart(spark, root, quarantine_root)
-    judged = [_with_status(rows) for rows in layouts]
-    converted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_converted, judged))
-    is_ok = F.col("status") == "ok"
-    Lake(spark, root).create(placed(project(converted.where(is_ok), StructType(DECLARED_FIELDS))))
-    for number, rows in enumerate(judged):
-        storage.write_parquet(rows.where(~is_ok).hint("rebalance"), storage.join(quarantine_root, f"layout={number}"))
-    return converted
-
-
-def _with_status(rows: DataFrame) -> DataFrame:
+def with_status(rows: DataFrame) -> DataFrame:
+    """Add whether each row of one layout converts exactly: 'ok', 'no_start_time' or 'bad_number'."""
+    if "start_time" not in rows.columns:
+        rows = rows.withColumn("start_time", F.lit(None).cast("timestamp"))
     has_bad_number = reduce(or_, (is_bad_number(F.col(name)) for name in _drifted_integers(rows)), F.lit(False))
     status = F.when(F.isnull("start_time"), "no_start_time").when(has_bad_number, "bad_number").otherwise("ok")
     return rows.withColumn("status", status)
 
 
-def _converted(rows: DataFrame) -> DataFrame:
+def converted(rows: DataFrame) -> DataFrame:
+    """The rows of one layout with the declared names and types. A number that isn't exactly whole becomes null."""
     integers = {name: whole_number(F.col(name)) for name in _drifted_integers(rows)}
     return conform(rows.withColumnsRenamed(FORMER_NAMES).withColumns(integers))
 
 
+def quarantine_layouts(judged: Sequence[DataFrame], quarantine_root: str) -> list[DataFrame]:
+    """Store the rows whose status isn't 'ok' as they were, each layout in a folder of its own, and read them back."""
+    stored = []
+    for number, rows in enumerate(judged):
+        folder = storage.join(quarantine_root, f"layout={number}")
+        storage.write_parquet(rows.where(F.col("status") != "ok").hint("rebalance"), folder)
+        stored.append(storage.read_parquet(rows.sparkSession, folder, rows.schema))
+    return stored
+
+
+def _conform_layouts(layouts: Sequence[DataFrame], root: str, quarantine_root: str) -> DataFrame:
+    spark = layouts[0].sparkSession
+    require_apart(spark, root, quarantine_root)
+    judged = [with_status(rows) for rows in layouts]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(converted, judged))
+    Lake(spark, root).create(placed(declared_first(rows.where(F.col("status") == "ok").drop("object_id", "status"))))
+    quarantine_layouts(judged, quarantine_root)
+    return rows
+
+
 def _drifted_integers(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if name in _INTEGER_COLUMNS and kind in ("float", "double")]

@@ -6,15 +6,21 @@ Repaired lakes are written to the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmart.functions.clock import utc_day
 from tripmart.functions.object_names import LAKE_PREFIX
-from tripmart.maintenance import compaction, drift, health, placement, reconciling, reruns
+from tripmart.maintenance import archiving, compaction, drift, health, placement, reconciling, repairing, reruns
+from tripmart.plans.loading import backfill
 from tripmart.sources import storage
+from tripmart.sources.catalog import read_registered
 from tripmart.sources.queries import FILE_INVENTORY_SQL
-from tripmart.sources.scratch import scratch_folder
+from tripmart.sources.scratch import scratch_folder, scratch_name
 from tripmart.sources.tables import read_table, read_trips
 from tripmart.sql_fragments import DATE_AND_HOUR
 
+FIRST_OPEN_DAY = "2024-02-01"
+
 _WRITE_ID = "'[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'"
 
 
@@ -139,3 +145,59 @@ COMPACTED_PARTITIONS_SQL = f"""
     LEFT JOIN (SELECT object_id, count(*) AS n FROM lake_rows GROUP BY 1) USING (object_id)
     WHERE date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def repair_and_register_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the lake in one job and register the result. Tells for every hour what became of its rows."""
+    objects, rows = _listed_lake(spark, data_dir)
+    root, quarantine_root = scratch_folder(spark, "lake"), scratch_folder(spark, "quarantine")
+    return repairing.repair_and_register(objects, [rows], root, quarantine_root, scratch_name("trips"))
+
+
+REPAIRED_HOURS_SQL = f"""
+    WITH usable AS (
+        SELECT object_id, regexp_extract(object_name, {_WRITE_ID}) AS write_id FROM lake_objects
+        WHERE size_bytes > 0 AND starts_with(object_name, 'trips/') AND ends_with(object_name, '.parquet')
+    ), per_write AS (
+        SELECT * EXCLUDE (object_id, status), if(write_id IS NULL, 'skipped', status) AS fate, count(*) AS copies
+        FROM ({CONFORMED_ROWS_SQL}) LEFT JOIN usable USING (object_id) GROUP BY ALL
+    ), per_row AS (
+        SELECT * EXCLUDE (write_id, copies), sum(copies) AS n, max(copies) AS kept FROM per_write GROUP BY ALL
+    )
+    SELECT {DATE_AND_HOUR}, sum(n)::BIGINT AS rows_before, sum(if(fate = 'skipped', n, 0))::BIGINT AS skipped_rows,
+           sum(if(fate IN ('ok', 'skipped'), 0, n))::BIGINT AS quarantined_rows,
+           sum(if(fate = 'ok', n - kept, 0))::BIGINT AS dropped_rows,
+           sum(if(fate = 'ok', kept, 0))::BIGINT AS table_rows
+    FROM per_row GROUP BY 1, 2
+"""
+
+
+def archive_closed_months(spark: SparkSession, data_dir: str, before: str = FIRST_OPEN_DAY) -> DataFrame:
+    """Load and register the whole history, archive the closed months, and tell for every day where its rows are."""
+    table, archive_root = scratch_name("trips"), scratch_folder(spark, "archive")
+    lake = backfill(read_trips(spark, data_dir), scratch_folder(spark, "lake"), table)
+    archiving.archive_months(spark, lake.root, archive_root, before, table)
+
+    archived = archiving.read_archive(spark, archive_root).withColumn("date", utc_day("start_time"))
+    days = read_registered(spark, table).unionByName(archived, allowMissingColumns=True).groupBy("date")
+    days = days.agg(
+        F.count("hour").alias("table_rows"),
+        F.count_if(F.isnull("hour")).alias("archive_rows"),
+        F.count_distinct("trip_id").alias("trip_count"),
+        F.avg("duration_minutes").alias("average_duration_minutes"),
+    )
+    day = F.regexp_extract("partition", "date=([^/]+)", 1).cast("date").alias("date")
+    partitions = spark.sql(f"SHOW PARTITIONS {table}").groupBy(day).count()
+    return days.join(partitions, "date", "left").select(
+        "date", "table_rows", F.zeroifnull("count").alias("table_partitions"), *days.columns[2:]
+    )
+
+
+ARCHIVED_DAYS_SQL = f"""
+    SELECT start_time::DATE AS date, count(*) FILTER (is_open) AS table_rows,
+           count(DISTINCT hour(start_time)) FILTER (is_open) AS table_partitions,
+           count(*) FILTER (NOT is_open) AS archive_rows, count(DISTINCT trip_id) AS trip_count,
+           avg(duration_minutes) AS average_duration_minutes
+    FROM (SELECT *, start_time::DATE >= '{FIRST_OPEN_DAY}' AS is_open FROM trips WHERE start_time IS NOT NULL)
+    GROUP BY 1
+"""

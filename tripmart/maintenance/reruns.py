@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tripmart.sources.lake import Lake, require_apart, with_partition_columns
 from tripmart.sources.scratch import materialize
 
 # Files that are unlisted or carry no id together count as one more write.
-_UNKNOWN_WRITE = {"_write": ""}
+UNKNOWN_WRITE = {"_write": ""}
 
 
 def drop_rerun_copies(objects: DataFrame, object_rows: DataFrame, root: str, unplaced_root: str) -> DataFrame:
@@ -33,12 +35,13 @@ def drop_rerun_copies(objects: DataFrame, object_rows: DataFrame, root: str, unp
     written_once = hours.where(F.col("write_count") == 1).select(*PARTITION_COLUMNS)
     sound = lookup_join(rows, written_once, PARTITION_COLUMNS, "semi").drop("object_id")
     suspect = lookup_join(rows, written_once, PARTITION_COLUMNS, "anti")
-    by_write = lookup_join(suspect, writes, ["object_id"], "left").drop("object_id").fillna(_UNKNOWN_WRITE)
+    by_write = lookup_join(suspect, writes, ["object_id"], "left").drop("object_id").fillna(UNKNOWN_WRITE)
 
     lake, has_place = Lake(spark, root), F.isnotnull("start_time")
-    thinned = per_key(by_write.where(has_place), ["start_time"], _thin_by_sorting, _thin_by_counting)
+    compared = object_rows.drop("object_id").columns
+    thinned = mark_rerun_copies(by_write.where(has_place), compared).where("_kept").drop("_kept")
     lake.create(sound.unionByName(thinned))
-    unplaced = _thin_by_counting(by_write.where(~has_place)).drop(*PARTITION_COLUMNS)
+    unplaced = _mark_counted(by_write.where(~has_place), compared).where("_kept").drop("_kept", *PARTITION_COLUMNS)
     storage.write_parquet(unplaced, unplaced_root)
 
     stored_apart = with_partition_columns(storage.read_parquet(spark, unplaced_root, unplaced.schema))
@@ -50,26 +53,36 @@ def drop_rerun_copies(objects: DataFrame, object_rows: DataFrame, root: str, unp
     )
 
 
+def mark_rerun_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Replace `_write` by `_kept`. Of the rows equal in `compared`, those of the write that has most are kept.
+
+    On a tie, the write whose rows have more of the other columns filled wins.
+    """
+
+    def one_by_one(part: DataFrame) -> DataFrame:
+        return _mark(part.withColumn("copies", F.lit(1)), compared).drop("copies")
+
+    return per_key(rows, ["start_time"], one_by_one, lambda part: _mark_counted(part, compared))
+
+
 def _writes_per_hour(rows: DataFrame, writes: DataFrame) -> DataFrame:
     per_file = rows.groupBy("object_id", *PARTITION_COLUMNS).count()
     return (
         per_file.join(writes, "object_id", "left")
-        .fillna(_UNKNOWN_WRITE)
+        .fillna(UNKNOWN_WRITE)
         .groupBy(*PARTITION_COLUMNS)
         .agg(F.count_distinct("_write").alias("write_count"), F.sum("count").alias("rows_before"))
     )
 
 
-def _thin_by_sorting(rows: DataFrame) -> DataFrame:
-    """Number a row's copies within each write, and keep a copy if no earlier write got as far as its number."""
-    values = ["start_time", *rows.drop("start_time", "_write").columns]
-    copies = Window.partitionBy(*values).orderBy("_write")
-    numbered = rows.withColumn("_number", F.row_number().over(copies) - F.rank().over(copies))
-    highest_before = F.max("_number").over(copies.rowsBetween(Window.unboundedPreceding, -1))
-    judged = numbered.withColumn("_is_new", F.col("_number") > F.coalesce(highest_before, F.lit(-1)))
-    return judged.where("_is_new").drop("_write", "_number", "_is_new")
+def _mark_counted(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    return expand_copies(_mark(count_copies(rows), compared))
 
 
-def _thin_by_counting(rows: DataFrame) -> DataFrame:
-    per_write = count_copies(rows)
-    return expand_copies(per_write.groupBy(rows.drop("_write").columns).agg(F.max("copies").alias("copies")))
+def _mark(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    equal = Window.partitionBy(*compared).orderBy("_write")
+    own_write = equal.rangeBetween(Window.currentRow, Window.currentRow)
+    filled = sum((F.isnotnull(name).cast("int") for name in rows.drop(*compared).columns), F.lit(0))
+    claim = F.struct(F.sum("copies").over(own_write), F.max(filled).over(own_write), "_write")
+    best_claim = F.max("_claim").over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumn("_claim", claim).withColumn("_kept", F.col("_claim") == best_claim).drop("_write", "_claim")

@@ -21,7 +21,7 @@ from tripmart.operators.copies import count_copies, expand_copies
 from tripmart.operators.running import earlier_rows, sum_before
 from tripmart.session import small_table
 
-# The most rows that a daily load takes unless told otherwise.
+# The cap of a load request that names none, and of the reports on caps. A direct load has none unless it is given one.
 DEFAULT_ROW_CAP = 1000
 
 MAX_TIES_PER_TASK = 100_000
@@ -39,15 +39,19 @@ def cap_per_day(trips: DataFrame, row_cap: int | None) -> DataFrame:
     check_row_cap(row_cap)
     if row_cap is None:
         return trips
-    return _take(trips, _minutes(trips).withColumn("row_cap", F.lit(row_cap)), labels=[])
+    return _take(trips, minute_counts(trips).withColumn("row_cap", F.lit(row_cap)), labels=[])
 
 
-def take_earliest(trips: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the first `row_cap` trips of its `date`, labelled with its other columns."""
-    return _take(trips, _minutes(trips).join(requests, "date"), labels=requests.drop("date", "row_cap").columns)
+def take_earliest(trips: DataFrame, requests: DataFrame, minutes: DataFrame | None = None) -> DataFrame:
+    """For each request, the first `row_cap` trips of its `date`, labelled with its other columns.
 
+    A caller that already has the `minute_counts` of the trips passes them as `minutes`.
+    """
+    minutes = minute_counts(trips) if minutes is None else minutes
+    return _take(trips, minutes.join(requests, "date"), labels=requests.drop("date", "row_cap").columns)
 
-def _minutes(trips: DataFrame) -> DataFrame:
+
+def minute_counts(trips: DataFrame) -> DataFrame:
     """Each minute's trips, those of its day before it, and whether it is the day's last. A day has 1,440 at most."""
     counts = trips.groupBy("date", epoch_minute("start_time").alias("_minute")).agg(F.count("*").alias("_ties"))
     earlier = F.zeroifnull(F.sum("_ties").over(earlier_rows(["date"], ["_minute"])))
@@ -55,6 +59,11 @@ def _minutes(trips: DataFrame) -> DataFrame:
     return counts.withColumns({"_earlier": earlier, "_is_last": is_last})
 
 
+def day_counts(minutes: DataFrame) -> DataFrame:
+    """Each `date` with its `count` of trips, from their `minute_counts`."""
+    return minutes.groupBy("date").agg(F.sum("_ties").alias("count"))
+
+
 def _take(trips: DataFrame, minutes: DataFrame, labels: Sequence[str]) -> DataFrame:
     room = F.col("row_cap") - F.col("_earlier")
     is_cut = (room > 0) & ((room <= F.col("_ties")) | F.col("_is_last"))

@@ -8,10 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tripmart.functions.clock import parse_day
-from tripmart.operators.capping import DEFAULT_ROW_CAP
 from tripmart.plans.loading import load_day
-from tripmart.plans.registration import TableSummary, register
-from tripmart.sources.catalog import TableName
+from tripmart.plans.registration import TableSummary, register, schema_to_keep
 
 # How many days a run looks back unless told otherwise.
 DEFAULT_LAG_DAYS = 200
@@ -19,10 +17,11 @@ DEFAULT_LAG_DAYS = 200
 
 @dataclass(frozen=True)
 class DailyRun:
-    """The day that a run loaded, how many rows, and the table afterwards."""
+    """The day that a run loaded, the rows that it took and that a cap dropped, and the table afterwards."""
 
     date: dt.date
     rows_loaded: int
+    rows_dropped: int
     table: TableSummary
 
 
@@ -39,7 +38,7 @@ def run_daily(
     table: str,
     run_date: dt.date | str,
     lag_days: int = DEFAULT_LAG_DAYS,
-    row_cap: int | None = DEFAULT_ROW_CAP,
+    row_cap: int | None = None,
 ) -> DailyRun:
     """Load the day `lag_days` before `run_date`, then validate and register the lake.
 
@@ -47,7 +46,6 @@ def run_daily(
     be repeated, so a scheduler may simply retry a run, wherever it stopped.
     """
     spark = trips.sparkSession
-    TableName.resolve(spark, table)
-    day = lagged_day(run_date, lag_days)
-    rows_loaded = load_day(trips, root, day, row_cap)
-    return DailyRun(day, rows_loaded, register(spark, table, root))
+    schema = schema_to_keep(spark, table)
+    load = load_day(trips, root, lagged_day(run_date, lag_days), row_cap)
+    return DailyRun(load.date, load.rows_loaded, load.rows_dropped, register(spark, table, root, schema))

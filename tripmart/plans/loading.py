@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.clock import parse_day, within_days
+from tripmart.functions.clock import parse_day, utc_day, within_days
 from tripmart.functions.object_names import LAKE_PREFIX, day_of, is_data_file
-from tripmart.operators.capping import DEFAULT_ROW_CAP, cap_per_day, check_row_cap
+from tripmart.operators.capping import cap_per_day, check_row_cap
+from tripmart.plans.registration import keeping_table
 from tripmart.schema import PARTITION_FIELDS, conform
-from tripmart.sources.lake import Lake, days_of, on_days, placed
+from tripmart.sources.lake import Lake, days_of, placed
 from tripmart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -21,6 +24,15 @@ logger = logging.getLogger(__name__)
 LOAD_MODES = ("replace", "append")
 
 
+@dataclass(frozen=True)
+class DayLoad:
+    """The day that a load covered, the rows that it took, and those that a cap made it leave out."""
+
+    date: dt.date
+    rows_loaded: int
+    rows_dropped: int
+
+
 def trips_between(trips: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
     """The trips that start on the UTC days `first` to `last`.
 
@@ -32,14 +44,22 @@ def trips_between(trips: DataFrame, first: dt.date | str, last: dt.date | str) -
     return trips.where(within_days(F.col("start_time"), first, last))
 
 
+def trips_on_days(trips: DataFrame, days: Collection[dt.date]) -> DataFrame:
+    """The trips that start on one of the UTC `days`. The source can skip whatever lies outside their range."""
+    if not days:
+        return trips.limit(0)
+    return trips_between(trips, min(days), max(days)).where(utc_day("start_time").isin(list(days)))
+
+
 def load_day(
     trips: DataFrame,
     root: str,
     day: dt.date | str,
-    row_cap: int | None = DEFAULT_ROW_CAP,
+    row_cap: int | None = None,
     mode: str = "replace",
-) -> int:
-    """Load one UTC day into the lake and return the number of rows loaded. `row_cap=None` lifts the cap.
+    table: str | None = None,
+) -> DayLoad:
+    """Load one UTC day into the lake: all of it, or its earliest `row_cap` trips. A `table` is kept up to date.
 
     With 'replace' the batch becomes the day's whole content, so a rerun or a retry after a crash doubles
     nothing and leaves no stale hour. 'append' adds it beside what is there. An empty batch changes nothing.
@@ -56,28 +76,33 @@ def load_day(
         logger.warning("The row cap drops %d of the %d trips of %s", available - loaded, available, day)
         batch = cap_per_day(batch, row_cap)
     lake = Lake(trips.sparkSession, root)
-    if loaded and mode == "append":
-        lake.append(batch)
-    elif loaded:
-        lake.replace_day(batch, day)
+    with keeping_table(lake.spark, table, root):
+        if loaded and mode == "append":
+            lake.append(batch)
+        elif loaded:
+            lake.replace_day(batch, day)
     logger.info("Loaded %d trips of %s into %s", loaded, day, root)
-    return loaded
+    return DayLoad(day, loaded, available - loaded)
 
 
-def backfill(trips: DataFrame, root: str) -> Lake:
+def backfill(trips: DataFrame, root: str, table: str | None = None) -> Lake:
     """Load every day of `trips` in one pass, with no cap. Each day is replaced, so a rerun doubles nothing."""
     lake = Lake(trips.sparkSession, root)
-    lake.replace_days(placed(conform(trips)))
+    with keeping_table(lake.spark, table, root):
+        lake.replace_days(placed(conform(trips)))
     return lake
 
 
-def catch_up(trips: DataFrame, objects: DataFrame, root: str, prefix: str = LAKE_PREFIX) -> DataFrame:
+def catch_up(
+    trips: DataFrame, objects: DataFrame, root: str, prefix: str = LAKE_PREFIX, table: str | None = None
+) -> DataFrame:
     """Load into `root` the source days for which the listing `objects` shows no data file.
 
     A day counts as present however incomplete it is; reconciliation finds those. Returns one row per source
     day: action ('loaded' or 'skipped'), source_rows, and the rows_written and hours_written as read back.
     """
-    name = F.col("object_name")
+    lake, name = Lake(trips.sparkSession, root), F.col("object_name")
+    lake.prepare_for_writing()
     present = (
         objects.where(is_data_file(name, prefix) & (F.col("size_bytes") > 0))
         .select(day_of(name, prefix).alias("date"), F.lit("skipped").alias("action"))
@@ -88,9 +113,9 @@ def catch_up(trips: DataFrame, objects: DataFrame, root: str, prefix: str = LAKE
     days = materialize(source_days.join(present, "date", "left").fillna({"action": "loaded"}))
 
     missing = days_of(days.where(F.col("action") == "loaded"))
-    lake = Lake(trips.sparkSession, root)
-    if missing:
-        lake.replace_days(trips_between(rows, missing[0], missing[-1]).where(on_days(missing)))
+    with keeping_table(lake.spark, table, root):
+        if missing:
+            lake.replace_days(trips_on_days(rows, missing))
 
     written = (
         lake.read(StructType(PARTITION_FIELDS), days=missing)

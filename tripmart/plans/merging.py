@@ -1,46 +1,39 @@
-"""Upsert late and corrected trips into a stored lake, rewriting only the days that change.
-
-A day can't be overwritten while it is being read, and its other rows exist nowhere else. So the new content is
-first written to a journal inside the lake, hidden from readers, and then published from there. If publishing
-is interrupted, the next merge finds the journal and finishes it.
-"""
+"""Upsert late and corrected trips into a stored lake, rewriting only the hours that really change."""
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.skew import lookup_join
+from tripmart.plans.registration import keeping_table
 from tripmart.schema import FEED_FIELDS, conform
 from tripmart.sources import storage
-from tripmart.sources.lake import Lake, days_of, on_days, placed, require_apart
+from tripmart.sources.lake import Lake, placed, require_apart
 from tripmart.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-JOURNAL_FOLDER = "_merges"
-_ROWS, _READY, _PUBLISHED = "rows", "ready", "published"
-
-# What the merge does to a row in the journal.
-_REMOVED, _KEPT, _ADDED = -1, 0, 1
-
 
-def merge_updates(updates: DataFrame, root: str, set_aside_root: str) -> list[dt.date]:
-    """Give each updated trip its newest version as its only row in the lake, and return the days rewritten.
+def merge_updates(updates: DataFrame, root: str, set_aside_root: str, table: str | None = None) -> list[str]:
+    """Give each updated trip its newest version as its only row in the lake, and return the partitions rewritten.
 
     Updates without a trip id or a start time can't be placed and are stored at `set_aside_root`. Merging the
-    same updates again changes nothing. The lake doesn't remember update ids, so parts of a feed must be merged
-    in their order; `start_update_merge` takes them in any.
+    same updates again writes nothing. The lake doesn't remember update ids, so parts of a feed must be merged
+    in their order; `start_update_merge` takes them in any. A `table` is kept up to date.
     """
-    require_apart(updates.sparkSession, root, set_aside_root)
+    spark, lake = updates.sparkSession, Lake(updates.sparkSession, root)
+    require_apart(spark, root, set_aside_root)
     updates = conform(updates)
     usable = F.isnotnull("trip_id") & F.isnotnull("start_time")
-    set_aside(updates.where(~usable), set_aside_root)
-    versions = newest_versions(updates.where(usable)).drop(*(field.name for field in FEED_FIELDS))
-    return upsert(Lake(updates.sparkSession, root), placed(versions))
+    with keeping_table(spark, table, root), scratch_scope(spark):
+        lake.prepare_for_writing()
+        set_aside(updates.where(~usable), set_aside_root)
+        newest = newest_versions(updates.where(usable)).drop(*(field.name for field in FEED_FIELDS))
+        versions = materialize(placed(newest))
+        return upsert(lake, lake.read_partitions(_partitions_touched(lake, versions)), versions)
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:
@@ -61,53 +54,27 @@ def set_aside(updates: DataFrame, location: str) -> None:
     storage.write_parquet(new, location, "append")
 
 
-def upsert(lake: Lake, versions: DataFrame) -> list[dt.date | None]:
-    """Replace all rows of each trip in `versions`, which has one row per trip id, and return the days rewritten."""
-    finish_interrupted(lake)
-    spark = lake.spark
-    with scratch_scope(spark):
-        versions = materialize(versions)
-        days = _days_touched(lake, versions)
-        if not days:
-            return []
-        stored = lake.read_inferred(days)
-        replacing = versions.select("trip_id", F.lit(_REMOVED).alias("_change"))
-        marked = lookup_join(stored, replacing, ["trip_id"], "left").fillna({"_change": _KEPT})
-        changes = marked.select(*stored.columns, "_change").unionByName(
-            versions.withColumn("_change", F.lit(_ADDED)), allowMissingColumns=True
-        )
-
-        with storage.own_folder(spark, storage.join(lake.root, JOURNAL_FOLDER)) as journal:
-            storage.write_parquet(changes, storage.join(journal, _ROWS))
-            storage.write_text(spark, storage.join(journal, _READY))
-            return _publish(lake, journal)
-
-
-def finish_interrupted(lake: Lake) -> None:
-    """Publish the journal of a merge that stopped halfway, if there is one."""
-    journals = storage.join(lake.root, JOURNAL_FOLDER)
-    for name in storage.children(lake.spark, journals):
-        journal = storage.join(journals, name)
-        if storage.exists(lake.spark, storage.join(journal, _READY)):
-            logger.warning("Finishing the interrupted merge in %s, which may be deleted afterwards", journal)
-            _publish(lake, journal)
-
-
-def _days_touched(lake: Lake, versions: DataFrame) -> list[dt.date | None]:
-    """The days that get a new version, and those of the others in which a scan of the ids finds an old one."""
-    receiving = days_of(versions)
-    stored_ids = lake.read(versions.select("trip_id", "date").schema).where(~on_days(receiving))
-    return receiving + days_of(lookup_join(stored_ids, versions.select("trip_id"), ["trip_id"], "semi"))
-
-
-def _publish(lake: Lake, journal: str) -> list[dt.date | None]:
-    changes = lake.spark.read.parquet(storage.join(journal, _ROWS))
-    change = F.col("_change")
-    # A version that replaces an identical row cancels out, and its day keeps its files.
-    balance = changes.where(change != _KEPT).groupBy(changes.drop("_change").columns).agg(F.sum(change).alias("_net"))
-    days = days_of(balance.where(F.col("_net") != 0))
-    if days:
-        lake.replace_days(changes.where(on_days(days) & (change != _REMOVED)).drop("_change"), days)
-    storage.move(lake.spark, storage.join(journal, _READY), storage.join(journal, _PUBLISHED))
-    logger.info("Rewrote %d days of %s", len(days), lake.root)
-    return days
+def upsert(lake: Lake, stored: DataFrame, versions: DataFrame) -> list[str]:
+    """Replace all rows of each trip in `versions`, a stored table of one row per trip. Returns the changed partitions.
+
+    `stored` is a read of the lake that covers every partition in which those trips have or get a row.
+    """
+    ids = versions.select("trip_id")
+    leaving = lookup_join(stored, ids, ["trip_id"], "semi").withColumn("_change", F.lit(-1))
+    changes = leaving.unionByName(versions.withColumn("_change", F.lit(1)), allowMissingColumns=True)
+    # A version that replaces an identical row cancels out, and its partition keeps its files.
+    balance = changes.groupBy(changes.drop("_change").columns).agg(F.sum("_change").alias("_change"))
+    changed = lake.partitions_of(balance.where(F.col("_change") != 0))
+    if changed:
+        is_changed = lake.lies_in(changed)
+        staying = lookup_join(stored.where(is_changed), ids, ["trip_id"], "anti").select(stored.columns)
+        lake.rewrite_partitions(staying.unionByName(versions.where(is_changed), allowMissingColumns=True), changed)
+    logger.info("Rewrote %d partitions of %s", len(changed), lake.root)
+    return changed
+
+
+def _partitions_touched(lake: Lake, versions: DataFrame) -> list[str]:
+    """The partitions that get a new version, and those of the others in which a scan of the ids finds an old one."""
+    receiving = lake.partitions_of(versions)
+    stored_ids = lake.read(versions.select("trip_id", *lake.partition_by).schema).where(~lake.lies_in(receiving))
+    return receiving + lake.partitions_of(lookup_join(stored_ids, versions.select("trip_id"), ["trip_id"], "semi"))

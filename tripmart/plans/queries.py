@@ -7,15 +7,18 @@ what the lake or the table shows afterwards.
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmart.functions.clock import utc_day
 from tripmart.operators.capping import DEFAULT_ROW_CAP, cap_per_day
 from tripmart.plans.daily import lagged_day, run_daily
 from tripmart.plans.loading import backfill, catch_up, load_day, trips_between
 from tripmart.plans.merging import merge_updates
 from tripmart.plans.refreshing import build_reports, read_reports, refresh_reports
-from tripmart.plans.registration import register
+from tripmart.plans.registration import register, registered_summary
 from tripmart.plans.runs import replay_runs
 from tripmart.reports.overview import all_reports
 from tripmart.reports.queries import (
@@ -30,11 +33,12 @@ from tripmart.reports.queries import (
     TOP_START_STATIONS_SQL,
 )
 from tripmart.schema import STORED_SCHEMA
-from tripmart.session import small_table
+from tripmart.session import few_listing_tasks, small_table
 from tripmart.sources.catalog import read_registered
 from tripmart.sources.lake import Lake, partition_summary, placed, with_partition_columns
+from tripmart.sources.listing import list_objects
 from tripmart.sources.queries import stored_as_lake
-from tripmart.sources.scratch import scratch_folder, scratch_name
+from tripmart.sources.scratch import materialize, scratch_folder, scratch_name
 from tripmart.sources.tables import read_table, read_trips
 from tripmart.sql_fragments import DATE_AND_HOUR, DECLARED_COLUMNS, EARLIEST_FIRST, TRIP_COLUMNS
 
@@ -42,6 +46,7 @@ DAY, NEXT_DAY = "2024-01-05", "2024-01-06"
 # The run dates that load those two days at the default lag.
 RUN_DATE, NEXT_RUN_DATE = "2024-07-23", "2024-07-24"
 IDLE_DAY, LATER_IDLE_DAY = "2024-01-16", "2024-03-01"
+NEW_YEAR, LAST_DAY = "2024-01-01", "2024-02-04"
 
 
 def derive_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ TRIPS_OF_DAY_SQL = f"SELECT {TRIP_COLUMNS} FROM trips WHERE start_time::DATE = '
 
 
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the trips that a load with the default row cap would keep."""
+    """For every day, the trips that a load with the usual row cap would keep."""
     return cap_per_day(placed(read_trips(spark, data_dir)), DEFAULT_ROW_CAP)
 
 
@@ -82,7 +87,7 @@ STORED_DAY_SQL = f"{TRIPS_WITH_PARTITION_SQL} WHERE start_time::DATE = '{DAY}'"
 
 
 def extract_day_capped(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
-    """Load one day with the default row cap and read it back."""
+    """Load one day with the usual row cap and read it back."""
     return extract_day(spark, data_dir, day, DEFAULT_ROW_CAP)
 
 
@@ -101,7 +106,7 @@ def daily_load_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job on two days in a row, and return what the table then shows."""
     trips, root, table = read_trips(spark, data_dir), scratch_folder(spark, "lake"), scratch_name("trips")
     for run_date in (RUN_DATE, NEXT_RUN_DATE):
-        run_daily(trips, root, table, run_date, row_cap=None)
+        run_daily(trips, root, table, run_date)
     return read_registered(spark, table)
 
 
@@ -113,7 +118,7 @@ TWO_REGISTERED_DAYS_SQL = f"""
 def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job for three days, of which the first and the last may have no trips."""
     trips, root, table = read_trips(spark, data_dir), scratch_folder(spark, "lake"), scratch_name("trips")
-    runs = [run_daily(trips, root, table, day, lag_days=0, row_cap=None) for day in (IDLE_DAY, DAY, LATER_IDLE_DAY)]
+    runs = [run_daily(trips, root, table, day, lag_days=0) for day in (IDLE_DAY, DAY, LATER_IDLE_DAY)]
     rows = (
         {**asdict(run), "written": run.rows_loaded > 0, "action": run.table.action, "table_rows": run.table.num_rows}
         for run in runs
@@ -134,7 +139,7 @@ def publish_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append two days and then the first again, and count what each partition holds."""
     trips, root = read_trips(spark, data_dir), scratch_folder(spark, "lake")
     for day in (DAY, NEXT_DAY, DAY):
-        load_day(trips, root, day, row_cap=None, mode="append")
+        load_day(trips, root, day, mode="append")
     return partition_summary(Lake(spark, root).read())
 
 
@@ -212,7 +217,8 @@ REGISTERED_HISTORY_SQL = f"SELECT {DECLARED_COLUMNS}, {DATE_AND_HOUR} FROM trips
 
 def load_register_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From source to answers: load everything, register the table, and run the nine reports on it."""
-    return all_reports(table_create(spark, data_dir))
+    with few_listing_tasks(spark):
+        return materialize(all_reports(table_create(spark, data_dir)))
 
 
 ALL_REPORTS_SQL = f"""
@@ -248,6 +254,67 @@ def register_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def register_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a lake after each of four kinds of write, and once more. Tells what each call had to open."""
+    trips, lake, table = read_trips(spark, data_dir), Lake(spark, scratch_folder(spark, "lake")), scratch_name("trips")
+    writes = [
+        lambda: backfill(trips.where(utc_day("start_time") != LAST_DAY), lake.root),
+        lambda: load_day(trips, lake.root, LAST_DAY),
+        lambda: load_day(trips, lake.root, DAY),
+        lambda: load_day(read_table(spark, data_dir, "trip_updates"), lake.root, NEXT_DAY, mode="append"),
+        lambda: None,
+    ]
+    calls = []
+    for call_no, write in enumerate(writes, 1):
+        write()
+        calls.append({"call_no": call_no, **asdict(register(spark, table, lake.root))})
+    return small_table(
+        spark,
+        calls,
+        "call_no int, action string, files_checked bigint, rows_checked bigint, partitions_checked bigint, "
+        "num_rows bigint, num_partitions bigint, num_files bigint, num_bytes bigint",
+    )
+
+
+def keep_table_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract, backfill, catch up, append and merge, each keeping the table. Tells what it shows after each step."""
+    trips, root, table = read_trips(spark, data_dir), scratch_folder(spark, "lake"), scratch_name("trips")
+    updates = read_table(spark, data_dir, "trip_updates")
+    register(spark, table, root)
+    writes = [
+        lambda: load_day(trips, root, DAY, table=table),
+        lambda: backfill(trips.where(utc_day("start_time") < NEW_YEAR), root, table),
+        lambda: catch_up(trips, list_objects(spark, root), root, prefix="", table=table),
+        lambda: load_day(trips, root, NEXT_DAY, mode="append", table=table),
+        lambda: merge_updates(updates, root, scratch_folder(spark, "set_aside"), table),
+    ]
+    steps = []
+    for step_no, write in enumerate(writes, 1):
+        write()
+        steps.append(registered_summary(spark, table).select(F.lit(step_no).alias("step_no"), "*"))
+    return reduce(DataFrame.union, steps)
+
+
+TABLE_AFTER_EACH_WRITE_SQL = f"""
+    WITH timed AS (FROM trips WHERE start_time IS NOT NULL),
+    appended AS (FROM timed UNION ALL FROM timed WHERE start_time::DATE = '{NEXT_DAY}'),
+    newest AS (
+        FROM trip_updates WHERE trip_id IS NOT NULL AND start_time IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY update_id DESC) = 1
+    ), shown AS (
+        SELECT 1 AS step_no, * FROM timed WHERE start_time::DATE = '{DAY}'
+        UNION ALL SELECT 2, * FROM timed WHERE start_time::DATE = '{DAY}' OR start_time::DATE < '{NEW_YEAR}'
+        UNION ALL SELECT 3, * FROM timed
+        UNION ALL SELECT 4, * FROM appended
+        UNION ALL SELECT 5, * FROM appended ANTI JOIN newest USING (trip_id)
+        UNION ALL SELECT 5, * EXCLUDE (update_id, received_at) FROM newest
+    )
+    SELECT step_no, {DATE_AND_HOUR}, count(*) AS row_count, count(DISTINCT trip_id) AS trip_count,
+           avg(duration_minutes) AS average_duration_minutes
+    FROM shown GROUP BY 1, 2, 3
+"""
+
+
 def table_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point a registered table at another lake and a wider schema, and return what it then shows."""
     table = scratch_name("trips")

@@ -1,13 +1,14 @@
-"""A stored table of the daily reports, kept current by redoing only the days that late trips touch."""
+"""A stored table of the daily reports, kept current by redoing only the days whose input has changed."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import utc_day, utc_hour
+from tripmart.functions.rows import digest_sum
 from tripmart.operators.skew import lookup_join
 from tripmart.plans.loading import trips_between
 from tripmart.plans.merging import newest_versions
@@ -18,6 +19,8 @@ _REPORT_COLUMNS = (
     "date date, daily_total_count_trip bigint, daily_average_duration_minutes double, "
     "daily_hourly_average_trip double, late_rows bigint"
 )
+# Stored beside each day's report, to tell whether it would still come out the same.
+_BASIS_COLUMNS = "date date, row_count bigint, late_digest decimal(38, 0)"
 _INPUT_COLUMNS = ("trip_id", "start_time", "duration_minutes")
 
 
@@ -27,18 +30,23 @@ def build_reports(trips: DataFrame, root: str) -> None:
 
 
 def refresh_reports(trips: DataFrame, updates: DataFrame, root: str) -> list[dt.date]:
-    """Redo the days on which the whole feed so far has trips that the source lacks, and return those days.
+    """Bring the reports in line with the source and the whole feed so far, and return the days redone.
 
-    Days that had late trips before are redone too, since a correction may have moved them elsewhere.
+    A day is redone if the table lacks it, if its number of rows has changed, or if its late trips are not the ones
+    that it was made with. A refresh that finds no such day touches no file, and days that the source has merely
+    forgotten keep their reports.
     """
     spark = trips.sparkSession
     with scratch_scope(spark):
         late = materialize(_inputs(late_trips(trips, updates.select("update_id", *_INPUT_COLUMNS)), late=True))
-        late_before = read_reports(spark, root).where(F.col("late_rows") > 0)
-        days = days_of(late.select("date").union(late_before.select("date")))
+        now = _inputs(trips, late=False).unionByName(late).groupBy("date").agg(*_basis())
+        before = Lake.by_day(spark, root).read(_BASIS_COLUMNS).toDF("date", "rows_before", "digest_before")
+        has_other_rows = F.col("row_count") != F.zeroifnull("rows_before")
+        has_other_late_trips = F.zeroifnull("late_digest") != F.zeroifnull("digest_before")
+        days = days_of(now.join(before, "date", "full").where(has_other_rows | has_other_late_trips))
         if days:
-            known = _inputs(trips_between(trips, days[0], days[-1]), late=False).where(on_days(days))
-            Lake.by_day(spark, root).replace_days(materialize(_daily_reports(known.unionByName(late))), days)
+            rows = _inputs(trips_between(trips, days[0], days[-1]), late=False).unionByName(late).where(on_days(days))
+            Lake.by_day(spark, root).replace_days(materialize(_daily_reports(rows)), days)
     return days
 
 
@@ -59,6 +67,10 @@ def _inputs(trips: DataFrame, late: bool) -> DataFrame:
     return timed.select(*_INPUT_COLUMNS, utc_day("start_time").alias("date"), F.lit(late).alias("late"))
 
 
+def _basis() -> list[Column]:
+    return [F.count("*").alias("row_count"), digest_sum(*_INPUT_COLUMNS, where=F.col("late")).alias("late_digest")]
+
+
 def _daily_reports(rows: DataFrame) -> DataFrame:
     # One bit per hour. A second distinct count would send every row through the shuffle twice.
     active_hours = F.bit_count(F.bit_or(F.pow(F.lit(2), utc_hour("start_time")).cast("bigint")))
@@ -67,4 +79,5 @@ def _daily_reports(rows: DataFrame) -> DataFrame:
         F.avg("duration_minutes").alias("daily_average_duration_minutes"),
         (F.count("*") / active_hours).alias("daily_hourly_average_trip"),
         F.count_if("late").alias("late_rows"),
+        *_basis(),
     )

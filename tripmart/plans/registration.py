@@ -3,21 +3,39 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.schema import DECLARED_SCHEMA
-from tripmart.sources.catalog import TableName, define_table, planned_action
-from tripmart.sources.validation import InvalidLakeError, validate_lake
+from tripmart.session import few_listing_tasks
+from tripmart.sources.catalog import (
+    TableName,
+    define_table,
+    partition_source,
+    planned_action,
+    read_registered,
+    registered_schema,
+)
+from tripmart.sources.footers import remember_footers, scan_footers
+from tripmart.sources.lake import partition_summary
+from tripmart.sources.scratch import materialize
+from tripmart.sources.validation import InvalidLakeError, check_footers
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TableSummary:
-    """What a registration did ('create' or 'update'), the levels of the table's name, and its size."""
+    """What a registration did ('create' or 'update'), the levels of the table's name, and its size.
+
+    The `checked` figures cover the files that this call had to open. `partitions_from` is 'catalog', 'folders' or
+    'stream log'; see `partition_source`.
+    """
 
     action: str
     project: str
@@ -25,26 +43,82 @@ class TableSummary:
     table_id: str
     num_rows: int
     num_bytes: int
+    num_files: int
+    num_partitions: int
+    files_checked: int
+    rows_checked: int
+    partitions_checked: int
+    stray_files: int
+    partitions_from: str
 
 
 def register(
-    spark: SparkSession, table: str, root: str, schema: StructType = DECLARED_SCHEMA, dry_run: bool = False
+    spark: SparkSession,
+    table: str,
+    root: str,
+    schema: StructType = DECLARED_SCHEMA,
+    dry_run: bool = False,
+    remember: bool = True,
+    bad_files_output: str | None = None,
 ) -> TableSummary:
     """Validate the lake at `root`, then create or update the external table over it.
 
     An update shows new files and partitions, forgets vanished ones, and takes over a new schema or location.
     A lake that doesn't exist yet gives an empty table. A dry run validates and reports what the table would
-    hold, but changes nothing; neither does a call that fails validation.
+    hold, but changes nothing. A call that fails validation leaves the catalog as it was.
 
-    A valid lake's table shows exactly the validated files, so their footers also give the table's size.
+    The footers are remembered in the lake, so only new and changed files are opened, and the totals are still
+    exact. Without `remember`, as for a lake that may only be read, every file is opened and nothing is stored.
     """
     name = TableName.resolve(spark, table)
-    check = validate_lake(spark, root, schema, decode="nothing")
+    action = planned_action(spark, name)
+    footers = scan_footers(spark, root, only_new=remember)
+    if remember and not dry_run:
+        footers = remember_footers(footers, root)
+    check = check_footers(footers, root, schema, bad_files_output)
     if not check.may_register:
         raise InvalidLakeError(check)
-    if dry_run:
-        action = planned_action(spark, name)
-    else:
-        action = define_table(spark, name, root, schema, has_stray_files=check.stray_file_count > 0)
+
+    source = partition_source(spark, root, has_stray_files=check.stray_file_count > 0)
+    if source == "folders" and check.stray_file_count:
+        logger.warning("Queries on %s list the whole lake while it has %d stray files", name, check.stray_file_count)
+    if not dry_run:
+        define_table(spark, name, root, schema, check.partitions if source == "catalog" else None)
     logger.info("%s %s %s with %d rows", "Would" if dry_run else "Did", action, name, check.num_rows)
-    return TableSummary(action, name.catalog, name.database, name.table, check.num_rows, check.num_bytes)
+    return TableSummary(
+        action,
+        name.catalog,
+        name.database,
+        name.table,
+        num_rows=check.num_rows,
+        num_bytes=check.num_bytes,
+        num_files=check.num_files,
+        num_partitions=len(check.partitions),
+        files_checked=check.files_checked,
+        rows_checked=check.rows_checked,
+        partitions_checked=check.partitions_checked,
+        stray_files=check.stray_file_count,
+        partitions_from=source,
+    )
+
+
+def schema_to_keep(spark: SparkSession, table: str) -> StructType:
+    """The columns that a table has, or the declared ones if it is absent. Fails if the name can't be registered."""
+    name = TableName.resolve(spark, table)
+    return registered_schema(spark, name) if planned_action(spark, name) == "update" else DECLARED_SCHEMA
+
+
+@contextmanager
+def keeping_table(spark: SparkSession, table: str | None, root: str) -> Iterator[None]:
+    """Around a write to the lake: refuse an unfit `table` before, and make it show the lake after, if one is given."""
+    schema = None if table is None else schema_to_keep(spark, table)
+    yield
+    if table is not None:
+        register(spark, table, root, schema)
+
+
+def registered_summary(spark: SparkSession, table: str) -> DataFrame:
+    """Rows, distinct trips and mean duration in each hour as the table shows them now, stored to outlast writes."""
+    mean_duration = F.avg("duration_minutes").alias("average_duration_minutes")
+    with few_listing_tasks(spark):
+        return materialize(partition_summary(read_registered(spark, table), mean_duration))

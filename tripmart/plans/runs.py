@@ -8,11 +8,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.functions.cleaning import matches_whole
 from tripmart.functions.clock import utc_day
-from tripmart.operators.capping import DEFAULT_ROW_CAP, take_earliest
+from tripmart.operators.capping import DEFAULT_ROW_CAP, day_counts, minute_counts, take_earliest
 from tripmart.plans.daily import DEFAULT_LAG_DAYS
-from tripmart.plans.loading import trips_between
+from tripmart.plans.loading import trips_on_days
 from tripmart.schema import PARTITION_COLUMNS, PARTITION_FIELDS, conform
-from tripmart.sources.lake import Lake, placed
+from tripmart.sources import storage
+from tripmart.sources.lake import Lake, days_of, placed
 from tripmart.sources.scratch import materialize
 
 DEFAULT_BUCKET = "main"
@@ -49,20 +50,23 @@ def replay_runs(runs: DataFrame, trips: DataFrame, root: str) -> DataFrame:
     Returns one row per run: status ('rejected', 'empty' or 'loaded'), date, rows_taken, and the rows_in_lake
     that its bucket holds for that date in the end.
     """
-    rows = placed(conform(trips))
-    available = rows.groupBy("date").count()
+    spark, checked = trips.sparkSession, materialize(check_runs(runs))
+    rows = placed(trips_on_days(conform(trips), [day for day in days_of(checked) if day]))
+    minutes = materialize(minute_counts(rows))
     rows_taken = F.least(F.zeroifnull("row_cap"), F.zeroifnull("count"))
-    outcomes = materialize(check_runs(runs).join(available, "date", "left").withColumn("rows_taken", rows_taken))
+    outcomes = checked.join(day_counts(minutes), "date", "left").withColumn("rows_taken", rows_taken)
 
+    requested = Lake(spark, root, tuple(_BUCKET_DAY)).partitions_of(checked.dropna())
+    for bucket in {folder.split("/")[0] for folder in requested}:
+        Lake(spark, storage.join(root, bucket)).prepare_for_writing()
+    lakes = Lake(spark, root, ("bucket", *PARTITION_COLUMNS))
     loading = outcomes.where(F.col("rows_taken") > 0)
-    lakes = Lake(trips.sparkSession, root, ("bucket", *PARTITION_COLUMNS))
-    first, last = loading.agg(F.min("date"), F.max("date")).first()
-    if first is not None:
+    if not loading.isEmpty():
         decisive = loading.groupBy(_BUCKET_DAY).agg(F.max_by("row_cap", "run_id").alias("row_cap"))
-        lakes.replace_days(take_earliest(trips_between(rows, first, last), decisive))
+        lakes.replace_days(take_earliest(rows, decisive, minutes))
 
     folders = StructType([StructField("bucket", StringType()), *PARTITION_FIELDS])
-    stored = lakes.read(folders).groupBy(_BUCKET_DAY).agg(F.count("*").alias("stored"))
+    stored = lakes.read_partitions(requested, folders).groupBy(_BUCKET_DAY).agg(F.count("*").alias("stored"))
     status = F.when(F.isnull("bucket"), "rejected").when(F.col("rows_taken") == 0, "empty").otherwise("loaded")
     return outcomes.join(stored, _BUCKET_DAY, "left").select(
         "run_id", status.alias("status"), "date", "rows_taken", F.zeroifnull("stored").alias("rows_in_lake")

@@ -123,3 +123,9 @@ def project(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(
         [F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
     )
+
+
+def declared_first(rows: DataFrame) -> DataFrame:
+    """All declared trip columns, with nulls for those that `rows` lacks, and then its other columns."""
+    declared = StructType(DECLARED_FIELDS)
+    return project(rows, StructType([*declared, *(field for field in rows.schema if field.name not in declared.names)]))

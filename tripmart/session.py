@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -52,6 +52,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block, list folders with one task per slot. Spark's one task per folder takes longer than many a report."""
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))})
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a measured table may have to be broadcast; negative if the session allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT).strip().lower()

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.schema import PARTITION_COLUMNS
-from tripmart.session import session_defaults, session_settings, task_slots
+from tripmart.session import session_settings
 from tripmart.sources import storage
-from tripmart.sources.lake import DATA_FILE_GLOB
+from tripmart.sources.lake import DATA_FILE_GLOB, Lake
 from tripmart.sources.scratch import scratch_name
 
+PARTITIONS_PER_STATEMENT = 1000
+
 _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class NotExternalError(ValueError):
@@ -65,46 +68,61 @@ def planned_action(spark: SparkSession, name: TableName) -> str:
     return "update"
 
 
+def partition_source(spark: SparkSession, root: str, has_stray_files: bool) -> str:
+    """From where a table over the lake learns its partitions: the 'catalog', the 'folders' or the 'stream log'.
+
+    The catalog is best, since a query then lists only the folders that it needs. But Spark applies no file filter
+    to such a table, so a lake with stray files gets one that lists all folders and reads only `*.parquet`.
+    """
+    if Lake(spark, root).is_streamed():
+        return "stream log"
+    return "catalog" if spark.conf.get(_TRACK_PARTITIONS) == "true" and not has_stray_files else "folders"
+
+
 def define_table(
-    spark: SparkSession, name: TableName, root: str, schema: StructType, has_stray_files: bool = False
-) -> str:
-    """Create the table or bring it up to date, and return which of the two it was.
+    spark: SparkSession, name: TableName, root: str, schema: StructType, partitions: Collection[str] | None
+) -> None:
+    """Create the table or bring it up to date.
 
-    Normally the catalog keeps the list of partitions, so that a query lists only the folders it needs. Spark
-    applies no file filter to such a table, so a lake with stray files gets a table that finds its partitions
-    from the folders and reads only `*.parquet`.
+    The catalog keeps the list of `partitions`, unless that is None. An update adds and drops only the difference.
     """
-    action = planned_action(spark, name)
-    tracked = spark.conf.get(_TRACK_PARTITIONS) == "true" and not has_stray_files
     location = storage.qualified(spark, root)
-    wanted = _Definition("parquet", location, _column_types(schema), PARTITION_COLUMNS, tracked)
-    if action == "create":
-        _create(spark, name, schema, wanted)
-    elif _definition(spark, name) == wanted and storage.exists(spark, location):
-        _sync_partitions(spark, name, wanted)
+    wanted = _Definition("parquet", location, _column_types(schema), PARTITION_COLUMNS, partitions is not None)
+    if planned_action(spark, name) == "create":
+        _create(spark, name, schema, wanted, partitions)
+    elif _definition(spark, name) == wanted:
+        _sync_partitions(spark, name, partitions)
     else:
         # ALTER TABLE would leave old partitions pointing at the old lake. The successor is built first,
         # so that a definition which the catalog rejects doesn't cost the table that is there.
         successor = replace(name, table=scratch_name("successor"))
-        _create(spark, successor, schema, wanted)
+        _create(spark, successor, schema, wanted, partitions)
         spark.sql(f"DROP TABLE {name}")
         spark.sql(f"ALTER TABLE {successor} RENAME TO `{name.database}`.`{name.table}`")
     spark.catalog.refreshTable(str(name))
-    return action
 
 
 def read_registered(spark: SparkSession, table: str) -> DataFrame:
-    """The rows that a registered table shows.
-
-    Spark would list its files with one task per partition, which takes longer than many a report. Unless the
-    session already has a limit on those tasks, it is given one for good, since the listing comes with each action.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(task_slots(spark)))
+    """The rows that a registered table shows."""
     return spark.table(str(TableName.resolve(spark, table)))
 
 
-def _describe(spark: SparkSession, name: TableName) -> dict:
+def read_days_directly(spark: SparkSession, table: str, days: Collection[dt.date]) -> DataFrame | None:
+    """Some days of a table that would list its whole lake to find them, from their folders. None for other tables."""
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        return None
+    found = _definition(spark, table)
+    if found.tracks_partitions or (found.provider, found.partition_columns) != ("parquet", PARTITION_COLUMNS):
+        return None
+    return Lake(spark, found.location).read(registered_schema(spark, table), days)
+
+
+def registered_schema(spark: SparkSession, name: TableName | str) -> StructType:
+    """A table's columns according to the catalog. No folder is listed for them."""
+    return StructType.fromDDL(", ".join(f"`{column}` {kind}" for column, kind in _definition(spark, name).columns))
+
+
+def _describe(spark: SparkSession, name: TableName | str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 
 
@@ -112,7 +130,7 @@ def _column_types(schema: StructType) -> tuple[tuple[str, str], ...]:
     return tuple((field.name, field.dataType.simpleString()) for field in schema)
 
 
-def _definition(spark: SparkSession, name: TableName) -> _Definition:
+def _definition(spark: SparkSession, name: TableName | str) -> _Definition:
     found = _describe(spark, name)
     listed = spark.sql(f"DESCRIBE TABLE {name}").take(len(found["columns"]))
     return _Definition(
@@ -124,18 +142,42 @@ def _definition(spark: SparkSession, name: TableName) -> _Definition:
     )
 
 
-def _create(spark: SparkSession, name: TableName, schema: StructType, wanted: _Definition) -> None:
-    location = wanted.location.replace("\\", "\\\\").replace("'", "\\'")
+def _create(
+    spark: SparkSession, name: TableName, schema: StructType, wanted: _Definition, partitions: Collection[str] | None
+) -> None:
+    """Create the table with its partitions, or leave none behind."""
+    # Spark discards the declared columns of a table created over a stream's log, but not of one that is moved there.
+    is_streamed = Lake(spark, wanted.location).is_streamed()
+    first_location = storage.join(wanted.location, scratch_name("_nowhere")) if is_streamed else wanted.location
     with session_settings(spark, {_TRACK_PARTITIONS: str(wanted.tracks_partitions).lower()}):
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (pathGlobFilter '{DATA_FILE_GLOB}') "
-            f"PARTITIONED BY ({', '.join(wanted.partition_columns)}) LOCATION '{location}'"
+            f"PARTITIONED BY ({', '.join(wanted.partition_columns)}) LOCATION {_quoted(first_location)}"
         )
-    _sync_partitions(spark, name, wanted)
+    try:
+        if is_streamed:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(wanted.location)}")
+        _sync_partitions(spark, name, partitions)
+    except BaseException:
+        spark.sql(f"DROP TABLE {name}")
+        raise
+
+
+def _sync_partitions(spark: SparkSession, name: TableName, partitions: Collection[str] | None) -> None:
+    if partitions is None:
+        return
+    known = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for change, separator, folders in (("DROP", ", ", known - {*partitions}), ("ADD", " ", {*partitions} - known)):
+        clauses = [_partition_clause(folder) for folder in sorted(folders)]
+        for first in range(0, len(clauses), PARTITIONS_PER_STATEMENT):
+            some = separator.join(clauses[first : first + PARTITIONS_PER_STATEMENT])
+            spark.sql(f"ALTER TABLE {name} {change} {some}")
+
+
+def _partition_clause(folder: str) -> str:
+    values = (part.split("=", 1) for part in folder.split("/"))
+    return f"PARTITION ({', '.join(f'`{column}` = {_quoted(value)}' for column, value in values)})"
 
 
-def _sync_partitions(spark: SparkSession, name: TableName, wanted: _Definition) -> None:
-    if wanted.tracks_partitions and storage.exists(spark, wanted.location):
-        # Validation has just listed every file; the catalog needn't do so again for its statistics.
-        with session_defaults(spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

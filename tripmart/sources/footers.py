@@ -6,25 +6,33 @@ gives every file's own types, rows and null counts without scanning the data.
 
 from __future__ import annotations
 
+import logging
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 from typing import Literal
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.errors import PySparkTypeError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tripmart.functions.object_names import DATA_SUFFIX, is_data_file, is_hidden
+from tripmart.functions.object_names import DATA_SUFFIX, is_hidden
+from tripmart.schema import project
 from tripmart.session import small_table, task_slots
 from tripmart.sources import storage
-from tripmart.sources.listing import list_objects, open_objects, read_object_rows
+from tripmart.sources.listing import list_objects
+from tripmart.sources.scratch import materialize, scratch_folder
+from tripmart.sources.snapshots import publish_snapshot, read_snapshot
+
+logger = logging.getLogger(__name__)
 
 # Executors then need only pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,50 +41,58 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # also finds damage behind an intact footer.
 Decode = Literal["nothing", "uncounted", "everything"]
 
+# Where a lake keeps what was read from its footers. As JSON, it can't be mistaken for data.
+MEMORY_FOLDER = "_footers"
+FILES_PER_LOCAL_BATCH = 10_000
+LOCAL_READERS = 16
+
+_IDENTITY = ["object_name", "size_bytes", "modified_ms"]
 _COLUMN = pa.struct([("name", pa.string()), ("type", pa.string()), ("non_null_count", pa.int64())])
 _FILE = pa.schema(
     [
         ("object_name", pa.string()),
         ("size_bytes", pa.int64()),
+        ("modified_ms", pa.int64()),
         ("num_rows", pa.int64()),
         ("columns", pa.list_(_COLUMN)),
         ("error", pa.string()),
+        ("is_new", pa.bool_()),
     ]
 )
 
 
-def scan_footers(spark: SparkSession, root: str, decode: Decode = "nothing") -> DataFrame:
-    """One row per visible file under `root`: object_name, size_bytes, num_rows, columns and error.
+def scan_footers(spark: SparkSession, root: str, decode: Decode = "nothing", only_new: bool = False) -> DataFrame:
+    """One row per visible file under `root`: object_name, size_bytes, modified_ms, num_rows, columns and error.
 
-    Files not ending in `.parquet` have only a name and a size. Where Arrow can't open the file system itself,
-    Spark fetches each file for it, which is slower and doesn't show empty files.
+    Files not ending in `.parquet` are not opened. With `only_new`, neither is a readable file that has the name,
+    size and time with which `remember_footers` last saw it; `is_new` is false for those.
     """
     schema = from_arrow_schema(_FILE)
     if not storage.exists(spark, root):
         return small_table(spark, [], schema)
+    visible = list_objects(spark, root).where(~is_hidden(F.col("object_name")))
+    files = visible.withColumn("modified_ms", F.unix_millis("uploaded_at"))
+    if only_new:
+        files = files.join(_remembered(spark, root).where(F.isnull("error")), _IDENTITY, "left")
+    files = project(files, schema).withColumn("is_new", F.isnull("is_new"))
     direct = storage.arrow_location(spark, root)
     if direct is None:
-        fetched = open_objects(spark, root).select("object_name", "size_bytes", "content")
-        return fetched.mapInArrow(partial(_describe_fetched, decode), schema)
-    files = list_objects(spark, root).where(~is_hidden(F.col("object_name"))).select("object_name", "size_bytes")
+        return _describe_locally(materialize(files), root, decode)
     # One day may hold most of the files, so they are dealt out anew before any is opened.
     dealt = files.repartition(task_slots(spark), "object_name")
     return dealt.mapInArrow(partial(_describe_listed, *direct, decode), schema)
 
 
-def read_layouts(spark: SparkSession, root: str) -> list[DataFrame]:
-    """The rows under `root`, as one DataFrame for each set of columns and types that its files have.
+def remember_footers(footers: DataFrame, root: str) -> DataFrame:
+    """Store the result of `scan_footers` in the lake, for later sessions too, and return it as stored."""
+    if not storage.exists(footers.sparkSession, root):
+        return footers
+    publish_snapshot(footers, storage.join(root, MEMORY_FOLDER), file_format="json")
+    return _remembered(footers.sparkSession, root)
 
-    Spark can't read files that disagree on a type together. The file names are collected, as for any scan.
-    """
-    layout = F.xxhash64("columns.name", "columns.type")
-    files = scan_footers(spark, root).where(is_data_file(F.col("object_name"), prefix=""))
-    names = defaultdict(list)
-    for key, name in files.select(layout, "object_name").collect():
-        names[key].append(name)
-    if not names:
-        raise FileNotFoundError(f"there are no Parquet files under {root}")
-    return [read_object_rows(spark, root, names[key]) for key in sorted(names)]
+
+def _remembered(spark: SparkSession, root: str) -> DataFrame:
+    return read_snapshot(spark, storage.join(root, MEMORY_FOLDER), from_arrow_schema(_FILE), "json")
 
 
 def _describe_listed(
@@ -84,31 +100,38 @@ def _describe_listed(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = [
-            _describe(name, size, partial(file_system.open_input_file, f"{root}/{name}"), decode)
-            for name, size in zip(*batch.to_pydict().values())
+            _describe(file, partial(file_system.open_input_file, f"{root}/{file['object_name']}"), decode)
+            for file in batch.filter(batch["is_new"]).to_pylist()
         ]
         yield pa.RecordBatch.from_pylist(described, _FILE)
+        yield batch.filter(pc.invert(batch["is_new"])).cast(_FILE)
 
 
-def _describe_fetched(decode: Decode, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        described = [
-            _describe(name.as_py(), size.as_py(), partial(pa.BufferReader, content.as_buffer()), decode)
-            for name, size, content in zip(*batch.columns)
-        ]
-        yield pa.RecordBatch.from_pylist(described, _FILE)
+def _describe_locally(files: DataFrame, root: str, decode: Decode) -> DataFrame:
+    """Python tasks can't use Hadoop's file systems, so this process reads the new files' footers, batch by batch."""
+    logger.warning("Arrow can't reach %s, so footers are read by this process instead of the executors", root)
+    spark, location = files.sparkSession, scratch_folder(files.sparkSession, "footers")
+
+    def describe(file: Row) -> dict:
+        open_file = partial(storage.RemoteFile, spark, storage.join(root, file.object_name), file.size_bytes)
+        return _describe(file.asDict(), open_file, decode)
+
+    new = files.where("is_new").toLocalIterator()
+    with ThreadPoolExecutor(LOCAL_READERS) as readers:
+        while batch := list(islice(new, FILES_PER_LOCAL_BATCH)):
+            storage.write_parquet(small_table(spark, readers.map(describe, batch), files.schema), location, "append")
+    return files.where(~F.col("is_new")).union(storage.read_parquet(spark, location, files.schema))
 
 
-def _describe(name: str, size: int, open_file: Callable[[], pa.NativeFile], decode: Decode) -> dict:
-    found = {"object_name": name, "size_bytes": size}
-    if not name.endswith(DATA_SUFFIX):
-        return found
+def _describe(file: dict, open_file: Callable[[], pa.NativeFile], decode: Decode) -> dict:
+    if not file["object_name"].endswith(DATA_SUFFIX):
+        return file
     try:
         with open_file() as stream:
             parquet = pq.ParquetFile(stream, page_checksum_verification=True)
-            return {**found, "num_rows": parquet.metadata.num_rows, "columns": _columns(parquet, decode)}
+            return {**file, "num_rows": parquet.metadata.num_rows, "columns": _columns(parquet, decode)}
     except (pa.ArrowException, OSError) as error:
-        return {**found, "error": str(error)}
+        return {**file, "error": str(error)}
 
 
 def _columns(parquet: pq.ParquetFile, decode: Decode) -> list[dict]:

@@ -1,14 +1,19 @@
 """The lake: Parquet files in folders `date=YYYY-MM-DD/hour=HH`, both taken from the trip's UTC start.
 
 Executors write straight to the lake, and old files go only through Spark's own overwrite. Plain Parquet has
-no transactions, so a lake must have one writer at a time.
+no transactions, so a lake must have one writer at a time. Rows that exist nowhere else are rewritten by way of a
+journal inside the lake, and every write first finishes a journal that an interrupted one has left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import logging
+import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,14 +21,21 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.clock import two_digits, utc_day, utc_hour
+from tripmart.functions.clock import parse_day, two_digits, utc_day, utc_hour
 from tripmart.functions.object_names import DATA_SUFFIX
 from tripmart.schema import DECLARED_FIELDS, DECLARED_SCHEMA, PARTITION_COLUMNS, PARTITION_FIELDS
-from tripmart.session import as_struct, small_table
+from tripmart.session import as_struct, few_listing_tasks, small_table
 from tripmart.sources import storage
 from tripmart.sources.scratch import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 DATA_FILE_GLOB = f"*{DATA_SUFFIX}"
+JOURNAL_FOLDER = "_rewrites"
+# Where a stream logs the files of its finished batches. Spark's readers then go by that log.
+STREAM_LOG_FOLDER = "_spark_metadata"
+
+_ROWS, _READY, _PUBLISHED = "rows", "ready", "published"
 
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -51,10 +63,10 @@ def on_days(days: Collection[dt.date | None]) -> Column:
     return F.when(F.isnull("date"), None in days).otherwise(F.col("date").isin([day for day in days if day]))
 
 
-def partition_summary(rows: DataFrame) -> DataFrame:
-    """Rows and distinct trips in each date and hour of a lake."""
+def partition_summary(rows: DataFrame, *more: Column) -> DataFrame:
+    """Rows, distinct trips and any `more` aggregates in each date and hour of a lake."""
     return rows.groupBy(*PARTITION_COLUMNS).agg(
-        F.count("*").alias("row_count"), F.count_distinct("trip_id").alias("trip_count")
+        F.count("*").alias("row_count"), F.count_distinct("trip_id").alias("trip_count"), *more
     )
 
 
@@ -74,7 +86,8 @@ def day_folder(day: dt.date | None) -> str:
 class Lake:
     """A partitioned Parquet table at `root`, on any file system that Spark can reach.
 
-    Rows to be written must already carry the `partition_by` columns (see `placed`). One of them is `date`.
+    Rows to be written must already carry the `partition_by` columns (see `placed`). The methods that take days
+    need `date` among them. A partition is named by its folder, such as "date=2024-01-05/hour=07".
     """
 
     spark: SparkSession
@@ -90,6 +103,18 @@ class Lake:
         """Whether nothing has been published yet. The work folders of a write that never finished don't count."""
         return all(name.startswith(("_", ".")) for name in storage.children(self.spark, self.root))
 
+    def is_streamed(self) -> bool:
+        """Whether a stream fills the lake, and its log decides which files count."""
+        return storage.exists(self.spark, storage.join(self.root, STREAM_LOG_FOLDER))
+
+    def days(self) -> list[dt.date]:
+        """The real dates that have a folder, in order."""
+        days = []
+        for name in storage.children(self.spark, self.root):
+            with suppress(ValueError):
+                days.append(parse_day(name.partition("date=")[2]))
+        return days
+
     def read(
         self,
         schema: StructType | str = DECLARED_SCHEMA,
@@ -101,10 +126,7 @@ class Lake:
         Only files ending in `.parquet` count. Folders of other days than `days` are not even listed, and
         those of other hours than `hours` are not opened. A lake that was never written reads as empty.
         """
-        folders = self._folders(days)
-        if not folders:
-            return small_table(self.spark, [], schema)
-        rows = _with_padded_hour(self._reader().schema(schema).parquet(*folders)).select(as_struct(schema).names)
+        rows = self._read(None if days is None else map(day_folder, days), schema)
         return rows if hours is None else rows.where(F.col("hour").isin([f"{hour:02d}" for hour in hours]))
 
     def read_inferred(self, days: Iterable[dt.date | None] | None = None) -> DataFrame:
@@ -113,17 +135,23 @@ class Lake:
         The footers are merged by a Spark job. Files that disagree on a type fail it; `validate_lake` says
         on which. With no files there is nothing to detect, and the result has the declared columns.
         """
-        try:
-            rows = self._reader().option("mergeSchema", "true").parquet(*self._folders(days))
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            partition_fields = [field for field in PARTITION_FIELDS if field.name in self.partition_by]
-            return small_table(self.spark, [], StructType(DECLARED_FIELDS + partition_fields))
-        declared = [field.name for field in DECLARED_FIELDS if field.name in rows.columns]
-        others = sorted(set(rows.columns) - {*declared, *self.partition_by})
-        rows = _with_padded_hour(rows).withColumn("date", F.col("date").cast("date"))
-        return rows.select(*declared, *others, *self.partition_by)
+        return self._read(None if days is None else map(day_folder, days), None)
+
+    def read_partitions(self, partitions: Collection[str], schema: StructType | str | None = None) -> DataFrame:
+        """Read the named partitions, with `schema` or else the inferred one. Other days are not even listed."""
+        depth = len(self._day_columns)
+        rows = self._read({"/".join(partition.split("/")[:depth]) for partition in partitions}, schema)
+        are_whole_days = all(partition.count("/") < depth for partition in partitions)
+        return rows if are_whole_days else rows.where(self.lies_in(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` belong to, in order. The calendar or the table's layout bounds their number."""
+        distinct = rows.select(*self.partition_by).distinct()
+        return sorted(name for (name,) in distinct.select(_folder_path(self.partition_by)).collect())
+
+    def lies_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of `partitions`. As a filter on a read, it skips the others' files."""
+        return _folder_path(self.partition_by).isin(list(partitions))
 
     def create(self, rows: DataFrame) -> None:
         """Write a new lake. Fails if something already lies at the root."""
@@ -133,11 +161,13 @@ class Lake:
 
     def append(self, rows: DataFrame) -> None:
         """Add files beside those already there. Nothing is removed, so a repeated batch is stored twice."""
+        self.prepare_for_writing()
         _write(rows, self.root, self.partition_by, "append")
 
     def replace_day(self, rows: DataFrame, day: dt.date) -> None:
         """Make `rows`, which all belong to `day`, its whole content. No other day is touched."""
-        if self._folders([day]):
+        self.prepare_for_writing()
+        if self._existing([day_folder(day)]):
             self.replace_days(rows, [day])
         else:
             self._replace_folder(rows, day_folder(day))
@@ -149,25 +179,62 @@ class Lake:
         The few days that lose an hour are therefore staged and then overwritten as whole folders. Either way no
         old file goes before all of `rows` have been computed, so a source that fails costs the lake nothing.
         """
+        self.prepare_for_writing()
         if self.is_empty():
             self.append(rows)
             return
         new_hours = self._hours_by_day(rows) if days or self._hour_columns else {}
         shrinking = self._days_with_leftovers(new_hours, days)
         if not shrinking:
-            self._replace_partitions(rows)
+            self._overwrite(rows)
             return
         day_path = _folder_path(self._day_columns)
         with scratch_scope(self.spark):
             staged = materialize(rows.withColumn("_day", day_path).where(F.col("_day").isin(shrinking)), ("_day",))
             if new_hours.keys() - shrinking:
-                self._replace_partitions(rows.where(~day_path.isin(shrinking)))
+                self._overwrite(rows.where(~day_path.isin(shrinking)))
             for folder in shrinking:
                 self._replace_folder(staged.where(F.col("_day") == folder).drop("_day"), folder)
 
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make `rows` the whole content of `partitions`, some of which may end up empty. No other is touched.
+
+        `rows` must come from outside the lake, so that a job which stops halfway can simply be run again.
+        """
+        self.prepare_for_writing()
+        self._replace(rows, partitions)
+
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Like `replace_partitions`, for `rows` that were read from the lake after `prepare_for_writing`.
+
+        They are stored in the journal first and published from there, so a stop at any point loses none.
+        """
+        with storage.own_folder(self.spark, storage.join(self.root, JOURNAL_FOLDER)) as journal:
+            storage.write_parquet(rows, storage.join(journal, _ROWS))
+            storage.write_text(self.spark, storage.join(journal, _READY), json.dumps(sorted(partitions)))
+            self._publish(journal)
+
+    def clear_days(self, days: Iterable[dt.date]) -> None:
+        """Leave the given days without rows."""
+        self.prepare_for_writing()
+        for folder in self._existing(map(day_folder, days)):
+            self._clear(folder)
+
+    def prepare_for_writing(self) -> None:
+        """Finish a rewrite that stopped halfway. Finishing it after a later write would undo that write."""
+        if self.is_streamed():
+            raise ValueError(f"the lake at {self.root} belongs to a stream, whose readers would miss other writes")
+        journals = storage.join(self.root, JOURNAL_FOLDER)
+        for name in storage.children(self.spark, journals):
+            journal = storage.join(journals, name)
+            if storage.exists(self.spark, storage.join(journal, _READY)):
+                logger.warning("Finishing the interrupted rewrite in %s, which may be deleted afterwards", journal)
+                self._publish(journal)
+
     @property
     def _day_columns(self) -> tuple[str, ...]:
-        return self.partition_by[: self.partition_by.index("date") + 1]
+        columns = self.partition_by
+        return columns[: columns.index("date") + 1] if "date" in columns else columns
 
     @property
     def _hour_columns(self) -> tuple[str, ...]:
@@ -177,13 +244,68 @@ class Lake:
         reader = self.spark.read.option("pathGlobFilter", DATA_FILE_GLOB)
         return reader.option("basePath", self.root) if storage.exists(self.spark, self.root) else reader
 
-    def _folders(self, days: Iterable[dt.date | None] | None) -> list[str]:
-        if days is None:
-            return [self.root] if storage.exists(self.spark, self.root) else []
-        stored = {day_folder(day) for day in days}.intersection(storage.children(self.spark, self.root))
-        return [storage.join(self.root, name) for name in sorted(stored)]
+    def _read(self, folders: Iterable[str] | None, schema: StructType | str | None) -> DataFrame:
+        if folders is None:
+            paths = [self.root] if storage.exists(self.spark, self.root) else []
+        elif self.is_streamed():
+            # A day's folder may also hold the files of a batch that never finished.
+            return self._read(None, schema).where(_folder_path(self._day_columns).isin(list(folders)))
+        else:
+            paths = [storage.join(self.root, folder) for folder in self._existing(folders)]
+        if schema is not None and not paths:
+            return small_table(self.spark, [], schema)
+        with few_listing_tasks(self.spark):
+            if schema is None:
+                return self._infer(paths)
+            return _with_padded_hour(self._reader().schema(schema).parquet(*paths)).select(as_struct(schema).names)
 
-    def _replace_partitions(self, rows: DataFrame) -> None:
+    def _infer(self, paths: list[str]) -> DataFrame:
+        try:
+            rows = self._reader().option("mergeSchema", "true").parquet(*paths)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            partition_fields = [field for field in PARTITION_FIELDS if field.name in self.partition_by]
+            return small_table(self.spark, [], StructType(DECLARED_FIELDS + partition_fields))
+        declared = [field.name for field in DECLARED_FIELDS if field.name in rows.columns]
+        others = sorted(set(rows.columns) - {*declared, *self.partition_by})
+        keys = [F.col(name).cast("date") if name == "date" else name for name in self.partition_by]
+        return _with_padded_hour(rows).select(*declared, *others, *keys)
+
+    def _existing(self, folders: Iterable[str]) -> list[str]:
+        """Those of `folders` that are there, found by one listing for each parent."""
+        by_parent = defaultdict(set)
+        for folder in folders:
+            parent, slash, name = folder.rpartition("/")
+            by_parent[parent + slash].add(name)
+        return sorted(
+            parent + name
+            for parent, names in by_parent.items()
+            for name in names.intersection(storage.children(self.spark, storage.join(self.root, parent)))
+        )
+
+    def _publish(self, journal: str) -> None:
+        ready = storage.join(journal, _READY)
+        rows = self.spark.read.parquet(storage.join(journal, _ROWS))
+        self._replace(rows, json.loads(storage.read_text(self.spark, ready)))
+        storage.move(self.spark, ready, storage.join(journal, _PUBLISHED))
+
+    def _replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        filled = self.partitions_of(rows)
+        if filled:
+            self._overwrite(rows)
+        # Readers take a folder hour=7 as part of hour=07.
+        unpadded = (re.sub(r"/hour=0(\d)$", r"/hour=\1", partition) for partition in partitions)
+        for folder in self._existing({*partitions, *unpadded}.difference(filled)):
+            self._clear(folder)
+
+    def _clear(self, folder: str) -> None:
+        """Overwrite a partition with no rows. Being partitioned itself, that write makes no file."""
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        nothing = self.spark.range(0).withColumn("part", F.col("id"))
+        storage.write_parquet(nothing, storage.join(self.root, folder), "overwrite", ("part",), **options)
+
+    def _overwrite(self, rows: DataFrame) -> None:
         _write(rows, self.root, self.partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
     def _replace_folder(self, rows: DataFrame, folder: str) -> None:

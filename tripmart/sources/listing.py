@@ -6,12 +6,14 @@ A listing has one row per object: object_id, object_name, size_bytes and uploade
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +23,30 @@ from tripmart.functions.object_names import LAKE_PREFIX, is_data_file, partition
 from tripmart.schema import LISTING_SCHEMA
 from tripmart.session import small_table
 from tripmart.sources import storage
-from tripmart.sources.lake import DATA_FILE_GLOB
+from tripmart.sources.lake import Lake
 
 # Executors then need only pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
+NAMES_PER_LOG_LINE = 100
+
 _FOUND = pa.schema({"object_name": pa.string(), "size_bytes": pa.int64(), "uploaded_at": pa.timestamp("us", "UTC")})
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """List the files at any depth under `root`, named relative to it. Tasks walk the folders, a day each.
 
-    Where Arrow can't reach the file system, Spark's own listing stands in, which omits empty and hidden files.
+    Where Arrow can't reach the file system, Spark's own listing stands in, which omits only hidden files. It also
+    serves a streamed lake, of which it shows the files that the stream has logged.
     """
     entries = storage.children(spark, root)
     if not entries:
         return small_table(spark, [], LISTING_SCHEMA)
     direct = storage.arrow_location(spark, root)
-    if direct is None:
-        return open_objects(spark, root).drop("content")
+    if direct is None or Lake(spark, root).is_streamed():
+        return _listed_by_spark(spark, root)
     folders = small_table(spark, ({"name": name} for name in entries), "name string")
     found = folders.mapInArrow(partial(_walk, *direct), from_arrow_schema(_FOUND))
     return found.select(F.xxhash64("object_name").alias("object_id"), "*")
@@ -47,37 +54,47 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def _walk(file_system: FileSystem, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for entry in file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
-            below = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, recursive=True))
-            files = [(info.path[len(root) + 1 :], info.size, info.mtime) for info in below if info.is_file]
+        entries = file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()])
+        folders = []
+        while True:
+            files = [(info.path[len(root) + 1 :], info.size, info.mtime) for info in entries if info.is_file]
             if files:
                 yield pa.record_batch(list(zip(*files)), schema=_FOUND)
+            folders += [info.path for info in entries if info.type == FileType.Directory]
+            if not folders:
+                break
+            entries = file_system.get_file_info(FileSelector(folders.pop(), allow_not_found=True))
 
 
-def open_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of `root` with each object's `content`, which is fetched only if it is selected."""
+def _listed_by_spark(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    name = _name_below(spark, root)
-    return files.select(
-        F.xxhash64(name).alias("object_id"),
-        name.alias("object_name"),
-        F.col("length").alias("size_bytes"),
+    filled = files.select(name_below(spark, root).alias("object_name"), "length", "modificationTime")
+    # A scan skips empty files, but Spark's index of the folder has them. Their names never leave the JVM.
+    texts = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    index = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
+    indexed = DataFrame(spark._jsparkSession.createDataset(index, texts).toDF(), spark)
+    names = indexed.select(name_below(spark, root, "value").alias("object_name"))
+    return names.join(filled, "object_name", "left").select(
+        F.xxhash64("object_name").alias("object_id"),
+        "object_name",
+        F.zeroifnull("length").alias("size_bytes"),
         F.col("modificationTime").alias("uploaded_at"),
-        "content",
     )
 
 
-def read_object_rows(spark: SparkSession, root: str, names: Iterable[str] = ("",)) -> DataFrame:
-    """The rows of all Parquet files under `root`, or of the named ones, with the `object_id` of their file."""
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILE_GLOB, "mergeSchema": "true"}
-    rows = spark.read.options(**options).parquet(*(storage.join(root, name) for name in names))
-    return rows.select(F.xxhash64(_name_below(spark, root)).alias("object_id"), "*")
+def name_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
+    """The object name, relative to `root`, of the file whose address is in the column `uri`."""
+    # In a URI, a plus sign is itself, while url_decode would read it as a space.
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, r"\A(\w+):///", "$1:/")
+    return F.substr(path, F.lit(len(storage.qualified(spark, root).rstrip("/")) + 2))
 
 
-def _name_below(spark: SparkSession, root: str) -> Column:
-    # File paths are URIs, in which a plus sign is itself, while url_decode would read it as a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(storage.qualified(spark, root).rstrip("/")) + 2))
+def log_names(objects: DataFrame, message: str) -> None:
+    """Warn of every `object_name`, fetching one task's share of them at a time."""
+    names = (name for (name,) in objects.select("object_name").hint("rebalance").toLocalIterator())
+    while some := list(islice(names, NAMES_PER_LOG_LINE)):
+        logger.warning("%s: %s", message, ", ".join(sorted(some)))
 
 
 def file_inventory(objects: DataFrame, prefix: str = LAKE_PREFIX) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 import secrets
 import uuid
@@ -10,6 +11,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -68,6 +70,47 @@ def arrow_location(spark: SparkSession, folder: str) -> tuple[FileSystem, str] |
     return file_system, path
 
 
+class RemoteFile(io.RawIOBase):
+    """Ranged reads through Hadoop, for a file that Arrow can't open. It works in the session's own process only."""
+
+    def __init__(self, spark: SparkSession, location: str, size: int) -> None:
+        self._stream, self._size, self._position = None, size, 0
+        with _as_os_error():
+            file_system, path = _open(spark, location)
+            self._stream = file_system.open(path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        return self._position
+
+    def readinto(self, buffer: bytearray) -> int:
+        with _as_os_error():
+            self._stream.seek(self._position)
+            content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+    def close(self) -> None:
+        if self._stream is not None and not self.closed:
+            self._stream.close()
+        super().close()
+
+
+@contextmanager
+def _as_os_error() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.toString()) from error
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Store a new short note or marker. It appears whole or not at all."""
     folder, name = location.rsplit("/", 1)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.schema import DRIFTED_SCHEMA, LISTING_SCHEMA, RUN_SCHEMA, STORED_SCHEMA, TRIP_SCHEMA, UPDATE_SCHEMA
 from tripmart.sources import storage
+from tripmart.sources.catalog import read_days_directly
 from tripmart.sources.lake import Lake
 
 # The tables of a data folder, each stored there as NAME.parquet.
@@ -45,18 +49,21 @@ def read_source(
     source: str,
     source_format: str | None = None,
     schema: StructType = TRIP_SCHEMA,
+    days: Collection[dt.date] | None = None,
     **options: str,
 ) -> DataFrame:
     """Read a catalog 'table', a 'lake', or a source in any format that Spark knows.
 
     Without a format, a `source` containing a slash is Parquet and any other is a table name. CSV and JSON
-    are read with `schema`; tables and self-describing files bring their own.
+    are read with `schema`; tables and self-describing files bring their own. If only some `days` are needed, the
+    other folders of a lake are not even listed. Rows of other days may still come, so the caller filters too.
     """
     source_format = source_format or ("parquet" if "/" in source else "table")
     if source_format == "table":
-        return spark.read.options(**options).table(source)
+        direct = None if days is None else read_days_directly(spark, source, days)
+        return spark.read.options(**options).table(source) if direct is None else direct
     if source_format == "lake":
-        return Lake(spark, source).read(STORED_SCHEMA)
+        return Lake(spark, source).read(STORED_SCHEMA, days)
     reader = spark.read.format(source_format)
     if source_format in _TEXT_FORMAT_OPTIONS:
         reader = reader.schema(schema).options(**_TEXT_FORMAT_OPTIONS[source_format])

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tripmart.functions.object_names import is_data_file, partition_of
+from tripmart.functions.object_names import folder_of, is_data_file, partition_of
 from tripmart.schema import DECLARED_SCHEMA, PARTITION_COLUMNS
+from tripmart.sources import storage
 from tripmart.sources.footers import Decode, scan_footers
+from tripmart.sources.listing import log_names
+from tripmart.sources.scratch import materialize
 
+# Keeps an error message readable. The log and `bad_files_output` name every bad file.
 FILES_NAMED_IN_REPORT = 100
 _BLOCKING_FILES = ("unreadable", "misplaced")
 
@@ -28,7 +34,11 @@ class ColumnCheck:
 
 @dataclass(frozen=True)
 class LakeCheck:
-    """What validation found. The three totals cover the readable Parquet files that lie in a partition."""
+    """What validation found.
+
+    The totals cover the readable Parquet files that lie in a partition. The `checked` figures cover those of them
+    that were opened this time.
+    """
 
     root: str
     num_files: int
@@ -38,6 +48,10 @@ class LakeCheck:
     stray_file_count: int
     bad_file_count: int
     bad_files: tuple[str, ...]
+    files_checked: int
+    rows_checked: int
+    partitions_checked: int
+    partitions: frozenset[str] = field(repr=False)
 
     @property
     def problems(self) -> list[str]:
@@ -64,33 +78,39 @@ class InvalidLakeError(ValueError):
 def inspect_files(spark: SparkSession, root: str, decode: Decode = "nothing") -> DataFrame:
     """Every file of a lake with its footer, its `date` and `hour`, and a `verdict`.
 
-    That is 'stray' for a file that isn't Parquet by name, 'unreadable', 'misplaced' for one outside any date
-    and hour folder, or 'data'.
+    That is 'stray' for a file that isn't Parquet by name, 'unreadable', 'misplaced' for one that doesn't lie right
+    in a folder date=YYYY-MM-DD/hour=HH, or 'data'. An unpadded hour is misplaced: a table would show it as written.
     """
-    name = F.col("object_name")
-    verdict = (
-        F.when(~is_data_file(name, prefix=""), "stray")
-        .when(F.isnotnull("error"), "unreadable")
-        .when(F.isnull("date"), "misplaced")
-        .otherwise("data")
-    )
-    files = scan_footers(spark, root, decode).withColumns(partition_of(name, prefix=""))
-    return files.withColumn("verdict", verdict)
+    return _with_verdicts(scan_footers(spark, root, decode))
 
 
 def validate_lake(
-    spark: SparkSession, root: str, schema: StructType = DECLARED_SCHEMA, decode: Decode = "uncounted"
+    spark: SparkSession,
+    root: str,
+    schema: StructType = DECLARED_SCHEMA,
+    decode: Decode = "uncounted",
+    bad_files_output: str | None = None,
 ) -> LakeCheck:
-    """Compare the columns and types that the files really have with `schema`.
+    """Open every file, and compare the columns and types that it really has with `schema`.
+
+    Decoding "nothing" gives the same verdicts, but the non-null counts then cover only the files that record them.
+    """
+    return check_footers(scan_footers(spark, root, decode), root, schema, bad_files_output)
+
 
-    The report names the first bad files and counts them all; `inspect_files` has the full list. Decoding
-    "nothing" gives the same verdicts, but the non-null counts then cover only the files that record them.
+def check_footers(footers: DataFrame, root: str, schema: StructType, bad_files_output: str | None = None) -> LakeCheck:
+    """Judge a lake by the result of `scan_footers`.
+
+    Every file that is unreadable, misplaced or has a wrong type is logged, and stored at `bad_files_output` if given.
     """
-    files = inspect_files(spark, root, decode)
-    # Files with the same columns are summed up together, which leaves one row per layout and column.
+    files = _with_verdicts(footers)
+    is_first = F.zeroifnull("place") == 0
+    partition = F.when(is_first & (F.col("verdict") == "data"), folder_of(F.col("object_name")))
+    # Files with the same columns are summed up together, which leaves a row for each column and each partition.
     layouts = (
-        files.select("verdict", "size_bytes", "num_rows", F.posexplode_outer("columns").alias("place", "column"))
-        .groupBy("verdict", (F.zeroifnull("place") == 0).alias("is_first"), "column.name", "column.type")
+        files.select("*", F.posexplode_outer("columns").alias("place", "column"))
+        .withColumns({"is_first": is_first, "folder": partition})
+        .groupBy("verdict", "is_new", "is_first", "folder", "column.name", "column.type")
         .agg(
             F.count("*").alias("files"),
             F.sum("num_rows").alias("rows"),
@@ -99,26 +119,46 @@ def validate_lake(
         )
         .collect()
     )
+    new = [row for row in layouts if row.is_new]
 
-    def total(measure: str, *verdicts: str) -> int:
-        return sum(row[measure] for row in layouts if row.is_first and row.verdict in verdicts)
+    def total(measure: str, *verdicts: str, among: list[Row] = layouts) -> int:
+        return sum(row[measure] for row in among if row.is_first and row.verdict in verdicts)
 
     stored = [row for row in layouts if row.verdict == "data" and row.name is not None]
-    bad_file_count = total("files", *_BLOCKING_FILES)
+    columns = _check_columns(stored, schema, total("rows", "data")) if stored else ()
+    mistyped = [schema[column.column_name] for column in columns if column.status == "type_mismatch"]
+    bad_file_count, bad_files = 0, ()
+    if mistyped or total("files", *_BLOCKING_FILES) or bad_files_output:
+        bad_file_count, bad_files = _report_bad_files(files, mistyped, bad_files_output)
     return LakeCheck(
         root=root,
         num_files=total("files", "data"),
         num_rows=total("rows", "data"),
         num_bytes=total("bytes", "data"),
-        columns=_check_columns(stored, schema, total("rows", "data")) if stored else (),
+        columns=columns,
         stray_file_count=total("files", "stray"),
         bad_file_count=bad_file_count,
-        bad_files=_name_bad_files(files) if bad_file_count else (),
+        bad_files=bad_files,
+        files_checked=total("files", "data", among=new),
+        rows_checked=total("rows", "data", among=new),
+        partitions_checked=len({row.folder for row in new if row.folder}),
+        partitions=frozenset(row.folder for row in layouts if row.folder),
+    )
+
+
+def _with_verdicts(footers: DataFrame) -> DataFrame:
+    name = F.col("object_name")
+    verdict = (
+        F.when(~is_data_file(name, prefix=""), "stray")
+        .when(F.isnotnull("error"), "unreadable")
+        .when(folder_of(name).endswith(F.concat(F.lit("/hour="), "hour")), "data")
+        .otherwise("misplaced")
     )
+    return footers.withColumns(partition_of(name, prefix="")).withColumn("verdict", verdict)
 
 
 def _check_columns(stored: list[Row], schema: StructType, num_rows: int) -> tuple[ColumnCheck, ...]:
-    declared = {field.name: field.dataType.simpleString() for field in schema}
+    declared = {column.name: column.dataType.simpleString() for column in schema}
 
     def check(name: str) -> ColumnCheck:
         if name in PARTITION_COLUMNS:
@@ -136,7 +176,19 @@ def _check_columns(stored: list[Row], schema: StructType, num_rows: int) -> tupl
     return tuple(map(check, [*declared, *sorted({row.name for row in stored} - declared.keys())]))
 
 
-def _name_bad_files(files: DataFrame) -> tuple[str, ...]:
-    bad = files.where(F.col("verdict").isin(*_BLOCKING_FILES)).orderBy("object_name")
-    lines = bad.select(F.concat_ws(": ", F.concat("object_name", F.lit(" is "), "verdict"), "error"))
-    return tuple(line for (line,) in lines.take(FILES_NAMED_IN_REPORT))
+def _report_bad_files(files: DataFrame, mistyped: list[StructField], output: str | None) -> tuple[int, tuple[str, ...]]:
+    """Log and store all bad files. Returns their number and a line on each of the first."""
+
+    def complaint(column: Column) -> Column:
+        wrong = [(column["name"] == f.name) & (column["type"] != f.dataType.simpleString()) for f in mistyped]
+        return F.when(reduce(or_, wrong, F.lit(False)), F.concat_ws(" is ", column["name"], column["type"]))
+
+    wrong_types = F.nullif(F.array_join(F.transform("columns", complaint), ", "), F.lit(""))
+    verdict = F.when((F.col("verdict") == "data") & F.isnotnull(wrong_types), "mistyped").otherwise(F.col("verdict"))
+    judged = files.select("object_name", verdict.alias("verdict"), F.coalesce("error", wrong_types).alias("error"))
+    bad = materialize(judged.where(~F.col("verdict").isin("data", "stray")))
+    log_names(bad, "Bad files")
+    if output:
+        storage.write_parquet(bad, output)
+    line = F.concat_ws(": ", F.concat("object_name", F.lit(" is "), "verdict"), "error")
+    return bad.count(), tuple(text for (text,) in bad.orderBy("object_name").select(line).take(FILES_NAMED_IN_REPORT))

@@ -4,9 +4,10 @@ A watermark would close the hours but silently drop the late rows. So each batch
 
     closed/batch=N   the hours that this batch closed, published once and never changed
     late/batch=N     the batch's rows for hours that were already closed
-    open/batch=N     the counts of the hours still open, and the instant before which all are closed
+    open/slot=N      the counts of the hours still open, and the instant before which all are closed
 
-A batch reads only its predecessor's state and overwrites only its own folders, so repeating it is harmless.
+A batch reads only its predecessor's state and overwrites only its own folders, so repeating it is harmless. The
+batches take turns at two slots for their state, and make no folder for output that they don't have.
 """
 
 from __future__ import annotations
@@ -50,15 +51,15 @@ def start_hourly_starts(
 
 def close_open_hours(spark: SparkSession, root: str) -> None:
     """Publish the hours still open once the stream is drained and stopped. If it resumes, they stay closed."""
-    folders = storage.children(spark, storage.join(root, "open"))
-    if not folders:
+    slots = [storage.join(root, "open", name) for name in storage.children(spark, storage.join(root, "open"))]
+    if not slots:
         return
-    last = max(int(name.removeprefix("batch=")) for name in folders)
-    marks = storage.children(spark, _folder(root, "open", last))
-    if _BOUNDARY not in marks:
-        raise RuntimeError(f"batch {last} is unfinished; drain the stream before closing its hours")
-    if _FLUSHING not in marks:
-        storage.write_text(spark, _folder(root, "open", last, _FLUSHING))
+    batches = [_read_note(spark, slot).get("batch") for slot in slots]
+    if None in batches:
+        raise RuntimeError("the last batch is unfinished; drain the stream before closing its hours")
+    last = max(batches)
+    if _FLUSHING not in storage.children(spark, _state_folder(root, last)):
+        storage.write_text(spark, storage.join(_state_folder(root, last), _FLUSHING))
     _state_after(spark, root, last)
 
 
@@ -75,8 +76,8 @@ def read_hourly_starts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _process(root: str, grace_hours: int, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    if storage.exists(spark, _folder(root, "open", batch_id, _BOUNDARY)):
+    spark, folder = batch.sparkSession, _state_folder(root, batch_id)
+    if _read_note(spark, folder).get("batch") == batch_id:
         return
     state = _state_after(spark, root, batch_id - 1)
     is_late = _is_before("start_time", state.closed_before)
@@ -85,14 +86,21 @@ def _process(root: str, grace_hours: int, batch: DataFrame, batch_id: int) -> No
     arrivals = _counts(batch.where(~is_late), "on_time_rows")
     counts = state.open_counts.union(arrivals).groupBy(_KEY).agg(F.sum("on_time_rows").alias("on_time_rows"))
     # The state keeps the closing hours too, so the batch is aggregated once; its readers skip them.
-    _store(counts, _folder(root, "open", batch_id))
-    stored = storage.read_parquet(spark, _folder(root, "open", batch_id), _COUNT_COLUMNS)
+    storage.write_parquet(counts, folder, "overwrite")
+    stored = storage.read_parquet(spark, folder, _COUNT_COLUMNS)
 
     latest_hour = _latest_hour(stored)
     reached = None if latest_hour is None else latest_hour - grace_hours * SECONDS_PER_HOUR
     closed_before = max((second for second in (state.closed_before, reached) if second is not None), default=None)
     _store(stored.where(_is_before("hour_start", closed_before)), _folder(root, "closed", batch_id))
-    storage.write_text(spark, _folder(root, "open", batch_id, _BOUNDARY), json.dumps(closed_before))
+    note = {"batch": batch_id, "closed_before": closed_before}
+    storage.write_text(spark, storage.join(folder, _BOUNDARY), json.dumps(note))
+
+
+def _read_note(spark: SparkSession, folder: str) -> dict:
+    """What the batch that finished this slot has noted; nothing if none has."""
+    note = storage.join(folder, _BOUNDARY)
+    return json.loads(storage.read_text(spark, note)) if storage.exists(spark, note) else {}
 
 
 def _state_after(spark: SparkSession, root: str, batch_id: int) -> _State:
@@ -100,8 +108,8 @@ def _state_after(spark: SparkSession, root: str, batch_id: int) -> _State:
     nothing = small_table(spark, [], _COUNT_COLUMNS)
     if batch_id < 0:
         return _State(nothing, None)
-    folder = _folder(root, "open", batch_id)
-    closed_before = json.loads(storage.read_text(spark, storage.join(folder, _BOUNDARY)))
+    folder = _state_folder(root, batch_id)
+    closed_before = _read_note(spark, folder)["closed_before"]
     stored = storage.read_parquet(spark, folder, _COUNT_COLUMNS)
     open_counts = stored.where(~_is_before("hour_start", closed_before))
     marks = storage.children(spark, folder)
@@ -127,9 +135,14 @@ def _counts(trips: DataFrame, name: str) -> DataFrame:
     return trips.groupBy("start_station_id", hour_start("start_time").alias("hour_start")).agg(F.count("*").alias(name))
 
 
-def _folder(root: str, table: str, batch: int | str, *names: str) -> str:
-    return storage.join(root, table, f"batch={batch}", *names)
+def _folder(root: str, table: str, batch: int | str) -> str:
+    return storage.join(root, table, f"batch={batch}")
+
+
+def _state_folder(root: str, batch_id: int) -> str:
+    return storage.join(root, "open", f"slot={batch_id % 2}")
 
 
 def _store(rows: DataFrame, folder: str) -> None:
-    storage.write_parquet(rows, folder, "overwrite")
+    if not rows.isEmpty():
+        storage.write_parquet(rows, folder, "overwrite")

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tripmart.plans.merging import finish_interrupted, newest_versions, set_aside, upsert
+from tripmart.plans.merging import newest_versions, set_aside, upsert
 from tripmart.schema import PARTITION_COLUMNS, TRIP_SCHEMA, conform, project
-from tripmart.sources.lake import Lake, placed, require_apart, with_partition_columns
+from tripmart.sources import storage
+from tripmart.sources.lake import Lake, placed, require_apart
+from tripmart.sources.scratch import materialize, scratch_scope
 from tripmart.streaming.runtime import drop_repeats, start
 
+ROWS_PER_SHARD = 250_000
+MIN_SHARDS = 16
+
 # A trip with the update that it came from, which is null for a row from the source.
 CURRENT_SCHEMA = StructType([*TRIP_SCHEMA.fields, StructField("update_id", LongType())])
+_SHARDED_SCHEMA = StructType([*CURRENT_SCHEMA.fields, StructField("shard", IntegerType())])
+_SHARD_COUNT = "_shards"
 
 
 def start_lake_load(trips: DataFrame, root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -33,14 +42,20 @@ def start_update_log(updates: DataFrame, root: str, checkpoint: str, interval: s
     return start(updates.sparkSession, writer, checkpoint, interval)
 
 
-def create_current_trips(trips: DataFrame, root: str) -> None:
-    """Store all trips, by day, as the table that `start_update_merge` keeps current."""
-    Lake.by_day(trips.sparkSession, root).create(_as_current(trips))
+def create_current_trips(trips: DataFrame, root: str, shards: int | None = None) -> None:
+    """Store all trips as the table that `start_update_merge` keeps current.
+
+    It is cut into `shards` by a hash of the trip id, so that an update finds its trip without a scan. Their number
+    is fixed for the life of the table, and by default follows its size now.
+    """
+    shards = shards or max(MIN_SHARDS, math.ceil(trips.count() / ROWS_PER_SHARD))
+    _sharded(trips.sparkSession, root).create(_as_current(trips, shards))
+    storage.write_text(trips.sparkSession, storage.join(root, _SHARD_COUNT), str(shards))
 
 
 def read_current_trips(spark: SparkSession, root: str) -> DataFrame:
     """The table that `start_update_merge` keeps current."""
-    return Lake.by_day(spark, root).read(CURRENT_SCHEMA)
+    return _sharded(spark, root).read(CURRENT_SCHEMA)
 
 
 def start_update_merge(
@@ -48,21 +63,35 @@ def start_update_merge(
 ) -> StreamingQuery:
     """Upsert each batch into the stored table. Updates without a trip id are stored at `set_aside_root`.
 
-    A version replaces only older ones, so a late, redelivered or replayed update changes nothing.
+    A version replaces only older ones, so a late, redelivered or replayed update changes nothing. A batch lists and
+    reads only the shards of its own trips, and rewrites only those in which something changes.
     """
     require_apart(updates.sparkSession, root, set_aside_root)
+    if not storage.exists(updates.sparkSession, storage.join(root, _SHARD_COUNT)):
+        raise FileNotFoundError(f"{root} is no finished table of current trips; create one first")
+    shards = int(storage.read_text(updates.sparkSession, storage.join(root, _SHARD_COUNT)))
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        table = Lake.by_day(batch.sparkSession, root)
-        finish_interrupted(table)
+        table = _sharded(batch.sparkSession, root)
+        table.prepare_for_writing()
         set_aside(batch.where(F.isnull("trip_id")), set_aside_root)
-        # A trip that has been updated has exactly one row, so no key is crowded on either side.
-        applied = table.read(CURRENT_SCHEMA).select("trip_id", F.col("update_id").alias("applied_id")).dropna()
-        offered = newest_versions(batch).join(applied, "trip_id", "left")
-        upsert(table, _as_current(offered.where(F.isnull("applied_id") | (F.col("update_id") > F.col("applied_id")))))
+        with scratch_scope(table.spark):
+            offered = materialize(_as_current(newest_versions(batch), shards))
+            stored = table.read_partitions(table.partitions_of(offered), _SHARDED_SCHEMA)
+            # A trip that has been updated has exactly one row, so no key is crowded on either side.
+            applied = stored.select("trip_id", F.col("update_id").alias("applied_id")).dropna()
+            is_newer = F.isnull("applied_id") | (F.col("update_id") > F.col("applied_id"))
+            newer = offered.join(applied, "trip_id", "left").where(is_newer).drop("applied_id")
+            upsert(table, stored, materialize(newer))
 
     return start(updates.sparkSession, updates.writeStream.foreachBatch(merge_batch), checkpoint, interval)
 
 
-def _as_current(rows: DataFrame) -> DataFrame:
-    return with_partition_columns(project(conform(rows), CURRENT_SCHEMA)).drop("hour")
+def _sharded(spark: SparkSession, root: str) -> Lake:
+    return Lake(spark, root, ("shard",))
+
+
+def _as_current(rows: DataFrame, shards: int) -> DataFrame:
+    """Trips without an id can't be updated, and get a shard that no batch ever reads."""
+    shard = F.when(F.isnull("trip_id"), shards).otherwise(F.pmod(F.hash("trip_id"), shards))
+    return project(conform(rows), CURRENT_SCHEMA).withColumn("shard", shard)

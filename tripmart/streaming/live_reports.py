@@ -11,12 +11,12 @@ from tripmart.functions.rows import ascending
 from tripmart.operators.ranking import leaders
 from tripmart.reports.standard import rows_per_route
 from tripmart.schema import ROUTE
-from tripmart.sources import storage
+from tripmart.sources import snapshots, storage
 from tripmart.sources.lake import Lake
 from tripmart.streaming.runtime import drop_repeats, start
-from tripmart.streaming.snapshots import publish_snapshot, read_snapshot
 
 TOP_ROUTES = 5
+BATCHES_PER_FOLD = 16
 
 _DAILY_COLUMNS = "date date, daily_total_count_trip bigint, daily_average_duration_minutes double"
 _RANKING_COLUMNS = "place int, start_station_id bigint, end_station_id string, total_trip_route_count bigint"
@@ -71,7 +71,7 @@ def start_top_routes(
             .agg(F.max("total_trip_route_count").alias("total_trip_route_count"))
         )
         place = F.row_number().over(Window.orderBy(most_used, *ascending(*ROUTE))).alias("place")
-        publish_snapshot(leaders(contenders, most_used, ROUTE, count).select(place, "*"), root, batch_id)
+        snapshots.publish_snapshot(leaders(contenders, most_used, ROUTE, count).select(place, "*"), root, batch_id)
 
     writer = rows_per_route(trips).writeStream.outputMode("update").foreachBatch(publish)
     return start(trips.sparkSession, writer, checkpoint, interval)
@@ -79,13 +79,14 @@ def start_top_routes(
 
 def read_top_routes(spark: SparkSession, root: str) -> DataFrame:
     """The ranking that `start_top_routes` keeps."""
-    return read_snapshot(spark, root, _RANKING_COLUMNS)
+    return snapshots.read_snapshot(spark, root, _RANKING_COLUMNS)
 
 
 def start_bike_tracking(trips: DataFrame, root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Track where each bike was last left. Each batch publishes its changed bikes as `root/batch=N`.
+    """Track where each bike was last left. Each batch publishes its changed bikes in a slot of `root/changes`.
 
-    The state is a maximum and a count, so a late trip is counted but never displaces a newer one.
+    The state is a maximum and a count, so a late trip is counted but never displaces a newer one. Now and then the
+    changes are folded into a snapshot, after which their slots are used again, so the folders don't pile up.
     """
     last_trip = F.max(F.struct(*(F.col(c).alias(f"last_{c}") for c in ("start_time", "end_time", "end_station_id"))))
     bikes = (
@@ -96,14 +97,24 @@ def start_bike_tracking(trips: DataFrame, root: str, checkpoint: str, interval:
     )
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        storage.write_parquet(changed, storage.join(root, f"batch={batch_id}"), "overwrite")
+        spark, snapshot = changed.sparkSession, storage.join(root, "snapshot")
+        # With twice the slots that a fold needs, a reader has a whole fold's time to finish.
+        snapshots.write_slot(changed, storage.join(root, "changes"), batch_id % (2 * BATCHES_PER_FOLD), batch_id)
+        if batch_id - snapshots.snapshot_version(spark, snapshot) >= BATCHES_PER_FOLD:
+            snapshots.publish_snapshot(read_bike_positions(spark, root), snapshot, batch_id)
 
     writer = bikes.writeStream.outputMode("update").foreachBatch(publish)
     return start(trips.sparkSession, writer, checkpoint, interval)
 
 
 def read_bike_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Each bike's latest entry among the changes that `start_bike_tracking` has published."""
-    changes = storage.read_parquet(spark, root, f"{_BIKE_COLUMNS}, batch bigint")
-    latest = F.max_by(F.struct(*changes.drop("batch").columns), "batch").alias("latest")
-    return changes.groupBy("bikeid").agg(latest).select("latest.*")
+    """Each bike's latest entry in the snapshot that `start_bike_tracking` keeps and in the few batches since."""
+    snapshot, changes = storage.join(root, "snapshot"), storage.join(root, "changes")
+    folded = snapshots.snapshot_version(spark, snapshot)
+    entries = snapshots.read_snapshot(spark, snapshot, _BIKE_COLUMNS)
+    for slot, batch_id in snapshots.signed_slots(spark, changes).items():
+        if batch_id > folded:
+            entries = entries.union(snapshots.read_slot(spark, changes, slot, _BIKE_COLUMNS))
+    # Every change raises the bike's count.
+    latest = F.max_by(F.struct(*entries.columns), "row_count").alias("latest")
+    return entries.groupBy("bikeid").agg(latest).select("latest.*")
