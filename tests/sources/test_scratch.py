@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.plans import count_nodes
 from tripmart.sources import storage
-from tripmart.sources.scratch import materialize, scratch_scope, shared_folder
+from tripmart.sources.scratch import materialize, materialize_outcome, scratch_scope, shared_folder
 
 
 def cluster_session(settings):
@@ -33,6 +33,12 @@ def test_a_scope_removes_only_what_was_stored_inside_it(spark):
     assert [storage.exists(spark, rows.inputFiles()[0]) for rows in (outside, inside)] == [True, False]
 
 
+def test_only_the_outcome_of_a_job_stays(spark):
+    steps = []
+    outcome = materialize_outcome(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0].limit(2))
+    assert outcome.count() == 2 and not storage.exists(spark, steps[0].inputFiles()[0])
+
+
 def test_a_work_folder_stays_after_a_failure(spark, root):
     with pytest.raises(KeyError), storage.own_folder(spark, root) as folder:
         raise KeyError

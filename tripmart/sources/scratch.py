@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,7 +65,17 @@ def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFram
     A written table is smaller than a checkpoint, lets later steps read only some columns, and tells the
     optimizer its real size.
     """
-    location = scratch_folder(rows.sparkSession, "step")
+    return _store(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize(job())`, but the steps that the job stored on its way are removed again."""
+    location = scratch_folder(spark, "step")
+    with scratch_scope(spark):
+        return _store(job(), location, ())
+
+
+def _store(rows: DataFrame, location: str, partition_by: tuple[str, ...]) -> DataFrame:
     with session_defaults(rows.sparkSession, _STEP_DEFAULTS):
         storage.write_parquet(rows, location, partition_by=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(rows.columns)
