@@ -32,7 +32,7 @@ from tripmart.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spare_name, who
 from tripmart.llm.divide_skip import InvertedIndex
 from tripmart.operators.components import connected_components
 from tripmart.operators.skew import lookup_join
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import materialize, materialize_outcome
 
 # How much of a set is posted for the screen beyond what a partner may lack. More lets fewer sets through.
 SCREEN_SHARE = Fraction(1, 16)
@@ -72,7 +72,7 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
     Repeated rows link like any copies. A null doc_id links too, but names a group only if it has no other id.
     `tile_sets` bounds the work of one task and has no bearing on the result.
     """
-    rows = _grouped_rows(documents, similarity, tile_sets)
+    rows = materialize_outcome(documents.sparkSession, partial(_grouped_rows, documents, similarity, tile_sets))
     return rows.select("doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id"))
 
 
@@ -81,11 +81,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group: that with the lowest doc_id, nulls last. Rows equal in id and text are one."""
     key, copy = spare_name(documents, "document"), spare_name(documents, "copy")
-    rows = _grouped_rows(documents, similarity, tile_sets)
+    rows = materialize_outcome(documents.sparkSession, partial(_grouped_rows, documents, similarity, tile_sets))
     followers = rows.where(F.col("document") != F.col("leader.document")).select(F.col("document").alias(key))
     numbered = documents.withColumn(key, document_key())
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-    return numbered.where(F.col(copy) == 1).join(materialize(followers.distinct()), key, "anti").drop(key, copy)
+    return numbered.where(F.col(copy) == 1).join(followers.distinct(), key, "anti").drop(key, copy)
 
 
 def count_links(documents: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = 512) -> DataFrame:

@@ -30,7 +30,7 @@ from tripmart.llm.batches import map_whole_groups
 from tripmart.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spare_name, whole_text
 from tripmart.llm.suffix_sort import suffix_array
 from tripmart.operators.skew import lookup_join
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import materialize, materialize_outcome
 
 MIN_REPEAT_BYTES = 400
 WINDOWS_PER_STEP = 2**16
@@ -61,18 +61,18 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1, and group_rows at least 2")
     content = whole_text().cast("binary")
     texts = documents.select(document_key().alias("document"), content.alias("content"))
-    findings = _repeated_ranges(texts.where(F.length("content") >= min_bytes), min_bytes, group_rows)
+    search = partial(_repeated_ranges, texts.where(F.length("content") >= min_bytes), min_bytes, group_rows)
 
     key, found = spare_name(documents, "document"), spare_name(documents, "found")
-    by_document = findings.groupBy("document").agg(F.collect_set(F.struct("start", "end"))).toDF(key, found)
-    marked = documents.withColumn(key, document_key()).join(materialize(by_document), key, "left")
+    ranges = materialize_outcome(documents.sparkSession, search).toDF(key, found)
+    marked = documents.withColumn(key, document_key()).join(ranges, key, "left")
     cut = marked.withColumn(found, _cut_out(F.when(F.isnotnull(found), content), F.col(found), whole_characters))
     result = {"spans": F.col(found).spans, "kept": F.coalesce(F.col(found).kept, content)}
     return cut.withColumns(result).drop(key, found)
 
 
 def _repeated_ranges(texts: DataFrame, length: int, group_rows: int) -> DataFrame:
-    """Byte ranges of documents, maybe overlapping, that together cover exactly the repeated windows."""
+    """Each document that has repeated windows, with byte ranges that may overlap and together cover just those."""
     results = [materialize(texts.mapInArrow(partial(_find_segments, length), _SEGMENT))]
     shared = _with_shared_key(results[0])
     if shared is not None:
@@ -90,7 +90,8 @@ def _repeated_ranges(texts: DataFrame, length: int, group_rows: int) -> DataFram
         compared = map_whole_groups(dealt, partial(_compare, length, width), f"{_SEGMENT}, content binary")
         results.append(materialize(compared))
         shared = _with_shared_key(results[-1])
-    return reduce(DataFrame.union, (rows.where(F.isnull("key")).select("document", "start", "end") for rows in results))
+    findings = reduce(DataFrame.union, (rows.where(F.isnull("key")).drop("content") for rows in results))
+    return findings.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def _with_shared_key(rows: DataFrame) -> DataFrame | None:
