@@ -26,8 +26,9 @@ ODD_TEXTS = [
     "trailing  ",
     "<|endoftext|>",
     "a\n\n<|endoftext|>  b <|startoftext|><|endoftext|>c <|endof text|>",
-    "nbsp   x   y 　　z \x85 \x1c \x1f\x00 end",
-    "ΣΊΣΥΦΟΣ İstanbul é ́ ß 日本語のテキスト \U0001f6b2\U0001f6b2 ١٢٣",
+    "nbsp \u00a0 x\u00a0\u00a0 y \u3000\u3000z \x85 \x1c \x1f\x00 end",
+    "ΣΊΣΥΦΟΣ İstanbul e\u0301 \u0301 ß 日本語のテキスト \U0001f6b2\U0001f6b2 \u0661\u0662\u0663",
+    "letters of a recent Unicode: a\u0558's the\u088f.. 1\U00011de02",
     "x" * 5000,
 ]
 

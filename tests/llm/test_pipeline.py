@@ -1,6 +1,7 @@
 """The corpus here is made up, with one planted case for each stage."""
 
 import random
+import sys
 
 import pytest
 
@@ -58,6 +59,12 @@ def test_an_empty_corpus_passes_all_stages(spark):
     assert all(result.isEmpty() for result in outputs(spark, table_of(spark, COLUMNS)))
 
 
-def test_about_half_of_the_sample_corpus_is_packed(spark):
-    packed = corpus_pipeline.run(spark, sample_dir("sf0.001"))
-    assert packed.where("piece = 0").count() / len(sample_rows()) == pytest.approx(0.45, abs=0.15)
+def test_the_command_stores_the_sequences_that_the_plan_describes(spark, tmp_path, monkeypatch):
+    plan = corpus_pipeline.run(spark, sample_dir("sf0.001"))
+    assert plan.where("piece = 0").count() / len(sample_rows()) == pytest.approx(0.45, abs=0.15)
+
+    monkeypatch.setattr(sys, "argv", ["corpus_pipeline.py", sample_dir("sf0.001"), str(tmp_path / "sequences")])
+    monkeypatch.setattr(type(spark), "stop", lambda _: None)
+    corpus_pipeline.main()
+    stored = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("sequence_id", "length(ids) DIV 4")
+    assert rows_of(stored) == rows_of(plan.groupBy("sequence_id").sum("length"))

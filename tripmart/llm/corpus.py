@@ -27,6 +27,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """A document's text with U+FFFD for any bytes that aren't UTF-8, which Spark tolerates and Python doesn't."""
+    return F.make_valid_utf8("text")
+
+
 def document_key() -> Column:
     """Finds a document again in a later scan of its table, even if ids are null or shared by different texts."""
     return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.corpus import decodable_text
 from tripmart.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -112,7 +113,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
         ]
         return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
 
-    prediction = predict(F.when(has_letter(), F.col("text")))
+    prediction = predict(F.when(has_letter(), decodable_text()))
     return documents.withColumns({name: prediction[name] for name in _PREDICTION.names})
 
 
@@ -156,7 +157,7 @@ def _choose_examples(labelled: DataFrame, limit: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("text"), 2**52) / 2**52
     drawn = labelled.where((draw < F.map_from_arrays(languages, shares)[F.col("lang")]) & has_letter()).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
-    return drawn.withColumn("turn", turn).where(F.col("turn") <= limit)
+    return drawn.withColumn("turn", turn).where(F.col("turn") <= limit).withColumn("text", decodable_text())
 
 
 def _average_weights(examples: DataFrame, codewords: np.ndarray, shards: int) -> DataFrame:

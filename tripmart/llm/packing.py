@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripmart.llm.corpus import decodable_text
 from tripmart.llm.fragments import FragmentCache, value_offsets
 from tripmart.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ def tokenize_pieces(
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, ids binary"
     start = F.col("piece").cast("bigint") * capacity
     length = (F.octet_length("ids") / BYTES_PER_ID).cast("bigint")
-    pieces = documents.select("doc_id", "text").mapInArrow(cut, schema)
+    pieces = documents.select("doc_id", decodable_text().alias("text")).mapInArrow(cut, schema)
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
 

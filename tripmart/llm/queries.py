@@ -10,7 +10,7 @@ from tripmart.llm.jaccard import Similarity, similarity_groups
 from tripmart.llm.language import fit_language_model, identify_languages
 from tripmart.llm.mixing import Tempered, keyword_topic, mix_documents, word_count
 from tripmart.llm.neighbours import quantized, top_k_by_inner_product
-from tripmart.llm.packing import pack_pieces, tokenize_pieces
+from tripmart.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.segmentation import count_words
 from tripmart.llm.token_counts import count_tokens
@@ -74,8 +74,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    pieces = tokenize_pieces(documents, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The packed sequences themselves, with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(documents)))
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    return tokenize_pieces(documents, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
+from tripmart.llm.corpus import decodable_text
 from tripmart.llm.fragments import FragmentCache
 
-# How a byte-level tokenizer splits a text into the words that it merges separately.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
+# Latin letters after at most one blank are one word as they stand.
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏ]+"
 # Symbols 0 to 255 are the bytes. This one merges with nothing, and marks a word's ends and its unlinked nodes.
 _VOID = 256
 
@@ -34,11 +34,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     @F.arrow_udf("bigint")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks, results, special_tokens = vocabulary.value
-        words = regex.compile(WORD_PATTERN).findall
+        # Which characters are letters depends on the Unicode version, so the library splits all other fragments.
+        words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         longest_first = sorted(special_tokens, key=len, reverse=True)
         around_specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)").split
         has_added_word = any(token.strip().isalpha() for token in special_tokens)
-        is_plain_word = re.compile("(?!)" if has_added_word else " ?[A-Za-z]+").fullmatch
+        is_plain_word = re.compile("(?!)" if has_added_word else _PLAIN_WORD).fullmatch
 
         def count(fragment: str) -> int:
             if is_plain_word(fragment):
@@ -46,8 +47,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             parts = around_specials(fragment)
             tokens = len(parts) - 1
             for part in parts:
-                for word in words(part):
-                    tokens += merged_length(word.encode(), ranks, results)
+                for _, (start, end) in words(part):
+                    tokens += merged_length(part[start:end].encode(), ranks, results)
             return tokens
 
         cache = FragmentCache(count, pa.int64(), special_tokens)
@@ -55,7 +56,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             totals = [np.diff(np.r_[0, np.cumsum(counts)][bounds]) for counts, bounds in cache.apply(texts)]
             yield pa.array(np.concatenate(totals), pa.int64())
 
-    return documents.withColumn("n_tokens", token_count("text"))
+    return documents.withColumn("n_tokens", token_count(decodable_text()))
 
 
 def merged_length(word: bytes, ranks: list[dict[int, int]], results: list[int]) -> int:
