@@ -6,6 +6,8 @@ next begins. All but the last return the columns that they were given. An empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from tripmart.llm.corpus import read_corpus_table
 from tripmart.llm.jaccard import Similarity, drop_near_duplicates
 from tripmart.llm.language import fit_language_model, has_letter, identify_languages
 from tripmart.llm.mixing import drawn_documents, keyword_topic, mix_documents, word_count
-from tripmart.llm.queries import MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE, packing_plan
+from tripmart.llm.queries import MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE, packing_plan, training_sequences
 from tripmart.llm.repeats import remove_repeats
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import materialize, scratch_scope
 
 NEAR_DUPLICATES = Similarity(words=5, threshold=0.8)
 # Even a passage of 50 short words is longer than this.
@@ -74,8 +76,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's documents through all stages. Returns where each piece lies in the sequences."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store the sequences with their token ids instead of the plan."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new path for the sequences")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    with builder.getOrCreate() as spark, scratch_scope(spark):
+        training_sequences(_through(STAGES[:-1], spark, args.data_dir)).write.parquet(args.output)
+
+
+def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
@@ -83,3 +100,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
     """The columns that an operator reads, and the whole `row`, where the columns that it adds can't replace any."""
     return docs.select(F.struct("*").alias("row"), *names)
+
+
+if __name__ == "__main__":
+    main()
