@@ -33,17 +33,18 @@ def top_stations_per_day(trips: DataFrame, count: int = TOP_STATIONS) -> DataFra
 
 def station_scorecard(trips: DataFrame) -> DataFrame:
     """For every start station: volume, mean duration, peak hour and favourite destination."""
-    starts = trips.where(F.isnotnull(STATION)).withColumns(
-        {"peak_hour": utc_hour("start_time"), "top_end_station_id": F.col("end_station_id")}
-    )
+    starts = trips.where(F.isnotnull(STATION))
     volume = starts.groupBy(STATION).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("trip_id").alias("trip_count"),
         F.avg("duration_minutes").alias("average_duration_minutes"),
     )
-    peak_hours = most_common(starts, [STATION], "peak_hour")
-    destinations = most_common(starts, [STATION], "top_end_station_id")
-    return volume.join(peak_hours, STATION, "left").join(destinations, STATION, "left")
+    # One count serves both modes: each trip is counted once by its hour and once by its destination.
+    either = F.stack(F.lit(2), utc_hour("start_time"), F.lit(None), F.lit(None), "end_station_id")
+    modes = ("peak_hour", "top_end_station_id")
+    counts = starts.select(STATION, either.alias(*modes)).groupBy(STATION, *modes).count()
+    commonest = (F.min_by(mode, F.when(F.isnotnull(mode), F.struct(-F.col("count"), mode))) for mode in modes)
+    return volume.join(counts.groupBy(STATION).agg(*commonest).toDF(STATION, *modes), STATION)
 
 
 def station_name_history(trips: DataFrame) -> DataFrame:
