@@ -78,4 +78,5 @@ def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> Da
 def _store(rows: DataFrame, location: str, partition_by: tuple[str, ...]) -> DataFrame:
     with session_defaults(rows.sparkSession, _STEP_DEFAULTS):
         storage.write_parquet(rows, location, partition_by=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return stored.select(rows.columns) if partition_by else stored
