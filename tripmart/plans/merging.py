@@ -33,7 +33,7 @@ def merge_updates(updates: DataFrame, root: str, set_aside_root: str, table: str
         set_aside(updates.where(~usable), set_aside_root)
         newest = newest_versions(updates.where(usable)).drop(*(field.name for field in FEED_FIELDS))
         versions = materialize(placed(newest))
-        return upsert(lake, lake.read_partitions(_partitions_touched(lake, versions)), versions)
+        return upsert(lake, lake.read(versions.select("trip_id", *lake.partition_by).schema), versions)
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:
@@ -54,27 +54,30 @@ def set_aside(updates: DataFrame, location: str) -> None:
     storage.write_parquet(new, location, "append")
 
 
-def upsert(lake: Lake, stored: DataFrame, versions: DataFrame) -> list[str]:
+def upsert(lake: Lake, stored_ids: DataFrame, versions: DataFrame) -> list[str]:
     """Replace all rows of each trip in `versions`, a stored table of one row per trip. Returns the changed partitions.
 
-    `stored` is a read of the lake that covers every partition in which those trips have or get a row.
+    `stored_ids` has the trip id and partition of every lake row that may be among those. The ids alone show most
+    changes. Values are compared only in the partitions where every version just takes the place of one row.
     """
-    ids = versions.select("trip_id")
-    leaving = lookup_join(stored, ids, ["trip_id"], "semi").withColumn("_change", F.lit(-1))
-    changes = leaving.unionByName(versions.withColumn("_change", F.lit(1)), allowMissingColumns=True)
-    # A version that replaces an identical row cancels out, and its partition keeps its files.
-    balance = changes.groupBy(changes.drop("_change").columns).agg(F.sum("_change").alias("_change"))
-    changed = lake.partitions_of(balance.where(F.col("_change") != 0))
+    keys = ["trip_id", *lake.partition_by]
+    by_partition = _differences(stored_ids.select(keys), versions.select(keys)).groupBy(lake.partition_name())
+    touched = dict(by_partition.agg(F.bool_or("_differs")).collect())
+    changed = {partition for partition, differs in touched.items() if differs}
+    stored = lake.read_partitions(touched)
+    if doubtful := touched.keys() - changed:
+        differences = _differences(*(rows.where(lake.lies_in(doubtful)) for rows in (stored, versions)))
+        changed.update(lake.partitions_of(differences.where("_differs")))
     if changed:
         is_changed = lake.lies_in(changed)
-        staying = lookup_join(stored.where(is_changed), ids, ["trip_id"], "anti").select(stored.columns)
+        staying = lookup_join(stored.where(is_changed), versions.select("trip_id"), ["trip_id"], "anti")
         lake.rewrite_partitions(staying.unionByName(versions.where(is_changed), allowMissingColumns=True), changed)
     logger.info("Rewrote %d partitions of %s", len(changed), lake.root)
-    return changed
+    return sorted(changed)
 
 
-def _partitions_touched(lake: Lake, versions: DataFrame) -> list[str]:
-    """The partitions that get a new version, and those of the others in which a scan of the ids finds an old one."""
-    receiving = lake.partitions_of(versions)
-    stored_ids = lake.read(versions.select("trip_id", *lake.partition_by).schema).where(~lake.lies_in(receiving))
-    return receiving + lake.partitions_of(lookup_join(stored_ids, versions.select("trip_id"), ["trip_id"], "semi"))
+def _differences(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """The distinct rows that leave or arrive. `_differs` is false for a version that replaces just its equal."""
+    leaving = lookup_join(stored, versions.select("trip_id"), ["trip_id"], "semi").withColumn("_change", F.lit(-1))
+    changes = leaving.unionByName(versions.withColumn("_change", F.lit(1)), allowMissingColumns=True)
+    return changes.groupBy(changes.drop("_change").columns).agg((F.sum("_change") != 0).alias("_differs"))

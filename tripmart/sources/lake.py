@@ -144,14 +144,18 @@ class Lake:
         are_whole_days = all(partition.count("/") < depth for partition in partitions)
         return rows if are_whole_days else rows.where(self.lies_in(partitions))
 
+    def partition_name(self) -> Column:
+        """The partition that a row belongs to."""
+        return _folder_path(self.partition_by)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to, in order. The calendar or the table's layout bounds their number."""
         distinct = rows.select(*self.partition_by).distinct()
-        return sorted(name for (name,) in distinct.select(_folder_path(self.partition_by)).collect())
+        return sorted(name for (name,) in distinct.select(self.partition_name()).collect())
 
     def lies_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of `partitions`. As a filter on a read, it skips the others' files."""
-        return _folder_path(self.partition_by).isin(list(partitions))
+        return self.partition_name().isin(list(partitions))
 
     def create(self, rows: DataFrame) -> None:
         """Write a new lake. Fails if something already lies at the root."""

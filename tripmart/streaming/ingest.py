@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmart.plans.merging import newest_versions, set_aside, upsert
 from tripmart.schema import PARTITION_COLUMNS, TRIP_SCHEMA, conform, project
@@ -21,7 +21,6 @@ MIN_SHARDS = 16
 
 # A trip with the update that it came from, which is null for a row from the source.
 CURRENT_SCHEMA = StructType([*TRIP_SCHEMA.fields, StructField("update_id", LongType())])
-_SHARDED_SCHEMA = StructType([*CURRENT_SCHEMA.fields, StructField("shard", IntegerType())])
 _SHARD_COUNT = "_shards"
 
 
@@ -77,7 +76,7 @@ def start_update_merge(
         set_aside(batch.where(F.isnull("trip_id")), set_aside_root)
         with scratch_scope(table.spark):
             offered = materialize(_as_current(newest_versions(batch), shards))
-            stored = table.read_partitions(table.partitions_of(offered), _SHARDED_SCHEMA)
+            stored = table.read_partitions(table.partitions_of(offered), "trip_id string, update_id bigint, shard int")
             # A trip that has been updated has exactly one row, so no key is crowded on either side.
             applied = stored.select("trip_id", F.col("update_id").alias("applied_id")).dropna()
             is_newer = F.isnull("applied_id") | (F.col("update_id") > F.col("applied_id"))
