@@ -11,6 +11,7 @@ from tripmart.llm.license_templates import LICENSE_TEMPLATES
 from tripmart.llm.licenses import match_templates, scan_licenses
 
 MIT = f"MIT License\n\nCopyright (c) 2021 Example Ltd\n\n{max(LICENSE_TEMPLATES['MIT'], key=len)}"
+LONG_LICENCE = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n" + "Further terms follow.\n\n" * 500
 GPL_HEADER = """
 /* Copyright (C) 2009 Example Ltd
  * This program is free software; you can redistribute it and/or modify
@@ -53,6 +54,8 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, no_broa
         ("a", "library/z.py", "", "MIT", "LICENSE"),
         ("a", "vendor/LICENCE", "Ask us first.", "NOASSERTION", "vendor/LICENCE"),
         ("a", "vendor/v.py", "", "NOASSERTION", "vendor/LICENCE"),
+        ("b", "long/COPYING", LONG_LICENCE, "LGPL-3.0", "long/COPYING"),
+        ("b", "both", "All rights reserved.\na\nb\nc\nThis is released under the MIT License.", "MIT", "both"),
         ("b", "src/x.py", "", None, None),
         ("b", "essay", "word " * 200_000 + "end. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "essay"),
     ]

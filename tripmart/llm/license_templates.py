@@ -1,13 +1,39 @@
-"""The wording by which common licences are recognised: short notices, standard headers and opening terms."""
+"""The wording by which common licences are recognised: notices, standard headers, titles and short licences."""
 
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
     "later version."
 )
-_GNU_OPENING = (
-    "{name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and "
-    "distribute verbatim copies of this license document, but changing it is not allowed."
+_GNU_WARRANTY = (
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You "
+    "should have received a copy of the {name} along with this program."
+)
+_GNU_TITLE = "{name} Version {version}, {date}"
+_APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+)
+_APACHE_WARRANTY = (
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+    'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See '
+    "the License for the specific language governing permissions and limitations under the License."
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+    "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+    "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    "Software."
+)
+_MIT_WARRANTY = (
+    'The software is provided "as is", without warranty of any kind, express or implied, including but not limited '
+    "to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall "
+    "the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of "
+    "contract, tort or otherwise, arising from, out of or in connection with the software or the use or other "
+    "dealings in the software."
 )
 _BSD_TWO_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -16,15 +42,32 @@ _BSD_TWO_CLAUSES = (
     "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
+_BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_WARRANTY = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any "
+    "direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, "
+    "procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however "
+    "caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or "
+    "otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
+)
 
 
 def _notices(*names: str) -> tuple[str, ...]:
     return tuple(f"{verb} under {name}" for name in names for verb in ("Licensed", "Released", "Distributed"))
 
 
+def _with_and_without(grant: str, warranty: str) -> tuple[str, str]:
+    return grant, f"{grant} {warranty}"
+
+
 def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
-    forms = (form.format(name=name, version=version, date=date) for form in (_GNU_HEADER, _GNU_OPENING))
-    return *_notices(f"the {name}, version {version}"), *forms
+    forms = (*_notices("the {name}, version {version}"), *_with_and_without(_GNU_HEADER, _GNU_WARRANTY), _GNU_TITLE)
+    return tuple(form.format(name=name, version=version, date=date) for form in forms)
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
@@ -35,22 +78,20 @@ _WORDINGS = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
         *_notices("the Apache License, Version 2.0"),
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at",
-        "Apache License Version 2.0, January 2004 Terms and conditions for use, reproduction, and distribution",
+        *_with_and_without(_APACHE_HEADER, _APACHE_WARRANTY),
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
-    "BSD-2-Clause": (*_notices("the BSD 2-Clause License"), _BSD_TWO_CLAUSES),
+    "BSD-2-Clause": (*_notices("the BSD 2-Clause License"), *_with_and_without(_BSD_TWO_CLAUSES, _BSD_WARRANTY)),
     "BSD-3-Clause": (
         *_notices("the BSD 3-Clause License"),
-        f"{_BSD_TWO_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used "
-        "to endorse or promote products derived from this software without specific prior written permission.",
+        *_with_and_without(f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", _BSD_WARRANTY),
     ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": _notices("the Creative Commons CC0 1.0 Universal Public Domain Dedication"),
+    "CC0-1.0": (*_notices("the Creative Commons CC0 1.0 Universal Public Domain Dedication"), "CC0 1.0 Universal"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
     "ISC": (
@@ -60,15 +101,7 @@ _WORDINGS = {
     ),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
-    "MIT": (
-        *_notices("the MIT License"),
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software.",
-    ),
+    "MIT": (*_notices("the MIT License"), *_with_and_without(_MIT_GRANT, _MIT_WARRANTY)),
     "MPL-2.0": (
         *_notices("the Mozilla Public License, Version 2.0"),
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
@@ -77,9 +110,11 @@ _WORDINGS = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
-# By SPDX identifier. A work that grants nothing has no such identifier, and goes by a local one.
+# A work that grants nothing has no SPDX identifier, and goes by this local one.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 LICENSE_TEMPLATES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _WORDINGS.items()} | {
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c). All rights reserved.")
+    ALL_RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved.")
 }
 
 # A sentence or line with one of these, in lower case, may be part of a licence notice.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import whole_text
-from tripmart.llm.license_templates import LICENSE_TEMPLATES, NOTICE_CUES
+from tripmart.llm.license_templates import ALL_RIGHTS_RESERVED, LICENSE_TEMPLATES, NOTICE_CUES
 from tripmart.operators.skew import lookup_join
 from tripmart.sources.scratch import materialize
 
@@ -19,6 +19,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][a-z0-9.-]*)?$"
 _SOURCE_CODE = r"(?i)\.(c|cpp|go|h|java|js|json|py|rs|ts)$"
+_PARAGRAPH_END = r"\n\s*\n"
 _SENTENCE_END = r"\n\s*|(?<=[.!?])\s+"
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
 
@@ -32,29 +33,31 @@ def scan_licenses(
     """For each row: doc_id, `repo`, `path`, its `license`, the `similarity` and the `license_path` that states it.
 
     A file's notices are its runs of sentences with one of the `cues`, wherever in the text they stand. A licence
-    file (LICENSE, COPYING and the like) is also taken whole. The best match with `min_similarity` or more gives the
-    file its own licence, and a tie goes to the identifier that sorts first. Any other file inherits from the best
-    licence file in the nearest folder of its repo that has one. A licence file that matches nothing passes on
-    NOASSERTION, so that a folder under unknown terms never gets those of a folder above.
+    file (LICENSE, COPYING and the like) is instead taken whole and paragraph by paragraph, so a long licence is known
+    by its title or the header that it recommends. The best match with `min_similarity` or more gives the file its own
+    licence. Any grant beats "all rights reserved", and a tie goes to the identifier that sorts first.
+
+    Any other file inherits from the best licence file in the nearest folder of its repo that has one. A licence file
+    that matches nothing passes on NOASSERTION, so a folder under unknown terms never gets those of a folder above.
 
     With no licence, the last three columns are null. A null text is empty, and a null repo is a repo like any
     other. A file without a path inherits nothing. Repeated rows each get a row.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE) & ~F.col("path").rlike(_SOURCE_CODE), F.lit(False))
-    whole = F.when(is_license_file, F.array(whole_text())).otherwise(F.array())
+    whole_and_parts = F.array_append(F.split(whole_text(), _PARAGRAPH_END), whole_text())
+    passages = F.when(is_license_file, whole_and_parts).otherwise(_notices(whole_text(), cues))
     scanned = files.select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
         "repo",
         "path",
         is_license_file.alias("is_license_file"),
-        F.array_union(_notices(whole_text(), cues), whole).alias("passages"),
+        F.array_distinct(passages).alias("passages"),
     )
     scanned = materialize(scanned)
 
     passages = scanned.select("file", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
-    matches = match_templates(passages.select("passage", "text").distinct(), templates)
-    matches = materialize(matches.where(F.col("similarity") >= min_similarity))
+    matches = materialize(match_templates(passages.select("passage", "text").distinct(), templates, min_similarity))
     own = _best(lookup_join(passages.drop("text"), matches, ["passage"]), "file")
     stated = F.when(F.col("is_license_file"), F.coalesce("license", F.lit(UNRECOGNISED))).otherwise(F.col("license"))
     files = scanned.drop("passages").join(own, "file", "left").withColumns({"license": stated, "folder": _folder()})
@@ -65,11 +68,13 @@ def scan_licenses(
     return inheriting.select("doc_id", "repo", "path", found.alias("found")).select("doc_id", "repo", "path", "found.*")
 
 
-def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+def match_templates(
+    passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float = 0
+) -> DataFrame:
     """For each `passage`, the `license` whose template is nearest to its `text`, and their cosine as `similarity`.
 
     The vectors hold words and pairs of words, weighted by the logarithm of their count and by their inverse
-    frequency among the licences. Only shared terms meet, so a passage that shares none has no row. The weights
+    frequency among the licences. Only shared terms meet, and a passage without a match has no row. The weights
     come from the templates alone, so that a verdict doesn't depend on what else is scanned.
     """
     # Both sides that are broadcast here are bounded by the templates, which the caller holds in memory.
@@ -80,7 +85,8 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     unit = _normalized(terms.select("passage", "term", weight.alias("weight")), "passage")
     products = unit.join(F.broadcast(vectors.withColumnRenamed("weight", "template_weight")), "term")
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
-    return _best(products.groupBy("passage", "license", "template").agg(cosine.alias("similarity")), "passage")
+    matches = products.groupBy("passage", "license", "template").agg(cosine.alias("similarity"))
+    return _best(matches.where(F.col("similarity") >= min_similarity), "passage")
 
 
 def _notices(text: Column, cues: Sequence[str]) -> Column:
@@ -121,10 +127,14 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
 
 
 def _best(matches: DataFrame, key: str) -> DataFrame:
-    best = F.min_by(F.struct("license", "similarity"), F.struct(-F.col("similarity"), "license"))
+    best = F.min_by(F.struct("license", "similarity"), _preference())
     return matches.groupBy(key).agg(best.alias("best")).select(key, "best.*")
 
 
+def _preference() -> Column:
+    return F.struct(F.col("license").isin(ALL_RIGHTS_RESERVED, UNRECOGNISED), -F.zeroifnull("similarity"), "license")
+
+
 def _finding() -> Column:
     return F.struct("license", "similarity", F.col("path").alias("license_path"))
 
@@ -138,7 +148,7 @@ def _folder() -> Column:
 
 def _inherited_by_folder(files: DataFrame) -> DataFrame:
     """For each folder that has a licence file in or above it, the finding of the nearest."""
-    order = F.struct(-F.zeroifnull("similarity"), "license", "path")
+    order = F.struct(_preference(), "path")
     granting = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor"))
     granting = materialize(granting.agg(F.min_by(_finding(), order).alias("finding")).select("ancestor", "finding.*"))
     folders = files.select("folder").distinct().withColumn("names", F.split("folder", "/"))
