@@ -10,7 +10,7 @@ from tests.llm.support import documents_of, groups_by_brute_force, sample_rows,
 from tests.support.compare import rows_of
 from tests.support.fixtures import sample_dir
 from tripmart.llm.divide_skip import InvertedIndex, merge_skip
-from tripmart.llm.jaccard import Similarity, count_links, drop_near_duplicates, similarity_groups
+from tripmart.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
 from tripmart.llm.queries import close_copy_groups
 
 SETS = st.lists(st.sets(st.integers(-5, 25), min_size=1).map(sorted), min_size=1, max_size=12)
@@ -62,8 +62,8 @@ def test_groups_match_brute_force_however_blocks_are_tiled(spark, size, threshol
 
 def test_link_counts_match_brute_force(spark, no_broadcast):
     texts = [*families(7), None, None]
-    found = count_links(documents_of(spark, texts), Similarity(3, 0.9), tile_sets=16)
-    assert rows_of(found) == [(at, row[2]) for at, row in enumerate(groups_by_brute_force(texts, 3, "0.9"))]
+    found = similarity_groups(documents_of(spark, texts), Similarity(3, 0.9), tile_sets=16, count_links=True)
+    assert rows_of(found) == [(at, *row) for at, row in enumerate(groups_by_brute_force(texts, 3, "0.9"))]
 
 
 def test_odd_rows_and_a_pair_right_on_the_threshold(spark):

@@ -2,7 +2,8 @@
 
 The rest of the library never imports this package. Its operators share a few conventions. A table of documents
 has the columns `doc_id` and `text`. An operator that adds columns replaces input columns of the same name, and
-all others ignore the columns that they don't need. An empty table gives an empty result.
+all others ignore the columns that they don't need. An empty table gives an empty result. Texts are read whole,
+however long, and an input may be scanned more than once, so it must give the same rows each time.
 """
 
 import sys

@@ -66,14 +66,22 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10_000)
 
 
-def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = 512) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = 512, count_links: bool = False
+) -> DataFrame:
     """For each row: doc_id, `n_shingles`, and `component_id`, the lowest doc_id that a chain of links reaches.
 
     Repeated rows link like any copies. A null doc_id links too, but names a group only if it has no other id.
     `tile_sets` bounds the work of one task and has no bearing on the result.
+
+    `count_links` adds `n_links`, the number of other rows that a row links with directly. No pair is emitted for
+    that, but every pair of distinct near copies is compared, so a large family then costs the square of its size.
     """
-    rows = materialize_outcome(documents.sparkSession, partial(_grouped_rows, documents, similarity, tile_sets))
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id"))
+    job = partial(_grouped_rows, documents, similarity, tile_sets, count_links)
+    columns = ["doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id")]
+    if count_links:
+        columns.append(F.zeroifnull("n_links").alias("n_links"))
+    return materialize_outcome(documents.sparkSession, job).select(columns)
 
 
 def drop_near_duplicates(
@@ -88,23 +96,6 @@ def drop_near_duplicates(
     return numbered.where(F.col(copy) == 1).join(followers.distinct(), key, "anti").drop(key, copy)
 
 
-def count_links(documents: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = 512) -> DataFrame:
-    """For each row: doc_id and `n_links`, the number of other rows that it links with directly.
-
-    No pair is emitted, but every pair of distinct near copies is compared, so a large family costs its square.
-    """
-    rows = _scan(documents, similarity)
-    sets = _distinct_sets(rows, similarity.ratio)
-    shingles = _suspect_shingles(documents, sets, similarity.words)
-    members = _block_members(shingles, similarity.ratio, tile_sets)
-    seats = _tile_pairs(members.withColumns({"component": F.col("set_id"), "settled": F.lit(False)}))
-    found = _search(seats, shingles, partial(_link_counts, similarity.ratio), "set_id bigint, links bigint")
-    counted = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-    counted = materialize(counted.select("digest", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")))
-    linked = lookup_join(rows.select("doc_id", "digest"), counted, ["digest"], "left")
-    return linked.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
-
-
 def shingle_codes(text: bytes, words: int) -> np.ndarray:
     """The sorted codes of a text's distinct shingles. Long shingles, which tend to be rare, come first."""
     parts = text.lower().split()
@@ -121,14 +112,18 @@ def shingle_codes(text: bytes, words: int) -> np.ndarray:
     return codes[np.concatenate([[True], codes[1:] != codes[:-1]])]
 
 
-def _grouped_rows(documents: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
+def _grouped_rows(documents: DataFrame, similarity: Similarity, tile_sets: int, count_links: bool = False) -> DataFrame:
     """Each row's document, doc_id and size, with the `leader` of its group."""
-    rows = _scan(documents, similarity)
-    sets = _distinct_sets(rows, similarity.ratio)
-    roots = _components(_suspect_shingles(documents, sets, similarity.words), similarity.ratio, tile_sets)
-    sets = materialize(_with_component(sets, roots).select("digest", "component", "first"))
+    rows, ratio = _scan(documents, similarity), similarity.ratio
+    sets = _distinct_sets(rows, ratio)
+    shingles = _suspect_shingles(documents, sets, similarity.words)
+    members = _block_members(shingles, ratio, tile_sets)
+    sets = _with_component(sets, _components(members, shingles, ratio))
+    if count_links:
+        sets = _with_link_counts(sets, members, shingles, ratio)
+    sets = materialize(sets.drop("set_id", "copies", "suspect"))
     leaders = materialize(sets.groupBy("component").agg(F.min("first").alias("leader")))
-    led = materialize(sets.join(leaders, "component").select("digest", "leader"))
+    led = materialize(sets.join(leaders, "component").drop("component", "first"))
     return rows.drop("sample").join(led, "digest", "left").withColumn("leader", F.coalesce("leader", _seniority()))
 
 
@@ -225,13 +220,12 @@ def _block_members(shingles: DataFrame, ratio: Fraction, tile_sets: int) -> Data
     return members.join(materialize(blocks.where(F.col("sets") > 1).drop("sets")), "block")
 
 
-def _components(shingles: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
+def _components(members: DataFrame, shingles: DataFrame, ratio: Fraction) -> DataFrame:
     """The connected components of the suspects."""
 
     def links(seats: DataFrame) -> DataFrame:
         return materialize(_search(seats, shingles, partial(_spanning_links, ratio), "node bigint, root bigint"))
 
-    members = _block_members(shingles, ratio, tile_sets)
     is_tiled = F.col("block_load") > 1
     # Each set of a large block sits in two tiles, which chains the tiles' findings together.
     tiles = F.when(is_tiled, F.ceil(2 * F.col("block_load"))).otherwise(1)
@@ -255,6 +249,13 @@ def _with_component(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "set_id")).drop("root")
 
 
+def _with_link_counts(sets: DataFrame, members: DataFrame, shingles: DataFrame, ratio: Fraction) -> DataFrame:
+    seats = _tile_pairs(members.withColumns({"component": F.col("set_id"), "settled": F.lit(False)}))
+    found = _search(seats, shingles, partial(_link_counts, ratio), "set_id bigint, links bigint")
+    counted = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("n_links")), "set_id", "left")
+    return counted.withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("n_links"))
+
+
 def _tile_pairs(members: DataFrame) -> DataFrame:
     """Seat the members so that each tile of a block searches each other, unless both hold `settled` sets."""
     loads = [F.sum(F.when(F.col("settled") == settled, F.col("load")).otherwise(0)) for settled in (False, True)]
