@@ -119,6 +119,7 @@ LICENSE_TEMPLATES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name
 
 # A sentence or line with one of these, in lower case, may be part of a licence notice.
 NOTICE_CUES = (
+    "cc0",
     "copyright",
     "creative commons",
     "disclaimer",
