@@ -47,9 +47,12 @@ def create_current_trips(trips: DataFrame, root: str, shards: int | None = None)
     It is cut into `shards` by a hash of the trip id, so that an update finds its trip without a scan. Their number
     is fixed for the life of the table, and by default follows its size now.
     """
-    shards = shards or max(MIN_SHARDS, math.ceil(trips.count() / ROWS_PER_SHARD))
-    _sharded(trips.sparkSession, root).create(_as_current(trips, shards))
-    storage.write_text(trips.sparkSession, storage.join(root, _SHARD_COUNT), str(shards))
+    spark, note = trips.sparkSession, storage.join(root, _SHARD_COUNT)
+    if not _sharded(spark, root).is_empty():
+        raise FileExistsError(root)
+    if not storage.exists(spark, note):
+        storage.write_text(spark, note, str(shards or max(MIN_SHARDS, math.ceil(trips.count() / ROWS_PER_SHARD))))
+    _sharded(spark, root).create(_as_current(trips, int(storage.read_text(spark, note))))
 
 
 def read_current_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +70,7 @@ def start_update_merge(
     """
     require_apart(updates.sparkSession, root, set_aside_root)
     if not storage.exists(updates.sparkSession, storage.join(root, _SHARD_COUNT)):
-        raise FileNotFoundError(f"{root} is no finished table of current trips; create one first")
+        raise FileNotFoundError(f"{root} is no table of current trips; create one first")
     shards = int(storage.read_text(updates.sparkSession, storage.join(root, _SHARD_COUNT)))
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
