@@ -65,7 +65,7 @@ def test_an_update_is_passed_on_once_across_restarts(spark, update_feed, root):
 
 def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(update_feed, root):
     update_feed.land(*[update(1, "a")] * 30_000)
-    query = ingest.start_update_log(update_feed.stream(), root, update_feed.checkpoint)
+    query = ingest.start_update_log(update_feed.stream(), root, update_feed.checkpoint, expect_floods=True)
     query.awaitTermination()
     [state] = query.recentProgress[0].stateOperators
     assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10

@@ -6,6 +6,7 @@ import datetime as dt
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,6 +89,7 @@ MODELS = {"duration": DurationModel, "plan": PlanModel}
 STREAMS = {
     "lake": (ingest.start_lake_load, TRIP_SCHEMA),
     "update-log": (ingest.start_update_log, UPDATE_SCHEMA),
+    "flooded-update-log": (partial(ingest.start_update_log, expect_floods=True), UPDATE_SCHEMA),
     "daily-reports": (live_reports.start_daily_reports, TRIP_SCHEMA),
     "top-routes": (live_reports.start_top_routes, TRIP_SCHEMA),
     "bikes": (live_reports.start_bike_tracking, TRIP_SCHEMA),

@@ -35,9 +35,14 @@ def start_lake_load(trips: DataFrame, root: str, checkpoint: str, interval: str
     return start(trips.sparkSession, writer, checkpoint, interval)
 
 
-def start_update_log(updates: DataFrame, root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append each update to a table exactly once, however often and however late the feed delivers it again."""
-    writer = drop_repeats(updates, ["update_id"]).writeStream.format("parquet").option("path", root)
+def start_update_log(
+    updates: DataFrame, root: str, checkpoint: str, interval: str | None = None, expect_floods: bool = False
+) -> StreamingQuery:
+    """Append each update to a table exactly once, however often and however late the feed delivers it again.
+
+    Pass `expect_floods` if one update may make up a large share of a batch; see `drop_repeats`.
+    """
+    writer = drop_repeats(updates, ["update_id"], expect_floods).writeStream.format("parquet").option("path", root)
     return start(updates.sparkSession, writer, checkpoint, interval)
 
 

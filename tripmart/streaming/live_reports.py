@@ -32,7 +32,8 @@ def start_daily_reports(trips: DataFrame, root: str, checkpoint: str, interval:
     rewrites only the days that it changes.
     """
     dated = trips.withColumn("date", utc_day("start_time"))
-    sightings = drop_repeats(dated.select("date", "trip_id").where(F.isnotnull("trip_id")), ["date", "trip_id"])
+    ids = dated.select("date", "trip_id").where(F.isnotnull("trip_id"))
+    sightings = drop_repeats(ids, ["date", "trip_id"], expect_floods=True)
     report = (
         sightings.unionByName(dated.select("date", "duration_minutes"), allowMissingColumns=True)
         .groupBy("date")

@@ -52,11 +52,12 @@ def stop_after_first_batch(query: StreamingQuery) -> None:
             return
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_repeats(stream: DataFrame, keys: Sequence[str], expect_floods: bool = False) -> DataFrame:
     """Pass on only the first row of each key. There is no watermark, so a key is never forgotten.
 
-    Streaming deduplication doesn't combine before its shuffle, and a flood of copies would all reach one task. So
-    every task first thins out its own rows, one Arrow batch at a time, which needs no state.
+    Streaming deduplication doesn't combine before its shuffle, and a flood of copies would all reach one task. With
+    `expect_floods`, every task first thins out its own rows, one Arrow batch at a time, which needs no state. That
+    sends all rows through Python, which slows a stream of wide rows by about a quarter.
     """
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,4 +66,4 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    return (stream.mapInArrow(thin_out, stream.schema) if expect_floods else stream).dropDuplicates(list(keys))
