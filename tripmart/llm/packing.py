@@ -44,7 +44,7 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = None
         for batch in batches:
-            cache = cache or _id_cache(definition.value)
+            cache = _id_cache(definition.value) if cache is None else cache
             first_row = 0
             for ids, bounds in cache.apply(batch["text"]):
                 data, edges = memoryview(ids.buffers()[2] or b""), value_offsets(ids)[bounds].tolist()

@@ -62,8 +62,9 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """For each row: page_id, the `host` and `path` of its url, and the `rule` that fits with its `verdict`, or nulls.
 
     The host follows the first "://" and has A-Z in lower case. Both are empty if the url is null or lacks that
-    mark. `rules` has a host, a path and a verdict, and may be of any size. A rule fits its host and all subdomains
-    if the url's path starts with its own. The longest rule wins, and of equally long ones one that blocks.
+    mark. `rules` has a host, a path and a verdict. A rule fits its host and all subdomains if the url's path starts
+    with its own. The longest rule wins, and of equally long ones one that blocks. The rules may name any number of
+    hosts, since a page is tested only against those of its own host and the domains above it.
     """
 
     def part(group: int) -> Column:
