@@ -4,9 +4,11 @@ from tests.support.compare import rows_of, values_of
 from tests.support.folders import data_files
 from tests.support.rows import trip, trips_of
 from tripmart.maintenance.archiving import archive_months, read_archive
+from tripmart.maintenance.syncing import sync_lake
 from tripmart.maintenance.verification import RowsChangedError
-from tripmart.plans.loading import backfill, load_day
+from tripmart.plans.loading import backfill, catch_up, load_day
 from tripmart.sources.lake import Lake
+from tripmart.sources.listing import list_objects
 
 CLOSED = [trip("eve", "2023-12-31 23:59:59.999999", bike_type="cargo"), trip(None), trip(None), trip("b", "2024-01-31")]
 
@@ -33,6 +35,16 @@ def test_closed_months_leave_the_lake_and_the_table_once(spark, root, archive_ro
     assert archive() == {} and data_files(tmp_path) == before
 
 
+def test_no_load_brings_an_archived_month_back(spark, root, archive):
+    archive()
+    source = trips_of(spark, *CLOSED, trip("open", "2024-02-01"), trip("new", "2024-02-02"))
+    assert catch_up(source, list_objects(spark, root), root, prefix="").where("action = 'loaded'").count() == 1
+    assert values_of(sync_lake(source, root), "action") == ["kept", "kept"]
+    assert values_of(backfill(source, root).read(), "trip_id") == ["new", "open"]
+    with pytest.raises(ValueError, match="has been archived"):
+        load_day(source, root, "2024-01-05")
+
+
 def test_a_job_stopped_while_clearing_loses_and_doubles_nothing(spark, root, archive_root, archive, monkeypatch):
     clear = Lake._clear
 
@@ -44,7 +56,7 @@ def test_a_job_stopped_while_clearing_loses_and_doubles_nothing(spark, root, arc
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Lake, "_clear", crash_on_the_last_day)
         archive()
-    load_day(trips_of(spark, trip("late")), root, "2024-01-05")
+    load_day(trips_of(spark, trip("late")), root, "2024-01-05", mode="append")
     assert archive() == {"2024-01": 2}
     assert values_of(read_archive(spark, archive_root), "trip_id") == ["b", "eve", "late", None, None]
     assert values_of(Lake(spark, root).read(), "trip_id") == ["open"]

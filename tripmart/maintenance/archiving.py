@@ -14,7 +14,7 @@ from tripmart.maintenance.verification import RowsChangedError
 from tripmart.operators.skew import lookup_join
 from tripmart.plans.registration import keeping_table
 from tripmart.schema import PARTITION_COLUMNS, TRIP_SCHEMA
-from tripmart.sources.lake import Lake, require_apart
+from tripmart.sources.lake import Lake, month_of_date, require_apart
 from tripmart.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ def archive_months(
 
     Each archived row remembers its `lake_file`, and a month leaves the lake only once the archive has all rows of
     all its files. A job that stopped anywhere can thus be run again: it replaces the rows of the files that are
-    still in the lake and keeps all others. Rows that are loaded into an archived month later are added likewise.
+    still in the lake and keeps all others. Rows that are appended to an archived month later are added likewise.
+    The lake remembers its archived months, so that no backfill, catch-up or sync brings them back.
     """
     require_apart(spark, root, archive_root)
     lake, archive = Lake(spark, root), _archive(spark, archive_root)
@@ -40,12 +41,12 @@ def archive_months(
         if stored.isEmpty():
             return {}
         origin = F.md5(F.concat_ws("/", *PARTITION_COLUMNS, "_metadata.file_name", "_metadata.file_size"))
-        month = F.col("date").cast("string").substr(1, len("YYYY-MM"))
-        rows = stored.withColumns({"lake_file": origin, "month": month}).drop(*PARTITION_COLUMNS)
+        rows = stored.withColumns({"lake_file": origin, "month": month_of_date()}).drop(*PARTITION_COLUMNS)
         files = materialize(rows.groupBy("month", "lake_file").count())
         _add_to_archive(archive, rows, files)
         moved = dict(sorted(files.groupBy("month").sum("count").collect()))
-        lake.clear_days(day for day in days if day.isoformat()[: len("YYYY-MM")] in moved)
+        lake.mark_archived(moved)
+        lake.clear_days(day for day in days if day.isoformat().startswith(tuple(moved)))
     logger.info("Archived %s", moved)
     return moved
 

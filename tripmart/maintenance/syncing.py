@@ -22,6 +22,7 @@ def sync_lake(trips: DataFrame, root: str, table: str | None = None) -> DataFram
     Each side is boiled down to a count and a sum of row hashes per hour, so comparing shuffles no trip. The source
     must be whole: an hour that it lacks is emptied. A job that stops halfway is simply run again. Returns each
     hour's `action` ('kept', 'loaded', 'replaced' or 'removed'), its `rows_before` and its `rows_after` as read back.
+    Archived months are left out on both sides.
     """
     lake, source = Lake(trips.sparkSession, root), placed(declared_first(conform(trips)))
     with keeping_table(lake.spark, table, root):
@@ -34,13 +35,13 @@ def sync_lake(trips: DataFrame, root: str, table: str | None = None) -> DataFram
             .otherwise("replaced")
         )
         compared = _digests(source, "source").join(_digests(lake.read(), "lake"), _PARTITION, "full")
-        hours = materialize(compared.withColumn("action", action))
+        hours = materialize(compared.where(lake.is_open()).withColumn("action", action))
         differing = hours.where(F.col("action") != "kept")
         if partitions := lake.partitions_of(differing):
             wanted = trips_on_days(source, days_of(differing.where(F.isnotnull("source_rows"))))
             lake.replace_partitions(wanted.where(lake.lies_in(partitions)), partitions)
 
-        after = lake.read().groupBy(_PARTITION).agg(F.count("*").alias("rows_after"))
+        after = lake.read().where(lake.is_open()).groupBy(_PARTITION).agg(F.count("*").alias("rows_after"))
         report = materialize(hours.join(after, _PARTITION, "full").fillna(0))
         if wrong := report.where(F.col("rows_after") != F.col("source_rows")).first():
             raise RowsChangedError(f"{root} still differs from its source on {wrong.date} in hour {wrong.hour}")

@@ -68,6 +68,9 @@ def load_day(
     if mode not in LOAD_MODES:
         raise ValueError(f"the mode must be one of {LOAD_MODES}, not {mode!r}")
     check_row_cap(row_cap)
+    lake = Lake(trips.sparkSession, root)
+    if mode == "replace" and day.isoformat().startswith(tuple(lake.archived_months())):
+        raise ValueError(f"{day} has been archived and can't be replaced; late trips can be appended")
 
     batch = placed(trips_between(conform(trips), day, day))
     available = batch.count()
@@ -75,7 +78,6 @@ def load_day(
     if loaded < available:
         logger.warning("The row cap drops %d of the %d trips of %s", available - loaded, available, day)
         batch = cap_per_day(batch, row_cap)
-    lake = Lake(trips.sparkSession, root)
     with keeping_table(lake.spark, table, root):
         if loaded and mode == "append":
             lake.append(batch)
@@ -86,10 +88,10 @@ def load_day(
 
 
 def backfill(trips: DataFrame, root: str, table: str | None = None) -> Lake:
-    """Load every day of `trips` in one pass, with no cap. Each day is replaced, so a rerun doubles nothing."""
+    """Load every day of `trips` that isn't archived, in one pass. Each is replaced, so a rerun doubles nothing."""
     lake = Lake(trips.sparkSession, root)
     with keeping_table(lake.spark, table, root):
-        lake.replace_days(placed(conform(trips)))
+        lake.replace_days(placed(conform(trips)).where(lake.is_open()))
     return lake
 
 
@@ -98,8 +100,8 @@ def catch_up(
 ) -> DataFrame:
     """Load into `root` the source days for which the listing `objects` shows no data file.
 
-    A day counts as present however incomplete it is; reconciliation finds those. Returns one row per source
-    day: action ('loaded' or 'skipped'), source_rows, and the rows_written and hours_written as read back.
+    A day counts as present if it is archived, and however incomplete it is; reconciliation finds those. Returns one
+    row per source day: action ('loaded' or 'skipped'), source_rows, and rows_written and hours_written as read back.
     """
     lake, name = Lake(trips.sparkSession, root), F.col("object_name")
     lake.prepare_for_writing()
@@ -110,7 +112,8 @@ def catch_up(
     )
     rows = placed(conform(trips))
     source_days = rows.groupBy("date").agg(F.count("*").alias("source_rows"))
-    days = materialize(source_days.join(present, "date", "left").fillna({"action": "loaded"}))
+    action = F.when(lake.is_open(), F.coalesce("action", F.lit("loaded"))).otherwise("skipped")
+    days = materialize(source_days.join(present, "date", "left").withColumn("action", action))
 
     missing = days_of(days.where(F.col("action") == "loaded"))
     with keeping_table(lake.spark, table, root):

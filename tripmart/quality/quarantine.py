@@ -27,11 +27,13 @@ def load_with_quarantine(trips: DataFrame, root: str, quarantine_root: str) -> N
     """Store every trip in exactly one place: the lake, or the quarantine together with its `verdict`.
 
     Both are replaced for each day that `trips` covers, so after a rerun a mended trip has left the quarantine.
+    Archived months are left alone.
     """
     spark = trips.sparkSession
     require_apart(spark, root, quarantine_root)
-    judged = conform(trips).withColumns({"verdict": verdict(), "date": utc_day("start_time")})
     lake, quarantine = Lake(spark, root), Lake.by_day(spark, quarantine_root)
+    judged = conform(trips).withColumns({"verdict": verdict(), "date": utc_day("start_time")})
+    judged = judged.where(F.isnull("date") | lake.is_open())
     is_rerun = not (lake.is_empty() and quarantine.is_empty())
     days = days_of(judged) if is_rerun else []
     is_sound = F.col("verdict") == LOADED

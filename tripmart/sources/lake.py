@@ -32,6 +32,8 @@ logger = logging.getLogger(__name__)
 
 DATA_FILE_GLOB = f"*{DATA_SUFFIX}"
 JOURNAL_FOLDER = "_rewrites"
+# Holds a marker named YYYY-MM for each month that has been moved to an archive.
+ARCHIVED_FOLDER = "_archived"
 # Where a stream logs the files of its finished batches. Spark's readers then go by that log.
 STREAM_LOG_FOLDER = "_spark_metadata"
 
@@ -58,6 +60,11 @@ def days_of(rows: DataFrame) -> list[dt.date | None]:
     return sorted((row.date for row in rows.select("date").distinct().collect()), key=str)
 
 
+def month_of_date() -> Column:
+    """The month of `date`, as YYYY-MM."""
+    return F.substring_index(F.col("date").cast("string"), "-", 2)
+
+
 def on_days(days: Collection[dt.date | None]) -> Column:
     """Whether `date` is one of `days`, with null as a day like any other."""
     return F.when(F.isnull("date"), None in days).otherwise(F.col("date").isin([day for day in days if day]))
@@ -115,6 +122,21 @@ class Lake:
                 days.append(parse_day(name.partition("date=")[2]))
         return days
 
+    def archived_months(self) -> list[str]:
+        """The months, as YYYY-MM, whose rows have left for an archive. Loading them again would double them there."""
+        names = storage.children(self.spark, storage.join(self.root, ARCHIVED_FOLDER))
+        return [name for name in names if not name.startswith(".")]
+
+    def mark_archived(self, months: Iterable[str]) -> None:
+        """Add to the `archived_months`."""
+        for month in set(months).difference(self.archived_months()):
+            storage.write_text(self.spark, storage.join(self.root, ARCHIVED_FOLDER, month))
+
+    def is_open(self) -> Column:
+        """Whether a row's `date` lies outside the archived months."""
+        months = self.archived_months()
+        return ~month_of_date().isin(months) if months else F.lit(True)
+
     def read(
         self,
         schema: StructType | str = DECLARED_SCHEMA,
