@@ -291,8 +291,9 @@ class Lake:
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            partition_fields = [field for field in PARTITION_FIELDS if field.name in self.partition_by]
-            return small_table(self.spark, [], StructType(DECLARED_FIELDS + partition_fields))
+            types = {field.name: field.dataType for field in PARTITION_FIELDS}
+            no_keys = {name: F.lit(None).cast(types.get(name, "void")) for name in self.partition_by}
+            return small_table(self.spark, [], StructType(DECLARED_FIELDS)).withColumns(no_keys)
         declared = [field.name for field in DECLARED_FIELDS if field.name in rows.columns]
         others = sorted(set(rows.columns) - {*declared, *self.partition_by})
         keys = [F.col(name).cast("date") if name == "date" else name for name in self.partition_by]
