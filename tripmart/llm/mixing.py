@@ -132,7 +132,9 @@ def calibrate_rates(
 
 def _cell(targets: Mapping[str, Target]) -> Column:
     """A cell's labels as one text, which joins like any other even if some are null."""
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in targets)))
+    labels = F.to_json(F.array(*(F.col(name).cast("string") for name in targets)))
+    # If the key could be null, the join would add a filter that computes derived labels once more.
+    return F.coalesce(labels, F.lit(""))
 
 
 def _with_wanted_tokens(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
