@@ -59,7 +59,7 @@ def prose(chance: random.Random, count: int, letters: str = "abcdefghijklmnop")
 
 def jumbles(chance: random.Random, count: int) -> list[str]:
     """Short texts of letters, marks and white space in every order."""
-    parts = [*"    \n\n\t\r.,'!<|-\u00a0\u2003\u3000\u0301\u0338aAs7éßİǅ日", "the", "'ll", "\r\n", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r.,'!<|-\u00a0\u2003\u3000\u0301\u0338aAs7é×÷ßİǅ日", "the", "'ll", "\r\n", "<|endoftext|>"]
     extras = (chr(chance.randrange(0x300)) for _ in range(count))
     return ["".join(chance.choices([*parts, extra], k=chance.randrange(25))) for extra in extras]
 

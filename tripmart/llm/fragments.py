@@ -20,6 +20,9 @@ ENTRY_BYTES = 150
 
 # The first bytes of white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The characters from À to ÿ share their first byte, and are letters but for the signs × and ÷.
+_ACCENTED_LEAD = 0xC3
+_SIGNS_AMONG_ACCENTED = (0x97, 0xB7)
 
 
 class FragmentCache(dict):
@@ -63,7 +66,9 @@ class FragmentCache(dict):
         gaps = _positions(data[:-1], self._gaps)
         is_cut[gaps[self._opens_word[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
         stops = _positions(data, self._stops)
-        is_cut[stops[self._is_letter[data[stops - 1]]]] = True
+        last, lead = data[stops - 1], data[np.maximum(stops - 2, 0)]
+        is_accented = (lead == _ACCENTED_LEAD) & ~np.isin(last, _SIGNS_AMONG_ACCENTED)
+        is_cut[stops[self._is_letter[last] | is_accented]] = True
         return np.flatnonzero(is_cut)
 
     def __missing__(self, fragment: str) -> Any:

@@ -150,7 +150,8 @@ def _id_cache(definition: str) -> FragmentCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     model, spelling = tokenizer.model, _spelling(tokenizer)
-    is_plain_word = re.compile(f" [{''.join(map(chr, spelling)).strip()}]+" if spelling else "(?!)").fullmatch
+    gaps, letters = ("".join(filter(kind, map(chr, spelling))) for kind in (str.isspace, str.isalpha))
+    is_plain_word = re.compile(f"[{gaps}]?[{letters}]+" if spelling else "(?!)").fullmatch
     # The model would never see a word twice, and doesn't give its own cache back when a task ends.
     getattr(model, "_resize_cache", lambda _: None)(0)
 
@@ -180,7 +181,8 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
     blank = "".join(words(" a"))[:-1]
     forms = {letter: "".join(words(letter)) for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN)))}
     table = {ord(c): form for c, form in forms.items() if words(f" {c}a{c}") == [f"{blank}{form}a{form}"]}
-    return table and {ord(" "): blank, **table}
+    dropped_newline = {ord("\n"): ""} if words("\na") == words("a") else {}
+    return table and {ord(" "): blank, **dropped_newline, **table}
 
 
 def _pack_round(items: DataFrame, first_group: int, capacity: int, full_length: float, most_open: int) -> DataFrame:
