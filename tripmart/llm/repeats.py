@@ -85,7 +85,8 @@ def _repeated_ranges(texts: DataFrame, length: int, group_rows: int) -> DataFram
         width *= FAN_OUT
     while shared is not None:
         width = max(1, width // FAN_OUT)
-        salt = F.pmod(F.hash(F.spark_partition_id(), "document", "start"), F.ceil(F.col("sharers") / group_rows))
+        lot = F.hash(F.spark_partition_id(), "document", "start")
+        salt = F.when(F.isnull("key"), lot).otherwise(F.pmod(lot, F.ceil(F.col("sharers") / group_rows)))
         dealt = shared.withColumns({"group": F.xxhash64("key", salt), "crowded": F.col("sharers") > group_rows})
         compared = map_whole_groups(dealt, partial(_compare, length, width), f"{_SEGMENT}, content binary")
         results.append(materialize(compared))
@@ -150,9 +151,18 @@ def _segment_places(text: bytes, length: int) -> Iterator[list[tuple[int, int, i
 
 
 def _copy_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each text's list of segments into rows that carry their own bytes."""
-    for batch in batches:
-        texts, segments = batch["content"].to_pylist(), batch["segments"].flatten()
+    """Turn each text's list of segments into rows that carry their own bytes.
+
+    Equal texts in a batch are repeated from end to end, and one of them is enough for other texts to match.
+    """
+    fields = pa.schema([*_PLACE, ("sharers", pa.int64()), ("content", pa.binary())])
+    for whole_batch in batches:
+        all_texts = whole_batch["content"].to_pylist()
+        distinct, equal = _tell_apart(all_texts)
+        yield _as_batch(whole_batch, [(row, None, 0, 0, len(all_texts[row]), None, None) for row in equal], fields)
+
+        batch = whole_batch.drop_columns("content").take(distinct)
+        texts, segments = [all_texts[row] for row in distinct], batch["segments"].flatten()
         owners = pc.list_parent_indices(batch["segments"])
         for at in range(0, len(segments), SEGMENTS_PER_BATCH):
             rows, part = owners[at : at + SEGMENTS_PER_BATCH], segments[at : at + SEGMENTS_PER_BATCH]
@@ -165,10 +175,10 @@ def _compare(length: int, width: int, segments: pa.RecordBatch) -> pa.RecordBatc
     """The findings among `segments`, and what is left of the crowded ones as segments of `width` windows."""
     contents = segments["content"].to_pylist()
     starts, anchors, ends = (segments[name].to_numpy().tolist() for name in ("start", "anchor", "end"))
-    is_crowded = segments["crowded"].to_numpy(zero_copy_only=False)
-    ordinary, crowded = np.flatnonzero(~is_crowded).tolist(), np.flatnonzero(is_crowded).tolist()
+    kinds = segments["crowded"].to_pylist()
+    settled, ordinary, crowded = ([row for row, own in enumerate(kinds) if own is kind] for kind in (None, False, True))
 
-    results = []
+    results = [(row, None, starts[row], None, ends[row], None) for row in settled]
     before = [contents[row][: anchors[row] - starts[row]][::-1] for row in ordinary]
     after = [contents[row][anchors[row] - starts[row] :] for row in ordinary]
     for index, nearest, farthest in _repeated_offsets(before, after, length):
