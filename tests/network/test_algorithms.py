@@ -12,6 +12,7 @@ from tripmart.network.components import station_networks
 from tripmart.network.districts import station_communities
 from tripmart.network.pagerank import station_rank
 from tripmart.network.paths import ride_time_from_hub
+from tripmart.operators import skew
 
 NO_LINKS = [ride(None, 1), ride(1, None), ride(900, "Event"), ride(901, "1.0")]
 
@@ -62,3 +63,16 @@ def test_dense_groups_joined_by_single_trips_become_the_districts(spark):
     expected = [*((station, group[0], 5) for group in groups for station in group), (77, 77, 1)]
     assert rows_of(districts, "station_id", "district_id", "district_size") == expected
     assert rows_of(districts.groupBy().sum("departures", "departures_within")) == [(93, 91)]
+
+
+@pytest.mark.parametrize("analysis", [station_rank, ride_time_from_hub, station_communities])
+def test_the_links_of_a_hub_are_spread_without_changing_the_result(spark, monkeypatch, analysis):
+    spokes = [ride(*link, minutes=station) for station in range(1, 40) for link in ((0, station), (station, 0))]
+    trips = trips_of(spark, *spokes, ride(50, 51), ride(51, 50), ride(39, 50))
+    expected = rows_of(analysis(trips))
+
+    salted, salt = [], skew.salt
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 10)
+    monkeypatch.setattr(skew, "salt", lambda rows, choices: salted.append(rows) or salt(rows, choices))
+    assert_close(rows_of(analysis(trips)), expected, tolerance=0.002)
+    assert salted

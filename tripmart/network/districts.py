@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.network.links import station_links, stations_of, with_free_loops
-from tripmart.operators.skew import lookup_join
+from tripmart.operators.skew import Crowds, lookup_join
 from tripmart.sources.scratch import materialize
 
 MIN_GAIN = 0.002
@@ -33,12 +33,14 @@ def station_communities(trips: DataFrame, resolution: float = 1.0, min_gain: flo
 
     groups = stations_of(links).withColumn("node", F.col("station_id"))
     while total_weight:
-        districts, gain = _settle(graph, total_weight, resolution, min_gain)
-        groups = _relabel(groups, districts, "node")
+        # Every edge is there in both directions, so the same nodes are crowded at either end.
+        hubs = Crowds.of(graph, ["source"])
+        districts, gain = _settle(graph, hubs, total_weight, resolution, min_gain)
+        groups = _relabel(groups, districts, "node", hubs)
         if gain < min_gain:
             break
         # Each district becomes one node, so that whole districts can join each other next.
-        graph = _summed(_relabel(_relabel(graph, districts, "source"), districts, "target"))
+        graph = _summed(_relabel(_relabel(graph, districts, "source", hubs), districts, "target", hubs))
     return _describe(materialize(groups), links)
 
 
@@ -46,19 +48,21 @@ def _summed(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def _relabel(rows: DataFrame, districts: DataFrame, column: str) -> DataFrame:
+def _relabel(rows: DataFrame, districts: DataFrame, column: str, hubs: Crowds) -> DataFrame:
     """Replace the node in `column` by its district."""
-    labelled = rows.join(districts.select(F.col("node").alias(column), "district"), column)
+    labelled = hubs.join(rows, districts.select(F.col("node").alias(column), "district"), [column])
     return labelled.withColumn(column, F.col("district")).select(*rows.columns)
 
 
-def _settle(graph: DataFrame, total_weight: float, resolution: float, min_gain: float) -> tuple[DataFrame, float]:
+def _settle(
+    graph: DataFrame, hubs: Crowds, total_weight: float, resolution: float, min_gain: float
+) -> tuple[DataFrame, float]:
     """Start every node in a district of its own and move nodes while that helps. Also returns the gain."""
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes, start = _sweep(graph, degrees.withColumn("district", F.col("node")), total_weight, resolution)
+    nodes, start = _sweep(graph, hubs, degrees.withColumn("district", F.col("node")), total_weight, resolution)
     modularity = start
     while True:
-        moved, reached = _sweep(graph, nodes.withColumn("district", F.col("wish")), total_weight, resolution)
+        moved, reached = _sweep(graph, hubs, nodes.withColumn("district", F.col("wish")), total_weight, resolution)
         gain = reached - modularity
         if gain > 0:
             nodes, modularity = moved, reached
@@ -66,19 +70,21 @@ def _settle(graph: DataFrame, total_weight: float, resolution: float, min_gain:
             return nodes, modularity - start
 
 
-def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: float, resolution: float) -> tuple[DataFrame, float]:
+def _sweep(
+    graph: DataFrame, hubs: Crowds, nodes: DataFrame, total_weight: float, resolution: float
+) -> tuple[DataFrame, float]:
     """Add the district that each node would `wish` to be in, and measure the modularity as things stand."""
     sizes = nodes.groupBy("district").agg(F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single"))
     # In this field order, districts compare by volume and then by lot.
     home = F.struct("volume", F.xxhash64("district").alias("lot"), "district", "single").alias("home")
     members = nodes.join(sizes, "district").select("node", "degree", home)
     is_loop = F.col("source") == F.col("target")
-    options = (
-        graph.join(members.select(F.col("node").alias("target"), F.col("home").alias("option")), "target")
+    pulls = (
+        hubs.join(graph, members.select(F.col("node").alias("target"), F.col("home").alias("option")), ["target"])
         .groupBy(F.col("source").alias("node"), "option")
         .agg(F.sum("weight").alias("weight"), F.sum(F.when(is_loop, 0.0).otherwise(F.col("weight"))).alias("pull"))
-        .join(members, "node")
     )
+    options = hubs.join(pulls, members, ["node"])
 
     degree, volume = F.col("degree"), F.col("option.volume")
     is_home = F.col("option.district") == F.col("home.district")
@@ -101,9 +107,9 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: float, resolution:
 def _describe(groups: DataFrame, links: DataFrame) -> DataFrame:
     names = groups.groupBy("node").agg(F.min("station_id").alias("district_id"), F.count("*").alias("district_size"))
     stays = F.col("from_node") == F.col("to_node")
+    leaving = lookup_join(links, groups.toDF("source", "from_node"), ["source"])
     traffic = (
-        links.join(groups.toDF("source", "from_node"), "source")
-        .join(groups.toDF("target", "to_node"), "target")
+        lookup_join(leaving, groups.toDF("target", "to_node"), ["target"])
         .groupBy(F.col("source").alias("station_id"))
         .agg(F.sum("trips").alias("departures"), F.sum(F.when(stays, F.col("trips"))).alias("departures_within"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.network.links import station_links, stations_of, with_free_loops
+from tripmart.operators.skew import Crowds
 from tripmart.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -32,23 +33,24 @@ def station_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float =
         return stations_of(links).withColumn("score", F.lit(0.0))
     departures = links.groupBy("source").agg(F.sum("trips").alias("departures"))
     weight = (damping * F.col("trips") / F.col("departures")).alias("weight")
-    edges = materialize(with_free_loops(links.join(departures, "source").select("source", "target", weight)))
+    hubs = Crowds.of(links, ["source"])
+    edges = materialize(with_free_loops(hubs.join(links, departures, ["source"]).select("source", "target", weight)))
 
     # If a step moves no mass by more than c, every mass, and so their total, is within the share c of its limit.
     settled = tolerance / (2 + tolerance)
     masses = stations_of(edges).withColumn("mass_0", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(STEPS_PER_JOB):
-            masses = _step(masses, edges)
+            masses = _step(masses, edges, hubs)
         masses, largest_move, total = _extrapolate(materialize(masses))
         if largest_move <= settled:
             return masses.select("station_id", (F.col("mass_0") / total).alias("score"))
 
 
-def _step(masses: DataFrame, edges: DataFrame) -> DataFrame:
+def _step(masses: DataFrame, edges: DataFrame, hubs: Crowds) -> DataFrame:
     """Add the next `mass_N` column to those of the earlier steps."""
     earlier = masses.columns[1:]
-    flows = edges.join(masses.withColumnRenamed("station_id", "source"), "source")
+    flows = hubs.join(edges, masses.withColumnRenamed("station_id", "source"), ["source"])
     is_own = F.col("source") == F.col("target")
     return flows.groupBy(F.col("target").alias("station_id")).agg(
         *(F.max(F.when(is_own, F.col(name))).alias(name) for name in earlier),

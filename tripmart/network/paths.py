@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.network.links import station_links, stations_of, with_free_loops
 from tripmart.operators.ranking import leaders
+from tripmart.operators.skew import Crowds
 from tripmart.sources.scratch import materialize
 
 STEPS_PER_JOB = 5
@@ -27,16 +28,17 @@ def ride_time_from_hub(trips: DataFrame) -> DataFrame:
     leg_time = (F.col("minutes") / F.col("trips")).alias("weight")
     legs = materialize(with_free_loops(links.select("source", "target", leg_time)))
     times = stations_of(legs).withColumn("minutes", F.when(F.col("station_id") == hub, 0.0))
+    crowds = Crowds.of(legs, ["source"])
     while True:
         for _ in range(STEPS_PER_JOB):
-            times = _step(times, legs)
+            times = _step(times, legs, crowds)
         times = materialize(times)
         if times.where(~F.col("minutes").eqNullSafe(F.col("minutes_before"))).isEmpty():
             return times.select("station_id", hub.alias("hub_station_id"), F.col("minutes").alias("ride_minutes"))
 
 
-def _step(times: DataFrame, legs: DataFrame) -> DataFrame:
-    onward = legs.join(times.select(F.col("station_id").alias("source"), "minutes"), "source")
+def _step(times: DataFrame, legs: DataFrame, crowds: Crowds) -> DataFrame:
+    onward = crowds.join(legs, times.select(F.col("station_id").alias("source"), "minutes"), ["source"])
     return onward.groupBy(F.col("target").alias("station_id")).agg(
         F.min(F.col("minutes") + F.col("weight")).alias("minutes"),
         F.min(F.when(F.col("source") == F.col("target"), F.col("minutes"))).alias("minutes_before"),

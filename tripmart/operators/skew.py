@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,28 +46,49 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Join many rows to a table that has few rows per key, but may itself be of any size.
 
     The lookup is measured, and broadcast if it fits the session's broadcast limit. Otherwise both sides are
-    shuffled; the facts of each crowded key are dealt out over several tasks, which each get a copy of its
-    lookup rows. `how` is inner, left, semi or anti. Materialize a lookup that is costly to compute.
+    shuffled, with crowded keys spread as in `Crowds.join`. `how` is inner, left, semi or anti. Materialize a
+    lookup that is costly to compute.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join: {how!r}")
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    crowded = _crowded_buckets(facts, keys)
-    if not crowded:
-        return facts.join(lookup.hint("merge"), list(keys), how)
+    crowds = Crowds.of(facts, keys)
+    return crowds.join(facts, lookup if crowds.pieces else lookup.hint("merge"), keys, how)
 
-    salts = ({"_bucket": bucket, "_salts": count} for bucket, count in crowded.items())
-    salts_per_bucket = F.broadcast(small_table(facts.sparkSession, salts, "_bucket bigint, _salts int"))
-    salt_count = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows: DataFrame, value: Column) -> DataFrame:
-        bucketed = rows.withColumn("_bucket", _bucket(facts, keys)).join(salts_per_bucket, "_bucket", "left")
-        return bucketed.select(*rows.columns, value.alias("_salt"))
+@dataclass(frozen=True)
+class Crowds:
+    """The crowded keys of a table, as the `pieces` to cut each of their hash buckets into.
 
-    one_salt, every_salt = salt(facts, salt_count), F.explode(F.sequence(F.lit(0), salt_count - 1))
-    joined = salted(facts, one_salt).join(salted(lookup, every_salt).hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    An iteration measures them once, and can then join at every step without running a job.
+    """
+
+    pieces: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Crowds:
+        """Measure `rows`, reading only their `keys`."""
+        return cls(_crowded_buckets(rows, keys))
+
+    def join(self, facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Deal the facts of each crowded key out over several tasks, which each get a copy of its lookup rows.
+
+        `keys` must have the types of those that were measured, but may have other names.
+        """
+        if not self.pieces:
+            return facts.join(lookup, list(keys), how)
+        salts = ({"_bucket": bucket, "_salts": count} for bucket, count in self.pieces.items())
+        salts_per_bucket = F.broadcast(small_table(facts.sparkSession, salts, "_bucket bigint, _salts int"))
+        salt_count = F.coalesce("_salts", F.lit(1))
+
+        def salted(rows: DataFrame, value: Column) -> DataFrame:
+            bucketed = rows.withColumn("_bucket", _bucket(facts, keys)).join(salts_per_bucket, "_bucket", "left")
+            return bucketed.select(*rows.columns, value.alias("_salt"))
+
+        one_salt, every_salt = salt(facts, salt_count), F.explode(F.sequence(F.lit(0), salt_count - 1))
+        joined = salted(facts, one_salt).join(salted(lookup, every_salt).hint("merge"), [*keys, "_salt"], how)
+        return joined.drop("_salt")
 
 
 def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
