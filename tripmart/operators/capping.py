@@ -20,6 +20,7 @@ from tripmart.functions.rows import ascending
 from tripmart.operators.copies import count_copies, expand_copies
 from tripmart.operators.running import earlier_rows, sum_before
 from tripmart.session import small_table
+from tripmart.sources.scratch import materialize
 
 # The cap of a load request that names none, and of the reports on caps. A direct load has none unless it is given one.
 DEFAULT_ROW_CAP = 1000
@@ -51,9 +52,26 @@ def take_earliest(trips: DataFrame, requests: DataFrame, minutes: DataFrame | No
     return _take(trips, minutes.join(requests, "date"), labels=requests.drop("date", "row_cap").columns)
 
 
-def minute_counts(trips: DataFrame) -> DataFrame:
-    """Each minute's trips, those of its day before it, and whether it is the day's last. A day has 1,440 at most."""
-    counts = trips.groupBy("date", epoch_minute("start_time").alias("_minute")).agg(F.count("*").alias("_ties"))
+def measure_cap(trips: DataFrame, row_cap: int, *measures: Column) -> tuple[DataFrame, DataFrame]:
+    """For each minute, its `date` and the aggregates `measures`: of all trips, and of those that the cap keeps.
+
+    One scan measures every minute. A second takes just the trips of the minutes that the cap splits.
+    """
+    check_row_cap(row_cap)
+    minutes = materialize(minute_counts(trips, *measures)).withColumn("row_cap", F.lit(row_cap))
+    fits = F.col("_earlier") + F.col("_ties") <= F.col("row_cap")
+    _, fitting = _before_and_at_cuts(trips, minutes.where(~fits), labels=[])
+    split = fitting.groupBy("date").agg(*measures)
+    return minutes.select(split.columns), minutes.where(fits).select(split.columns).union(split)
+
+
+def minute_counts(trips: DataFrame, *measures: Column) -> DataFrame:
+    """Each minute's trips, those of its day before it, whether it is the day's last, and any further `measures`.
+
+    A day has 1,440 such rows at most.
+    """
+    by_minute = trips.groupBy("date", epoch_minute("start_time").alias("_minute"))
+    counts = by_minute.agg(F.count("*").alias("_ties"), *measures)
     earlier = F.zeroifnull(F.sum("_ties").over(earlier_rows(["date"], ["_minute"])))
     is_last = F.lead("_minute").over(Window.partitionBy("date").orderBy("_minute")).isNull()
     return counts.withColumns({"_earlier": earlier, "_is_last": is_last})
@@ -65,6 +83,12 @@ def day_counts(minutes: DataFrame) -> DataFrame:
 
 
 def _take(trips: DataFrame, minutes: DataFrame, labels: Sequence[str]) -> DataFrame:
+    before, fitting = _before_and_at_cuts(trips, minutes, labels)
+    return before.union(fitting)
+
+
+def _before_and_at_cuts(trips: DataFrame, minutes: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The trips before the last minute that each cap reaches into, and those of that minute that still fit."""
     room = F.col("row_cap") - F.col("_earlier")
     is_cut = (room > 0) & ((room <= F.col("_ties")) | F.col("_is_last"))
     found = minutes.where(is_cut).select("date", *labels, "_minute", "_ties", room.alias("_room"))
@@ -79,7 +103,7 @@ def _take(trips: DataFrame, minutes: DataFrame, labels: Sequence[str]) -> DataFr
     at_cut = requested.where(minute == F.col("_minute")).select(*columns, "_room")
     fill_room = _fill_in_slices if any(cut["_ties"] > MAX_TIES_PER_TASK for cut in cuts) else _fill_in_one_task
     fitting = fill_room(at_cut, ["date", *labels], _cap_order(trips.columns))
-    return requested.where(minute < F.col("_minute")).select(columns).union(fitting.select(columns))
+    return requested.where(minute < F.col("_minute")).select(columns), fitting.select(columns)
 
 
 def _fill_in_one_task(trips: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

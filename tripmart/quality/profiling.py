@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import utc_day
-from tripmart.operators.capping import DEFAULT_ROW_CAP, cap_per_day
+from tripmart.operators.capping import DEFAULT_ROW_CAP, measure_cap
 from tripmart.session import small_table
 from tripmart.sources.lake import placed
 
@@ -67,15 +67,18 @@ def late_arrival_profile(updates: DataFrame) -> DataFrame:
 
 def cap_effect_by_day(trips: DataFrame, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
     """For each day, what a capped load drops and how that shifts the mean duration."""
-    rows = placed(trips).drop("hour")
-    whole = rows.groupBy("date").agg(
-        F.count("*").alias("source_rows"), F.avg("duration_minutes").alias("full_mean_minutes")
-    )
-    kept = (
-        cap_per_day(rows, row_cap)
-        .groupBy("date")
-        .agg(F.max("start_time").alias("last_kept_start"), F.avg("duration_minutes").alias("kept_mean_minutes"))
+    all_minutes, kept_minutes = measure_cap(
+        placed(trips).drop("hour"),
+        row_cap,
+        F.count("*").alias("trips"),
+        F.count("duration_minutes").alias("timed_trips"),
+        F.sum(F.col("duration_minutes").cast("double")).alias("ridden"),
+        F.max("start_time").alias("last_start"),
     )
+    mean = F.try_divide(F.sum("ridden"), F.sum("timed_trips"))
+    whole = all_minutes.groupBy("date").agg(F.sum("trips").alias("source_rows"), mean.alias("full_mean_minutes"))
+    last_start = F.max("last_start").alias("last_kept_start")
+    kept = kept_minutes.groupBy("date").agg(last_start, mean.alias("kept_mean_minutes"))
     dropped_rows = F.greatest(F.col("source_rows") - row_cap, F.lit(0)).alias("dropped_rows")
     return whole.join(kept, "date", "left").select(
         "date", "source_rows", dropped_rows, "last_kept_start", "full_mean_minutes", "kept_mean_minutes"
