@@ -68,9 +68,12 @@ def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFram
     return _store(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
 
 
-def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
-    """Like `materialize(job())`, but the steps that the job stored on its way are removed again."""
-    location = scratch_folder(spark, "step")
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame], location: str | None = None) -> DataFrame:
+    """Like `materialize(job())`, but the steps that the job stored on its way are removed again.
+
+    An outcome that should last is given a new `location` outside the scratch space.
+    """
+    location = location or scratch_folder(spark, "step")
     with scratch_scope(spark):
         return _store(job(), location, ())
 
