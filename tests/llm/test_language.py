@@ -65,6 +65,13 @@ def test_the_bounded_sample_ignores_order_and_copies(spark):
     assert np.array_equal(models[0].weights, models[1].weights)
 
 
+@pytest.mark.parametrize("flood", ["mno pqr", "12345", None])
+def test_a_language_flooded_by_copies_is_still_learned_from_its_few_texts(spark, flood):
+    rows = [*examples(6, 5, ["l0", "l4"]), ("l4", flood)]
+    plain, flooded = (fit_language_model(labelled(spark, *rows, *rows[-1:] * copies), 8) for copies in (0, 20_000))
+    assert flooded.languages == ("l0", "l4") and np.array_equal(flooded.weights, plain.weights)
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([("l0", "abc")], ("l0", 1.0))])
 def test_with_fewer_than_two_languages_there_is_nothing_to_decide(spark, rows, expected):
     model = fit_language_model(labelled(spark, *rows))

@@ -32,6 +32,8 @@ BYTES_PER_STEP = 2**16
 # A margin is the mean weight of a text's n-grams and of this many neutral ones, so a few letters prove little.
 NEUTRAL_NGRAMS = 30
 
+# Drawn beyond twice the examples that are wanted, so that chance doesn't leave a small sample short.
+SPARE_EXAMPLES = 30
 EXAMPLES_PER_SHARD = 1000
 EPOCHS = 4
 LEARNING_RATE = 2.0
@@ -147,15 +149,19 @@ def decode(margins: np.ndarray, codewords: np.ndarray, reliability: np.ndarray)
 
 
 def _choose_examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """Each language's texts with the lowest hashes, numbered by `turn`. Large languages are thinned in the scan."""
-    labelled = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
-    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    """Each language's texts with the lowest hashes, numbered by `turn`.
+
+    Large languages are thinned in the scan. That goes by their distinct texts, not their rows: copies share a hash,
+    so a language that consists mostly of them would be left without examples.
+    """
+    labelled = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang") & has_letter())
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = F.lit([lang for lang, _ in counts]).cast("array<string>")
-    shares = F.lit([2 * limit / count for _, count in counts]).cast("array<double>")
+    shares = F.lit([(2 * limit + SPARE_EXAMPLES) / count for _, count in counts]).cast("array<double>")
     draw = F.pmod(F.xxhash64("text"), 2**52) / 2**52
-    drawn = labelled.where((draw < F.map_from_arrays(languages, shares)[F.col("lang")]) & has_letter()).distinct()
+    drawn = labelled.where(draw < F.map_from_arrays(languages, shares)[F.col("lang")]).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
     return drawn.withColumn("turn", turn).where(F.col("turn") <= limit).withColumn("text", decodable_text())
 
