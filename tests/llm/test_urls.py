@@ -88,6 +88,21 @@ def test_unseen_hosts_are_judged_by_their_words(spark):
     assert found[-2][2] == ["casino", "bonus", "test"]
 
 
+def test_a_rule_fits_however_its_host_is_capitalised(spark):
+    found = apply_rules(pages_of(spark, ["http://www.shop.test/A"]), rules_of(spark, ("block", "Shop.TEST", "/A")))
+    assert rows_of(found, "rule", "verdict") == [("shop.test/A", "block")]
+
+
+def test_labelled_examples_teach_the_model_but_never_overrule(spark):
+    labels = [("http://cheapcasino.test/", "block"), ("http://citymuseum.test/", "allow")]
+    labels += [(None, None), *[("http://casino.test/", "unsure")] * 9]
+    examples = table_of(spark, "url string, verdict string", *labels)
+    pages = pages_of(spark, ["http://mycasino.test/", "http://mymuseum.test/", "http://cheapcasino.test/"])
+    rules, counts = rules_of(spark, ("allow", "cheapcasino.test", "/")), dict.fromkeys(SHADY + SOUND + NEUTRAL, 9)
+    judged = filter_urls(pages, rules, counts_of(spark, counts), examples=examples.union(examples).union(examples))
+    assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow"), (2, "allow")]
+
+
 def test_odd_rows_are_allowed_when_nothing_speaks_against_them(spark):
     pages = pages_of(spark, [None, "", "http://1.2.3.4/%zz", f"http://{'poker' * 4000}/{'a.' * 4000}"])
     pages = with_clashing_columns(pages.union(pages.withColumn("page_id", F.lit(None))), "host", "verdict", "rule")

@@ -23,7 +23,13 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, _MARKUP, " ")
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, word_counts: DataFrame, block_above: float = 0.5) -> DataFrame:
+def filter_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    word_counts: DataFrame,
+    block_above: float = 0.5,
+    examples: DataFrame | None = None,
+) -> DataFrame:
     """For each row: page_id, host, path, `rule`, `verdict`, `block_probability` and the `host_words`.
 
     Where a rule fits (see `apply_rules`), the verdict is its own. The ruled pages also train a multinomial naive
@@ -31,20 +37,26 @@ def filter_urls(pages: DataFrame, rules: DataFrame, word_counts: DataFrame, bloc
     other pages whose probability is above `block_above`, so a tie is allowed. Words that no ruled page has are no
     evidence: an address without any, or a null one, is judged by the share of ruled pages that are blocked.
     Repeated rows each get a row, and each count in training.
+
+    `examples` are further addresses to learn from, as a `url` and a `verdict`. They count like ruled pages, but
+    decide nothing by themselves and get no row. One with a verdict other than allow or block teaches nothing.
     """
     phrases = {
         "host_phrase": F.array_join(letter_runs(F.col("host")), " "),
         "path_phrase": F.array_join(letter_runs(F.coalesce(F.try_url_decode("path"), "path")), " "),
     }
     ruled = materialize(apply_rules(pages, rules).withColumns(phrases))
+    known = ruled.select(*phrases, "verdict")
+    if examples is not None:
+        known = known.union(examples.select(*_host_and_path(), "verdict").withColumns(phrases).select(known.columns))
     tallies = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (BLOCK, ALLOW)]
-    distinct = ruled.select(F.explode(F.array(*phrases)).alias("phrase"), "verdict").groupBy("phrase").agg(*tallies)
+    distinct = known.select(F.explode(F.array(*phrases)).alias("phrase"), "verdict").groupBy("phrase").agg(*tallies)
     scored = materialize(_score_phrases(materialize(_with_words(materialize(distinct), word_counts))))
 
     hosts = scored.toDF("host_phrase", "host_words", "host_evidence")
     paths = scored.drop("words").toDF("path_phrase", "path_evidence")
     judged = lookup_join(lookup_join(ruled, hosts, ["host_phrase"], "left"), paths, ["path_phrase"], "left")
-    blocked, allowed = ruled.agg(*tallies).first()
+    blocked, allowed = known.agg(*tallies).first()
     log_odds = math.log((blocked + 1) / (allowed + 1)) + F.zeroifnull("host_evidence") + F.zeroifnull("path_evidence")
     probability = 1 / (1 + F.exp(-log_odds))
     return judged.select(
@@ -62,16 +74,12 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """For each row: page_id, the `host` and `path` of its url, and the `rule` that fits with its `verdict`, or nulls.
 
     The host follows the first "://" and has A-Z in lower case. Both are empty if the url is null or lacks that
-    mark. `rules` has a host, a path and a verdict. A rule fits its host and all subdomains if the url's path starts
-    with its own. The longest rule wins, and of equally long ones one that blocks. The rules may name any number of
-    hosts, since a page is tested only against those of its own host and the domains above it.
+    mark. `rules` has a host in either case, a path and a verdict. A rule fits its host and all subdomains if the url's
+    path starts with its own. The longest rule wins, and of equally long ones one that blocks. The rules may name any
+    number of hosts, since a page is tested only against those of its own host and the domains above it.
     """
-
-    def part(group: int) -> Column:
-        return F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group)
-
-    host = F.translate(part(1), _UPPER_CASE, _UPPER_CASE.lower())
-    addresses = pages.select("page_id", host.alias("host"), part(2).alias("path"))
+    addresses = pages.select("page_id", *_host_and_path())
+    rules = rules.withColumn("host", _in_lower_case(F.col("host")))
     name = F.concat("host", "path")
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
     rules = rules.dropna(subset=["host", "path", "verdict"]).select(F.col("host").alias("domain"), rule.alias("rule"))
@@ -86,6 +94,15 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _host_and_path() -> tuple[Column, Column]:
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    return _in_lower_case(host).alias("host"), path.alias("path")
+
+
+def _in_lower_case(host: Column) -> Column:
+    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
+
+
 def _with_words(phrases: DataFrame, word_counts: DataFrame) -> DataFrame:
     """The phrases that have letters, with the `words` of all their names in order."""
     phrases = phrases.withColumn("digest", F.unhex(F.md5("phrase")))
