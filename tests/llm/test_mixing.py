@@ -8,7 +8,15 @@ from tests.llm.support import documents_of, uses_python, with_clashing_columns
 from tests.support.compare import rows_of, values_of
 from tests.support.rows import table_of
 from tripmart.llm import mixing
-from tripmart.llm.mixing import Tempered, calibrate_rates, drawn_documents, keyword_topic, mix_documents, word_count
+from tripmart.llm.mixing import (
+    Tempered,
+    calibrate_rates,
+    drawn_documents,
+    keyword_topic,
+    mix_documents,
+    mixture_report,
+    word_count,
+)
 
 TARGETS = {"source": {"a": 2, "b": 1, None: 1, "absent": 9}, "lang": Tempered(0), "topic": {"x": 0.6, "y": 0.4}}
 
@@ -54,6 +62,22 @@ def test_a_target_out_of_reach_takes_all_there_is_and_warns(spark, no_broadcast,
     assert values_of(mixed, "rate") == pytest.approx([0.0, 0.5, 1.0]) and "by 75.0%" in caplog.text
 
 
+def test_the_report_sets_the_draw_beside_the_corpus_and_the_targets(spark):
+    columns = "n_tokens bigint, copies int, source string, lang string"
+    rows = [(10, 2, "a", "en"), (60, 1, "b", "fr"), (30, 0, None, "fr"), (None, 1, "c", "en"), (-4, 1, "c", "en")]
+    targets = {"source": {"a": 1, "b": 3, "c": 5, "absent": 9}, "lang": Tempered(0.5)}
+    report = mixture_report(table_of(spark, columns, *rows), targets)
+    assert rows_of(report) == [
+        ("lang", "en", 10, 20, 0.1, pytest.approx(0.25), 0.25),
+        ("lang", "fr", 90, 60, 0.9, pytest.approx(0.75), 0.75),
+        ("source", "a", 10, 20, 0.1, 0.25, 0.25),
+        ("source", "b", 60, 60, 0.6, 0.75, 0.75),
+        ("source", "c", 0, 0, 0.0, 0.0, 0.0),
+        ("source", None, 30, 0, 0.3, 0.0, 0.0),
+    ]
+    assert not uses_python(report) and mixture_report(table_of(spark, columns), targets).isEmpty()
+
+
 def test_odd_rows(spark):
     documents = labelled(spark, *[(7, 10, "a")] * 20, (None, None, None), (8, -5, "a"))
     mixed = mix_documents(with_clashing_columns(documents, "cell", "rate", "copies"), {"source": Tempered(1)}, 0.5)

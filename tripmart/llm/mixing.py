@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +87,30 @@ def drawn_documents(mixed: DataFrame) -> DataFrame:
     return mixed.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def mixture_report(mixed: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
+    """How near the draw of `mix_documents` came: one row for each `margin` and each `label` that occurs in it.
+
+    It has the label's `n_tokens` and `drawn_tokens`, and its `found_share`, `target_share` and `drawn_share` of the
+    margin. A share is null if there are no tokens to share.
+    """
+    labels, tokens = _labels(targets), F.greatest("n_tokens", F.lit(0)).cast("bigint")
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "drawn_tokens")]
+    counted = mixed.select(*labels.values(), tokens.alias("n_tokens"), (tokens * F.col("copies")).alias("drawn_tokens"))
+    cells = materialize(counted.groupBy(*labels).agg(*sums))
+
+    def margin(name: str, label: str) -> DataFrame:
+        weight = F.when(F.col("n_tokens") > 0, _weight("label", targets[name], F.col("n_tokens"))).otherwise(0.0)
+        by_label = cells.groupBy(F.lit(name).alias("margin"), F.col(label).alias("label"))
+        return by_label.agg(*sums).withColumn("weight", weight)
+
+    rows = reduce(DataFrame.union, map(margin, targets, labels))
+    shares = {"found_share": "n_tokens", "target_share": "weight", "drawn_share": "drawn_tokens"}
+    # One row for each of the caller's targets, so it can be broadcast.
+    totals = rows.groupBy("margin").agg(*(F.sum(part).alias(f"total_{part}") for part in shares.values()))
+    quotients = [F.try_divide(part, f"total_{part}").alias(share) for share, part in shares.items()]
+    return rows.join(F.broadcast(totals), "margin").select("margin", "label", "n_tokens", "drawn_tokens", *quotients)
+
+
 def calibrate_rates(
     documents: DataFrame,
     targets: Mapping[str, Target],
@@ -104,8 +129,8 @@ def calibrate_rates(
     """
     if not targets or not token_share > 0 or max_copies < 1 or max_sweeps < 1:
         raise ValueError("there must be a target, and token_share, max_copies and max_sweeps must be positive")
-    labels = [f"label_{margin}" for margin in range(len(targets))]
-    grouped = documents.groupBy(*(F.col(name).cast("string").alias(label) for name, label in zip(targets, labels)))
+    labels = list(_labels(targets))
+    grouped = documents.groupBy(*_labels(targets).values())
     cells = materialize(grouped.agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")))
     count, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
 
@@ -130,6 +155,11 @@ def calibrate_rates(
     return cells.select(*labels, "n_tokens", rate).toDF(*targets, "n_tokens", "rate")
 
 
+def _labels(targets: Mapping[str, Target]) -> dict[str, Column]:
+    """The label of each margin as text, under a name that can't clash with a working column."""
+    return {f"label_{at}": F.col(name).cast("string").alias(f"label_{at}") for at, name in enumerate(targets)}
+
+
 def _cell(targets: Mapping[str, Target]) -> Column:
     """A cell's labels as one text, which joins like any other even if some are null."""
     labels = F.to_json(F.array(*(F.col(name).cast("string") for name in targets)))
