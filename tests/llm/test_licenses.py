@@ -42,6 +42,21 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
     assert rows_of(scan_licenses(files), "doc_id", "license") == [(at, name) for at, (name, _) in enumerate(pairs)]
 
 
+def test_versions_and_restrictions_of_one_family_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons"
+    cases = [
+        (f"{commons} Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        (f"{commons} Attribution-NonCommercial-NoDerivs 2.5 Generic License.", "CC-BY-NC-ND-2.5"),
+        (f"{commons} Attribution-NonCommercial-NoDerivatives 4.0 International License.", "CC-BY-NC-ND-4.0"),
+        ("Photo licensed under CC BY 2.0.", "CC-BY-2.0"),
+        (GPL_HEADER.replace("version 2", "version 1"), "GPL-1.0"),
+        (GPL_HEADER.replace("GNU General", "GNU Library General"), "LGPL-2.0"),
+        ("// Distributed under the Boost Software License, Version 1.0.\n#pragma once", "BSL-1.0"),
+    ]
+    found = scan_licenses(files_of(spark, *((at, "r", f"{at}.txt", text) for at, (text, _) in enumerate(cases))))
+    assert rows_of(found, "doc_id", "license") == [(at, name) for at, (_, name) in enumerate(cases)]
+
+
 def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, no_broadcast):
     cases = [
         ("a", "LICENSE", MIT, "MIT", "LICENSE"),

@@ -55,6 +55,25 @@ _BSD_WARRANTY = (
     "caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or "
     "otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
 )
+_GNU_DOCUMENTATION_HEADER = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {name}, Version "
+    "{version} or any later version published by the Free Software Foundation"
+)
+_ZLIB_GRANT = (
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+    "to alter it and redistribute it freely, subject to the following restrictions"
+)
+
+# The Creative Commons licences by their codes, and what each version calls its form for all countries.
+_COMMONS_KINDS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 
 def _notices(*names: str) -> tuple[str, ...]:
@@ -70,8 +89,23 @@ def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
     return tuple(form.format(name=name, version=version, date=date) for form in forms)
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
-    return _notices(f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
+def _gnu_documentation(version: str, date: str) -> tuple[str, ...]:
+    forms = (*_notices("the {name}, version {version}"), _GNU_DOCUMENTATION_HEADER, _GNU_TITLE)
+    return tuple(form.format(name="GNU Free Documentation License", version=version, date=date) for form in forms)
+
+
+def _creative_commons(code: str, version: str) -> tuple[str, ...]:
+    name = _COMMONS_KINDS[code] if version == "4.0" else _COMMONS_KINDS[code].replace("NoDerivatives", "NoDerivs")
+    return _notices(f"CC {code} {version}", f"a Creative Commons {name} {version} {_COMMONS_VERSIONS[version]} License")
+
+
+def _eclipse(version: str) -> tuple[str, ...]:
+    return (
+        *_notices(f"the Eclipse Public License, Version {version}"),
+        f"Eclipse Public License - v {version}",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        f"License {version}",
+    )
 
 
 _WORDINGS = {
@@ -81,17 +115,28 @@ _WORDINGS = {
         *_with_and_without(_APACHE_HEADER, _APACHE_WARRANTY),
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
+    "Artistic-1.0": (*_notices("the Artistic License 1.0"), 'The "Artistic License"'),
+    "Artistic-2.0": (*_notices("the Artistic License 2.0"), "The Artistic License 2.0"),
     "BSD-2-Clause": (*_notices("the BSD 2-Clause License"), *_with_and_without(_BSD_TWO_CLAUSES, _BSD_WARRANTY)),
     "BSD-3-Clause": (
         *_notices("the BSD 3-Clause License"),
         *_with_and_without(f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", _BSD_WARRANTY),
     ),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "BSL-1.0": (
+        *_notices("the Boost Software License, Version 1.0"),
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ),
+    **{
+        f"CC-{code}-{version}": _creative_commons(code, version)
+        for code in _COMMONS_KINDS
+        for version in _COMMONS_VERSIONS
+    },
     "CC0-1.0": (*_notices("the Creative Commons CC0 1.0 Universal Public Domain Dedication"), "CC0 1.0 Universal"),
+    "EPL-1.0": _eclipse("1.0"),
+    "EPL-2.0": _eclipse("2.0"),
+    "GFDL-1.2": _gnu_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _gnu_documentation("1.3", "3 November 2008"),
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
     "ISC": (
@@ -99,15 +144,24 @@ _WORDINGS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "MIT": (*_notices("the MIT License"), *_with_and_without(_MIT_GRANT, _MIT_WARRANTY)),
+    "MPL-1.1": (
+        *_notices("the Mozilla Public License, Version 1.1"),
+        "Mozilla Public License Version 1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License.",
+    ),
     "MPL-2.0": (
         *_notices("the Mozilla Public License, Version 2.0"),
+        "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (*_notices("the zlib License"), _ZLIB_GRANT),
 }
 
 # A work that grants nothing has no SPDX identifier, and goes by this local one.
