@@ -7,17 +7,19 @@ next begins. All but the last return the columns that they were given. An empty
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.corpus import read_corpus_table
 from tripmart.llm.jaccard import Similarity, drop_near_duplicates
 from tripmart.llm.language import fit_language_model, has_letter, identify_languages
 from tripmart.llm.mixing import drawn_documents, keyword_topic, mix_documents, word_count
 from tripmart.llm.queries import MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE, packing_plan, training_sequences
 from tripmart.llm.repeats import remove_repeats
-from tripmart.sources.scratch import materialize, scratch_scope
+from tripmart.llm.stages import resume_stages, run_stages
+from tripmart.sources import storage
+from tripmart.sources.scratch import scratch_scope
 
 NEAR_DUPLICATES = Similarity(words=5, threshold=0.8)
 # Even a passage of 50 short words is longer than this.
@@ -76,7 +78,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's documents through all stages. Returns where each piece lies in the sequences."""
-    return _through(STAGES, spark, sf_dir)
+    return run_stages(spark, sf_dir, STAGES)
 
 
 def main() -> None:
@@ -84,17 +86,19 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new path for the sequences")
+    parser.add_argument("--work-dir", help="keep each stage's rows here, so that a stopped run can be resumed")
     args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tripmart").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
     with builder.getOrCreate() as spark, scratch_scope(spark):
-        training_sequences(_through(STAGES[:-1], spark, args.data_dir)).write.parquet(args.output)
-
-
-def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        if storage.exists(spark, args.output):
+            raise FileExistsError(args.output)
+        if args.work_dir:
+            docs = resume_stages(spark, args.data_dir, STAGES[:-1], args.work_dir)
+        else:
+            docs = run_stages(spark, args.data_dir, STAGES[:-1])
+        training_sequences(docs).write.parquet(args.output)
 
 
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
