@@ -5,11 +5,13 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, prose, repeats_by_brute_force, sample_rows, with_clashing_columns
 from tests.support.compare import rows_of, values_of
 from tests.support.fixtures import sample_dir
 from tripmart.llm import repeats
+from tripmart.llm.corpus import document_key
 from tripmart.llm.queries import repeated_bytes
 from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.suffix_sort import suffix_array
@@ -82,3 +84,15 @@ def test_the_report_on_the_sample_corpus(spark):
         for row, (spans, kept) in zip(rows, repeats_by_brute_force([row["text"] for row in rows], 400))
     ]
     assert rows_of(repeated_bytes(spark, sample_dir("sf0.001"))) == sorted(expected)
+
+
+def test_a_task_that_gets_its_rows_in_another_order_shuffles_the_same_segments(spark):
+    def shuffled_rows(ids):
+        # The range looks large to the optimizer, so the join streams the texts in the order of `ids`.
+        rows = spark.range(0, 100_000, 1, 1).where(F.col("id") < len(ids))
+        documents = rows.select(F.lit(ids)[F.col("id")].alias("doc_id"), F.lit("the same text").alias("text"))
+        texts = documents.select(document_key().alias("document"), F.col("text").cast("binary").alias("content"))
+        segments = texts.selectExpr("document", "1L AS key", "0 AS start", "2 AS anchor", "8 AS end", "3L AS sharers")
+        return set(repeats._with_contents(segments, texts).collect())
+
+    assert shuffled_rows([1, 2, 3]) == shuffled_rows([3, 1, 2]) == shuffled_rows([2, 3, 1])

@@ -76,10 +76,7 @@ def _repeated_ranges(texts: DataFrame, length: int, group_rows: int) -> DataFram
     results = [materialize(texts.mapInArrow(partial(_find_segments, length), _SEGMENT))]
     shared = _with_shared_key(results[0])
     if shared is not None:
-        lists = shared.groupBy("document").agg(F.collect_set(F.struct(*_PLACE.names, "sharers")).alias("segments"))
-        shared = texts.join(materialize(lists), "document").mapInArrow(
-            _copy_segments, f"{_SEGMENT}, sharers bigint, content binary"
-        )
+        shared = _with_contents(shared, texts)
     width = 1
     while width <= _reach(length):
         width *= FAN_OUT
@@ -102,6 +99,17 @@ def _with_shared_key(rows: DataFrame) -> DataFrame | None:
     return None if counts.isEmpty() else lookup_join(segments, counts, ["key"])
 
 
+def _with_contents(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """The segments with their own bytes, and findings for the texts that turn out to be equal as a whole.
+
+    Which text stands for its equals depends on the order of the rows, and the result is shuffled. So the rows are
+    sorted: a task that is run again after its executor was lost must give exactly what other tasks have partly read.
+    """
+    lists = segments.groupBy("document").agg(F.collect_set(F.struct(*_PLACE.names, "sharers")).alias("segments"))
+    in_order = texts.join(materialize(lists), "document").sortWithinPartitions("document.text_hash", "document.id_hash")
+    return in_order.mapInArrow(_copy_segments, f"{_SEGMENT}, sharers bigint, content binary")
+
+
 def _reach(length: int) -> int:
     """How far into a window its anchor may lie. The last quarter is spared, to leave bytes for the key."""
     return length - max(1, length // 4)
