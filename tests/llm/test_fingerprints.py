@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents_of, uses_python, with_clashing_columns
 from tests.support.compare import rows_of
 from tests.support.rows import table_of
-from tripmart.llm.fingerprints import delete_paragraphs, insert_paragraphs, likeness, with_fingerprints
+from tripmart.llm.fingerprints import (
+    combine_fingerprints,
+    delete_paragraphs,
+    fingerprint,
+    insert_paragraphs,
+    likeness,
+    with_fingerprints,
+)
 
 
 def plain_fingerprint(text):
@@ -47,3 +54,20 @@ def test_likeness_estimates_the_share_of_common_paragraphs_within_its_stated_err
 
     errors = likenesses(spark, [(lines(at), lines(at + 20 - shared)) for at in range(0, 8000, 40)]) - shared / 20
     assert abs(np.median(errors)) < 0.03 and np.sqrt(np.mean(errors**2)) <= 1 / 8
+
+
+def test_a_group_has_the_fingerprint_of_all_its_paragraphs_however_they_are_dealt_out(spark):
+    texts = ["a\nb", "c", "c", None, "c\nb\nc", "a", "a\nb\nc", ""]
+    documents = with_fingerprints(documents_of(spark, texts, [1, 1, 1, 1, 2, 2, 3, None]))
+    wholes = ["a\nb\nc\nc", "a\nb\nc", "", "\n".join(filter(None, texts))]
+    twice, once, nothing, everything = spark.range(1).select(*(fingerprint(F.lit(text)) for text in wholes)).first()
+
+    groups = combine_fingerprints(documents.withColumnRenamed("doc_id", "lanes"), "lanes")
+    assert rows_of(groups) == [(1, twice), (2, twice), (3, once), (None, nothing)] and not uses_python(groups)
+    assert rows_of(combine_fingerprints(groups)) == [(everything,)]
+    assert rows_of(combine_fingerprints(documents.limit(0))) == [(nothing,)]
+
+
+def test_combined_lanes_wrap_around_and_skip_nulls(spark):
+    stored = documents_of(spark, ["7fffffff" * 64] * 3 + [None]).withColumnRenamed("text", "fingerprint")
+    assert rows_of(combine_fingerprints(stored)) == [("7ffffffd" * 64,)]

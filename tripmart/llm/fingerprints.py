@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.corpus import spare_name
+
 LANES = 64
 LANE_DIGITS = 8
 MODULUS = 16**LANE_DIGITS
@@ -41,6 +43,22 @@ def delete_paragraphs(stored: Column, text: Column) -> Column:
     return _to_hex(F.zip_with(_to_lanes(stored), _paragraph_sum(text), lambda lane, change: lane - change))
 
 
+def combine_fingerprints(documents: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of `keys`, with the `fingerprint` of all the paragraphs of its documents together.
+
+    It is summed from the documents' own, without their texts, and can be combined again. It shows whether a source
+    or shard still holds the same paragraphs after it was copied, reordered or cut into other documents. Each task
+    sums its rows first, so a group may be of any size. A null key is a group like any other, repeated rows each
+    count, and a null fingerprint adds nothing. Without keys, an empty table gives one row of zeros.
+    """
+    lanes = spare_name(documents, "lanes")
+    # As decimals, the sums can't overflow.
+    sums = [F.zeroifnull(F.sum(F.col(lanes)[at].cast("decimal(20, 0)")) % MODULUS) for at in range(LANES)]
+    groups = documents.select(*keys, _to_lanes(F.col("fingerprint")).alias(lanes)).groupBy(*keys)
+    summed = groups.agg(F.array(*sums).cast("array<bigint>").alias(lanes))
+    return summed.select(*keys, _to_hex(F.col(lanes)).alias("fingerprint"))
+
+
 def likeness(first: Column, second: Column) -> Column:
     """From 0 to 1, the cosine of two texts' paragraph counts as estimated from their fingerprints.
 
