@@ -1,6 +1,8 @@
 """All files and copyright holders here are made up."""
 
 import math
+import textwrap
+from itertools import product
 
 import pytest
 
@@ -20,6 +22,33 @@ GPL_HEADER = """
  * (at your option) any later version. */
 int main() { return 0; }
 """
+BSD_CLAUSES = (
+    "Copyright (c) 2011 Example Ltd. All rights reserved.",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "3. Neither the name of A. B. Example Inc. nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+)
+BSD_WARRANTY = max(LICENSE_TEMPLATES["BSD-2-Clause"], key=len).split("distribution. ")[-1].upper()
+GNU_GRANT = (
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation; either version {}, or (at your option) any later version."
+)
+COMMONS_GRANT = "This work is licensed under a Creative Commons Attribution-{} License."
+HEADERS = {
+    "BSD-2-Clause": (*BSD_CLAUSES[:-1], BSD_WARRANTY),
+    "BSD-3-Clause": (*BSD_CLAUSES, BSD_WARRANTY),
+    "AGPL-3.0": (GNU_GRANT.format("Affero General", "3"),),
+    "GPL-3.0": (GNU_GRANT.format("General", "3"),),
+    "LGPL-2.1": (GNU_GRANT.format("Lesser General", "2.1"),),
+    "CC-BY-NC-SA-4.0": (COMMONS_GRANT.format("NonCommercial-ShareAlike 4.0 International"),),
+    "CC-BY-ND-3.0": (COMMONS_GRANT.format("NoDerivs 3.0 Unported"),),
+    "Unlicense": LICENSE_TEMPLATES["Unlicense"][:1],
+}
 
 
 def files_of(spark, *rows):
@@ -57,6 +86,24 @@ def test_versions_and_restrictions_of_one_family_are_told_apart(spark):
     assert rows_of(found, "doc_id", "license") == [(at, name) for at, (_, name) in enumerate(cases)]
 
 
+def test_hard_wrapped_headers_keep_the_lines_that_tell_licences_apart(spark):
+    code = "".join(f"value{at} = step{at}()\n" for at in range(150))
+    cases = []
+    for name, width, mark, is_spaced, around in product(
+        HEADERS, (24, 48, 66, 78), ("", "# ", " * "), (False, True), ("", code)
+    ):
+        paragraphs = (textwrap.indent(textwrap.fill(text, width), mark) for text in HEADERS[name])
+        header = (f"\n{mark}\n" if is_spaced else "\n").join(paragraphs)
+        cases.append((f"{around}{header}\n{around}", name))
+    found = scan_licenses(files_of(spark, *((at, "r", f"{at}.txt", text) for at, (text, _) in enumerate(cases))))
+    assert rows_of(found, "doc_id", "license") == [(at, name) for at, (_, name) in enumerate(cases)]
+
+
+def test_a_notice_is_found_although_other_text_stands_between_its_lines(spark):
+    text = f"Copyright Example\n{' '.join(map(str, range(200)))}\nReleased under the MIT License"
+    assert rows_of(scan_licenses(files_of(spark, (1, "r", "a.txt", text))), "license") == [("MIT",)]
+
+
 def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, no_broadcast):
     cases = [
         ("a", "LICENSE", MIT, "MIT", "LICENSE"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,7 +21,13 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][a-z0-9.-]*)?$"
 _SOURCE_CODE = r"(?i)\.(c|cpp|go|h|java|js|json|py|rs|ts)$"
 _PARAGRAPH_END = r"\n\s*\n"
-_SENTENCE_END = r"\n\s*|(?<=[.!?])\s+"
+# Inside a comment, the line between two paragraphs still has the comment's marks.
+_WORDLESS_LINES = r"\n[^\p{L}\d]*\n"
+_COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
+# A full stop after an initial, or before a word in lower case, ends no sentence.
+_SENTENCE_END = _WORDLESS_LINES + r"|(?<=[.!?])(?<!\b\p{Lu}\.)\s++(?![^\p{L}\d]{0,20}\p{Ll})"
+_LINE_END_OR_STOP = r"\n\s*|(?<=[.!?])\s+"
+_BRIDGED_SENTENCES = 2
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
 
 
@@ -32,10 +39,12 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: doc_id, `repo`, `path`, its `license`, the `similarity` and the `license_path` that states it.
 
-    A file's notices are its runs of sentences with one of the `cues`, wherever in the text they stand. A licence
-    file (LICENSE, COPYING and the like) is instead taken whole and paragraph by paragraph, so a long licence is known
-    by its title or the header that it recommends. The best match with `min_similarity` or more gives the file its own
-    licence. Any grant beats "all rights reserved", and a tie goes to the identifier that sorts first.
+    The `cues` locate a file's notices, wherever in the text they stand. The sentences, paragraphs and comment blocks
+    around them are scored with all their lines, however they are wrapped. A licence file (LICENSE, COPYING and the
+    like) is instead taken whole and paragraph by paragraph, so a long licence is known by its title or the header
+    that it recommends. The best match with `min_similarity` or more gives the file its own licence. Any grant beats
+    "all rights reserved", and a tie goes to the identifier that sorts first. An excerpt of just the lines with a cue
+    finds a notice that is strewn among other text, but never overrules a grant found in an unbroken passage.
 
     Any other file inherits from the best licence file in the nearest folder of its repo that has one. A licence file
     that matches nothing passes on NOASSERTION, so a folder under unknown terms never gets those of a folder above.
@@ -46,6 +55,7 @@ def scan_licenses(
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE) & ~F.col("path").rlike(_SOURCE_CODE), F.lit(False))
     whole_and_parts = F.array_append(F.split(whole_text(), _PARAGRAPH_END), whole_text())
     passages = F.when(is_license_file, whole_and_parts).otherwise(_notices(whole_text(), cues))
+    excerpts = F.when(is_license_file, F.array()).otherwise(_excerpts(whole_text(), cues))
     scanned = files.select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
@@ -53,15 +63,19 @@ def scan_licenses(
         "path",
         is_license_file.alias("is_license_file"),
         F.array_distinct(passages).alias("passages"),
+        excerpts.alias("excerpts"),
     )
     scanned = materialize(scanned)
 
-    passages = scanned.select("file", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
+    texts = F.posexplode(F.array_union("passages", "excerpts")).alias("position", "text")
+    passages = scanned.select("file", F.size("passages").alias("unbroken"), texts)
+    is_excerpt = F.col("position") >= F.col("unbroken")
+    passages = passages.select("file", "text", F.md5("text").alias("passage"), is_excerpt.alias("is_excerpt"))
     matches = materialize(match_templates(passages.select("passage", "text").distinct(), templates, min_similarity))
-    own = _best(lookup_join(passages.drop("text"), matches, ["passage"]), "file")
+    own = _best(lookup_join(passages.drop("text"), matches, ["passage"]), "file", "is_excerpt")
     stated = F.when(F.col("is_license_file"), F.coalesce("license", F.lit(UNRECOGNISED))).otherwise(F.col("license"))
-    files = scanned.drop("passages").join(own, "file", "left").withColumns({"license": stated, "folder": _folder()})
-    files = materialize(files)
+    files = scanned.drop("passages", "excerpts").join(own, "file", "left")
+    files = materialize(files.withColumns({"license": stated, "folder": _folder()}))
 
     inheriting = lookup_join(files, materialize(_inherited_by_folder(files)), ["folder"], "left")
     found = F.when(F.isnotnull("license"), _finding()).otherwise(F.col("inherited"))
@@ -90,14 +104,83 @@ def match_templates(
 
 
 def _notices(text: Column, cues: Sequence[str]) -> Column:
-    """The runs of sentences or lines with a cue. A run bridges up to two without, but leaves them out."""
+    """The unbroken stretches around the cues. Nothing marks where a notice ends, so each is taken at several widths."""
+    paragraphs = F.split(text, _WORDLESS_LINES)
+    blocks = F.concat(paragraphs, F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
+    sentences = _runs(F.split(text, _SENTENCE_END), cues, _BRIDGED_SENTENCES)
+    stretches = F.concat(
+        F.filter(blocks, lambda block: _has_cue(block, cues)),
+        _runs(paragraphs, cues, bridged=0),
+        F.flatten(F.transform(sentences, lambda run: F.array_prepend(_trimmed(run, cues), run))),
+    )
+    return F.when(_has_cue(text, cues), stretches).otherwise(F.array())
+
+
+def _runs(parts: Column, cues: Sequence[str], bridged: int) -> Column:
+    """The runs of `parts` with a cue. A run takes in up to `bridged` parts in a row that have none."""
+
+    def joined(parts: Column, cued: Column) -> Column:
+        def edges(side: int) -> Column:
+            return F.filter(cued, lambda at, n: F.ifnull(F.abs(F.get(cued, n + side) - at) > bridged + 1, F.lit(True)))
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _stretch(parts, first, last))
+
+    return _around_cues(parts, cues, joined)
 
-    def has_cue(part: Column) -> Column:
-        return F.exists(F.array(F.lower(part)), lambda lower: reduce(or_, map(lower.contains, cues), F.lit(False)))
 
-    cued = F.transform(F.split(text, _SENTENCE_END), lambda part: F.when(has_cue(part), part).otherwise("\n"))
+def _trimmed(run: Column, cues: Sequence[str]) -> Column:
+    """A run without the code around it: from its first line with a cue to its last, and on to the next full stop."""
+
+    def joined(lines: Column, cued: Column) -> Column:
+        first, last = F.array_min(cued), F.array_max(cued)
+        stops = F.transform(F.slice(lines, last, F.size(lines)), lambda line: line.rlike(r"[.!?]$"))
+        stop = last - 1 + F.array_position(F.concat(stops, F.array(F.lit(True))), True).cast("int")
+        return F.array(_stretch(lines, first, last), _stretch(lines, first, stop))
+
+    for cue in cues:
+        if " " in cue:
+            run = F.regexp_replace(run, f"(?iu){_wrappable(cue)}", re.escape(cue))
+    return F.filter(_around_cues(F.split(run, _LINE_END_OR_STOP), cues, joined), lambda text: text.isNotNull())
+
+
+def _excerpts(text: Column, cues: Sequence[str]) -> Column:
+    """The runs of sentences or lines with a cue. A run bridges up to two without, but leaves them out."""
+    parts = F.split(text, _LINE_END_OR_STOP)
+    cued = F.transform(parts, lambda part: F.when(_has_cue(part, cues), part).otherwise("\n"))
     runs = F.split(F.array_join(cued, " "), r"\n \n \n[ \n]*")
-    return F.when(has_cue(text), F.filter(runs, lambda run: run.rlike(r"\S"))).otherwise(F.array())
+    return F.when(_has_cue(text, cues), F.filter(runs, lambda run: run.rlike(r"\S"))).otherwise(F.array())
+
+
+def _has_cue(text: Column, cues: Sequence[str]) -> Column:
+    def holds(lower: Column, cue: str) -> Column:
+        found = lower.contains(cue.split(" ")[0])
+        return found & lower.rlike(_wrappable(cue)) if " " in cue else found
+
+    return _once(F.lower(text), lambda lower: reduce(or_, (holds(lower, cue) for cue in cues), F.lit(False)))
+
+
+def _wrappable(cue: str) -> str:
+    """A pattern for the cue that lets a line break and comment marks stand between its words."""
+    return r"(?: |[ \t\r]*\n\W*)".join(map(re.escape, cue.split(" ")))
+
+
+def _around_cues(parts: Column, cues: Sequence[str], build: Callable[[Column, Column], Column]) -> Column:
+    """What `build` makes of `parts` and of the positions, from 1, of those with a cue."""
+
+    def built(parts: Column) -> Column:
+        positions = F.transform(parts, lambda part, at: F.when(_has_cue(part, cues), at + 1))
+        return _once(F.filter(positions, lambda at: at.isNotNull()), lambda cued: build(parts, cued))
+
+    return _once(parts, built)
+
+
+def _stretch(parts: Column, first: Column, last: Column) -> Column:
+    return F.array_join(F.slice(parts, first, last - first + 1), "\n")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Inside a lambda, Spark would compute the value anew for every element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -126,13 +209,14 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     return _normalized(terms.withColumn("weight", F.col("frequency") * F.col("rarity")), "template")
 
 
-def _best(matches: DataFrame, key: str) -> DataFrame:
-    best = F.min_by(F.struct("license", "similarity"), _preference())
+def _best(matches: DataFrame, key: str, *drawbacks: str) -> DataFrame:
+    best = F.min_by(F.struct("license", "similarity"), _preference(*drawbacks))
     return matches.groupBy(key).agg(best.alias("best")).select(key, "best.*")
 
 
-def _preference() -> Column:
-    return F.struct(F.col("license").isin(ALL_RIGHTS_RESERVED, UNRECOGNISED), -F.zeroifnull("similarity"), "license")
+def _preference(*drawbacks: str) -> Column:
+    grants_nothing = F.col("license").isin(ALL_RIGHTS_RESERVED, UNRECOGNISED)
+    return F.struct(grants_nothing, *drawbacks, -F.zeroifnull("similarity"), "license")
 
 
 def _finding() -> Column:
