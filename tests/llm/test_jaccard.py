@@ -104,4 +104,6 @@ def test_the_groups_of_the_sample_corpus(spark):
     rows = sorted(sample_rows(), key=lambda row: row["doc_id"])
     expected = groups_by_brute_force([row["text"] for row in rows], 3, "0.9")
     found = rows_of(close_copy_groups(spark, sample_dir("sf0.001")))
-    assert found == [(row["doc_id"], size, rows[root]["doc_id"]) for row, (size, root, _) in zip(rows, expected)]
+    ids = [row["doc_id"] for row in rows]
+    assert found == [(doc_id, size, ids[root], links) for doc_id, (size, root, links) in zip(ids, expected)]
+    assert any(links for *_, links in found)

@@ -119,8 +119,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of shingles and its group of close copies."""
-    return similarity_groups(read_corpus_table(spark, data_dir), CLOSE_COPIES)
+    """Every document's number of shingles, its group of close copies and the number that it links with directly."""
+    return similarity_groups(read_corpus_table(spark, data_dir), CLOSE_COPIES, count_links=True)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
