@@ -2,6 +2,8 @@ import uuid
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import rows_of
@@ -11,6 +13,7 @@ from tests.support.rows import trip, trips_of
 from tripmart.plans.loading import backfill
 from tripmart.schema import DRIFTED_SCHEMA
 from tripmart.sources import storage
+from tripmart.sources.footers import scan_footers
 from tripmart.sources.validation import inspect_files, validate_lake
 
 PARTITION = "date=2024-01-05/hour=07"
@@ -21,6 +24,14 @@ def sound_file(root):
     return write_rows(f"{root}/{PARTITION}/a.parquet", [trip("a", duration_minutes=3), trip(""), trip(None)])
 
 
+@pytest.fixture
+def hadoop_setting(spark):
+    settings, names = spark._jsc.hadoopConfiguration(), []
+    yield lambda name, value: names.append(name) or settings.set(name, value)
+    for name in names:
+        settings.unset(name)
+
+
 def verdicts(check):
     return {column.column_name: (column.status, column.non_null_count) for column in check.columns}
 
@@ -118,6 +129,63 @@ def test_a_file_system_that_only_spark_can_reach_gives_the_same_findings(spark,
     assert 0 < sum(fetched) < large.stat().st_size / 5
 
 
+def test_a_mounted_lake_is_read_by_the_executors(spark, root, sound_file, hadoop_setting, monkeypatch):
+    hadoop_setting("fs.viewfs.mounttable.single.link./data", Path(root).parent.as_uri())
+    monkeypatch.delattr(storage, "RemoteFile")
+    mounted = scan_footers(spark, "viewfs://single/data/lake", "everything").collect()
+    assert mounted == scan_footers(spark, root, "everything").collect()
+    assert [file.num_rows for file in mounted] == [3]
+
+
+def test_a_lake_over_several_mounts_loses_no_file(spark, root, sound_file, tmp_path, hadoop_setting):
+    write_rows(f"{tmp_path}/elsewhere/hour=07/b.parquet", [trip("b", "2024-01-06 07:00")])
+    hadoop_setting("fs.viewfs.mounttable.nested.link./lake", Path(root).as_uri())
+    hadoop_setting("fs.viewfs.mounttable.nested.link./lake/date=2024-01-06", (tmp_path / "elsewhere").as_uri())
+    assert storage.arrow_location(spark, "viewfs://nested/lake") is None
+    hadoop_setting("fs.viewfs.mounttable.split.link./lake/date=2024-01-05", sound_file.parents[1].as_uri())
+    hadoop_setting("fs.viewfs.mounttable.split.link./lake/date=2024-01-06", (tmp_path / "elsewhere").as_uri())
+    hadoop_setting("fs.viewfs.mount.links.as.symlinks", "false")
+    assert rows_of(scan_footers(spark, "viewfs://split/lake", "everything"), "num_rows") == [(1,), (3,)]
+
+
+def test_arrow_gets_the_keys_that_hadoop_has_for_a_bucket(spark, hadoop_setting):
+    # The keys and the endpoint are made up for the test, and nothing connects to it.
+    assert storage._connect_with_settings(spark, "s3://trips/lake") is None
+    settings = {"access.key": "any", "bucket.trips.access.key": "own", "secret.key": "x", "endpoint": "store.invalid"}
+    for name, value in (settings | {"endpoint.region": "eu-west-1"}).items():
+        hadoop_setting(f"fs.s3a.{name}", value)
+    expected = pa.fs.S3FileSystem(
+        access_key="own", secret_key="x", endpoint_override="store.invalid", region="eu-west-1"
+    )
+    assert storage._connect_with_settings(spark, "s3://trips/lake") == (expected, "trips/lake")
+    hadoop_setting("fs.s3a.encryption.algorithm", "SSE-C")
+    assert storage._connect_with_settings(spark, "s3://trips/lake") is None
+
+
+@pytest.mark.parametrize("decode", ["uncounted", "everything"])
+def test_executors_decode_the_pages_that_only_spark_can_reach(spark, root, sound_file, monkeypatch, decode):
+    rows = [trip(uuid.uuid4().hex if at % 9 else None) for at in range(60_000)]
+    large = write_rows(sound_file.with_name("large [1] a+5%.parquet"), rows, write_statistics=False)
+    for name, kind in {"nanos": pa.timestamp("ns"), "digits": pa.decimal256(50, 2)}.items():
+        beyond_spark = pa.table({name: pa.array([1, None], kind)})
+        pq.write_table(beyond_spark, sound_file.with_name(f"{name}.parquet"), write_statistics=False)
+    # Made-up damage: to a page's header, and to a value, which only the page's checksum shows.
+    content = sound_file.read_bytes()
+    sound_file.with_name("header.parquet").write_bytes(content[:4] + b"\xff" * 30 + content[34:])
+    flipped = sound_file.with_name("value.parquet")
+    pq.write_table(pa.table({"a.b": ["sound"]}), flipped, compression="none", write_page_checksum=True)
+    flipped.write_bytes(flipped.read_bytes().replace(b"sound", b"wound", 1))
+    findings = "object_name", "num_rows", "columns", "error"
+    direct = sorted(scan_footers(spark, root, decode).select(*findings).collect())
+    assert sum(file.error is not None for file in direct) == (2 if decode == "everything" else 0)
+
+    fetched, readinto = [], storage.RemoteFile.readinto
+    monkeypatch.setattr(storage, "arrow_location", lambda *_: None)
+    monkeypatch.setattr(storage.RemoteFile, "readinto", lambda file, to: fetched.append(len(to)) or readinto(file, to))
+    assert sorted(scan_footers(spark, root, decode).select(*findings).collect()) == direct
+    assert sum(fetched) < large.stat().st_size / 5
+
+
 def test_the_files_of_a_crowded_partition_are_shared_among_tasks(spark, root, sound_file):
     for number in range(200):
         Path(root, PARTITION, f"{number}.parquet").write_bytes(sound_file.read_bytes())

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -17,10 +18,11 @@ from typing import Literal
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.errors import PySparkTypeError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import PySparkException, PySparkTypeError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -28,7 +30,7 @@ from tripmart.functions.object_names import DATA_SUFFIX, is_hidden
 from tripmart.schema import project
 from tripmart.session import small_table, task_slots
 from tripmart.sources import storage
-from tripmart.sources.listing import list_objects
+from tripmart.sources.listing import list_objects, name_below
 from tripmart.sources.scratch import materialize, scratch_folder
 from tripmart.sources.snapshots import publish_snapshot, read_snapshot
 
@@ -46,6 +48,12 @@ MEMORY_FOLDER = "_footers"
 FILES_PER_LOCAL_BATCH = 10_000
 LOCAL_READERS = 16
 
+# Spark then gives up on a damaged file without failing, so the file shows by its missing rows.
+_PAGE_CHECKS = {
+    "ignoreCorruptFiles": "true",
+    "ignoreMissingFiles": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+}
 _IDENTITY = ["object_name", "size_bytes", "modified_ms"]
 _COLUMN = pa.struct([("name", pa.string()), ("type", pa.string()), ("non_null_count", pa.int64())])
 _FILE = pa.schema(
@@ -108,21 +116,66 @@ def _describe_listed(
 
 
 def _describe_locally(files: DataFrame, root: str, decode: Decode) -> DataFrame:
-    """Python tasks can't use Hadoop's file systems, so this process reads the new files' footers, batch by batch."""
+    """Python tasks can't use Hadoop's file systems, so this process reads the new files' footers, batch by batch.
+
+    Spark's reader decodes the pages on the executors. Only a file that it can't read to the end is decoded here,
+    to tell damage from a type that Spark lacks.
+    """
     logger.warning("Arrow can't reach %s, so footers are read by this process instead of the executors", root)
     spark, location = files.sparkSession, scratch_folder(files.sparkSession, "footers")
 
-    def describe(file: Row) -> dict:
-        open_file = partial(storage.RemoteFile, spark, storage.join(root, file.object_name), file.size_bytes)
-        return _describe(file.asDict(), open_file, decode)
-
-    new = files.where("is_new").toLocalIterator()
+    def describe(decode: Decode, file: dict) -> dict:
+        open_file = partial(storage.RemoteFile, spark, storage.join(root, file["object_name"]), file["size_bytes"])
+        return _describe(file, open_file, decode)
+
+    def complete(counted: dict, file: dict, footer: dict) -> dict:
+        if not _columns_to_decode(footer, decode):
+            return footer
+        counts = counted.get((footer["object_name"], footer["num_rows"]))
+        if counts is None:
+            return describe(decode, file)
+        for column in footer["columns"]:
+            column["non_null_count"] = counts.get(column["name"], column["non_null_count"])
+        return footer
+
+    new = (file.asDict() for file in files.where("is_new").toLocalIterator())
     with ThreadPoolExecutor(LOCAL_READERS) as readers:
         while batch := list(islice(new, FILES_PER_LOCAL_BATCH)):
-            storage.write_parquet(small_table(spark, readers.map(describe, batch), files.schema), location, "append")
+            footers = list(readers.map(partial(describe, "nothing"), batch))
+            described = readers.map(partial(complete, _count_values(spark, root, footers, decode)), batch, footers)
+            storage.write_parquet(small_table(spark, described, files.schema), location, "append")
     return files.where(~F.col("is_new")).union(storage.read_parquet(spark, location, files.schema))
 
 
+def _columns_to_decode(footer: dict, decode: Decode) -> tuple[tuple[str, str], ...]:
+    return tuple(
+        (column["name"], column["type"])
+        for column in footer["columns"] or ()
+        if decode == "everything" or (decode == "uncounted" and column["non_null_count"] is None)
+    )
+
+
+def _count_values(spark: SparkSession, root: str, footers: list[dict], decode: Decode) -> dict:
+    """The non-null values of each decoded column, by the file's name and the number of rows that Spark could read."""
+    layouts, counted = defaultdict(list), {}
+    for footer in footers:
+        if columns := _columns_to_decode(footer, decode):
+            layouts[columns].append(storage.literal_path(root, footer["object_name"]))
+    for columns, paths in layouts.items():
+        names, types = zip(*columns)
+        quoted = [f"`{name.replace('`', '``')}`" for name in names]
+        # A count looks only at which values are null. The hash makes Spark decode them.
+        totals = F.count("*"), F.array(*map(F.count, quoted)), F.max(F.xxhash64(*quoted))
+        try:
+            reader = spark.read.schema(", ".join(map(" ".join, zip(quoted, types)))).options(**_PAGE_CHECKS)
+            found = reader.parquet(*paths).groupBy(name_below(spark, root)).agg(*totals).collect()
+        except (PySparkException, Py4JJavaError) as error:
+            logger.warning("Spark can't decode %d files, so this process does: %s", len(paths), error)
+            continue
+        counted |= {(name, num_rows): dict(zip(names, counts)) for name, num_rows, counts, _ in found}
+    return counted
+
+
 def _describe(file: dict, open_file: Callable[[], pa.NativeFile], decode: Decode) -> dict:
     if not file["object_name"].endswith(DATA_SUFFIX):
         return file

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from functools import partial, reduce
 
@@ -36,8 +35,8 @@ def read_layouts(spark: SparkSession, root: str) -> list[DataFrame]:
     parts = files.join(folders, "folder").groupBy("layout", F.when(F.col("agrees"), F.col("folder")).otherwise(name))
     paths, examples = defaultdict(list), {}
     for key, path, example in parts.agg(F.min(name)).collect():
-        paths[key].append(_literal_path(root, path))
-        examples[key] = _literal_path(root, example)
+        paths[key].append(storage.literal_path(root, path))
+        examples[key] = storage.literal_path(root, example)
     if not paths:
         raise FileNotFoundError(f"there are no Parquet files under {root}")
 
@@ -56,7 +55,3 @@ def read_object_rows(spark: SparkSession, root: str) -> DataFrame:
         if types.setdefault(column, kind) != kind:
             raise ValueError(f"{root} stores {column} as {types[column]} and {kind}; repair or conform it first")
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
-
-
-def _literal_path(root: str, name: str) -> str:
-    return storage.join(root, re.sub(r"([\\*?\[\]{}])", r"\\\1", name))

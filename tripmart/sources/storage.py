@@ -7,7 +7,8 @@ import re
 import secrets
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import partial
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -27,6 +28,16 @@ PARTITIONED_WRITE_DEFAULTS = WRITE_DEFAULTS | {"spark.sql.adaptive.coalesceParti
 _SHORT_STATISTICS = {"parquet.statistics.truncate.length": "64"}
 # On a mounted disk, Hadoop would put a `.crc` file beside every data file. Parquet pages have checksums of their own.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Arrow's options for S3, and the names of Hadoop's settings for them.
+_S3_OPTIONS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+# With one of these, the access keys alone may list files that they can't read.
+_S3_BEYOND_KEYS = ("assumed.role.arn", "encryption.algorithm", "server-side-encryption-algorithm")
 
 
 def join(root: str, *names: str) -> str:
@@ -34,6 +45,11 @@ def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
 
 
+def literal_path(root: str, name: str) -> str:
+    """The path of `name` below `root`, written so that Spark's readers don't take it for a pattern."""
+    return join(root, re.sub(r"([\\*?\[\]{}])", r"\\\1", name))
+
+
 def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -61,13 +77,43 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def arrow_location(spark: SparkSession, folder: str) -> tuple[FileSystem, str] | None:
     """A handle through which Python tasks can open files in `folder`, or None if Arrow can't reach it."""
-    uri = re.sub(r"^s3[an]:", "s3:", qualified(spark, folder).removeprefix("file:"))
-    try:
-        file_system, path = FileSystem.from_uri(uri)
-        file_system.get_file_info(FileSelector(path))
-    except (pa.ArrowException, OSError):
+    uri = re.sub(r"^s3[an]:", "s3:", _mount_target(spark, folder))
+    uri = re.sub(r"^file:(//(?=/))?", "", uri)
+    for connect in (partial(_connect_with_settings, spark), FileSystem.from_uri):
+        with suppress(pa.ArrowException, OSError, ImportError):
+            if found := connect(uri):
+                file_system, path = found
+                file_system.get_file_info(FileSelector(path))
+                return file_system, path
+    return None
+
+
+def _mount_target(spark: SparkSession, folder: str) -> str:
+    """Where a folder really lies. One with further mounts below it lies in no single place, and keeps its address."""
+    uri = qualified(spark, folder)
+    if not uri.startswith("viewfs:") or not exists(spark, folder):
+        return uri
+    file_system, path = _open(spark, folder)
+    mounts = (file_system.makeQualified(mount.getMountedOnPath()).toString() for mount in file_system.getMountPoints())
+    return uri if any(mount.startswith(join(uri, "")) for mount in mounts) else file_system.resolvePath(path).toString()
+
+
+def _connect_with_settings(spark: SparkSession, uri: str) -> tuple[FileSystem, str] | None:
+    """An S3 bucket with the keys and endpoint in Hadoop's settings, or None if these hold no keys for `uri`."""
+    if not uri.startswith("s3://"):
+        return None
+    path, settings = uri.removeprefix("s3://").rstrip("/"), spark._jsc.hadoopConfiguration()
+
+    def setting(name: str) -> str | None:
+        return settings.get(f"fs.s3a.bucket.{path.split('/')[0]}.{name}") or settings.get(f"fs.s3a.{name}") or None
+
+    options = {option: setting(name) for option, name in _S3_OPTIONS.items()}
+    if not (options["access_key"] and options["secret_key"]) or any(map(setting, _S3_BEYOND_KEYS)):
         return None
-    return file_system, path
+    if not (options["region"] or options["endpoint_override"]):
+        options["region"] = pa.fs.resolve_s3_region(path.split("/")[0])
+    scheme = "http" if setting("connection.ssl.enabled") == "false" else "https"
+    return pa.fs.S3FileSystem(scheme=scheme, **options), path
 
 
 class RemoteFile(io.RawIOBase):
