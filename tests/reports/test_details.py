@@ -2,8 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support.compare import rows_of
+from tests.support.plans import largest_task_share
 from tests.support.rows import at, ride, trip, trips_of
+from tripmart.operators import skew
+from tripmart.reports import stations
 from tripmart.reports.periods import daily_trend, trip_calendar_rollup
 from tripmart.reports.routes import duration_outliers
 from tripmart.reports.stations import station_hourly_flow, station_name_history, station_stock_needs
@@ -60,3 +66,25 @@ def test_stock_needs_follow_every_move_and_not_just_the_end_of_the_hour(spark):
     swap = trip("t", "2024-01-06 07:00", "2024-01-06 07:00", start_station_id=1, end_station_id="1")
     trips = trips_of(spark, *[round_trip] * 10, *[arrival] * 3, *[departure] * 2, swap)
     assert rows_of(station_stock_needs(trips)) == [(1, january(5), 10, 13, 1), (1, january(6), 0, 0, 0)]
+
+
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_more_trips_give_the_stock_needs_more_tasks_and_not_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(stations, "MOVES_PER_TASK", 400, raising=False)
+    round_trip = trips_of(spark, trip("t", "2024-01-05 08:05", "2024-01-05 08:50"))
+    own_station = {"start_station_id": F.col("id"), "end_station_id": F.col("id").cast("string")}
+    needs = station_stock_needs(spark.range(count).crossJoin(round_trip).withColumns(own_station))
+    assert rows_of(needs) == [(station, january(5), 1, 1, 0) for station in range(count)]
+    assert largest_task_share(needs) * 2 * count < 600
+
+
+def test_a_crowded_day_and_a_quiet_one_follow_the_same_stock_rules(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 50)
+
+    def day_at(station):
+        times = [("08:05:00", "08:50:00"), ("09:00:40", "09:00:10"), ("08:05:00", "08:05:00"), ("08:50:00", "08:51:00")]
+        ends = {"start_station_id": station, "end_station_id": str(station)}
+        return [trip("t", f"2024-01-05 {start}", f"2024-01-05 {end}", **ends) for start, end in times]
+
+    needs = station_stock_needs(trips_of(spark, *day_at(1) * 100, *day_at(2)))
+    assert rows_of(needs) == [(1, january(5), 100, 200, 0), (2, january(5), 1, 2, 0)]

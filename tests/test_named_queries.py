@@ -118,6 +118,7 @@ SKEW_AWARE = (
     plans.merge_trip_updates,
     plans.refresh_daily_reports,
     plans.replay_load_runs,
+    reports.station_stock_needs,
     reports.duration_outliers,
     reports.bike_relocations,
     reports.bike_usage,

@@ -1,11 +1,13 @@
 """Reports on stations.
 
-Trips are always counted before any window is applied, so a window sees one row per hour or day of a station,
-or per instant of one of its minutes, however many trips that station has.
+Trips are counted before a window is applied, so it sees one row per hour or day of a station, or per instant of one
+of its minutes, however many trips that station has. Only a day that is known not to be crowded is sorted move by move.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from tripmart.functions.cleaning import station_number
 from tripmart.functions.clock import epoch_minute, hour_start, minute_start, utc_day, utc_hour
 from tripmart.functions.rows import ascending
 from tripmart.operators.ranking import most_common, top_per_group
-from tripmart.operators.running import earlier_rows
+from tripmart.operators.skew import per_key
 from tripmart.reports.standard import TOP_STATIONS
 from tripmart.schema import STATION
 
+MOVES_PER_TASK = 1_000_000
+
 
 def top_stations_per_day(trips: DataFrame, count: int = TOP_STATIONS) -> DataFrame:
     """Each day's busiest start stations, with their place and their share of the day's trips."""
@@ -82,21 +86,35 @@ def station_stock_needs(trips: DataFrame) -> DataFrame:
     by the balance after every single move; moves at the same instant offset each other. `net_gain` is the day's
     arrivals minus its departures.
 
-    No station's day is sorted: each minute yields its lowest and highest balance, and only those are chained.
+    The moves are sorted in as many tasks as their number calls for. A crowded day of a station is not sorted as a
+    whole: each minute yields its lowest and highest balance, and only those are chained.
     """
-
-    def extremes(parts: DataFrame, period: str, order: str) -> DataFrame:
-        opening = F.zeroifnull(F.sum("net_gain").over(earlier_rows(["station_id", period], [order])))
-        return parts.withColumn("opening", opening).groupBy("station_id", period).agg(
-            F.min(F.col("opening") + F.col("lowest")).alias("lowest"),
-            F.max(F.col("opening") + F.col("highest")).alias("highest"),
+    # Spark would size the tasks by compressed bytes, of which a move has few, and never beyond the session's width.
+    tasks = max(math.ceil(2 * trips.count() / MOVES_PER_TASK), trips.sparkSession.sparkContext.defaultParallelism)
+
+    def extremes(parts: DataFrame, period: str, order: str, low: str = "net_gain", high: str = "net_gain") -> DataFrame:
+        keys = ["station_id", period]
+        # The frame takes in all rows that tie in the order, so moves at the same instant share one balance.
+        closing = F.sum("net_gain").over(Window.partitionBy(*keys).orderBy(order))
+        chained = parts.repartition(tasks, *keys).withColumn("opening", closing - F.col("net_gain"))
+        return chained.groupBy(*keys).agg(
+            F.min(F.col("opening") + F.col(low)).alias("lowest"),
+            F.max(F.col("opening") + F.col(high)).alias("highest"),
             F.sum("net_gain").alias("net_gain"),
         )
 
-    gain = F.sum(F.when(F.col("arrival"), 1).otherwise(-1))
-    instants = _moves(trips).groupBy("station_id", "at").agg(*map(gain.alias, ("net_gain", "lowest", "highest")))
-    minutes = extremes(instants.withColumn("minute", epoch_minute("at")), "minute", "at")
-    days = extremes(minutes.withColumn("date", utc_day(minute_start(F.col("minute")))), "date", "minute")
+    def move_by_move(moves: DataFrame) -> DataFrame:
+        return extremes(moves, "date", "at")
+
+    def minute_by_minute(moves: DataFrame) -> DataFrame:
+        instants = moves.groupBy("station_id", "at").agg(F.sum("net_gain").alias("net_gain"))
+        minutes = extremes(instants.withColumn("minute", epoch_minute("at")), "minute", "at")
+        dated = minutes.withColumn("date", utc_day(minute_start(F.col("minute"))))
+        return extremes(dated, "date", "minute", "lowest", "highest")
+
+    gain = F.when(F.col("arrival"), 1).otherwise(-1)
+    gains = _moves(trips).select("station_id", utc_day("at").alias("date"), "at", gain.alias("net_gain"))
+    days = per_key(gains, ["station_id", "date"], move_by_move, minute_by_minute)
     shortage, surplus = F.greatest(-F.col("lowest"), F.lit(0)), F.greatest("highest", F.lit(0))
     return days.select(
         "station_id", "date", shortage.alias("bikes_needed"), (shortage + surplus).alias("docks_needed"), "net_gain"
