@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.compare import rows_of, values_of
 from tests.support.folders import data_files, write_rows
+from tests.support.plans import shuffled_bytes
 from tests.support.rows import JAN_4, JAN_5, trip, trips_of, update
 from tripmart.plans.loading import load_day
 from tripmart.plans.registration import register
@@ -112,3 +113,17 @@ def test_the_table_over_a_streamed_lake_goes_by_the_streams_log(spark, trip_feed
     assert values_of(Lake(spark, root).read(days=[JAN_5]), "trip_id") == ["a"]
     with pytest.raises(ValueError, match="belongs to a stream"):
         load_day(trips_of(spark, trip("c")), root, JAN_5)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_batch_does_not_shuffle_the_trips_that_stay(spark, update_feed, root, tmp_path, broadcast_limit):
+    count, name_bytes = 100_000, 32
+    trips = (trip(str(number), start_station_name=uuid.uuid4().hex) for number in range(count))
+    ingest.create_current_trips(spark.read.parquet(str(write_rows(tmp_path / "trips.parquet", list(trips)))), root, 2)
+    update_feed.land(*(update(number, str(number)) for number in range(500)))
+    job = partial(ingest.start_update_merge, root=root, set_aside_root=str(tmp_path / "set_aside"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert 0 < shuffled_bytes(spark, lambda: update_feed.drain(job)) < count * name_bytes / 4
+    current = ingest.read_current_trips(spark, root)
+    totals = current.selectExpr("count(*)", "count(DISTINCT trip_id)", "count(update_id)", "count(start_station_name)")
+    assert totals.first() == (count, count, 500, count - 500)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 import re
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,3 +27,16 @@ def largest_task_share(result: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
     counts = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes a local session writes to shuffles while it runs `job`."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before

@@ -51,7 +51,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join: {how!r}")
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     crowds = Crowds.of(facts, keys)
     return crowds.join(facts, lookup if crowds.pieces else lookup.hint("merge"), keys, how)
@@ -108,7 +108,7 @@ def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(count / piece) for bucket, count in counts.items() if count > piece}
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' real size is within the limit. Spark's own estimate goes by compressed bytes."""
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0 or any(kind.startswith(("array", "map", "struct")) for _, kind in rows.dtypes):

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.skew import lookup_join
+from tripmart.operators.membership import rows_with_keys, rows_without_keys
 from tripmart.plans.registration import keeping_table
 from tripmart.schema import FEED_FIELDS, conform
 from tripmart.sources import storage
@@ -59,6 +59,7 @@ def upsert(lake: Lake, stored_ids: DataFrame, versions: DataFrame) -> list[str]:
 
     `stored_ids` has the trip id and partition of every lake row that may be among those. The ids alone show most
     changes. Values are compared only in the partitions where every version just takes the place of one row.
+    The rows that stay are read partition by partition, and nearly all are written again without a shuffle.
     """
     keys = ["trip_id", *lake.partition_by]
     by_partition = _differences(stored_ids.select(keys), versions.select(keys)).groupBy(lake.partition_name())
@@ -70,14 +71,16 @@ def upsert(lake: Lake, stored_ids: DataFrame, versions: DataFrame) -> list[str]:
         changed.update(lake.partitions_of(differences.where("_differs")))
     if changed:
         is_changed = lake.lies_in(changed)
-        staying = lookup_join(stored.where(is_changed), versions.select("trip_id"), ["trip_id"], "anti")
-        lake.rewrite_partitions(staying.unionByName(versions.where(is_changed), allowMissingColumns=True), changed)
+        in_place, shuffled = rows_without_keys(stored.where(is_changed), versions.select("trip_id"))
+        scattered = shuffled.unionByName(versions.where(is_changed), allowMissingColumns=True)
+        gathered = scattered.hint("rebalance", *lake.partition_by)
+        lake.rewrite_partitions(in_place.unionByName(gathered, allowMissingColumns=True), changed)
     logger.info("Rewrote %d partitions of %s", len(changed), lake.root)
     return sorted(changed)
 
 
 def _differences(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The distinct rows that leave or arrive. `_differs` is false for a version that replaces just its equal."""
-    leaving = lookup_join(stored, versions.select("trip_id"), ["trip_id"], "semi").withColumn("_change", F.lit(-1))
+    leaving = rows_with_keys(stored, versions.select("trip_id")).withColumn("_change", F.lit(-1))
     changes = leaving.unionByName(versions.withColumn("_change", F.lit(1)), allowMissingColumns=True)
     return changes.groupBy(changes.drop("_change").columns).agg((F.sum("_change") != 0).alias("_differs"))

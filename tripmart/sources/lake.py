@@ -12,7 +12,7 @@ import json
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tripmart.functions.clock import parse_day, two_digits, utc_day, utc_hour
 from tripmart.functions.object_names import DATA_SUFFIX
 from tripmart.schema import DECLARED_FIELDS, DECLARED_SCHEMA, PARTITION_COLUMNS, PARTITION_FIELDS
-from tripmart.session import as_struct, few_listing_tasks, small_table
+from tripmart.session import as_struct, few_listing_tasks, session_settings, small_table
 from tripmart.sources import storage
 from tripmart.sources.scratch import materialize, scratch_scope
 
@@ -37,7 +37,13 @@ ARCHIVED_FOLDER = "_archived"
 # Where a stream logs the files of its finished batches. Spark's readers then go by that log.
 STREAM_LOG_FOLDER = "_spark_metadata"
 
+# The task that publishes a journal file sorts its rows.
+ROWS_PER_JOURNAL_FILE = 500_000
+# A rewrite whose files would on average be smaller than this is worth a shuffle that merges them.
+MIN_ROWS_PER_FILE = 10_000
+
 _ROWS, _READY, _PUBLISHED = "rows", "ready", "published"
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "4g"}
 
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -228,15 +234,16 @@ class Lake:
         `rows` must come from outside the lake, so that a job which stops halfway can simply be run again.
         """
         self.prepare_for_writing()
-        self._replace(rows, partitions)
+        self._replace(rows, partitions, self._overwrite)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Like `replace_partitions`, for `rows` that were read from the lake after `prepare_for_writing`.
 
-        They are stored in the journal first and published from there, so a stop at any point loses none.
+        They are stored in the journal first and published from there, so a stop at any point loses none. Rows that
+        come in long runs of one partition are published without a shuffle.
         """
         with storage.own_folder(self.spark, storage.join(self.root, JOURNAL_FOLDER)) as journal:
-            storage.write_parquet(rows, storage.join(journal, _ROWS))
+            storage.write_parquet(rows, storage.join(journal, _ROWS), maxRecordsPerFile=str(ROWS_PER_JOURNAL_FILE))
             storage.write_text(self.spark, storage.join(journal, _READY), json.dumps(sorted(partitions)))
             self._publish(journal)
 
@@ -314,13 +321,13 @@ class Lake:
     def _publish(self, journal: str) -> None:
         ready = storage.join(journal, _READY)
         rows = self.spark.read.parquet(storage.join(journal, _ROWS))
-        self._replace(rows, json.loads(storage.read_text(self.spark, ready)))
+        self._replace(rows, json.loads(storage.read_text(self.spark, ready)), self._overwrite_from_journal)
         storage.move(self.spark, ready, storage.join(journal, _PUBLISHED))
 
-    def _replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def _replace(self, rows: DataFrame, partitions: Collection[str], overwrite: Callable[[DataFrame], None]) -> None:
         filled = self.partitions_of(rows)
         if filled:
-            self._overwrite(rows)
+            overwrite(rows)
         # Readers take a folder hour=7 as part of hour=07.
         unpadded = (re.sub(r"/hour=0(\d)$", r"/hour=\1", partition) for partition in partitions)
         for folder in self._existing({*partitions, *unpadded}.difference(filled)):
@@ -335,6 +342,15 @@ class Lake:
     def _overwrite(self, rows: DataFrame) -> None:
         _write(rows, self.root, self.partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
+    def _overwrite_from_journal(self, rows: DataFrame) -> None:
+        """Cut each journal file into its partitions, unless that would litter the lake with small files."""
+        pieces = rows.groupBy(rows.metadataColumn("_metadata").file_name, *self.partition_by).count()
+        if pieces.agg(F.avg("count")).first()[0] < MIN_ROWS_PER_FILE:
+            self._overwrite(rows)
+            return
+        with session_settings(self.spark, _ONE_FILE_PER_TASK):
+            storage.write_parquet(rows, self.root, "overwrite", self.partition_by, partitionOverwriteMode="dynamic")
+
     def _replace_folder(self, rows: DataFrame, folder: str) -> None:
         content, location = rows.drop(*self._day_columns), storage.join(self.root, folder)
         _write(content, location, self._hour_columns, "overwrite", partitionOverwriteMode="static")
