@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, groupby
@@ -80,6 +81,27 @@ def repeats_by_brute_force(texts: list[str | None], length: int) -> list[tuple[l
     return results
 
 
+def passages_by_brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
+    """Each text's repeated runs of words as byte ranges, and its other bytes, from a count of every window."""
+    contents = [(text or "").encode() for text in texts]
+    split = [tuple(content.split()) for content in contents]
+    counts = Counter(own[at : at + length] for own in split for at in range(len(own) - length + 1))
+    results = []
+    for content, own in zip(contents, split):
+        removed = bytearray(len(own))
+        for at in range(len(own) - length + 1):
+            if counts[own[at : at + length]] > 1:
+                removed[at : at + length] = b"\1" * length
+        places = list(re.finditer(rb"[^\x20\x09-\x0D]+", content))
+        runs = [list(run) for is_removed, run in groupby(range(len(own)), removed.__getitem__) if is_removed]
+        spans = [(places[run[0]].start(), places[run[-1]].end()) for run in runs]
+        kept = bytearray(content)
+        for start, end in reversed(spans):
+            del kept[start:end]
+        results.append((spans, bytes(kept)))
+    return results
+
+
 def groups_by_brute_force(texts: list[str | None], size: int, threshold: str) -> list[tuple[int, int, int]]:
     """Each text's number of shingles, the lowest index that its links reach, and its number of links."""
     split = [(text or "").encode().lower().split() for text in texts]

@@ -7,13 +7,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents_of, prose, repeats_by_brute_force, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents_of,
+    passages_by_brute_force,
+    prose,
+    repeats_by_brute_force,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support.compare import rows_of, values_of
 from tests.support.fixtures import sample_dir
 from tripmart.llm import repeats
 from tripmart.llm.corpus import document_key
 from tripmart.llm.queries import repeated_bytes
-from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.repeats import remove_repeated_passages, remove_repeats
 from tripmart.llm.suffix_sort import suffix_array
 from tripmart.session import session_settings
 
@@ -25,6 +33,17 @@ def assert_exact(spark, texts, length, ids=None, **options):
     assert sorted(actual) == sorted(expected)
 
 
+def assert_exact_passages(spark, texts, length, ids=None, **options):
+    found = remove_repeated_passages(documents_of(spark, texts, ids), length, **options).collect()
+    actual = [(row.text or "", [tuple(span) for span in row.spans], bytes(row.kept)) for row in found]
+    expected = [(text or "", *result) for text, result in zip(texts, passages_by_brute_force(texts, length))]
+    assert sorted(actual) == sorted(expected)
+
+
+def digest(size, spans, kept):
+    return size - len(kept), len(spans), sha256(kept).hexdigest()
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"ab" * 9, b"a" * 17]), max_size=25).map(b"".join))
 def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(text):
@@ -79,13 +98,23 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
 
 def test_the_report_on_the_sample_corpus(spark):
     rows = sample_rows()
+    texts = [row["text"] for row in rows]
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(rows, repeats_by_brute_force([row["text"] for row in rows], 400))
+        (row["doc_id"], size := len(row["text"].encode()), *digest(size, *by_bytes), *digest(size, *by_words))
+        for row, by_bytes, by_words in zip(rows, repeats_by_brute_force(texts, 400), passages_by_brute_force(texts, 51))
     ]
     assert rows_of(repeated_bytes(spark, sample_dir("sf0.001"))) == sorted(expected)
 
 
+def test_the_report_shows_a_passage_of_51_words_that_has_under_400_bytes(spark, tmp_path):
+    chance = random.Random(4)
+    enough, too_few = prose(chance, 51), prose(chance, 50)
+    texts = [f"1 {enough} 2", f"3 {enough} 4", f"5 {too_few} 6", f"7 {too_few} 8"]
+    documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = rows_of(repeated_bytes(spark, str(tmp_path)), "doc_id", "n_removed", "n_passage_bytes", "n_passages")
+    assert report == [(0, 0, len(enough), 1), (1, 0, len(enough), 1), (2, 0, 0, 0), (3, 0, 0, 0)]
+
+
 def test_a_task_that_gets_its_rows_in_another_order_shuffles_the_same_segments(spark):
     def shuffled_rows(ids):
         # The range looks large to the optimizer, so the join streams the texts in the order of `ids`.
@@ -96,3 +125,33 @@ def test_a_task_that_gets_its_rows_in_another_order_shuffles_the_same_segments(s
         return set(repeats._with_contents(segments, texts).collect())
 
     assert shuffled_rows([1, 2, 3]) == shuffled_rows([3, 1, 2]) == shuffled_rows([2, 3, 1])
+
+
+def test_passages_are_whole_words_whatever_space_parts_them(spark):
+    texts = ["1 one twö three 2", "3\tone  twö\r\nthree\n", "done twö threes", "One twö three", "one twö", "a a a a"]
+    kept = [kept for _, kept in rows_of(remove_repeated_passages(documents_of(spark, texts), 3), "doc_id", "kept")]
+    assert kept == [b"1  2", b"3\t\n", *(text.encode() for text in texts[2:5]), b""]
+
+
+@pytest.mark.parametrize(("length", "vocabulary"), [(1, 3000), (5, 6), (14, 2)])
+def test_passages_match_brute_force_where_chance_repeats_abound(spark, monkeypatch, length, vocabulary):
+    monkeypatch.setattr(repeats, "WINDOWS_PER_STEP", 250)
+    chance = random.Random(length)
+    texts = [" ".join(f"é{chance.randrange(vocabulary)}" for _ in range(chance.randrange(90))) for _ in range(40)]
+    assert_exact_passages(spark, texts + ODD_TEXTS, length)
+
+
+def test_crowded_passages_and_odd_rows_lose_no_word(spark, no_broadcast):
+    chance = random.Random(5)
+    passage, copy = prose(chance, 70), prose(chance, 60)
+    texts = [f"{prose(chance, 3, 'ab')}{passage[chance.randrange(180) :]}{prose(chance, 3, 'ab')}" for _ in range(60)]
+    texts += [copy] * 20 + [None, "", " " * 500, " " * 500, *[" ".join("x" * 51)] * 2, "y " * 51, "z " * 20_000]
+    assert_exact_passages(spark, texts, 51, ids=[None, 1] * 44, group_rows=8)
+
+
+def test_the_report_has_one_row_for_each_even_if_ids_are_null_or_repeated(spark, tmp_path):
+    passage = " ".join("x" * 51)
+    documents = documents_of(spark, [passage, passage, "other", None, None], [1, 1, 1, None, None])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    report = rows_of(repeated_bytes(spark, str(tmp_path)), "doc_id", "n_bytes", "n_passage_bytes")
+    assert report == [(1, 5, 0), (1, 101, 101), (1, 101, 101), (None, 0, 0), (None, 0, 0)]

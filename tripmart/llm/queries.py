@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.corpus import read_corpus_table, tokenizer_file, whole_text
+from tripmart.llm.corpus import document_key, read_corpus_table, tokenizer_file, whole_text
 from tripmart.llm.jaccard import Similarity, similarity_groups
 from tripmart.llm.language import fit_language_model, identify_languages
 from tripmart.llm.mixing import Tempered, keyword_topic, mix_documents, word_count
 from tripmart.llm.neighbours import quantized, top_k_by_inner_product
 from tripmart.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
-from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.repeats import remove_repeated_passages, remove_repeats
 from tripmart.llm.segmentation import count_words
 from tripmart.llm.token_counts import count_tokens
 from tripmart.llm.urls import ALLOW, BLOCK, filter_urls, visible_text
@@ -107,9 +107,26 @@ FROM scored QUALIFY rank <= 10
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in long repeated strings, and a digest of what is left without them."""
+    """How much of every document lies in long repeated strings, and a digest of what is left without them.
+
+    The last three columns say the same of repeated passages of over 50 words, which may be too short for the rule
+    on bytes. Each rule is applied to the input by itself.
+    """
+    documents = read_corpus_table(spark, data_dir)
+    by_bytes = _cut_digests(remove_repeats(documents))
+    by_words = _cut_digests(remove_repeated_passages(documents)).select(
+        "document",
+        F.col("n_removed").alias("n_passage_bytes"),
+        F.col("n_spans").alias("n_passages"),
+        F.col("kept_sha256").alias("without_passages_sha256"),
+    )
+    return by_bytes.join(by_words.distinct(), "document", "left").drop("document")
+
+
+def _cut_digests(cut: DataFrame) -> DataFrame:
     n_bytes = F.octet_length(whole_text()).cast("bigint")
-    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+    return cut.select(
+        document_key().alias("document"),
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),

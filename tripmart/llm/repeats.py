@@ -12,11 +12,14 @@ have equal keys, and the job is:
    and cut the others into narrower ones with longer keys, for another round.
 
 Hashes only bring candidates together. What is removed is decided on the bytes, so the result is exact.
+
+Passages of `min_words` go through the same steps, with each word spelled as its 64-bit hash. Such a passage is
+never missed, and a false one needs words whose hashes agree in 64 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -24,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from tripmart.llm.batches import map_whole_groups
 from tripmart.llm.corpus import DOCUMENT_KEY_TYPE, document_key, spare_name, whole_text
@@ -33,6 +36,7 @@ from tripmart.operators.skew import lookup_join
 from tripmart.sources.scratch import materialize, materialize_outcome
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 WINDOWS_PER_STEP = 2**16
 SEGMENTS_PER_BATCH = 2**14
 # Into how many narrower segments a crowded one is cut in each round.
@@ -45,6 +49,14 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _LOW_BITS = np.uint64(2**32 - 1)
 # 2**64 divided by the golden ratio, the usual multiplier for hashing 64-bit numbers.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+_HASH_BYTES = 8
+
+Ranges = list[tuple[int, int]]
+# Gives the bytes that are searched in place of a text.
+Spelling = Callable[[bytes], bytes]
+# Turns the repeated runs of those bytes into the ranges to cut from the text.
+Placing = Callable[[bytes, Ranges], Ranges]
 
 
 def remove_repeats(
@@ -59,24 +71,46 @@ def remove_repeats(
     """
     if min_bytes < 1 or group_rows < 2:
         raise ValueError("min_bytes must be at least 1, and group_rows at least 2")
-    content = whole_text().cast("binary")
-    texts = documents.select(document_key().alias("document"), content.alias("content"))
-    search = partial(_repeated_ranges, texts.where(F.length("content") >= min_bytes), min_bytes, group_rows)
+    search = partial(_repeated_ranges, _texts(documents, min_bytes), min_bytes, group_rows)
+    return _remove(documents, search, _character_ranges if whole_characters else None)
+
+
+def remove_repeated_passages(
+    documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS, group_rows: int = 1024
+) -> DataFrame:
+    """Like `remove_repeats`, for `min_words` words in a row that also start anywhere else, however few their bytes.
+
+    Words are parted by ASCII white space, whose kind and amount don't matter; case does. A span reaches from the
+    start of a word to the end of one, so a valid text leaves valid UTF-8 in `kept`.
+    """
+    if min_words < 1 or group_rows < 2:
+        raise ValueError("min_words must be at least 1, and group_rows at least 2")
+    texts = _texts(documents, 2 * min_words - 1)
+    search = partial(_repeated_ranges, texts, min_words * _HASH_BYTES, group_rows, _word_hashes)
+    return _remove(documents, search, _word_ranges)
+
 
+def _texts(documents: DataFrame, min_bytes: int) -> DataFrame:
+    texts = documents.select(document_key().alias("document"), whole_text().cast("binary").alias("content"))
+    return texts.where(F.length("content") >= min_bytes)
+
+
+def _remove(documents: DataFrame, search: Callable[[], DataFrame], place: Placing | None) -> DataFrame:
+    content = whole_text().cast("binary")
     key, found = spare_name(documents, "document"), spare_name(documents, "found")
     ranges = materialize_outcome(documents.sparkSession, search).toDF(key, found)
     marked = documents.withColumn(key, document_key()).join(ranges, key, "left")
-    cut = marked.withColumn(found, _cut_out(F.when(F.isnotnull(found), content), F.col(found), whole_characters))
+    cut = marked.withColumn(found, _cut_out(F.when(F.isnotnull(found), content), F.col(found), place))
     result = {"spans": F.col(found).spans, "kept": F.coalesce(F.col(found).kept, content)}
     return cut.withColumns(result).drop(key, found)
 
 
-def _repeated_ranges(texts: DataFrame, length: int, group_rows: int) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, length: int, group_rows: int, spell: Spelling = bytes) -> DataFrame:
     """Each document that has repeated windows, with byte ranges that may overlap and together cover just those."""
-    results = [materialize(texts.mapInArrow(partial(_find_segments, length), _SEGMENT))]
+    results = [materialize(texts.mapInArrow(partial(_find_segments, length, spell), _SEGMENT))]
     shared = _with_shared_key(results[0])
     if shared is not None:
-        shared = _with_contents(shared, texts)
+        shared = _with_contents(shared, texts, spell)
     width = 1
     while width <= _reach(length):
         width *= FAN_OUT
@@ -99,7 +133,7 @@ def _with_shared_key(rows: DataFrame) -> DataFrame | None:
     return None if counts.isEmpty() else lookup_join(segments, counts, ["key"])
 
 
-def _with_contents(segments: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_contents(segments: DataFrame, texts: DataFrame, spell: Spelling = bytes) -> DataFrame:
     """The segments with their own bytes, and findings for the texts that turn out to be equal as a whole.
 
     Which text stands for its equals depends on the order of the rows, and the result is shuffled. So the rows are
@@ -107,7 +141,7 @@ def _with_contents(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """
     lists = segments.groupBy("document").agg(F.collect_set(F.struct(*_PLACE.names, "sharers")).alias("segments"))
     in_order = texts.join(materialize(lists), "document").sortWithinPartitions("document.text_hash", "document.id_hash")
-    return in_order.mapInArrow(_copy_segments, f"{_SEGMENT}, sharers bigint, content binary")
+    return in_order.mapInArrow(partial(_copy_segments, spell), f"{_SEGMENT}, sharers bigint, content binary")
 
 
 def _reach(length: int) -> int:
@@ -119,12 +153,16 @@ def _key(core: bytes, nearest_offset: int) -> int:
     return xxh3_64_intdigest(core, nearest_offset) - 2**63
 
 
-def _find_segments(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_hashes(text: bytes) -> bytes:
+    return b"".join(map(xxh3_64_digest, text.split()))
+
+
+def _find_segments(length: int, spell: Spelling, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     core = length - _reach(length)
     for batch in batches:
         found = []
         for row, value in enumerate(batch["content"]):
-            text = value.as_py()
+            text = spell(value.as_py())
             for places in _segment_places(text, length):
                 keys = [_key(text[anchor : anchor + core], 0) for _, anchor, _ in places]
                 chosen = range(len(places))
@@ -158,14 +196,14 @@ def _segment_places(text: bytes, length: int) -> Iterator[list[tuple[int, int, i
         yield list(zip(starts, (lowest[changes] & _LOW_BITS).tolist(), ends))
 
 
-def _copy_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copy_segments(spell: Spelling, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each text's list of segments into rows that carry their own bytes.
 
     Equal texts in a batch are repeated from end to end, and one of them is enough for other texts to match.
     """
     fields = pa.schema([*_PLACE, ("sharers", pa.int64()), ("content", pa.binary())])
     for whole_batch in batches:
-        all_texts = whole_batch["content"].to_pylist()
+        all_texts = [spell(text) for text in whole_batch["content"].to_pylist()]
         distinct, equal = _tell_apart(all_texts)
         yield _as_batch(whole_batch, [(row, None, 0, 0, len(all_texts[row]), None, None) for row in equal], fields)
 
@@ -257,7 +295,7 @@ def _as_batch(source: pa.RecordBatch, results: list[tuple], fields: pa.Schema) -
     return batch.add_column(0, "document", source["document"].take(pa.array(rows, pa.int64())))
 
 
-def _cut_out(content: Column, ranges: Column, whole_characters: bool) -> Column:
+def _cut_out(content: Column, ranges: Column, place: Placing | None) -> Column:
     @F.arrow_udf("spans array<struct<start int, end int>>, kept binary")
     def cut(contents: pa.Array, range_lists: pa.Array) -> pa.Array:
         all_ranges = list(zip(*(column.to_numpy().tolist() for column in range_lists.flatten().flatten())))
@@ -265,8 +303,8 @@ def _cut_out(content: Column, ranges: Column, whole_characters: bool) -> Column:
         spans, kept = [], []
         for value, first, last in zip(contents, bounds, bounds[1:]):
             text, runs = value.as_py(), _merged(all_ranges[first:last])
-            if whole_characters:
-                runs = _merged((_boundary(text, start, -1), _boundary(text, end, 1)) for start, end in runs)
+            if place and runs:
+                runs = place(text, runs)
             edges = [0, *(edge for run in runs for edge in run), None]
             spans.append(runs)
             kept.append(text and b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
@@ -276,6 +314,18 @@ def _cut_out(content: Column, ranges: Column, whole_characters: bool) -> Column:
     return cut.asNondeterministic()(content, ranges)
 
 
+def _word_ranges(text: bytes, runs: Ranges) -> Ranges:
+    """Where the words lie whose hashes are wholly in `runs`. By chance, a run may take in a part of the next hash."""
+    in_word = np.frombuffer((b" " + text + b" ").translate(_IN_WORD), bool)
+    words = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
+    whole = ((-(-start // _HASH_BYTES), end // _HASH_BYTES - 1) for start, end in runs)
+    return [(int(words[first, 0]), int(words[last, 1])) for first, last in whole if first <= last]
+
+
+def _character_ranges(text: bytes, runs: Ranges) -> Ranges:
+    return _merged((_boundary(text, start, -1), _boundary(text, end, 1)) for start, end in runs)
+
+
 def _boundary(text: bytes, position: int, step: int) -> int:
     """The first place between two characters from `position` on, in the direction of `step`."""
     while 0 < position < len(text) and text[position] & 0b1100_0000 == 0b1000_0000:
