@@ -141,6 +141,17 @@ def test_passages_match_brute_force_where_chance_repeats_abound(spark, monkeypat
     assert_exact_passages(spark, texts + ODD_TEXTS, length)
 
 
+@pytest.mark.parametrize("length", [1, 2, 8, 51])
+def test_a_passage_is_looked_for_once_at_every_word_and_never_inside_one(monkeypatch, spark, length):
+    monkeypatch.setattr(repeats, "WINDOWS_PER_STEP", 30)
+    searched = []
+    monkeypatch.setattr(repeats, "_with_shared_key", lambda segments: searched.extend(segments.collect()))
+    remove_repeated_passages(documents_of(spark, [" ".join(map(str, range(200)))]), length)
+    starts = [at for row in searched for at in range(row.start, row.end - 8 * length + 1, 8)]
+    assert sorted(starts) == [8 * word for word in range(200 - length + 1)]
+    assert all(row.anchor % 8 == 0 for row in searched)
+
+
 def test_crowded_passages_and_odd_rows_lose_no_word(spark, no_broadcast):
     chance = random.Random(5)
     passage, copy = prose(chance, 70), prose(chance, 60)

@@ -14,7 +14,8 @@ have equal keys, and the job is:
 Hashes only bring candidates together. What is removed is decided on the bytes, so the result is exact.
 
 Passages of `min_words` go through the same steps, with each word spelled as its 64-bit hash. Such a passage is
-never missed, and a false one needs words whose hashes agree in 64 bits.
+never missed, and a false one needs words whose hashes agree in 64 bits. Windows and anchors start at multiples
+of a *unit*: one byte of a text, or the eight of a word's hash.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def remove_repeated_passages(
     if min_words < 1 or group_rows < 2:
         raise ValueError("min_words must be at least 1, and group_rows at least 2")
     texts = _texts(documents, 2 * min_words - 1)
-    search = partial(_repeated_ranges, texts, min_words * _HASH_BYTES, group_rows, _word_hashes)
+    search = partial(_repeated_ranges, texts, min_words * _HASH_BYTES, group_rows, _word_hashes, _HASH_BYTES)
     return _remove(documents, search, _word_ranges)
 
 
@@ -105,9 +106,11 @@ def _remove(documents: DataFrame, search: Callable[[], DataFrame], place: Placin
     return cut.withColumns(result).drop(key, found)
 
 
-def _repeated_ranges(texts: DataFrame, length: int, group_rows: int, spell: Spelling = bytes) -> DataFrame:
+def _repeated_ranges(
+    texts: DataFrame, length: int, group_rows: int, spell: Spelling = bytes, unit: int = 1
+) -> DataFrame:
     """Each document that has repeated windows, with byte ranges that may overlap and together cover just those."""
-    results = [materialize(texts.mapInArrow(partial(_find_segments, length, spell), _SEGMENT))]
+    results = [materialize(texts.mapInArrow(partial(_find_segments, length, unit, spell), _SEGMENT))]
     shared = _with_shared_key(results[0])
     if shared is not None:
         shared = _with_contents(shared, texts, spell)
@@ -119,7 +122,7 @@ def _repeated_ranges(texts: DataFrame, length: int, group_rows: int, spell: Spel
         lot = F.hash(F.spark_partition_id(), "document", "start")
         salt = F.when(F.isnull("key"), lot).otherwise(F.pmod(lot, F.ceil(F.col("sharers") / group_rows)))
         dealt = shared.withColumns({"group": F.xxhash64("key", salt), "crowded": F.col("sharers") > group_rows})
-        compared = map_whole_groups(dealt, partial(_compare, length, width), f"{_SEGMENT}, content binary")
+        compared = map_whole_groups(dealt, partial(_compare, length, unit, width), f"{_SEGMENT}, content binary")
         results.append(materialize(compared))
         shared = _with_shared_key(results[-1])
     findings = reduce(DataFrame.union, (rows.where(F.isnull("key")).drop("content") for rows in results))
@@ -157,13 +160,15 @@ def _word_hashes(text: bytes) -> bytes:
     return b"".join(map(xxh3_64_digest, text.split()))
 
 
-def _find_segments(length: int, spell: Spelling, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_segments(
+    length: int, unit: int, spell: Spelling, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     core = length - _reach(length)
     for batch in batches:
         found = []
         for row, value in enumerate(batch["content"]):
             text = spell(value.as_py())
-            for places in _segment_places(text, length):
+            for places in _segment_places(text, length, unit):
                 keys = [_key(text[anchor : anchor + core], 0) for _, anchor, _ in places]
                 chosen = range(len(places))
                 if len(set(keys)) < len(keys):
@@ -177,11 +182,11 @@ def _find_segments(length: int, spell: Spelling, batches: Iterable[pa.RecordBatc
         yield _as_batch(batch, found, _PLACE)
 
 
-def _segment_places(text: bytes, length: int) -> Iterator[list[tuple[int, int, int]]]:
+def _segment_places(text: bytes, length: int, unit: int) -> Iterator[list[tuple[int, int, int]]]:
     """Start, anchor and end of a text's segments. An anchor is the first place where 8 bytes hash lowest."""
-    reach, windows = _reach(length), len(text) - length + 1
-    grams = np.ndarray(len(text), "<u8", text + bytes(7), strides=1)
-    gram_mask = np.uint64(256 ** min(8, length - reach) - 1)
+    reach, windows = _reach(length) // unit, (len(text) - length) // unit + 1
+    grams = np.ndarray(len(text) // unit, "<u8", text + bytes(7), strides=unit)
+    gram_mask = np.uint64(256 ** min(8, length - _reach(length)) - 1)
     for first in range(0, windows, WINDOWS_PER_STEP):
         last = min(first + WINDOWS_PER_STEP, windows)
         lowest = (grams[first : last + reach] & gram_mask) * _SCATTER & ~_LOW_BITS
@@ -191,9 +196,9 @@ def _segment_places(text: bytes, length: int) -> Iterator[list[tuple[int, int, i
             step = min(covered, reach + 1 - covered)
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
         changes = [0, *(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1).tolist()]
-        starts = [first + change for change in changes]
-        ends = [start + length - 1 for start in (*starts[1:], last)]
-        yield list(zip(starts, (lowest[changes] & _LOW_BITS).tolist(), ends))
+        starts = [(first + change) * unit for change in changes]
+        ends = [start + length - unit for start in (*starts[1:], last * unit)]
+        yield list(zip(starts, [anchor * unit for anchor in (lowest[changes] & _LOW_BITS).tolist()], ends))
 
 
 def _copy_segments(spell: Spelling, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +222,7 @@ def _copy_segments(spell: Spelling, batches: Iterable[pa.RecordBatch]) -> Iterat
             yield part.append_column("content", pa.array([texts[row][start:end] for row, start, end in places]))
 
 
-def _compare(length: int, width: int, segments: pa.RecordBatch) -> pa.RecordBatch:
+def _compare(length: int, unit: int, width: int, segments: pa.RecordBatch) -> pa.RecordBatch:
     """The findings among `segments`, and what is left of the crowded ones as segments of `width` windows."""
     contents = segments["content"].to_pylist()
     starts, anchors, ends = (segments[name].to_numpy().tolist() for name in ("start", "anchor", "end"))
@@ -227,7 +232,7 @@ def _compare(length: int, width: int, segments: pa.RecordBatch) -> pa.RecordBatc
     results = [(row, None, starts[row], None, ends[row], None) for row in settled]
     before = [contents[row][: anchors[row] - starts[row]][::-1] for row in ordinary]
     after = [contents[row][anchors[row] - starts[row] :] for row in ordinary]
-    for index, nearest, farthest in _repeated_offsets(before, after, length):
+    for index, nearest, farthest in _repeated_offsets(before, after, length, unit):
         row = ordinary[index]
         results.append((row, None, anchors[row] - farthest, None, anchors[row] - nearest + length, None))
 
@@ -239,7 +244,9 @@ def _compare(length: int, width: int, segments: pa.RecordBatch) -> pa.RecordBatc
     return _as_batch(segments, results, _PLACE.append(pa.field("content", pa.binary())))
 
 
-def _repeated_offsets(before: list[bytes], after: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
+def _repeated_offsets(
+    before: list[bytes], after: list[bytes], length: int, unit: int
+) -> Iterator[tuple[int, int, int]]:
     """For each anchor in a repeated window: its index, and the least and most bytes of such a window before it.
 
     In a suffix array, the strings that share a prefix of some length form a run. Two anchors lie at the same
@@ -248,7 +255,7 @@ def _repeated_offsets(before: list[bytes], after: list[bytes], length: int) -> I
     (backward, backward_common), (forward, forward_common) = suffix_array(before), suffix_array(after)
     backward_rank = np.argsort(backward)[forward]
     nearest, farthest = np.full(len(after), length), np.full(len(after), -1)
-    offsets = np.union1d(backward_common, length - forward_common)
+    offsets = np.union1d(backward_common // unit * unit, length - forward_common // unit * unit)
     for offset in offsets[offsets <= _reach(length)]:
         runs = np.cumsum(forward_common < length - offset) << 32 | np.cumsum(backward_common < offset)[backward_rank]
         order = np.argsort(runs, kind="stable")
